@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcube.model import Position
 from starcube.operators.star import totals_by
-from starcube.runtime import stage
+from starcube.runtime import run_together, stage
 from starcube.sources.publishing import Draft, Snapshot
 from starcube.sources.tables import write_table
 
@@ -59,7 +60,8 @@ def apply_quarterly_increments(sales: DataFrame, root: str) -> Snapshot:
     The sales are read once for all increments. Pass only quarters that have been received in full.
     """
     quarter = F.expr("format_string('%04d-Q%d', year(received_at), quarter(received_at))")
-    backlog = stage(_monthly_totals(sales.withColumn("increment", quarter), "count(*)", "increment"))
+    labelled = sales.withColumn("increment", quarter)
+    backlog = stage(_monthly_totals(labelled, "count(*)", "increment"))
     for (increment,) in sorted(backlog.select("increment").distinct().collect()):
         totals = backlog.where(F.col("increment") == increment).drop("increment")
         _apply_totals(totals, increment, root)
@@ -74,9 +76,15 @@ def write_summary_tables(
     Finer summaries are written first, so that coarser ones can be summed from them.
     """
     written: dict[Position, DataFrame] = {}
-    for position in sorted(sizes, key=lambda position: -sum(position.depths)):
+
+    def write(position: Position) -> DataFrame:
         finer = [other for other in written if other.can_answer(position)]
         source = written[min(finer, key=sizes.get)] if finer else star
         totals = totals_by(source, *position.path_levels)
-        written[position] = write_table(totals, f"{folder}/{'_'.join(position.levels)}")
+        return write_table(totals, f"{folder}/{'_'.join(position.levels)}")
+
+    while pending := sizes.keys() - written.keys():
+        finest = [p for p in pending if not any(other.can_answer(p) for other in pending - {p})]
+        tables = run_together(star.sparkSession, *(partial(write, position) for position in finest))
+        written.update(zip(finest, tables))
     return written

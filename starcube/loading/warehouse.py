@@ -25,7 +25,12 @@ from starcube.model import (
     Dimension,
     Warehouse,
 )
-from starcube.operators.cleaning import add_calendar, screen_records, split_rejected_sales
+from starcube.operators.cleaning import (
+    add_calendar,
+    screen_records,
+    split_rejected_sales,
+    without_accepted_text,
+)
 from starcube.operators.dimensions import (
     FACT_PARTITIONS,
     add_surrogate_key,
@@ -33,6 +38,7 @@ from starcube.operators.dimensions import (
     with_fact_partitions,
 )
 from starcube.operators.integrity import require_integrity
+from starcube.operators.joins import within_range_of
 from starcube.operators.master_data import Catalogue, dedup_master_by_name
 from starcube.operators.star import star_join
 from starcube.runtime import run_together, stage
@@ -111,11 +117,9 @@ class Load:
         self._catalogue = catalogue
         self._follow_master = follow_master
         self._origins = [column for column in LEDGERS if column in records.columns]
-        self.screened = stage(
-            screen_records(records, catalogue).select(
-                *self._origins, "field_count", *FEED_FIELDS, "day", *MEASURES, "reject_reason"
-            )
-        )
+        kept = (*self._origins, "reject_reason", "field_count", *FEED_FIELDS, "day", *MEASURES)
+        screened = without_accepted_text(screen_records(records, catalogue))
+        self.screened = stage(screened.select(*kept))
         self._accepted, self._rejected = split_rejected_sales(self.screened)
 
     def add_members(self) -> None:
@@ -171,7 +175,8 @@ class Load:
         self.draft.append(QUARANTINE, rejected)
 
     def _enter_in_ledger(self, origin: str) -> None:
-        self.draft.append(LEDGERS[origin], self.screened.select(origin).distinct())
+        entries = self.screened.select(origin)
+        self.draft.append(LEDGERS[origin], entries.distinct() if origin == "file" else entries)
 
 
 def begin_refresh(records: DataFrame, catalogue: Catalogue, root: str) -> Load:
@@ -193,6 +198,20 @@ def load_warehouse(records: DataFrame, catalogue: Catalogue, root: str) -> Snaps
     return load.draft.commit()
 
 
+def not_yet_loaded(records: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The records whose ``file`` or ``row_id`` is not in the warehouse's ledger."""
+    origins = [origin for origin in LEDGERS if origin in records.columns]
+    if not origins:
+        raise ValueError(f"records need one of the columns {tuple(LEDGERS)} to be merged")
+    for origin in origins:
+        if LEDGERS[origin] in snapshot:
+            ledger = snapshot.table(LEDGERS[origin])
+            if origin == "row_id":
+                ledger = within_range_of(ledger, records, origin)
+            records = records.join(ledger, origin, "left_anti")
+    return records
+
+
 def merge_records(
     records: DataFrame, catalogue: Catalogue, root: str, follow_master: bool = False
 ) -> DataFrame:
@@ -201,13 +220,8 @@ def merge_records(
     Records need a ``file`` or ``row_id`` column. Those whose value is in the ledger are skipped,
     and since the ledger is part of the same commit, no rerun adds a sale twice.
     """
-    if not LEDGERS.keys() & set(records.columns):
-        raise ValueError(f"records need one of the columns {tuple(LEDGERS)} to be merged")
     draft = Draft(records.sparkSession, root)
-    for origin, ledger in LEDGERS.items():
-        if origin in records.columns and ledger in draft:
-            records = records.join(draft.table(ledger), origin, "left_anti")
-    load = Load(draft, records, catalogue, follow_master)
+    load = Load(draft, not_yet_loaded(records, draft), catalogue, follow_master)
     if FACT_TABLE in draft and load.screened.isEmpty():
         return draft.table(FACT_TABLE).limit(0)
     load.add_members()

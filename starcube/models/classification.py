@@ -21,7 +21,8 @@ def _labelled_features(master: MasterData) -> DataFrame:
     labels = families.selectExpr("productgroupid", "productfamilyid AS actual_familyid")
     words = r"regexp_extract_all(lower(name), r'(?<![\p{L}\p{N}])\p{L}++(?!\p{N})', 0)"
     price_band = "concat('#', floor(log2(preis)))"
-    features = f"array_distinct(array_compact(concat({words}, array('{_ANY_ARTICLE}', {price_band}))))"
+    others = f"array('{_ANY_ARTICLE}', {price_band})"
+    features = f"array_union({words}, array_compact({others}))"
     return (
         master.articleid.where("name IS NOT NULL")
         .join(labels, "productgroupid", "left")
@@ -38,7 +39,8 @@ def _feature_counts(articles: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS with_both"))
     )
     per_feature = counts.groupBy("feature").agg(F.expr("sum(with_both) AS with_feature"))
-    per_family = counts.where(f"feature = '{_ANY_ARTICLE}'").selectExpr("family", "with_both AS in_family")
+    family_sizes = counts.where(f"feature = '{_ANY_ARTICLE}'")
+    per_family = family_sizes.selectExpr("family", "with_both AS in_family")
     return stage(counts.join(per_feature, "feature").join(per_family, "family"))
 
 

@@ -44,7 +44,10 @@ class MedianEffects:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``usual_<value>`` for each value. A member that was not in the fit has no effect."""
         rows = rows.withColumns({f"usual_{v}": F.lit(level) for v, level in self._levels.items()})
-        shifted = {f"usual_{v}": F.expr(f"usual_{v} + coalesce(effect_{v}, 0)") for v in self._values}
+        shifted = {
+            f"usual_{value}": F.expr(f"usual_{value} + coalesce(effect_{value}, 0)")
+            for value in self._values
+        }
         for factor, effects in self._effects:
             rows = rows.join(effects, factor, "left").withColumns(shifted)
             rows = rows.drop(*(f"effect_{value}" for value in self._values))

@@ -1,23 +1,17 @@
-"""Top-down demand forecasts.
+"""Top-down monthly forecasts.
 
-A single city, shop or article sells too little to show its season. Season and growth are
-therefore estimated per category, and the category's forecast is shared out in proportion to recent
-sales. Forecasts made this way add up across all levels.
+A single city sells too little to show its season. Season and growth are therefore estimated per
+category, and the category's forecast is shared out in proportion to recent sales.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcube.functions.calendar import month_number, month_start
-from starcube.model import LOCATION, PRODUCT, TIME
-from starcube.operators.cleaning import add_calendar
 from starcube.operators.crosstab import units_by
-from starcube.operators.star import purchases
-from starcube.runtime import checkpoint, run_together, stage
+from starcube.runtime import checkpoint, stage
 
 # A month's sales count half as much for a share after this many months.
 _HALF_LIFE_MONTHS = 6
@@ -25,12 +19,8 @@ _HALF_LIFE_MONTHS = 6
 # Yearly growth is trusted only between these factors.
 _GROWTH_LIMITS = (0.8, 1.25)
 
-# A shop's own record of an article outweighs the article's general popularity once about this
-# many units could be expected.
-_POPULARITY_WEIGHT = 30
-
 
-def _category_forecasts(months: DataFrame, origin: int, horizon: int) -> DataFrame:
+def category_forecasts(months: DataFrame, origin: int, horizon: int) -> DataFrame:
     """``category_units`` for the ``horizon`` months from ``origin`` on, from earlier ``units``.
 
     The forecast is the mean of the same calendar month in earlier years, each grown by the latest
@@ -87,25 +77,27 @@ def forecast_monthly_units(star: DataFrame, held_back: int = 3, ahead: int = 3)
 
     decay = f"pow(0.5, ({origin} - number) / {_HALF_LIFE_MONTHS})"
     actuals = f"collect_list(struct(number, units)) FILTER (WHERE number >= {origin})"
+    in_last_year = f"number BETWEEN {origin - 12} AND {origin - 1}"
     series = (
         months.groupBy("state", "category")
         .agg(
             F.expr(f"sum(units * {decay}) FILTER (WHERE number < {origin}) AS recent"),
-            F.expr(f"sum(IF(number BETWEEN {origin - 12} AND {origin - 1}, units, 0)) AS last_year"),
+            F.expr(f"sum(IF({in_last_year}, units, 0)) / 12 AS baseline_units"),
             F.expr(f"map_from_entries({actuals}) AS actuals"),
         )
         .where("recent IS NOT NULL")
         .withColumn("recent", F.expr("greatest(recent, 0)"))
     )
     totals = series.groupBy("category").agg(F.expr("sum(recent) AS category_recent"))
-    categories = stage(_category_forecasts(months, origin, held_back + ahead).join(totals, "category"))
-    return series.join(categories, "category").select(
+    categories = category_forecasts(months, origin, held_back + ahead).join(totals, "category")
+    share = "coalesce(try_divide(recent, category_recent), 0)"
+    return series.join(stage(categories), "category").select(
         "state",
         "category",
         month_start("number").alias("month_start"),
         F.expr(f"IF(number <= {latest}, coalesce(actuals[number], 0), NULL) AS actual_units"),
-        F.expr("last_year / 12 AS baseline_units"),
-        F.expr("coalesce(try_divide(recent, category_recent), 0) * category_units AS forecast_units"),
+        "baseline_units",
+        F.expr(f"{share} * category_units AS forecast_units"),
     )
 
 
@@ -116,90 +108,3 @@ def held_back_errors(forecasts: DataFrame) -> DataFrame:
         "sum(pow(forecast_units - actual_units, 2)) AS model_squared_error",
         "sum(pow(baseline_units - actual_units, 2)) AS baseline_squared_error",
     )
-
-
-def _category_days(sales: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Daily ``category_units``: the month's forecast, spread over its days by their weekdays."""
-    daily = checkpoint(units_by(sales, "category", "day").withColumn("number", month_number("day")))
-    last_day = first_day + timedelta(days - 1)
-    origin, last = (day.year * 12 + day.month - 1 for day in (first_day, last_day))
-    weekday_shares = ", ".join(f"sum(IF(weekday(day) = {d}, units, 0)) / sum(units)" for d in range(7))
-    profiles = daily.groupBy("category").agg(
-        F.expr(f"array({weekday_shares}) AS weekday_shares"),
-        F.expr(f"sum(units) / datediff(DATE '{first_day}', min(day)) AS mean_day"),
-    )
-    # A category that is younger than a month has no monthly forecast yet.
-    per_day = "coalesce(category_units / day(last_day(day)), mean_day)"
-    return (
-        profiles.selectExpr("*", f"explode(sequence(DATE '{first_day}', DATE '{last_day}')) AS day")
-        .withColumn("number", month_number("day"))
-        .join(_category_forecasts(daily, origin, last - origin + 1), ["category", "number"], "left")
-        .selectExpr("category", "day", f"{per_day} * 7 * weekday_shares[weekday(day)] AS category_units")
-    )
-
-
-def _current_paths(ranges: DataFrame, levels: tuple[str, ...]) -> DataFrame:
-    """Each leaf with the ancestors under which it sold last."""
-    newest = F.expr(f"max(struct(last_sold, {', '.join(levels[:-1])})) AS newest")
-    return ranges.groupBy(levels[-1]).agg(newest).select("newest.*", levels[-1]).drop("last_sold")
-
-
-def _leaf_shares(sales: DataFrame, first_day: date) -> DataFrame:
-    """The ``share`` of its category's demand for each shop and article that sold within a year."""
-    age = f"datediff(DATE '{first_day}', day)"
-    ranges = stage(
-        sales.where(f"{age} <= 365")
-        .groupBy(*LOCATION.levels, *PRODUCT.levels)
-        .agg(
-            F.expr(f"sum(salesunit * pow(0.5, {age} / {30 * _HALF_LIFE_MONTHS})) AS recent"),
-            F.expr("max(day) AS last_sold"),
-        )
-    )
-    shops, articles = run_together(
-        sales.sparkSession,
-        lambda: stage(_current_paths(ranges, LOCATION.levels)),
-        lambda: stage(_current_paths(ranges, PRODUCT.levels)),
-    )
-    pairs = ranges.groupBy("shop", "article").agg(F.expr("sum(recent) AS recent"))
-    pairs = stage(pairs.join(articles, "article"))
-
-    def total(column: str, name: str, rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.sum(column).alias(name))
-
-    # What the shop would sell of the article if it had no preferences within the category, moved
-    # towards what it did sell the more evidence there is.
-    expected = "shop_recent * article_recent / category_recent"
-    rate = f"{expected} * (recent + {_POPULARITY_WEIGHT}) / ({expected} + {_POPULARITY_WEIGHT})"
-    rates = stage(
-        pairs.join(total("recent", "category_recent", pairs, "category"), "category")
-        .join(total("recent", "article_recent", pairs, "article"), "article")
-        .join(total("recent", "shop_recent", pairs, "shop", "category"), ["shop", "category"])
-        .selectExpr("shop", *PRODUCT.levels, "shop_recent / category_recent AS shop_share", f"{rate} AS rate")
-    )
-    return (
-        rates.join(total("rate", "shop_rate", rates, "shop", "category"), ["shop", "category"])
-        .join(shops, "shop")
-        .withColumn("share", F.expr("shop_share * rate / shop_rate"))
-    )
-
-
-def forecast_leaf_demand(star: DataFrame, days: int = 7, first_day: date | None = None) -> DataFrame:
-    """Expected units per shop, article and day, for the articles that a shop sold within a year.
-
-    The forecast starts on ``first_day``, by default the day after the last sale, and uses nothing
-    from then on. Rows carry all twelve levels; summing them gives the forecast at any position.
-    """
-    if not 0 < days <= 300:
-        raise ValueError("a daily forecast covers between one and 300 days")
-    sales = purchases(star)
-    if first_day is None:
-        first_day = (sales.agg(F.max("day")).first()[0] or date.min) + timedelta(1)
-    sales = sales.where(f"day < DATE '{first_day}'")
-    shares, demand = run_together(
-        star.sparkSession,
-        lambda: _leaf_shares(sales, first_day),
-        lambda: stage(_category_days(sales, first_day, days)),
-    )
-    return add_calendar(shares.join(demand, "category")).selectExpr(
-        *LOCATION.levels, *PRODUCT.levels, *TIME.levels, "share * category_units AS forecast_units"
-    )

@@ -17,7 +17,7 @@ _LARGEST_TIER = 20
 
 
 def impute_missing_profit(records: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """Predict the unreadable amounts (role "imputed") and, as a test, the last month's readable ones.
+    """Predict the unreadable amounts (role "imputed") and the last month's readable ones ("test").
 
     The amount per unit is the list price times one factor each for the shop, the size of the order
     and the article. The factors are learned from the accepted sales received before that month.

@@ -69,9 +69,13 @@ def approx_heavy_names(
         .where("name IS NOT NULL")
         .selectExpr("*", _MERGE_GROUP)
         .groupBy("kind", "merge_group")
-        .agg(F.expr("count(*) AS total"), F.expr(f"approx_top_k_accumulate(name, {size}) AS sketch"))
+        .agg(
+            F.expr("count(*) AS total"), F.expr(f"approx_top_k_accumulate(name, {size}) AS sketch")
+        )
         .groupBy("kind")
-        .agg(F.expr("sum(total) AS total"), F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"))
+        .agg(
+            F.expr("sum(total) AS total"), F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch")
+        )
         .selectExpr("kind", "total", f"inline(approx_top_k_estimate(sketch, {int(2 / cutoff)}))")
         .where(f"count >= {cutoff} * total")
         .selectExpr("kind", "item AS name", "count AS approx_records")
@@ -79,7 +83,7 @@ def approx_heavy_names(
 
 
 def approx_cube_sizes(warehouse: Warehouse) -> DataFrame:
-    """The number of cells at each of the 64 positions, from one scan that shuffles only sketches."""
+    """The number of cells at each of the 64 positions, from one scan of the fact."""
     hashed = {
         d.table: warehouse.members(d).selectExpr(
             d.key, *(f"xxhash64({level}) AS {level}" for level in d.levels)
@@ -112,7 +116,7 @@ def stratified_sample(
     at_least: int = 30,
     seed: int = 0,
 ) -> DataFrame:
-    """Draw from each cell of a position exactly one in ``one_in`` facts, but ``at_least`` if it can.
+    """Draw one in ``one_in`` facts from each cell of a position, but ``at_least`` if it has them.
 
     Each drawn fact has its cell's levels and ``fact_rows``, and the ``weight`` of facts it stands
     for. A fact's lot is a hash of its values and of which copy of them it is, so the sample does

@@ -64,7 +64,8 @@ def _count_pairs(
 def _sets_by_matrix(baskets: DataFrame, classes: Sequence[str], minimum: int) -> DataFrame:
     """Frequent pairs, then the triples whose first class forms one with each of the others."""
     everything = {_ANY_BASKET: list(range(len(classes)))}
-    pairs = checkpoint(_count_pairs(baskets.where("size(classes) > 1"), classes, everything, minimum))
+    mixed = baskets.where("size(classes) > 1")
+    pairs = checkpoint(_count_pairs(mixed, classes, everything, minimum))
     partners = defaultdict(list)
     for first, second in sorted(pairs.select("first", "second").collect()):
         partners[first].append(second)

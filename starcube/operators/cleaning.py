@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starcube.functions.parsing import readable_amount, readable_day, readable_units
 from starcube.functions.text import day_first, folded, without_thousands_points
 from starcube.model import FEED_FIELDS, LOCATION, PRODUCT
+from starcube.operators.joins import as_lookup
 from starcube.operators.master_data import Catalogue, is_sound
 
 # The checks in the order in which they apply; the first to fail names the reject reason.
@@ -81,12 +82,17 @@ def lookup_article(sales: DataFrame, articles: DataFrame) -> DataFrame:
     return sales.join(lookup, "article", "left")
 
 
+def lookup_members(sales: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Look up both the shop and the article."""
+    return lookup_article(lookup_shop(sales, catalogue.shops), catalogue.articles)
+
+
 def screen_records(records: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Parse and enrich every record and add its ``reject_reason``, null for an accepted sale.
 
     No record is dropped or multiplied. This works on streams as well.
     """
-    enriched = lookup_article(lookup_shop(parse_fields(records), catalogue.shops), catalogue.articles)
+    enriched = lookup_members(parse_fields(records), catalogue)
     branches = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in REJECT_RULES.items())
     return enriched.withColumn("reject_reason", F.expr(f"CASE {branches} END")).drop(
         "shop_is_sound", "article_is_sound"
@@ -99,6 +105,14 @@ def split_rejected_sales(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, screened.where("reject_reason IS NOT NULL")
 
 
+def without_accepted_text(screened: DataFrame) -> DataFrame:
+    """Blank the raw date, units and amount of accepted sales; only a quarantine needs them."""
+    raw_values = ("date_raw", "units_raw", "profit_raw")
+    return screened.withColumns(
+        {name: F.expr(f"IF(reject_reason IS NULL, NULL, {name})") for name in raw_values}
+    )
+
+
 def accepted_sales(records: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The records that pass every check, with all three hierarchies."""
     accepted, _ = split_rejected_sales(screen_records(records, catalogue))
@@ -114,7 +128,7 @@ def _respell(records: DataFrame, known: DataFrame, name: str) -> DataFrame:
     )
     return (
         records.withColumn("folded_name", folded(name))
-        .join(spellings, "folded_name", "left")
+        .join(as_lookup(spellings), "folded_name", "left")
         .withColumn(name, F.coalesce("spelling", name))
         .select(*records.columns)
     )

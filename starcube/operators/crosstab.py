@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcube.functions.calendar import period_label
+from starcube.operators.joins import with_group_figures
 from starcube.operators.ordering import number_rows, subtotals_last, top_per_group
 from starcube.runtime import small_table
 
@@ -47,12 +48,9 @@ def units_by_state(star: DataFrame) -> DataFrame:
 
 
 def units_by_state_article(star: DataFrame) -> DataFrame:
-    """Each city's units per article, beside its total as ``state_units``.
-
-    The total is joined on rather than taken over a window, which would put a city in one task.
-    """
+    """Each city's units per article, beside its total as ``state_units``."""
     cells = units_by(star, "state", "article")
-    return cells.join(cells.groupBy("state").agg(F.expr("sum(units) AS state_units")), "state")
+    return with_group_figures(cells, ["state"], "sum(units) AS state_units")
 
 
 def distinct_articles(products: DataFrame) -> DataFrame:

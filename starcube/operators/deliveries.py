@@ -8,10 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcube.operators.cleaning import lookup_article, lookup_shop
+from starcube.operators.cleaning import lookup_members
+from starcube.operators.joins import with_group_figures
 from starcube.operators.master_data import Catalogue
-from starcube.runtime import checkpoint, spread
-from starcube.sources.sales_files import FEED_CHARSET, decode_column, record_lines, split_fields
+from starcube.runtime import checkpoint
+from starcube.sources.sales_files import (
+    FEED_CHARSET,
+    ONE_CHARACTER_PER_BYTE,
+    cut_into_pieces,
+    decode_column,
+    record_lines,
+    split_fields,
+)
 
 # What each character set accepts, as a test on "bytes": text that has one character per byte.
 CHARSET_TESTS = {
@@ -24,8 +32,6 @@ CHARSET_TESTS = {
 # The character sets that senders use, the agreed one first.
 CANDIDATE_CHARSETS = (FEED_CHARSET, "UTF-8", "windows-1250")
 
-_ONE_CHARACTER_PER_BYTE = "decode(content, 'ISO-8859-1')"
-
 
 def audit_feed_encoding(files: DataFrame) -> DataFrame:
     """Count, per file and character set, the non-empty lines whose bytes are valid in it.
@@ -33,7 +39,7 @@ def audit_feed_encoding(files: DataFrame) -> DataFrame:
     This rules character sets out. It cannot pick one, since several accept the same bytes.
     """
     lines = files.selectExpr(
-        "file_id", rf"explode(split({_ONE_CHARACTER_PER_BYTE}, r'\r?\n')) AS bytes"
+        "file_id", rf"explode(split({ONE_CHARACTER_PER_BYTE}, r'\r?\n')) AS bytes"
     )
     decodable = ", ".join(
         f"'{charset}', count_if(bytes != '' AND {test})" for charset, test in CHARSET_TESTS.items()
@@ -57,15 +63,17 @@ def detect_charsets(files: DataFrame, catalogue: Catalogue) -> DataFrame:
     possible = ", ".join(
         f"IF({CHARSET_TESTS[charset]}, '{charset}', NULL)" for charset in CANDIDATE_CHARSETS
     )
+    labelled = files.withColumn("bytes", F.expr(ONE_CHARACTER_PER_BYTE)).selectExpr(
+        "file_id", "content", f"array({possible}) AS charsets"
+    )
     readings = (
-        spread(files.select("file_id", "content"))
-        .withColumn("bytes", F.expr(_ONE_CHARACTER_PER_BYTE))
-        .selectExpr("file_id", "content", f"posexplode(array({possible})) AS (preference, charset)")
+        cut_into_pieces(labelled)
+        .selectExpr("file_id", "piece", "content", "posexplode(charsets) AS (preference, charset)")
         .where("charset IS NOT NULL")
     )
     records = split_fields(record_lines(decode_column(readings, "content", "charset")))
     scores = (
-        lookup_article(lookup_shop(records, catalogue.shops), catalogue.articles)
+        lookup_members(records, catalogue)
         .groupBy("file_id", "preference", "charset")
         .agg(
             F.expr("count(*) AS records"),
@@ -102,11 +110,12 @@ def find_resent_files(files: DataFrame) -> DataFrame:
             "sha2(content, 256) AS digest",
         )
     )
-    originals = prints.groupBy("digest", "size_bytes").agg(
-        F.expr("min(struct(received_at, file_id)).file_id AS original_file_id"),
-        F.expr("count(*) AS copies"),
-    )
-    return prints.join(originals, ["digest", "size_bytes"]).selectExpr(
+    return with_group_figures(
+        prints,
+        ["digest", "size_bytes"],
+        "min(struct(received_at, file_id)).file_id AS original_file_id",
+        "count(*) AS copies",
+    ).selectExpr(
         "file_id",
         "original_file_id",
         "file_id != original_file_id AS is_resent",

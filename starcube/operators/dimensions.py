@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starcube.functions.money import MONEY_TOTAL
 from starcube.model import DIMENSIONS, FACT_KEY, LOCATION, PRODUCT, TIME, Dimension, Warehouse
+from starcube.operators.joins import as_lookup
 from starcube.operators.ordering import number_rows
 
 # A published fact repeats these columns of its day, and is partitioned by them.
@@ -46,7 +47,7 @@ def build_time_dim(sales: DataFrame) -> DataFrame:
 
 def newest_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
     """The highest id of each shop, article or day, which may stand in its table several times."""
-    return members.groupBy(dimension.leaf).agg(F.max(dimension.key).alias(dimension.key))
+    return as_lookup(members.groupBy(dimension.leaf).agg(F.max(dimension.key).alias(dimension.key)))
 
 
 def resolve_foreign_keys(sales: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starcube.model import LOCATION, PRODUCT, Dimension, Warehouse
 from starcube.operators.dimensions import add_surrogate_key
+from starcube.operators.joins import as_lookup, with_group_figures
 from starcube.operators.star import star_join, totals_by
 from starcube.runtime import run_together, stage
 
@@ -18,10 +19,8 @@ _IDS_PER_BLOCK = 1_000_000
 
 def surviving_ids(members: DataFrame, dimension: Dimension) -> DataFrame:
     """Map each row's ``old_id`` to the lowest id, ``new_id``, of the rows that equal it."""
-    survivors = members.groupBy(*dimension.attributes).agg(F.min(dimension.key).alias("new_id"))
-    return members.join(survivors, list(dimension.attributes)).selectExpr(
-        f"{dimension.key} AS old_id", "new_id"
-    )
+    mapped = with_group_figures(members, dimension.attributes, f"min({dimension.key}) AS new_id")
+    return mapped.selectExpr(f"{dimension.key} AS old_id", "new_id")
 
 
 def dimension_changes(
@@ -85,7 +84,7 @@ def _with_current(members: DataFrame, current: DataFrame, leaf: str, *levels: st
     """Add today's value of each level as ``now_<level>``, or the stored one where there is none."""
     today = current.selectExpr(leaf, *(f"{level} AS now_{level}" for level in levels))
     fallbacks = {f"now_{level}": F.coalesce(f"now_{level}", level) for level in levels}
-    return stage(members.join(today, leaf, "left").withColumns(fallbacks))
+    return stage(members.join(as_lookup(today), leaf, "left").withColumns(fallbacks))
 
 
 def restate_by_current_hierarchy(

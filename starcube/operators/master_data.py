@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcube.model import LOCATION, MAX_NAME_LENGTH, PRODUCT, Dimension, MasterData
+from starcube.operators.joins import as_lookup
 from starcube.runtime import run_together, stage
 
 # Each master table's link upwards: its parent's key, or a plain name at the top of a chain.
@@ -117,7 +118,7 @@ def audit_master_data(master: MasterData) -> DataFrame:
         DataFrame.union,
         (getattr(master, t).selectExpr(f"'{t}' AS table_name", "name") for t in _PARENT_COLUMNS),
     )
-    repeated = names.groupBy("table_name", "name").count().where("count > 1")
+    repeated = as_lookup(names.groupBy("table_name", "name").count().where("count > 1"))
     findings = f"""array_compact(array(
         IF(name IS NULL, 'null_name', NULL),
         IF(length(name) > {MAX_NAME_LENGTH}, 'long_name', NULL),
@@ -135,17 +136,9 @@ def city_join_impact(master: MasterData, records: DataFrame) -> DataFrame:
     Those linked a city to the region that happened to have the city's own number.
     ``feed_records`` shows how much of the feed is at stake.
     """
-    cities = (
-        master.stadtid.join(
-            master.regionid.selectExpr("regionid", "regionid AS proper_regionid"), "regionid", "left"
-        )
-        .join(
-            master.regionid.selectExpr("regionid AS stadtid", "regionid AS legacy_regionid"),
-            "stadtid",
-            "left",
-        )
-        .select("stadtid", "proper_regionid", "legacy_regionid")
-    )
+    proper = master.regionid.selectExpr("regionid", "regionid AS proper_regionid")
+    legacy = master.regionid.selectExpr("regionid AS stadtid", "regionid AS legacy_regionid")
+    cities = master.stadtid.join(proper, "regionid", "left").join(legacy, "stadtid", "left")
     status = """CASE WHEN proper_regionid = legacy_regionid THEN 'same'
                      WHEN proper_regionid != legacy_regionid THEN 'misplaced'
                      WHEN proper_regionid IS NOT NULL THEN 'lost'
@@ -154,7 +147,7 @@ def city_join_impact(master: MasterData, records: DataFrame) -> DataFrame:
     return (
         master.shopid.withColumnRenamed("name", "shop")
         .join(cities, "stadtid", "left")
-        .join(records.groupBy("shop").count(), "shop", "left")
+        .join(as_lookup(records.groupBy("shop").count()), "shop", "left")
         .selectExpr(
             "shopid",
             "shop",

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from starcube.runtime import checkpoint
 
+# Spark pads the numbers in file names to five digits, so only this many sort in their order.
+_MAX_ORDERED_FILES = 100_000
+
 
 def subtotals_last(keys: Sequence[str]) -> list[Column]:
     """Ascending order in which each subtotal, marked by null, follows its group."""
@@ -29,10 +32,13 @@ def number_rows(
 ) -> DataFrame:
     """Number rows without gaps in the given order, as a new first column.
 
-    The result is itself in that order. Only one count per slice is collected.
+    The result is itself in that order, and so are its files by name once it is written. Only one
+    count per slice is collected.
     """
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = [_MAX_ORDERED_FILES] if configured > _MAX_ORDERED_FILES else []
     sliced = checkpoint(
-        rows.repartitionByRange(*order)
+        rows.repartitionByRange(*slices, *order)
         .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id")
     )

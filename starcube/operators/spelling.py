@@ -83,9 +83,10 @@ def names_within(
         )
         if crowded.isEmpty():
             settled.append(entries)
-            return _compare_within_buckets(reduce(DataFrame.unionByName, settled), max_edits).distinct()
+            break
         settled.append(entries.join(crowded, "bucket", "left_anti"))
         pending = entries.join(crowded, "bucket", "left_semi").distinct()
+    return _compare_within_buckets(reduce(DataFrame.unionByName, settled), max_edits).distinct()
 
 
 def suggest_article_matches(

@@ -18,7 +18,7 @@ def approx_distinct_rollup(
     position: Position = REGION_FAMILY_YEAR,
     output: str | None = None,
 ) -> DataFrame:
-    """Store a sketch per cell, and estimate distinct shops and articles at every level from them."""
+    """Store a sketch per cell, and from them estimate distinct shops and articles at each level."""
     sketches = approximate.distinct_sketches(read_star(spark, data_dir), position)
     stored = write_table(sketches, output_folder(spark, output))
     return approximate.approx_distinct_rollup(stored, position)

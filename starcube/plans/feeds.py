@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starcube.functions.money import money_as_double
@@ -18,7 +16,7 @@ from starcube.plans.inputs import (
     read_sales,
     read_screened,
 )
-from starcube.runtime import run_together, stage
+from starcube.runtime import stage
 from starcube.sources import sales_files
 from starcube.sources.tables import read_master_data, write_table
 
@@ -29,7 +27,8 @@ def scan_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every delivered file into its five raw text fields, marking lines that have fewer."""
     records = sales_files.scan_sales_csv(spark, land_feed(spark, data_dir))
     is_short = f"{cleaning.REJECT_RULES['short_row']} AS is_short"
-    return sales_files.with_file_id(records).selectExpr("file_id", *FEED_FIELDS, is_short)
+    fields = (f"nullif({name}, '') AS {name}" for name in FEED_FIELDS)
+    return sales_files.with_file_id(records).selectExpr("file_id", *fields, is_short)
 
 
 def audit_feed_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,24 +118,26 @@ def lookup_article(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _write_outcomes(screened: DataFrame, folder: str) -> DataFrame:
-    """Write the accepted sales and the quarantine side by side, and return the quarantine."""
-    accepted, rejected = cleaning.split_rejected_sales(screened)
-    rejected = rejected.select("row_id", "reject_reason", "field_count", *FEED_FIELDS)
-    _, quarantine = run_together(
-        screened.sparkSession,
-        partial(write_table, accepted.select("row_id", *_PARSED), f"{folder}/accepted"),
-        partial(write_table, rejected, f"{folder}/quarantine"),
+def _write_outcomes(screened: DataFrame, folder: str, *further_columns: str) -> DataFrame:
+    """Write records to the subfolders ``outcome=accepted`` and ``outcome=quarantine`` in one pass.
+
+    Accepted sales keep their parsed values and rejected records their raw text.
+    """
+    parsed = (f"IF(reject_reason IS NULL, {name}, NULL) AS {name}" for name in ("day", *MEASURES))
+    outcomes = cleaning.without_accepted_text(screened).selectExpr(
+        *("row_id", *further_columns, "reject_reason", "field_count", *FEED_FIELDS, *parsed),
+        "IF(reject_reason IS NULL, 'accepted', 'quarantine') AS outcome",
     )
-    return quarantine
+    outcomes.write.partitionBy("outcome").parquet(folder)
+    return screened.sparkSession.read.schema(outcomes.schema).parquet(folder)
 
 
 def split_rejected_sales(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the accepted sales, and quarantine the other records with their first fault."""
-    quarantine = _write_outcomes(read_screened(spark, data_dir), output_folder(spark, output))
-    return quarantine.drop("field_count")
+    written = _write_outcomes(read_screened(spark, data_dir), output_folder(spark, output))
+    return written.where("outcome = 'quarantine'").select("row_id", "reject_reason", *FEED_FIELDS)
 
 
 def repair_rejected_sales(
@@ -149,8 +150,8 @@ def repair_rejected_sales(
         "row_id", "reject_reason AS old_reason", "field_count", *FEED_FIELDS
     )
     repaired = cleaning.repair_records(quarantine, catalogue)
-    replayed = stage(cleaning.screen_records(repaired, catalogue))
-    _write_outcomes(replayed, output_folder(spark, output))
+    screened_again = cleaning.screen_records(repaired, catalogue)
+    replayed = _write_outcomes(screened_again, output_folder(spark, output), "old_reason")
     recovered = (f"IF(reject_reason IS NULL, {column}, NULL) AS {column}" for column in _PARSED)
     return money_as_double(
         replayed.selectExpr("row_id", "old_reason", "reject_reason AS new_reason", *recovered)

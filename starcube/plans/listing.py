@@ -20,7 +20,18 @@ from starcube.plans import (
     streams,
 )
 
-AREAS = (feeds, master, loads, databases, cube, crosstabs, analyses, estimates, predictions, streams)
+AREAS = (
+    feeds,
+    master,
+    loads,
+    databases,
+    cube,
+    crosstabs,
+    analyses,
+    estimates,
+    predictions,
+    streams,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member

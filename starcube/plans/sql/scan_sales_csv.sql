@@ -1,2 +1,3 @@
-SELECT file_id, date_raw, shop, article, units_raw, profit_raw, field_count < 5 AS is_short
+SELECT file_id, nullif(COLUMNS(['date_raw', 'shop', 'article', 'units_raw', 'profit_raw']), ''),
+       field_count < 5 AS is_short
 FROM file_records

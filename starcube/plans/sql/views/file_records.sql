@@ -11,7 +11,7 @@ WITH alphabet AS (
     WHERE line_no > 1 AND bytes <> ''
 ), split AS (
     SELECT file_id, [
-               nullif(CASE WHEN field LIKE '|%|' THEN replace(field[2:-2], '||', '|') ELSE field END, '')
+               CASE WHEN field LIKE '|%|' THEN replace(field[2:-2], '||', '|') ELSE field END
                FOR field IN regexp_extract_all(line || ';', '(\|(?:[^|]|\|\|)*\||[^;]*);', 1)
            ] AS fields
     FROM lines

@@ -20,6 +20,12 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Dimensions of a few million members are cheaper to broadcast than the fact is to shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Sketches are a few KB each, so a task can hold many before it has to sort instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Feeds compress so well that a few MB are already worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

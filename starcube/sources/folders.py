@@ -28,6 +28,14 @@ class Folder:
         entries = self._files.listStatus(self._path(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_match(self, pattern: str) -> str | None:
+        """The file name that comes last among those matching a glob pattern."""
+        entries = self._files.globStatus(self._path(pattern))
+        return entries[-1].getPath().getName() if entries else None
+
+    def count_files(self, name: str) -> int:
+        return self._files.getContentSummary(self._path(name)).getFileCount()
+
     def make_subfolder(self, name: str) -> None:
         self._files.mkdirs(self._path(name))
 

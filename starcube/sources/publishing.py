@@ -57,8 +57,8 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._root = Folder(spark, root)
-        commits = [name for name in self._root.children(_COMMITS) if name.endswith(".json")]
-        newest = json.loads(self._root.read_text(f"{_COMMITS}/{commits[-1]}")) if commits else {}
+        commit = self._root.last_match(f"{_COMMITS}/*.json")
+        newest = json.loads(self._root.read_text(f"{_COMMITS}/{commit}")) if commit else {}
         self.version: int = newest.get("version", 0)
         self.progress: dict[str, Any] = newest.get("progress", {})
         self._tables = {name: _Listing(**entry) for name, entry in newest.get("tables", {}).items()}

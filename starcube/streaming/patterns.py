@@ -7,11 +7,11 @@ before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starcube.functions.calendar import day_block
+from starcube.functions.calendar import day_block, month_number
 from starcube.operators.cleaning import filter_short_rows, filter_zero_sales, parse_fields
 from starcube.runtime import stage
 from starcube.sources.publishing import Draft
@@ -24,35 +24,68 @@ UNMATCHED_RETURNS = "unmatched_returns"
 _DEAL = ["shop", "article", "salesunit", "profit"]
 
 
-def _merge_runs(runs: DataFrame, *keys: str) -> DataFrame:
-    return runs.groupBy("shop", *keys).agg(
+def _merge_runs(runs: DataFrame, group: Column) -> DataFrame:
+    """Make one run of those that have the same shop and the same value of ``group``."""
+    merged = runs.groupBy("shop", group.alias("group")).agg(
         F.expr("min(run_start) AS run_start"),
         F.expr("max(run_end) AS run_end"),
         F.expr("sum(records) AS records"),
-    ).drop(*keys)
+    )
+    return merged.drop("group").withColumn("end_month", month_number("run_end"))
+
+
+def _join_neighbouring_runs(runs: DataFrame, gap: Column) -> DataFrame:
+    """Merge each shop's runs that overlap or lie no more than ``gap`` apart."""
+    so_far = Window.partitionBy("shop").orderBy("run_start")
+    reach = F.max("run_end").over(so_far.rowsBetween(Window.unboundedPreceding, -1)) + gap
+    resumed = runs.withColumn("resumed_at", F.when(F.col("run_start") > reach, F.col("run_start")))
+    labelled = resumed.withColumn("last_resumed_at", F.max("resumed_at").over(so_far))
+    return _merge_runs(labelled, F.col("last_resumed_at"))
 
 
 def track_delivery_runs(records: DataFrame, root: str, gap_days: int = 3) -> DataStreamWriter:
     """Publish ``delivery_runs``: each shop's stretches without a silence of over ``gap_days``.
 
-    A record that is read late may join two stored runs into one.
+    A record that is read late may join two stored runs into one. Runs are stored by the month in
+    which they end, and those that ended too long before a trigger's records are left alone.
     """
-    by_start = "PARTITION BY shop ORDER BY run_start, run_end ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    reach = f"max(run_end) OVER ({by_start} 1 PRECEDING) + INTERVAL {24 * gap_days} HOURS"
+    gap = F.expr(f"INTERVAL {gap_days} DAYS")
+    receipts = records.where("shop IS NOT NULL").selectExpr(
+        "shop", "received_at AS run_start", "received_at AS run_end", "1L AS records"
+    )
 
     def extend(draft: Draft, arrived: DataFrame) -> None:
-        singles = arrived.where("shop IS NOT NULL").selectExpr(
-            "shop", "received_at AS run_start", "received_at AS run_end", "1L AS records"
-        )
-        runs = _merge_runs(singles.withColumn("block", day_block("run_start", gap_days)), "block")
-        if DELIVERY_RUNS in draft:
-            runs = runs.unionByName(draft.table(DELIVERY_RUNS))
-        numbered = runs.selectExpr("*", f"IF(run_start > {reach}, run_start, NULL) AS resumed").selectExpr(
-            "*", "max(resumed) OVER (PARTITION BY shop ORDER BY run_start) AS run"
-        )
-        draft.replace(DELIVERY_RUNS, _merge_runs(numbered, "run"))
+        runs = stage(_merge_runs(arrived, day_block("run_start", gap_days)))
+        draft.declare(DELIVERY_RUNS, runs.schema, ["end_month"])
+        earliest = runs.agg(F.min("run_start")).scalar()
+        within_reach = draft.table(DELIVERY_RUNS).where(F.col("run_end") + gap >= earliest)
+        reopened = draft.take_out(DELIVERY_RUNS, within_reach.select("end_month"))
+        draft.append(DELIVERY_RUNS, _join_neighbouring_runs(runs.unionByName(reopened), gap))
+
+    return publish_each_trigger(receipts, extend, root)
 
-    return publish_each_trigger(records, extend, root)
+
+def _without_a_sale(returns: DataFrame, spans: DataFrame, days: int) -> DataFrame:
+    """The returns that no span of sales covers.
+
+    The sales of one block cover, without a gap, the time from the first to ``days`` after the last.
+    """
+    covers = (
+        spans.groupBy(*_DEAL, "block")
+        .agg(F.expr("min(first_sale) AS first_sale"), F.expr("max(last_sale) AS last_sale"))
+        .selectExpr(
+            "shop",
+            "article",
+            "-salesunit AS salesunit",
+            "-profit AS profit",
+            "explode(array(block, block + 1)) AS block",
+            "first_sale",
+            f"last_sale + INTERVAL {days} DAYS AS deadline",
+        )
+    )
+    mirrors = [f"refund.{column} = cover.{column}" for column in (*_DEAL, "block")]
+    is_covered = F.expr(" AND ".join([*mirrors, "received_at BETWEEN first_sale AND deadline"]))
+    return returns.alias("refund").join(covers.alias("cover"), is_covered, "left_anti")
 
 
 def flag_unmatched_returns(records: DataFrame, root: str, days: int = 30) -> DataStreamWriter:
@@ -61,9 +94,10 @@ def flag_unmatched_returns(records: DataFrame, root: str, days: int = 30) -> Dat
     A flag is withdrawn if the matching sale is read later.
     """
     usable = filter_short_rows(records).where("shop IS NOT NULL AND article IS NOT NULL")
-    deals = filter_zero_sales(parse_fields(usable)).select(
-        "row_id", "shop", "article", "received_at", "salesunit", "profit",
-        day_block("received_at", days).alias("block"),
+    deals = (
+        filter_zero_sales(parse_fields(usable))
+        .select("row_id", "shop", "article", "received_at", "salesunit", "profit")
+        .withColumn("block", day_block("received_at", days))
     )
 
     def check(draft: Draft, arrived: DataFrame) -> None:
@@ -74,24 +108,14 @@ def flag_unmatched_returns(records: DataFrame, root: str, days: int = 30) -> Dat
             .agg(F.expr("min(received_at) AS first_sale"), F.expr("max(received_at) AS last_sale"))
         )
         draft.append(SALE_SPANS, spans, ["block"])
-
-        # A sale can only match the returns of its own block and of the next.
         draft.declare(UNMATCHED_RETURNS, arrived.schema, ["block"])
+
+        # A sale can match only the returns of its own block and of the next.
         reached = arrived.selectExpr("explode(array(block, block + 1)) AS block")
-        returns = draft.take_out(UNMATCHED_RETURNS, reached).unionByName(arrived.where("salesunit < 0"))
-        around = arrived.selectExpr("explode(sequence(block - 1, block + 1)) AS block")
-        refundable = draft.matching(SALE_SPANS, around).selectExpr(
-            "shop",
-            "article",
-            "-salesunit AS salesunit",
-            "-profit AS profit",
-            "explode(array(block, block + 1)) AS block",
-            "first_sale",
-            f"last_sale + INTERVAL {24 * days} HOURS AS deadline",
-        )
-        mirrors = [f"refund.{column} = sale.{column}" for column in (*_DEAL, "block")]
-        match = " AND ".join([*mirrors, "received_at BETWEEN first_sale AND deadline"])
-        unmatched = returns.alias("refund").join(refundable.alias("sale"), F.expr(match), "left_anti")
-        draft.append(UNMATCHED_RETURNS, unmatched)
+        reaching = arrived.selectExpr("explode(array(block - 1, block, block + 1)) AS block")
+        flagged = draft.take_out(UNMATCHED_RETURNS, reached)
+        returns = flagged.unionByName(arrived.where("salesunit < 0"))
+        sales = draft.matching(SALE_SPANS, reaching)
+        draft.append(UNMATCHED_RETURNS, _without_a_sale(returns, sales, days))
 
     return publish_each_trigger(deals, check, root)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starcube.model import Position, Warehouse
 from starcube.operators.cleaning import accepted_sales, screen_records
+from starcube.operators.crosstab import units_by
 from starcube.operators.master_data import Catalogue
 from starcube.operators.ordering import top_per_group
 from starcube.operators.rollup import sales_rollup
@@ -66,6 +67,14 @@ def monitor_rejects(
     return publish_each_trigger(counts, publish, root, "complete")
 
 
+def _with_period(weeks: DataFrame) -> DataFrame:
+    return weeks.selectExpr("*", "year(week) AS year", "quarter(week) AS quarter")
+
+
+def _mondays(first: str, last: str) -> str:
+    return f"explode(sequence({first}, {last}, INTERVAL 7 DAYS))"
+
+
 def track_trending_articles(
     records: DataFrame, catalogue: Catalogue, root: str, weeks: int = 4, places: int = 3
 ) -> DataStreamWriter:
@@ -74,31 +83,22 @@ def track_trending_articles(
     Returns can push an article out of a list, so the lists alone are not enough to go on. Units
     are kept per week, and only the windows that a trigger touches are ranked again.
     """
-    in_windows = f"explode(sequence(week - {7 * (weeks - 1)}, week, INTERVAL 7 DAYS)) AS window_start"
-    ranking = ["window_start", "category"]
+    span = 7 * (weeks - 1)
+    period, listing = ["year", "quarter"], ["window_start", "category"]
+    windows_of_week = f"{_mondays(f'week - {span}', 'week')} AS window_start"
+    weeks_of_window = f"{_mondays('window_start', f'window_start + {span}')} AS week"
 
     def rank(draft: Draft, arrived: DataFrame) -> None:
-        added = stage(
-            accepted_sales(arrived, catalogue)
-            .groupBy(F.trunc("day", "week").alias("week"), "category", "article")
-            .agg(F.expr("sum(salesunit) AS units"))
-            .selectExpr("*", "year(week) AS year", "quarter(week) AS quarter")
-        )
-        period = ["year", "quarter"]
+        sales = accepted_sales(arrived, catalogue).withColumn("week", F.trunc("day", "week"))
+        added = stage(_with_period(units_by(sales, "week", "category", "article")))
         key = [*period, "week", "category", "article"]
         draft.accumulate(WEEKLY_UNITS, added, key, period, whole_partitions=True)
 
-        touched = stage(added.selectExpr(in_windows, "category").distinct())
-        covered = f"explode(sequence(window_start, window_start + {7 * (weeks - 1)}, INTERVAL 7 DAYS))"
-        needed = touched.selectExpr(f"{covered} AS week", *ranking)
-        needed = needed.selectExpr("*", "year(week) AS year", "quarter(week) AS quarter")
-        totals = (
-            draft.matching(WEEKLY_UNITS, needed)
-            .join(needed, [*period, "week", "category"])
-            .groupBy(*ranking, "article")
-            .agg(F.expr("sum(units) AS units"))
-        )
-        lists = top_per_group(totals, ranking, [F.desc("units"), "article"], places)
-        draft.exchange(TRENDING, touched, lists.select(*ranking, "place", "article", "units"))
+        touched = stage(added.selectExpr(windows_of_week, "category").distinct())
+        needed = _with_period(touched.selectExpr(weeks_of_window, *listing))
+        weekly = draft.matching(WEEKLY_UNITS, needed).join(needed, [*period, "week", "category"])
+        totals = weekly.groupBy(*listing, "article").agg(F.expr("sum(units) AS units"))
+        lists = top_per_group(totals, listing, [F.desc("units"), "article"], places)
+        draft.exchange(TRENDING, touched, lists.select(*listing, "place", "article", "units"))
 
     return publish_each_trigger(records, rank, root)
