@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -41,14 +42,21 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             )
         elif not found.equals(wanted):
             row = next(i for i, pair in enumerate(zip(found, wanted)) if pair[0] != pair[1])
-            raise AssertionError(f"{actual[row:row + 1].to_pylist()} != {expected[row:row + 1].to_pylist()}")
+            assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
 
 
 def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     assert_same_table(result.toArrow(), connection.sql(sql).to_arrow_table())
 
 
+def sorted_rows(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows as tuples in ascending order, nulls last."""
+    return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
-    """A small result's rows as sorted tuples, nulls last."""
-    rows = map(tuple, result.collect())
-    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+    return sorted_rows(result.collect())
+
+
+def tuples_of(table: pa.Table) -> list[tuple]:
+    return [tuple(row.values()) for row in table.to_pylist()]
