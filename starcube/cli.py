@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import argparse
+import configparser
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcube.loading import nightly
 from starcube.loading.maintenance import compact_warehouse
+from starcube.loading.relational import publish_to_database
 from starcube.loading.warehouse import QUARANTINE, open_warehouse, warehouse_of
-from starcube.model import FACT_TABLE, START, Move, Position, Warehouse
+from starcube.model import FACT_TABLE, START, MasterData, Move, Position, Warehouse
 from starcube.operators import crosstab, lattice, rollup
 from starcube.operators.integrity import control_totals, violations
 from starcube.operators.master_data import Catalogue
@@ -20,6 +23,8 @@ from starcube.operators.ordering import sort_report
 from starcube.operators.star import star_join
 from starcube.plans.listing import JOBS
 from starcube.runtime import build_session
+from starcube.sources import database
+from starcube.sources.database import Database
 from starcube.sources.publishing import Snapshot
 from starcube.sources.sales_files import stream_sales_csv
 from starcube.sources.tables import read_master_data, read_warehouse, write_table
@@ -42,22 +47,41 @@ def _move(text: str) -> Move:
     return Move(hierarchy, direction)
 
 
-def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse published in a folder, or else its four plain Parquet tables."""
-    published = Snapshot(spark, folder)
-    return warehouse_of(published) if FACT_TABLE in published else read_warehouse(spark, folder)
+def _database(url: str, args: argparse.Namespace) -> Database:
+    """Connection settings. Credentials come from a file, to keep them off the command line."""
+    if not args.login:
+        return Database(url)
+    settings = configparser.ConfigParser(interpolation=None)
+    settings.read_string(args.login.read_text())
+    return Database(url, dict(settings[settings.sections()[0]]))
+
+
+def _master_data(spark: SparkSession, args: argparse.Namespace) -> MasterData:
+    if args.master_data.startswith("jdbc:"):
+        return database.read_master_data(spark, _database(args.master_data, args))
+    return read_master_data(spark, args.master_data)
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    """The warehouse in a database, published in a folder, or stored as plain Parquet tables."""
+    if args.warehouse.startswith("jdbc:"):
+        return database.read_warehouse(spark, _database(args.warehouse, args))
+    published = Snapshot(spark, args.warehouse)
+    if FACT_TABLE in published:
+        return warehouse_of(published)
+    return read_warehouse(spark, args.warehouse)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of sales files into a warehouse, and count the quarantined records."""
     load = nightly.append_folder if args.append else nightly.load_folder
-    load(spark, args.feed, read_master_data(spark, args.master_data), args.warehouse)
+    load(spark, args.feed, _master_data(spark, args), args.warehouse)
     return Snapshot(spark, args.warehouse).table(QUARANTINE).groupBy("reject_reason").count()
 
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the files that are not loaded yet, then publish the rollup."""
-    master = read_master_data(spark, args.master_data)
+    master = _master_data(spark, args)
     report = nightly.load_and_report(spark, args.feed, master, args.warehouse, args.report, args.at)
     return sort_report(report, args.at.levels)
 
@@ -65,7 +89,7 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load sales files into a warehouse continuously as they land."""
     records = stream_sales_csv(spark, args.feed, args.files_per_trigger)
-    catalogue = Catalogue.of(read_master_data(spark, args.master_data))
+    catalogue = Catalogue.of(_master_data(spark, args))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     writer = load_continuously(records, catalogue, args.warehouse).trigger(**trigger)
     writer.start().awaitTermination()
@@ -74,7 +98,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the constraints that a warehouse breaks."""
-    return violations(_warehouse(spark, args.warehouse)).orderBy("rule")
+    return violations(_warehouse(spark, args)).orderBy("rule")
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -83,24 +107,31 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return control_totals(warehouse_of(compacted))
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace the four tables of a relational database by those of a warehouse."""
+    warehouse = _warehouse(spark, args)
+    publish_to_database(warehouse, _database(args.to, args), args.batch_size)
+    return control_totals(warehouse)
+
+
 def _rollup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report profit and units at a position, with subtotals."""
     members: dict[str, list[str]] = {}
     for level, member in args.only:
         members.setdefault(level, []).append(member)
-    star = star_join(_warehouse(spark, args.warehouse))
+    star = star_join(_warehouse(spark, args))
     return sort_report(rollup.slice_and_dice(star, members, args.at), args.at.levels)
 
 
 def _navigate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report after each of a series of drill-down and roll-up moves."""
-    reports = lattice.navigate(_warehouse(spark, args.warehouse), args.moves, args.at)
+    reports = lattice.navigate(_warehouse(spark, args), args.moves, args.at)
     return sort_report(reports, ["step", *lattice.MEMBER_COLUMNS])
 
 
 def _crosstab(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tabulate units by city and quarter against the first articles, after their legend."""
-    warehouse = _warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     table = crosstab.crosstab_report(star_join(warehouse), warehouse.productdim, args.articles)
     table.legend.show(args.articles, truncate=False)
     return table.report
@@ -119,11 +150,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="List the ready-made jobs.")
 
-    def command(action, *folders: str) -> argparse.ArgumentParser:
+    def command(action: Callable[..., DataFrame], *folders: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(action.__name__[1:], help=action.__doc__)
         sub.set_defaults(action=action)
         for folder in folders:
             sub.add_argument(f"--{folder}", required=True, metavar="FOLDER")
+        sub.add_argument("--login", type=Path, metavar="INI", help="properties for JDBC URLs")
         sub.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder")
         sub.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
         return sub
@@ -140,6 +172,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--files-per-trigger", type=int, default=10_000)
     command(_check, "warehouse")
     command(_compact, "warehouse")
+    sub = command(_export, "warehouse")
+    sub.add_argument("--to", required=True, metavar="JDBC_URL")
+    sub.add_argument("--batch-size", type=int, default=database.DEFAULT_BATCH_SIZE)
     sub = command(_rollup, "warehouse")
     add_position(sub)
     sub.add_argument("--only", nargs=2, action="append", default=[], metavar=("LEVEL", "MEMBER"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcube.model import MasterData
-from starcube.runtime import stage
+from starcube.runtime import spread, stage
 
 # Every article has this feature, so its counts are the sizes of the families.
 _ANY_ARTICLE = "*"
@@ -53,7 +53,8 @@ def classify_articles(master: MasterData) -> DataFrame:
     articles = stage(_labelled_features(master))
     labelled = articles.where("actual_familyid IS NOT NULL").count()
     evidence = (
-        articles.selectExpr("*", "size(features) - 1 AS clues", "explode(features) AS feature")
+        spread(articles)
+        .selectExpr("*", "size(features) - 1 AS clues", "explode(features) AS feature")
         .join(_feature_counts(articles), "feature")
         .selectExpr(
             "articleid",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcube.runtime import stage
@@ -37,7 +37,7 @@ class MedianEffects:
     def _median(expression: str) -> str:
         return f"percentile_approx({expression}, 0.5, {_MEDIAN_ACCURACY})"
 
-    def _effect(self, value: str):
+    def _effect(self, value: str) -> Column:
         trust = f"pow(count({value}), 2) / (pow(count({value}), 2) + {_PRIOR_ROWS**2})"
         return F.expr(f"{self._median(f'{value} - usual_{value}')} * {trust} AS effect_{value}")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starcube.functions.parsing import readable_amount, readable_day, readable_units
 from starcube.functions.text import day_first, folded, without_thousands_points
 from starcube.model import FEED_FIELDS, LOCATION, PRODUCT
-from starcube.operators.joins import as_lookup
+from starcube.operators.joins import as_lookup, look_up
 from starcube.operators.master_data import Catalogue, is_sound
 
 # The checks in the order in which they apply; the first to fail names the reject reason.
@@ -73,13 +73,13 @@ def filter_zero_sales(sales: DataFrame) -> DataFrame:
 def lookup_shop(sales: DataFrame, shops: DataFrame) -> DataFrame:
     """Add the shop's land, region and state; ``shop_is_sound`` is null for an unknown name."""
     lookup = shops.select(*LOCATION.attributes, is_sound(LOCATION).alias("shop_is_sound"))
-    return sales.join(lookup, "shop", "left")
+    return look_up(sales, lookup, "shop")
 
 
 def lookup_article(sales: DataFrame, articles: DataFrame) -> DataFrame:
     """Add the article's hierarchy and price; ``article_is_sound`` is null for an unknown name."""
     lookup = articles.select(*PRODUCT.attributes, is_sound(PRODUCT).alias("article_is_sound"))
-    return sales.join(lookup, "article", "left")
+    return look_up(sales, lookup, "article")
 
 
 def lookup_members(sales: DataFrame, catalogue: Catalogue) -> DataFrame:

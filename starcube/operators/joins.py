@@ -18,6 +18,16 @@ def as_lookup(per_key: DataFrame) -> DataFrame:
     return per_key.hint("rebalance")
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Add the columns of a lookup that has one row per key; they are null for an unknown key.
+
+    Spark also leaves a hot key whole if a later aggregation can reuse the join's partitions.
+    Taking the key from either side gives the same values but rules out that reuse.
+    """
+    joined = rows.join(lookup.withColumnRenamed(key, "_key"), F.expr(f"{key} = _key"), "left")
+    return joined.withColumn(key, F.coalesce(key, "_key")).drop("_key")
+
+
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: str) -> DataFrame:
     """Add aggregates over each row's group, given as SQL; rows with a null key drop out.
 

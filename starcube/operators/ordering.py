@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcube.runtime import checkpoint
+from starcube.runtime import checkpoint, shuffle_partitions
 
 # Spark pads the numbers in file names to five digits, so only this many sort in their order.
 _MAX_ORDERED_FILES = 100_000
@@ -35,7 +35,7 @@ def number_rows(
     The result is itself in that order, and so are its files by name once it is written. Only one
     count per slice is collected.
     """
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    configured = shuffle_partitions(rows.sparkSession)
     slices = [_MAX_ORDERED_FILES] if configured > _MAX_ORDERED_FILES else []
     sliced = checkpoint(
         rows.repartitionByRange(*slices, *order)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from starcube.functions.text import folded
 from starcube.operators.components import connected_components
 from starcube.operators.feed_quality import unmatched_sales
-from starcube.runtime import checkpoint, run_together, spread, stage
+from starcube.runtime import checkpoint, in_all_tasks, run_together, spread, stage
 
 # A bucket that would need more comparisons per member than this is split further.
-COMPARISONS_PER_NAME = 200
+COMPARISONS_PER_NAME = 50
 
 
 def _by_segment(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -70,6 +70,7 @@ def names_within(
         sought.selectExpr("name", "false AS is_known", f"explode({widths}) AS width")
         .union(known.selectExpr("name", "true", "length(name)"))
         .selectExpr("*", "bigint(width) AS bucket", "name AS rest")
+        .transform(in_all_tasks, "name")
     )
     too_many = f"double(count_if(is_known)) * count_if(NOT is_known) > {comparisons} * count(*)"
     settled = []

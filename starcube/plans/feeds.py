@@ -128,8 +128,7 @@ def _write_outcomes(screened: DataFrame, folder: str, *further_columns: str) ->
         *("row_id", *further_columns, "reject_reason", "field_count", *FEED_FIELDS, *parsed),
         "IF(reject_reason IS NULL, 'accepted', 'quarantine') AS outcome",
     )
-    outcomes.write.partitionBy("outcome").parquet(folder)
-    return screened.sparkSession.read.schema(outcomes.schema).parquet(folder)
+    return write_table(outcomes, folder, ["outcome"], rebalance=False)
 
 
 def split_rejected_sales(

@@ -18,6 +18,7 @@ from starcube.model import (
     MEASURES,
     PRODUCT,
     SALE_COLUMNS,
+    Warehouse,
 )
 from starcube.operators import cleaning, dimensions, history, integrity, master_data
 from starcube.operators.star import star_join
@@ -122,26 +123,34 @@ def replace_warehouse_restart(
     return money_as_double(reduce(DataFrame.union, sights))
 
 
+def _copy_once(stored: Warehouse, root: str) -> None:
+    """Publish a copy of the stored warehouse, unless an earlier run of the job has done so."""
+    if FACT_TABLE not in Snapshot(stored.salesfact.sparkSession, root):
+        loading.replace_warehouse(stored, root)
+
+
 def merge_feed_into_warehouse(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Upsert the feed's sales into a published copy of the stored warehouse."""
     root, stored = output_folder(spark, output), read_warehouse(spark, data_dir)
-    if FACT_TABLE not in Snapshot(spark, root):
-        summed = replace(stored, salesfact=dimensions.sum_facts(stored.salesfact))
-        loading.replace_warehouse(summed, root)
-    records, catalogue = read_records(spark, data_dir), read_catalogue(spark, data_dir)
-    added = loading.merge_records(records, catalogue, root)
+    summed = replace(stored, salesfact=dimensions.sum_facts(stored.salesfact))
+    catalogue, _ = run_together(
+        spark, partial(read_catalogue, spark, data_dir), partial(_copy_once, summed, root)
+    )
+    added = loading.merge_records(read_records(spark, data_dir), catalogue, root)
     return money_as_double(loading.describe_merge(added, loading.open_warehouse(spark, root)))
 
 
 def load_and_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the delivered files to a copy of the stored warehouse, and publish its rollup."""
     folder = output_folder(spark, output)
-    root = f"{folder}/warehouse"
-    if FACT_TABLE not in Snapshot(spark, root):
-        loading.replace_warehouse(read_warehouse(spark, data_dir), root)
-    feed = land_files(read_files(spark, data_dir), f"{folder}/feed")
+    feed, root = f"{folder}/feed", f"{folder}/warehouse"
+    run_together(
+        spark,
+        partial(land_files, read_files(spark, data_dir), feed),
+        partial(_copy_once, read_warehouse(spark, data_dir), root),
+    )
     master = read_master_data(spark, data_dir)
     return money_as_double(nightly.load_and_report(spark, feed, master, root, f"{folder}/report"))
 

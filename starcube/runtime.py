@@ -48,19 +48,22 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor reaches."""
+    """The folder that every executor reaches, as ``spark.checkpoint.dir`` names it.
+
+    Only a local session without that setting gets a temporary folder instead.
+    """
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starcube-"))
-    return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder, under the application's id, that nothing has used yet."""
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -81,12 +84,21 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give a scan that feeds CPU-heavy work at least one partition per core.
+    """Share a scan that feeds CPU-heavy work between all cores, if it would leave most idle.
 
-    A large input has more splits than that already and is not shuffled.
+    A large input has enough splits already and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are small but laborious, which Spark would merge into few tasks by size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:

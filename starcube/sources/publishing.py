@@ -177,13 +177,17 @@ class Draft(Snapshot):
     ) -> None:
         """Add the rows' other columns to the stored row with the same non-null key, if any.
 
+        Each key may occur only once among the rows.
         ``whole_partitions`` rewrites each partition that gets rows without searching it first,
         which is cheaper where most keys exist already.
         """
         self.declare(name, rows.schema, partition_by)
+        stored_folders = len(self.folders(name))
         affected = self.take_out(name, rows.select(*(partition_by if whole_partitions else key)))
-        sums = (F.sum(column).alias(column) for column in rows.columns if column not in key)
-        self.append(name, affected.unionByName(rows).groupBy(*key).agg(*sums))
+        if len(self.folders(name)) < stored_folders:
+            sums = [F.sum(column).alias(column) for column in rows.columns if column not in key]
+            rows = affected.unionByName(rows).groupBy(*key).agg(*sums)
+        self.append(name, rows)
 
     def commit(self) -> Snapshot:
         """Publish the draft's tables and ``progress`` with one rename."""

@@ -45,18 +45,22 @@ def read_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(**{name: read_table(spark, data_dir, name) for name in WAREHOUSE_TABLES})
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> None:
     """Write rows to a folder that must not exist yet.
 
     Partitioned rows are rebalanced first: a small partition becomes one file and a large one is
-    shared between tasks.
+    shared between tasks. That shuffle is not needed if each task holds few partitions anyway.
     """
-    if partition_by:
+    if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
     rows.write.partitionBy(*partition_by).parquet(folder)
 
 
-def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> DataFrame:
     """Write rows to a new folder and return them as read back from it."""
-    write_parquet(rows, folder, partition_by)
+    write_parquet(rows, folder, partition_by, rebalance)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)

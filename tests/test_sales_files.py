@@ -27,6 +27,8 @@ def test_contents_land_unchanged_and_landing_again_changes_nothing(spark, tmp_pa
         assert landed == {f"{index}.csv": content for index, content in enumerate(contents)}
     records = with_file_id(scan_sales_csv(spark, str(folder)))
     assert rows_of(records.select("file_id")) == [(2,), (3,)]
+    with pytest.raises(Exception, match="exists with other content"):
+        land_files(_files(spark, [b"other"]), str(folder))
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10**9, 100])
