@@ -1,18 +1,12 @@
-"""Stored summaries of the warehouse, and keeping the monthly one current."""
+"""A stored summary by shop, category and month, kept current from new deliveries alone."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcube.model import Position
-from starcube.operators.star import totals_by
-from starcube.runtime import run_together, stage
+from starcube.runtime import stage
 from starcube.sources.publishing import Draft, Snapshot
-from starcube.sources.tables import write_table
 
 MONTHLY_SUMMARY = "monthly_summary"
 
@@ -66,25 +60,3 @@ def apply_quarterly_increments(sales: DataFrame, root: str) -> Snapshot:
         totals = backlog.where(F.col("increment") == increment).drop("increment")
         _apply_totals(totals, increment, root)
     return Snapshot(sales.sparkSession, root)
-
-
-def write_summary_tables(
-    star: DataFrame, sizes: Mapping[Position, int], folder: str
-) -> dict[Position, DataFrame]:
-    """Write the totals by each position's path levels to ``<folder>/<its three levels>``.
-
-    Finer summaries are written first, so that coarser ones can be summed from them.
-    """
-    written: dict[Position, DataFrame] = {}
-
-    def write(position: Position) -> DataFrame:
-        finer = [other for other in written if other.can_answer(position)]
-        source = written[min(finer, key=sizes.get)] if finer else star
-        totals = totals_by(source, *position.path_levels)
-        return write_table(totals, f"{folder}/{'_'.join(position.levels)}")
-
-    while pending := sizes.keys() - written.keys():
-        finest = [p for p in pending if not any(other.can_answer(p) for other in pending - {p})]
-        tables = run_together(star.sparkSession, *(partial(write, position) for position in finest))
-        written.update(zip(finest, tables))
-    return written

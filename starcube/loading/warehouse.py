@@ -155,7 +155,7 @@ class Load:
             if self._follow_master:
                 stored = dedup_master_by_name(stored, dimension.leaf, dimension.key)
                 compared = list(dimension.attributes)
-            members = members.join(stored, compared, "left_anti")
+            members = members.join(stored.select(*compared).distinct(), compared, "left_anti")
         numbered = add_surrogate_key(
             members.select(*dimension.attributes),
             [dimension.leaf],

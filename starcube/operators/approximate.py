@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -82,13 +83,19 @@ def approx_heavy_names(
     )
 
 
-def approx_cube_sizes(warehouse: Warehouse) -> DataFrame:
-    """The number of cells at each of the 64 positions, from one scan of the fact."""
+def approx_cube_sizes(warehouse: Warehouse, with_ancestors: bool = False) -> DataFrame:
+    """The number of cells at each of the 64 positions, from one scan of the fact.
+
+    ``with_ancestors`` tells equal names under different parents apart.
+    """
+
+    def hashes(levels: tuple[str, ...]) -> Iterator[str]:
+        for depth, level in enumerate(levels, start=1):
+            identity = levels[:depth] if with_ancestors else [level]
+            yield f"xxhash64({', '.join(identity)}) AS {level}"
+
     hashed = {
-        d.table: warehouse.members(d).selectExpr(
-            d.key, *(f"xxhash64({level}) AS {level}" for level in d.levels)
-        )
-        for d in DIMENSIONS
+        d.table: warehouse.members(d).selectExpr(d.key, *hashes(d.levels)) for d in DIMENSIONS
     }
     star = star_join(Warehouse(**hashed, salesfact=spread(warehouse.salesfact.select(*FACT_KEY))))
     columns = {"_".join(position.levels): position.levels for position in Position.every()}
@@ -109,6 +116,12 @@ def approx_cube_sizes(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def approx_summary_sizes(warehouse: Warehouse) -> dict[Position, int]:
+    """About how many rows a summary by each position's path levels would have."""
+    estimates = approx_cube_sizes(warehouse, with_ancestors=True).collect()
+    return {Position(*levels): cells for *levels, cells in estimates}
+
+
 def stratified_sample(
     warehouse: Warehouse,
     position: Position = START,

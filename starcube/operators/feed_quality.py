@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from starcube.functions.money import ratio
 from starcube.model import MasterData
 from starcube.operators.cleaning import REJECT_RULES
+from starcube.operators.joins import look_up
 from starcube.operators.master_data import flatten_locations, flatten_products
+from starcube.runtime import stage
 
 OUTCOMES = ("accepted", *REJECT_RULES)
 
@@ -88,6 +90,30 @@ def reconcile_batches(screened: DataFrame) -> DataFrame:
     )
 
 
+def misalignment_impact(screened: DataFrame) -> DataFrame:
+    """Per batch, the sales that a load misbooks if it pairs measures with members by position.
+
+    Such a load has kept a record's measures before a lookup or the date fails. From that line on,
+    its lists are out of step.
+    """
+    failed_late = "reject_reason IN ('unknown_shop', 'unknown_article', 'bad_date')"
+    first_shifts = (
+        screened.where(failed_late)
+        .groupBy("batch_id")
+        .agg(F.expr("min(line_no) AS first_shifted_line"), F.expr("count(*) AS shifts"))
+    )
+    is_misbooked = "reject_reason IS NULL AND line_no > first_shifted_line"
+    return (
+        look_up(screened, stage(first_shifts), "batch_id")
+        .groupBy("batch_id", "first_shifted_line", "shifts")
+        .agg(
+            F.expr(f"count_if({is_misbooked}) AS misbooked_sales"),
+            F.expr(f"sum(IF({is_misbooked}, profit, 0)) AS misbooked_profit"),
+        )
+        .fillna(0, "shifts")
+    )
+
+
 def late_arrival_profile(sales: DataFrame) -> DataFrame:
     """How many days after the sale each shop reports, and the profit that misses its month."""
     closed = "day < trunc(date(received_at), 'month')"

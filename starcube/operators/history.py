@@ -41,7 +41,8 @@ def dimension_changes(
         .withColumns({value: F.coalesce(f"wanted.{value}", value) for value in values})
         .select(dimension.key, *dimension.attributes, "action")
     )
-    absent = source.select(*dimension.attributes).join(stored, dimension.leaf, "left_anti")
+    stored_names = stored.select(dimension.leaf).distinct()
+    absent = source.select(*dimension.attributes).join(stored_names, dimension.leaf, "left_anti")
     inserted = add_surrogate_key(absent, [dimension.leaf], dimension.key, first_new_id)
     return existing.unionByName(inserted.withColumn("action", F.lit("inserted")))
 

@@ -184,6 +184,11 @@ def reconcile_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(feed_quality.reconcile_batches(read_screened(spark, data_dir)))
 
 
+def misalignment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the sales per batch that a load would misbook if it paired its lists by position."""
+    return money_as_double(feed_quality.misalignment_impact(read_screened(spark, data_dir)))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late each shop reports, and how much profit lands in months already closed."""
     return money_as_double(feed_quality.late_arrival_profile(read_sales(spark, data_dir)))

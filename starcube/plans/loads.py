@@ -88,6 +88,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(integrity.check_foreign_keys(read_warehouse(spark, data_dir)))
 
 
+def check_hierarchies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the names that stand under several parents, and so merge in a drilled-down report."""
+    return integrity.check_hierarchies(read_warehouse(spark, data_dir))
+
+
 def load_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered files into a new, validated warehouse, and return its star."""
     feed, master = land_feed(spark, data_dir), read_master_data(spark, data_dir)

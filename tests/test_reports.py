@@ -5,6 +5,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from starcube.loading import precomputed
 from starcube.loading.nightly import load_folder
 from starcube.model import LEAF, START, Position
 from starcube.operators import crosstab, lattice, rollup
@@ -110,6 +111,22 @@ def test_all_positions_at_once_equal_the_single_rollups(spark, data_dirs, connec
     assert_matches_sql(rollups.drop("step"), connections("awkward"), with_views(query))
 
 
+def test_a_stored_position_is_looked_up_with_its_types(chain, tmp_path):
+    stored = precomputed.write_all_rollups(chain, f"{tmp_path}/out")
+    assert len(list(tmp_path.glob("out/position=*"))) == 64
+    for position in (START, Position("state", "family", "month"), LEAF):
+        computed = rollup.sales_rollup(star_join(chain), position)
+        assert rows_of(precomputed.stored_rollup(stored, position)) == rows_of(computed)
+
+
+def test_reports_come_from_the_smallest_summary_that_can_answer(chain, tmp_path):
+    star, by_shop, by_quarter = star_join(chain), Position("shop"), Position(time="quarter")
+    summaries = precomputed.write_summary_tables(star, {by_shop: 5, by_quarter: 4}, str(tmp_path))
+    assert summaries.source_for(START) is summaries.tables[by_quarter]
+    assert summaries.source_for(Position("region")) is summaries.tables[by_shop]
+    assert summaries.source_for(Position("region", time="quarter")) is star
+
+
 def test_exported_files_hold_the_lines_in_order(sliced_spark, data_dirs, tmp_path):
     report = cube.export_sorted_leaf_rollup(sliced_spark, data_dirs["small"], f"{tmp_path}/out")
     files = sorted((tmp_path / "out").glob("*.parquet"))

@@ -1,5 +1,6 @@
 """Continuous jobs over hand-ordered deliveries, stopped and resumed after each."""
 
+import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
@@ -59,6 +60,7 @@ def test_files_load_once_and_keep_their_ids(spark, chain_catalogue, tmp_path):
     catch_up()
     _forget_last_trigger(root)
     (inbox / "b.csv").write_text(f"{sale}1.1.2020;Shop Bonn;Kocher C;1;16\n")
+    os.utime(inbox / "b.csv", (0, (inbox / "a.csv").stat().st_mtime - 90 * 86_400))
     published = catch_up()
     products = published.table("productdim").select("productid", "article")
     assert rows_of(products) == [(1, "Radio A"), (2, "Kocher C")]
