@@ -177,9 +177,8 @@ class Draft(Snapshot):
     ) -> None:
         """Add the rows' other columns to the stored row with the same non-null key, if any.
 
-        Each key may occur only once among the rows.
-        ``whole_partitions`` rewrites each partition that gets rows without searching it first,
-        which is cheaper where most keys exist already.
+        Each key may occur only once among the rows. ``whole_partitions`` rewrites each partition
+        that gets rows without searching it first, which is cheaper where most keys exist already.
         """
         self.declare(name, rows.schema, partition_by)
         stored_folders = len(self.folders(name))

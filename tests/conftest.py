@@ -17,12 +17,19 @@ from tests.building import write_tables
 from tests.comparing import open_duckdb
 
 
+def pytest_collection_modifyitems(items):
+    """Tests of whole jobs come last, so that their jobs can run while the other tests do."""
+    items.sort(key=lambda test: "result" in test.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
@@ -52,7 +59,7 @@ def data_dirs(tmp_path_factory):
     }
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def job_runs(request, spark, data_dirs):
     """Start the jobs of all selected tests, several at a time, as each alone leaves cores idle."""
 
@@ -64,7 +71,7 @@ def job_runs(request, spark, data_dirs):
         for test in request.session.items
         if "result" in test.fixturenames
     )
-    pool = ThreadPoolExecutor(max_workers=6)
+    pool = ThreadPoolExecutor(max_workers=3)
     yield {key: pool.submit(run, *key) for key in wanted}
     pool.shutdown(cancel_futures=True)
 

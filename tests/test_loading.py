@@ -12,7 +12,7 @@ from starcube.loading import warehouse as loading
 from starcube.model import PRODUCT, START, Warehouse
 from starcube.operators.cleaning import accepted_sales
 from starcube.operators.integrity import IntegrityError, control_totals, violations
-from starcube.operators.master_data import flatten_locations
+from starcube.operators.master_data import Catalogue, flatten_locations
 from starcube.operators.rollup import sales_rollup
 from starcube.operators.star import star_join
 from starcube.sources.publishing import Snapshot
@@ -87,14 +87,14 @@ def test_linking_cities_by_their_own_id_loses_bonn(chain_master):
 
 
 def test_a_refresh_that_breaks_a_constraint_publishes_nothing(
-    spark, records, chain_catalogue, root, monkeypatch
+    spark, records, chain_catalogue, root
 ):
-    def same_id_for_all(members, natural_key, name, start):
-        return members.select(F.lit(start).cast("bigint").alias(name), "*")
+    class FaultyCatalogue(Catalogue):
+        def sound(self, dimension):
+            return super().sound(dimension).withColumn("price", F.lit(None).cast("decimal(18,2)"))
 
-    monkeypatch.setattr(loading, "add_surrogate_key", same_id_for_all)
-    with pytest.raises(IntegrityError, match="primary key of productdim"):
-        loading.load_warehouse(records, chain_catalogue, root)
+    with pytest.raises(IntegrityError, match="2 rows break not_null of productdim.price"):
+        loading.load_warehouse(records, FaultyCatalogue(**vars(chain_catalogue)), root)
     assert Snapshot(spark, root).version == 1
 
 
