@@ -84,7 +84,7 @@ def lookup_article(sales: DataFrame, articles: DataFrame) -> DataFrame:
 
 def lookup_members(sales: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Look up both the shop and the article."""
-    return lookup_article(lookup_shop(sales, catalogue.shops), catalogue.articles)
+    return lookup_shop(lookup_article(sales, catalogue.articles), catalogue.shops)
 
 
 def screen_records(records: DataFrame, catalogue: Catalogue) -> DataFrame:

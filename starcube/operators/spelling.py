@@ -48,11 +48,16 @@ def _by_segment(entries: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _compare_within_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
-    known = entries.where("is_known").selectExpr("bucket", "name AS known_name")
+    """The names of a bucket agree in all but their rests, so only those need to be close."""
+    known = entries.where("is_known").selectExpr("bucket", "name AS known_name", "rest AS other")
     return (
         entries.where("NOT is_known")
+        .transform(in_all_tasks, "bucket")
         .join(known, "bucket")
-        .selectExpr("name", "known_name", f"levenshtein(name, known_name, {max_edits}) AS distance")
+        .where(f"levenshtein(rest, other, {max_edits}) >= 0")
+        .select("name", "known_name")
+        .distinct()
+        .withColumn("distance", F.levenshtein("name", "known_name", max_edits))
         .where("distance >= 0")
     )
 
@@ -87,7 +92,7 @@ def names_within(
             break
         settled.append(entries.join(crowded, "bucket", "left_anti"))
         pending = entries.join(crowded, "bucket", "left_semi").distinct()
-    return _compare_within_buckets(reduce(DataFrame.unionByName, settled), max_edits).distinct()
+    return _compare_within_buckets(reduce(DataFrame.unionByName, settled), max_edits)
 
 
 def suggest_article_matches(

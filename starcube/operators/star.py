@@ -17,10 +17,11 @@ def star_join(warehouse: Warehouse) -> DataFrame:
     """
     facts = warehouse.salesfact
     periods = [level for level in TIME.levels if level in facts.columns]
+    # Products outgrow a broadcast first, so they are joined while the rows are still narrow.
     return (
         facts.join(warehouse.timedim, [TIME.key, *periods])
-        .join(warehouse.locationdim, LOCATION.key)
         .join(warehouse.productdim, PRODUCT.key)
+        .join(warehouse.locationdim, LOCATION.key)
     )
 
 
