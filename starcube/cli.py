@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starcube.loading import nightly
@@ -17,7 +18,7 @@ from starcube.loading.relational import publish_to_database
 from starcube.loading.warehouse import QUARANTINE, open_warehouse, warehouse_of
 from starcube.model import FACT_TABLE, START, MasterData, Move, Position, Warehouse
 from starcube.operators import crosstab, lattice, rollup
-from starcube.operators.integrity import control_totals, violations
+from starcube.operators.integrity import control_totals, require_integrity
 from starcube.operators.master_data import Catalogue
 from starcube.operators.ordering import sort_report
 from starcube.operators.star import star_join
@@ -25,9 +26,10 @@ from starcube.plans.listing import JOBS
 from starcube.runtime import build_session
 from starcube.sources import database
 from starcube.sources.database import Database
+from starcube.sources.folders import Folder
 from starcube.sources.publishing import Snapshot
 from starcube.sources.sales_files import stream_sales_csv
-from starcube.sources.tables import read_master_data, read_warehouse, write_table
+from starcube.sources.tables import read_master_data, read_warehouse, write_parquet
 from starcube.streaming.loading import load_continuously
 
 
@@ -69,14 +71,19 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     published = Snapshot(spark, args.warehouse)
     if FACT_TABLE in published:
         return warehouse_of(published)
+    if not Folder(spark, args.warehouse).exists(f"{FACT_TABLE}.parquet"):
+        raise ValueError(f"there is no warehouse in {args.warehouse}")
     return read_warehouse(spark, args.warehouse)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of sales files into a warehouse, and count the quarantined records."""
+    if FACT_TABLE in Snapshot(spark, args.warehouse) and not (args.append or args.replace):
+        raise ValueError(f"{args.warehouse} holds a warehouse; pass --append or --replace")
     load = nightly.append_folder if args.append else nightly.load_folder
     load(spark, args.feed, _master_data(spark, args), args.warehouse)
-    return Snapshot(spark, args.warehouse).table(QUARANTINE).groupBy("reject_reason").count()
+    quarantine = Snapshot(spark, args.warehouse).table(QUARANTINE)
+    return quarantine.groupBy("reject_reason").count().orderBy("count", ascending=False)
 
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,8 +104,10 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """List the constraints that a warehouse breaks."""
-    return violations(_warehouse(spark, args)).orderBy("rule")
+    """Fail if a warehouse breaks a constraint, and otherwise give its control totals."""
+    warehouse = _warehouse(spark, args)
+    require_integrity(warehouse)
+    return control_totals(warehouse)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -141,7 +150,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the ready-made jobs on a folder of Parquet tables."""
     job = JOBS[args.job]
     if args.output and "output" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.job} writes nothing but its result; use --save to keep that")
+        raise ValueError(f"{args.job} writes nothing but its result; use --save to keep that")
     return job(spark, args.tables, **({"output": args.output} if args.output else {}))
 
 
@@ -156,15 +165,16 @@ def _parser() -> argparse.ArgumentParser:
         for folder in folders:
             sub.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         sub.add_argument("--login", type=Path, metavar="INI", help="properties for JDBC URLs")
-        sub.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder")
+        sub.add_argument("--save", metavar="FOLDER", help="write the result instead of printing")
         sub.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
         return sub
 
     def add_position(sub: argparse.ArgumentParser, default: Position = START) -> None:
         sub.add_argument("--at", type=_position, default=default, metavar="LOCATION,PRODUCT,TIME")
 
-    sub = command(_load, "feed", "master-data", "warehouse")
-    sub.add_argument("--append", action="store_true", help="add to the warehouse, not replace it")
+    modes = command(_load, "feed", "master-data", "warehouse").add_mutually_exclusive_group()
+    modes.add_argument("--append", action="store_true", help="add to an existing warehouse")
+    modes.add_argument("--replace", action="store_true", help="build an existing one afresh")
     sub = command(_nightly, "feed", "master-data", "warehouse", "report")
     add_position(sub, nightly.NIGHTLY_POSITION)
     sub = command(_watch, "feed", "master-data", "warehouse")
@@ -197,7 +207,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("starcube").setLevel(logging.INFO)
-    result = args.action(build_session(), args)
-    if args.save:
-        write_table(result, args.save)
-    result.show(args.show, truncate=False)
+    try:
+        result = args.action(build_session(), args)
+        if args.save:
+            write_parquet(result, args.save)
+        else:
+            result.show(args.show, truncate=False)
+    except AnalysisException as mistake:
+        raise SystemExit(f"starcube: {str(mistake).splitlines()[0]}") from mistake
+    except (ValueError, FileExistsError) as mistake:
+        raise SystemExit(f"starcube: {mistake}") from mistake

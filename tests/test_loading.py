@@ -1,5 +1,6 @@
 """Loading the small chain's feed, then merging into, compacting and summarising the warehouse."""
 
+import os
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -151,6 +152,18 @@ def test_the_nightly_job_restarts_without_loading_twice(
     assert dict(rows_of(per_region)) == {"Mitte": 6, "Ost": 10, "West": 5, "Donau": 5, None: 26}
 
 
+def test_a_new_file_is_loaded_even_if_it_is_older_than_the_loaded_ones(
+    spark, chain_master, tmp_path
+):
+    feed, root = tmp_path / "feed", f"{tmp_path}/root"
+    feed.mkdir()
+    for units, modified in ((1, 2000), (10, 3000), (100, 1000)):
+        (feed / f"{units}.csv").write_text(f"header\n1.1.2024;Shop Bonn;Radio A;{units};1")
+        os.utime(feed / f"{units}.csv", (modified, modified))
+        nightly.append_folder(spark, str(feed), chain_master, root)
+    assert rows_of(loading.open_warehouse(spark, root).salesfact.select("salesunit")) == [(111,)]
+
+
 def test_compaction_keeps_reports_and_is_stable(spark, stored, root):
     once = maintenance.compact_warehouse(loading.open_warehouse(spark, root), root)
     twice = maintenance.compact_warehouse(loading.warehouse_of(once), root)

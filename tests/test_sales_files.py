@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import random
 
 import pytest
@@ -60,6 +61,15 @@ def test_broken_lines_do_not_affect_their_neighbours(spark, tmp_path):
     assert {(5, "1", "2", "3", "4", "5"), (50_001, "x", "", "", "", "")} <= set(records)
 
 
+def test_files_from_before_a_given_time_are_not_opened(spark, tmp_path):
+    for name, modified in (("old", 1000), ("new", 2000)):
+        (tmp_path / name).write_text(f"header\n{name}")
+        os.utime(tmp_path / name, (modified, modified))
+    records = scan_sales_csv(spark, str(tmp_path), modified_since=2000 * 10**6)
+    (tmp_path / "old").unlink()
+    assert rows_of(records.select("date_raw")) == [("new",)]
+
+
 def test_pieces_end_at_line_ends_and_add_up_to_the_file(spark):
     content = b"\n".join(bytes([200 + n]) * n for n in range(40))
     pieces = cut_into_pieces(_files(spark, [content]), piece_bytes=25).orderBy("piece")
