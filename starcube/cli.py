@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starcube.loading import nightly
-from starcube.loading.maintenance import compact_warehouse
+from starcube.loading.maintenance import compact_warehouse, consolidate_tables
 from starcube.loading.relational import publish_to_database
 from starcube.loading.warehouse import QUARANTINE, open_warehouse, warehouse_of
 from starcube.model import FACT_TABLE, START, MasterData, Move, Position, Warehouse
@@ -23,7 +23,7 @@ from starcube.operators.master_data import Catalogue
 from starcube.operators.ordering import sort_report
 from starcube.operators.star import star_join
 from starcube.plans.listing import JOBS
-from starcube.runtime import build_session
+from starcube.runtime import build_session, small_table
 from starcube.sources import database
 from starcube.sources.database import Database
 from starcube.sources.folders import Folder
@@ -111,11 +111,17 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Rewrite a published warehouse without duplicate dimension rows and small files."""
+    """Rewrite a published warehouse without its duplicate dimension rows."""
     compacted = compact_warehouse(open_warehouse(spark, args.warehouse), args.warehouse)
     return control_totals(warehouse_of(compacted))
 
 
+def _tidy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small folders of any published tables, and list the folders no longer in use."""
+    unused = consolidate_tables(spark, args.published).unused_folders()
+    return small_table(spark, [(folder,) for folder in unused], "unused_folder string")
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the four tables of a relational database by those of a warehouse."""
     warehouse = _warehouse(spark, args)
@@ -182,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--files-per-trigger", type=int, default=10_000)
     command(_check, "warehouse")
     command(_compact, "warehouse")
+    command(_tidy, "published")
     sub = command(_export, "warehouse")
     sub.add_argument("--to", required=True, metavar="JDBC_URL")
     sub.add_argument("--batch-size", type=int, default=database.DEFAULT_BATCH_SIZE)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.loading.warehouse import next_free_id, write_warehouse
@@ -48,6 +48,13 @@ def compact_warehouse(warehouse: Warehouse, root: str) -> Snapshot:
     return draft.commit()
 
 
+def consolidate_tables(spark: SparkSession, root: str) -> Snapshot:
+    """Merge the many small folders that frequent loads or triggers leave in published tables."""
+    draft = Draft(spark, root)
+    run_together(spark, *(partial(draft.consolidate, name) for name in draft))
+    return draft.commit()
+
+
 def upsert_dimension(source: DataFrame, dimension: Dimension, root: str) -> DataFrame:
     """Overwrite a published dimension's values from a source, and add the source's new members.
 

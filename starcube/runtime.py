@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 partitions Spark otherwise averages shuffle sizes, and overlooks hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Dimensions of a few million members are cheaper to broadcast than the fact is to shuffle.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Sketches are a few KB each, so a task can hold many before it has to sort instead.

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -51,6 +52,11 @@ def _folder_name(values: Row) -> str:
     )
 
 
+def _partition_of(folder: str) -> str:
+    """A listed folder's name without the write that made it."""
+    return folder.partition("/")[2]
+
+
 class Snapshot:
     """The tables under ``root`` as of the newest commit. Later commits do not change it."""
 
@@ -66,6 +72,9 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(list(self._tables))
+
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's rows, relative to the table's own folder."""
         if name not in self:
@@ -80,13 +89,26 @@ class Snapshot:
         """The rows of those partitions of a table whose values occur in ``keys``."""
         return self._read(name, self._folders_of_partitions(name, keys)).drop(_WRITE)
 
+    def unused_folders(self) -> list[str]:
+        """The writes of which this version uses nothing: superseded ones and unfinished ones.
+
+        They may be deleted once no job is writing and no reader holds an older version.
+        """
+        used = {(name, folder.split("/")[0]) for name in self for folder in self.folders(name)}
+        return [
+            f"{self._root.uri}/{name}/{write}"
+            for name in self._root.children()
+            for write in self._root.children(name)
+            if write.startswith(f"{_WRITE}=") and (name, write) not in used
+        ]
+
     def _folders_of_partitions(self, name: str, keys: DataFrame) -> list[str]:
         """Collects one row per partition. Keys without the partition columns select all."""
         folders, partition_by = self.folders(name), self._tables[name].partition_by
         if not (folders and partition_by and set(partition_by) <= set(keys.columns)):
             return folders
         wanted = {_folder_name(row) for row in keys.select(*partition_by).distinct().collect()}
-        return [folder for folder in folders if folder.partition("/")[2] in wanted]
+        return [folder for folder in folders if _partition_of(folder) in wanted]
 
     def _read(self, name: str, folders: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name].schema).add(_WRITE, "string")
@@ -142,6 +164,20 @@ class Draft(Snapshot):
             ]
         self._tables[name] = replace(listing, folders=listing.folders + written)
 
+    def consolidate(self, name: str) -> None:
+        """Rewrite the partitions of a table that several writes have added to, one folder each."""
+        listing = self._tables[name]
+        writes = Counter(_partition_of(folder) for folder in listing.folders)
+        split = {folder for folder in listing.folders if writes[_partition_of(folder)] > 1}
+        if split:
+            rows = self._unlist(name, split)
+            self.append(name, rows if listing.partition_by else rows.hint("rebalance"))
+
+    def _unlist(self, name: str, folders: Collection[str]) -> DataFrame:
+        listing = self._tables[name]
+        self._tables[name] = replace(listing, folders=sorted(set(listing.folders) - set(folders)))
+        return self._read(name, folders).drop(_WRITE)
+
     def take_out(self, name: str, keys: DataFrame) -> DataFrame:
         """Unlist the folders that hold any of the keys, and return all rows of those folders.
 
@@ -154,8 +190,7 @@ class Draft(Snapshot):
             matches = self._read(name, hit).join(keys, keys.columns, "left_semi")
             places = matches.select(_WRITE, *listing.partition_by).distinct().collect()
             hit = [_folder_name(values) for values in places]
-        self._tables[name] = replace(listing, folders=sorted(set(listing.folders) - set(hit)))
-        return self._read(name, hit).drop(_WRITE)
+        return self._unlist(name, hit)
 
     def exchange(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows with any of the non-null keys, and add other rows."""

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starcube.loading.maintenance import consolidate_tables
 from starcube.runtime import small_table
 from starcube.sources.publishing import ConcurrentCommitError, Draft, Snapshot
 from tests.comparing import rows_of
@@ -77,6 +78,20 @@ def test_partitions_can_be_read_on_their_own(spark, root, rows):
     assert rows_of(selected) == [(2023, "a", 1)] and len(selected.inputFiles()) == 1
 
 
+def test_consolidating_merges_split_partitions_and_frees_their_folders(spark, root, rows):
+    draft = Draft(spark, root)
+    for name in ("t", "u", "u"):
+        draft.append(name, rows((2024, "z", 5)))
+    before = draft.commit()
+    assert before.unused_folders() == []
+
+    after = consolidate_tables(spark, root)
+    assert _rewritten(before, after) == {"year=2024"}
+    assert (len(after.folders("t")), len(after.folders("u"))) == (3, 1)
+    assert all(rows_of(after.table(name)) == rows_of(before.table(name)) for name in before)
+    assert [folder.split("/")[-2] for folder in after.unused_folders()] == ["t", "u", "u"]
+
+
 def test_mistakes_are_named(spark, root, rows):
     with pytest.raises(LookupError, match="no table 'missing'"):
         Snapshot(spark, root).table("missing")
