@@ -27,38 +27,27 @@ def category_forecasts(months: DataFrame, origin: int, horizon: int) -> DataFram
     yearly growth. With less than a year of history it is the mean month.
     """
     lowest, highest = _GROWTH_LIMITS
-
-    def total(first: str, last: str) -> str:
-        chosen = f"map_filter(history, (number, units) -> number BETWEEN {first} AND {last})"
-        return f"aggregate(map_values({chosen}), 0D, (total, units) -> total + units)"
-
-    recent = total(f"{origin} - overlap", f"{origin - 1}")
-    year_before = total(f"{origin - 12} - overlap", f"{origin - 13}")
-    grown = "coalesce(history[number - 12 * years], 0) * pow(growth, years)"
-    seasonal = f"aggregate(sequence(1, seasons), 0D, (total, years) -> total + {grown}) / seasons"
-    return (
+    per_category = "OVER (PARTITION BY category)"
+    # Growth compares those of the last twelve months that have a twin a year earlier.
+    recent = f"sum(IF(number >= greatest({origin - 12}, first + 12), units, 0)) {per_category}"
+    twins = f"sum(IF(number BETWEEN {origin - 24} AND {origin - 13}, units, 0)) {per_category}"
+    history = (
         months.where(f"number < {origin}")
         .groupBy("category", "number")
         .agg(F.expr("sum(units) AS units"))
-        .groupBy("category")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(number, units))) AS history"),
-            F.expr("min(number) AS first"),
-            F.expr(f"sum(units) / ({origin} - min(number)) AS mean_month"),
-        )
-        .selectExpr("*", f"least(12, {origin - 12} - first) AS overlap")
-        .selectExpr("*", f"coalesce(try_divide({recent}, {year_before}), 1) AS observed")
-        .selectExpr(
-            "*",
-            f"least(greatest(observed, {lowest}), {highest}) AS growth",
-            f"explode(sequence({origin}, {origin + horizon - 1})) AS number",
-        )
-        .selectExpr("*", "int((number - first) div 12) AS seasons")
-        .selectExpr(
-            "category",
-            "number",
-            f"greatest(IF(seasons > 0, {seasonal}, mean_month), 0) AS category_units",
-        )
+        .withColumn("first", F.expr(f"min(number) {per_category}"))
+        .withColumn("growth", F.expr(f"coalesce(try_divide({recent}, {twins}), 1)"))
+        .withColumn("growth", F.expr(f"least(greatest(growth, {lowest}), {highest})"))
+    )
+    grown = "IF(years = floor(years), units * pow(growth, years), 0)"
+    seasonal = f"try_divide(sum({grown}), (target - first) div 12)"
+    mean_month = f"sum(units) / ({origin} - first)"
+    return (
+        history.selectExpr("*", f"explode(sequence({origin}, {origin + horizon - 1})) AS target")
+        .withColumn("years", F.expr("(target - number) / 12"))
+        .groupBy("category", "first", "target")
+        .agg(F.expr(f"greatest(coalesce({seasonal}, {mean_month}), 0) AS category_units"))
+        .selectExpr("category", "target AS number", "category_units")
     )
 
 

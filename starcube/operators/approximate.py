@@ -148,13 +148,13 @@ def stratified_sample(
     # Only facts with a low lot need ranking. The margin is ten standard deviations, so the chance
     # that it leaves a cell short of its quota is below 1e-20.
     contenders = (
-        star_join(replace(warehouse, salesfact=copies.selectExpr(*values, lot)))
+        star_join(replace(warehouse, salesfact=copies.selectExpr(*values, "copy", lot)))
         .join(quotas, cell)
         .where("lot * fact_rows <= quota + 10 * sqrt(quota) + 100")
-        .select(*cell, *values, "lot", "quota", "fact_rows")
+        .select(*cell, *values, "copy", "lot", "quota", "fact_rows")
     )
     return (
-        rank_in_groups(contenders, cell, ["lot", *values])
+        rank_in_groups(contenders, cell, ["lot", *values, "copy"])
         .where("rank <= quota")
         .selectExpr(*cell, *values, "fact_rows", "fact_rows / quota AS weight")
     )

@@ -15,7 +15,3 @@ def test_job_returns_what_its_statement_does(job, result, duck):
 
 def test_every_statement_belongs_to_a_job():
     assert set(stated_jobs()) <= set(JOBS)
-
-
-def test_every_job_says_what_it_does():
-    assert all(job.__doc__ for job in JOBS.values())

@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starcube.loading import maintenance, nightly, summaries
@@ -215,3 +216,16 @@ def test_the_order_of_records_changes_nothing(spark, chain_feed, chain_catalogue
         for index, rows in enumerate([records, shuffled])
     )
     assert rows_of(star_join(first)) == rows_of(star_join(second))
+
+
+def test_tasks_that_die_midway_leave_no_trace(spark, chain_feed, chain_catalogue, tmp_path):
+    def die_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this failure is made up for the test")
+
+    records = scan_sales_csv(spark, chain_feed)
+    flaky = records.mapInArrow(die_at_first_attempt, records.schema)
+    published = loading.load_warehouse(flaky, chain_catalogue, str(tmp_path))
+    assert published.table("salesfact").agg(F.sum("records")).first() == (7,)
+    assert published.table(loading.QUARANTINE).count() == 10

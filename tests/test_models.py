@@ -69,6 +69,16 @@ def test_monthly_forecast_repeats_the_season_and_ignores_held_back_months(spark)
     assert [row.forecast_units for row in forecasts.collect()] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(("months", "expected"), [(8, 100), (27, 121)])
+def test_monthly_forecast_of_a_young_and_of_a_growing_category(spark, months, expected):
+    facts = [
+        {"day": date(2021 + year, month + 1, 1), "salesunit": 100 + 10 * year}
+        for year, month in (divmod(number, 12) for number in range(months))
+    ]
+    forecasts = forecast_monthly_units(star_of(spark, facts)).collect()
+    assert [row.forecast_units for row in forecasts] == pytest.approx([expected] * 6)
+
+
 def test_daily_demand_beats_last_year_s_mean_at_all_levels(spark, data_dirs):
     star, start, days = read_star(spark, data_dirs["large"]), date(2023, 11, 6), 28
     sales = star.where("salesunit > 0").select("shop", "article", "day", "salesunit").toPandas()
