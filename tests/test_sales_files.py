@@ -32,8 +32,12 @@ def test_contents_land_unchanged_and_landing_again_changes_nothing(spark, tmp_pa
         land_files(_files(spark, [b"other"]), str(folder))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**9, 100])
-def test_random_records_survive_a_round_trip_whole_or_in_blocks(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize(
+    ("whole_file_bytes", "task_bytes"), [(10**9, 3000), (100, 3000), (100, 10**9)]
+)
+def test_random_records_survive_a_round_trip_whole_or_in_blocks(
+    spark, tmp_path, whole_file_bytes, task_bytes
+):
     pick = random.Random(3)
     expected = []
     for index, ending in enumerate(["\n", "\r\n", "\n\n"]):
@@ -48,7 +52,9 @@ def test_random_records_survive_a_round_trip_whole_or_in_blocks(spark, tmp_path,
         expected += [(len(record), *(record + [None] * 4)[:5]) for record in records]
 
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    session.conf.set("spark.sql.files.maxPartitionBytes", task_bytes)
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     scanned = scan_sales_csv(session, str(tmp_path), whole_file_bytes=whole_file_bytes)
     assert rows_of(scanned.drop("file")) == sorted_rows(expected)
 
