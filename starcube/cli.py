@@ -207,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, given as on the command line."""
     args = _parser().parse_args(argv)
     if args.command == "jobs":
         for name, job in JOBS.items():

@@ -55,6 +55,7 @@ _RESERVED_IDS = "reserved_ids"
 
 
 def warehouse_of(snapshot: Snapshot) -> Warehouse:
+    """The four tables of a published version or of a draft."""
     return Warehouse(**{name: snapshot.table(name) for name in WAREHOUSE_TABLES})
 
 

@@ -90,20 +90,9 @@ def _category_factors(
     raise RuntimeError(f"the plan still misses a target by {miss(fit):.1e} of its value")
 
 
-def balance_sales_plan(
-    star: DataFrame, tolerance: float = 1e-10, max_newton_categories: int = MAX_NEWTON_CATEGORIES
-) -> DataFrame:
-    """Spread the latest year's units per shop and per category over all their pairings.
-
-    ``base_units`` is one more than a pairing's units in earlier years. The planned units of each
-    shop and of each category add up to its target within the relative ``tolerance``.
-    """
-    cells = checkpoint(units_by(purchases(star), "shop", "category", "year"))
-    yearly = cells.groupBy("year", "category").sum("units").collect()
-    latest = max((year for year, _, _ in yearly), default=0)
-    targets = {category: units for year, category, units in sorted(yearly) if year == latest}
-
-    shops = checkpoint(
+def _shop_rows(cells: DataFrame, latest: int, categories: Column) -> DataFrame:
+    """Each shop that has a ``target``, with its ``base`` units in the order of the categories."""
+    return (
         cells.groupBy("shop", "category")
         .agg(
             F.expr(f"sum(IF(year = {latest}, units, 0)) AS target"),
@@ -115,23 +104,18 @@ def balance_sales_plan(
             F.expr("map_from_entries(collect_list(struct(category, earlier))) AS earlier"),
         )
         .where("target > 0")
-        .withColumn("categories", F.lit(list(targets)).cast("array<string>"))
+        .withColumn("categories", categories)
         .selectExpr(
             "shop", "target", "transform(categories, c -> 1 + coalesce(earlier[c], 0)) AS base"
         )
     )
-    factors = []
-    if targets:
-        newton = len(targets) <= max_newton_categories
-        wanted = np.array(list(targets.values()), float)
-        factors = _category_factors(shops, wanted, tolerance, newton).tolist()
-    constants = {
-        "categories": F.lit(list(targets)).cast("array<string>"),
-        "factors": F.lit(factors).cast("array<double>"),
-    }
+
+
+def _scaled(shops: DataFrame, categories: Column, factors: Column) -> DataFrame:
+    """The plan's rows: each shop's target, spread in proportion to its base times the factors."""
     scale = "aggregate(zip_with(base, factors, (b, f) -> b * f), 0D, (total, part) -> total + part)"
     return (
-        shops.withColumns(constants)
+        shops.withColumns({"categories": categories, "factors": factors})
         .selectExpr("*", f"target / {scale} AS shop_factor")
         .selectExpr("*", "posexplode(base) AS (slot, base_units)")
         .selectExpr(
@@ -141,3 +125,26 @@ def balance_sales_plan(
             "base_units * shop_factor * factors[slot] AS planned_units",
         )
     )
+
+
+def balance_sales_plan(
+    star: DataFrame, tolerance: float = 1e-10, max_newton_categories: int = MAX_NEWTON_CATEGORIES
+) -> DataFrame:
+    """Spread the latest year's units per shop and per category over all their pairings.
+
+    ``base_units`` is one more than a pairing's units in earlier years. The planned units of each
+    shop and of each category add up to its target within the relative ``tolerance``.
+    """
+    cells = checkpoint(units_by(purchases(star), "shop", "category", "year"))
+    yearly = cells.groupBy("year", "category").sum("units").collect()
+    latest = max((year for year, _, _ in yearly), default=0)
+    targets = {category: units for year, category, units in sorted(yearly) if year == latest}
+
+    categories = F.lit(list(targets)).cast("array<string>")
+    shops = checkpoint(_shop_rows(cells, latest, categories))
+    factors = []
+    if targets:
+        newton = len(targets) <= max_newton_categories
+        wanted = np.array(list(targets.values()), float)
+        factors = _category_factors(shops, wanted, tolerance, newton).tolist()
+    return _scaled(shops, categories, F.lit(factors).cast("array<double>"))

@@ -48,10 +48,12 @@ def parse_fields(records: DataFrame) -> DataFrame:
 
 
 def add_month_year(rows: DataFrame) -> DataFrame:
+    """Add the ``month`` and ``year`` of ``day``."""
     return rows.withColumns({"month": F.month("day"), "year": F.year("day")})
 
 
 def add_quarter(rows: DataFrame) -> DataFrame:
+    """Add the calendar ``quarter`` of ``day``, from 1 to 4."""
     return rows.withColumn("quarter", F.quarter("day"))
 
 

@@ -54,6 +54,7 @@ def units_by_state_article(star: DataFrame) -> DataFrame:
 
 
 def distinct_articles(products: DataFrame) -> DataFrame:
+    """Each article name once, however many dimension rows bear it."""
     return products.select("article").distinct()
 
 
@@ -103,6 +104,7 @@ def state_article_vectors(star: DataFrame, width: int = DEFAULT_WIDTH) -> DataFr
 
 
 def add_period_label(rows: DataFrame) -> DataFrame:
+    """Add the ``label`` of each row's city, quarter and year."""
     return rows.withColumn("label", period_label())
 
 

@@ -34,14 +34,17 @@ def build_dimension(sales: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def build_location_dim(sales: DataFrame) -> DataFrame:
+    """The shops that have sales, with their land, region and city."""
     return build_dimension(sales, LOCATION)
 
 
 def build_product_dim(sales: DataFrame) -> DataFrame:
+    """The articles that have sales, with their hierarchy and list price."""
     return build_dimension(sales, PRODUCT)
 
 
 def build_time_dim(sales: DataFrame) -> DataFrame:
+    """The days that have sales; days in between get no row."""
     return build_dimension(sales, TIME)
 
 
@@ -80,4 +83,5 @@ def build_sales_fact(sales: DataFrame, members: Mapping[Dimension, DataFrame]) -
 
 
 def dimension_tables(warehouse: Warehouse) -> dict[Dimension, DataFrame]:
+    """A warehouse's dimensions in the form that ``resolve_foreign_keys`` takes."""
     return {dimension: warehouse.members(dimension) for dimension in DIMENSIONS}

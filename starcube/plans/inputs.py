@@ -17,26 +17,32 @@ logger = logging.getLogger("starcube")
 
 
 def read_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts joined to their dimensions."""
     return star_join(read_warehouse(spark, data_dir))
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed that arrived as rows."""
     return read_table(spark, data_dir, "feed_rows")
 
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed that arrived as whole files."""
     return read_table(spark, data_dir, "feed_files")
 
 
 def read_catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
+    """The known shops and articles of today's master data."""
     return Catalogue.of(read_master_data(spark, data_dir))
 
 
 def read_screened(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed row, parsed and enriched, with its reject reason."""
     return screen_records(read_records(spark, data_dir), read_catalogue(spark, data_dir))
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted feed rows."""
     return accepted_sales(read_records(spark, data_dir), read_catalogue(spark, data_dir))
 
 
@@ -46,6 +52,7 @@ def land_feed(spark: SparkSession, data_dir: str) -> str:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The folder that the caller named, or else a new one in the shared folder."""
     return output or new_folder(spark, "output")
 
 

@@ -95,6 +95,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which the session starts a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

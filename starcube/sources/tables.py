@@ -38,10 +38,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_master_data(spark: SparkSession, data_dir: str) -> MasterData:
+    """The six master tables in a folder."""
     return MasterData(**{name: read_table(spark, data_dir, name) for name in MASTER_TABLES})
 
 
 def read_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The three dimensions and the fact, stored as plain tables in a folder."""
     return Warehouse(**{name: read_table(spark, data_dir, name) for name in WAREHOUSE_TABLES})
 
 

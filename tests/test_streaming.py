@@ -1,21 +1,26 @@
 """Continuous jobs over hand-ordered deliveries, stopped and resumed after each."""
 
+import inspect
 import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from starcube.functions.money import money_as_double
 from starcube.loading.warehouse import QUARANTINE
 from starcube.model import START, Warehouse
+from starcube.plans.inputs import read_catalogue, read_records
+from starcube.plans.statements import statement
 from starcube.sources.publishing import Snapshot
 from starcube.sources.sales_files import stream_sales_csv
 from starcube.sources.tables import SCHEMAS
 from starcube.streaming import loading, patterns, reports
 from starcube.streaming.replay import replay_table
 from tests.building import feed_record, input_table
-from tests.comparing import rows_of
+from tests.comparing import assert_same_table, rows_of
 
 
 def _after(days, microseconds=0):
@@ -169,3 +174,26 @@ def test_a_backfill_takes_several_triggers(spark, tmp_path):
     replay_table(input_table(spark, "feed_rows", rows), "received_at", job)
     published = Snapshot(spark, str(tmp_path))
     assert published.version == 3 and published.table(loading.UNIQUE_RECORDS).count() == 200
+
+
+@pytest.mark.parametrize(
+    ("name", "stream_job", "table"),
+    [
+        ("stream_apply_corrections", loading.apply_corrections, loading.SHOP_TOTALS),
+        ("stream_drop_resent_records", loading.drop_resent_records, loading.UNIQUE_RECORDS),
+        ("stream_shop_sessions", patterns.track_delivery_runs, patterns.DELIVERY_RUNS),
+        ("stream_trending_articles", reports.track_trending_articles, reports.TRENDING),
+        ("stream_unmatched_returns", patterns.flag_unmatched_returns, patterns.UNMATCHED_RETURNS),
+    ],
+)
+def test_the_order_of_arrival_does_not_matter(
+    spark, data_dirs, connections, tmp_path, name, stream_job, table
+):
+    options = {"root": str(tmp_path)}
+    if "catalogue" in inspect.signature(stream_job).parameters:
+        options["catalogue"] = read_catalogue(spark, data_dirs["awkward"])
+    scrambled = read_records(spark, data_dirs["awkward"]).withColumn("turn", F.hash("row_id"))
+    replay_table(scrambled, "turn", partial(stream_job, **options))
+    expected = connections("awkward").sql(statement(name)).to_arrow_table()
+    published = Snapshot(spark, str(tmp_path)).table(table).select(*expected.column_names)
+    assert_same_table(money_as_double(published).toArrow(), expected)
