@@ -86,10 +86,14 @@ def serialize_model(ranks: Mapping[bytes, int]) -> bytes:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A serialised ``model``, and the ids of ``specials``: strings that are one token in a text."""
+    """A serialised ``model``, and the ids of ``specials``: strings that are one token in a text.
+
+    With ``whole_words``, a listed pre-token is one token even if no merges lead to it.
+    """
 
     model: bytes
     specials: Mapping[str, int] = field(default_factory=dict)
+    whole_words: bool = True
 
     def __post_init__(self) -> None:
         if any(not special or " " in special for special in self.specials):
@@ -113,8 +117,8 @@ class Vocabulary:
         if merged != sorted(set(merged)):
             raise ValueError(f"the ids in {path} do not follow the order of its merges")
         specials = {token["content"]: token["id"] for token in stored["added_tokens"]}
-        pieces = (item for item in model["vocab"].items() if item[0] not in specials)
-        return cls(serialize_model({from_piece(piece): rank for piece, rank in pieces}), specials)
+        ranks = {from_piece(p): rank for p, rank in model["vocab"].items() if p not in specials}
+        return cls(serialize_model(ranks), specials, model.get("ignore_merges", False))
 
 
 class _Codec:
@@ -125,7 +129,7 @@ class _Codec:
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._model = vocabulary.model
+        self._model, self._whole_words = vocabulary.model, vocabulary.whole_words
         self._specials = dict(vocabulary.specials)
         self._ids_of_chunk: dict[bytes, bytes] = {}
         self._remembered = 0
@@ -136,10 +140,13 @@ class _Codec:
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model)
 
+    @cached_property
+    def _listed(self) -> dict[str, list[int]]:
+        return {self._processor.id_to_piece(i): [i] for i in range(self._processor.unk_id())}
+
     @cached_property
     def _tokens(self) -> pa.Array:
-        pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
-        tokens = dict(enumerate(map(from_piece, pieces)))
+        tokens = dict(enumerate(map(from_piece, self._listed)))
         tokens |= {number: text.encode() for text, number in self._specials.items()}
         return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
@@ -158,9 +165,11 @@ class _Codec:
         found = self._pre_tokens(chunks)
         distinct = list(set(chain.from_iterable(found)))
         pieces = [to_piece(text.encode(errors="surrogateescape")) for text in distinct]
-        encoded = zip(distinct, self._processor.encode(pieces, num_threads=1))
-        special = ((text, [number]) for text, number in self._specials.items())
-        packed = {text: array("i", ids).tobytes() for text, ids in chain(encoded, special)}
+        encoded = self._processor.encode(pieces, num_threads=1)
+        if self._whole_words:
+            encoded = map(self._listed.get, pieces, encoded)
+        packed = {text: array("i", ids).tobytes() for text, ids in zip(distinct, encoded)}
+        packed |= {text: array("i", [number]).tobytes() for text, number in self._specials.items()}
         for chunk, texts in zip(chunks, found):
             self._ids_of_chunk[chunk] = b"".join(map(packed.__getitem__, texts))
         self._remembered += sum(map(len, chunks))

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starcube.llm.batches import unused_name
 from starcube.llm.scratch import materialize
 
 
@@ -98,27 +98,27 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384) ->
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     shards = max(1, math.ceil(pieces.count() / shard_pieces))
-    shard = unused_name(pieces)
 
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.drop_columns(shard).sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         lengths = rows["length"].fill_null(0).to_numpy()
         fits = (lengths >= 1) & (lengths <= capacity)
         windows, offsets = np.zeros((2, len(rows)), np.int64)
         windows[fits], offsets[fits] = best_fit_decreasing(lengths[fits], capacity)
-        sequences = pa.array(windows * shards + key[0].as_py(), mask=~fits)
-        placed = rows.append_column("sequence_id", sequences)
-        return placed.append_column("offset", pa.array(offsets, mask=~fits))
+        places = (pa.array(p, mask=~fits) for p in (windows * shards + key[0].as_py(), offsets))
+        return pa.table([rows["piece"], *places], names=["piece", "sequence_id", "offset"])
 
-    nothing = F.lit(None).cast("long")
-    schema = pieces.withColumns({"sequence_id": nothing, "offset": nothing}).schema
-    dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
-    return dealt.groupBy(shard).applyInArrow(pack, schema)
+    shard = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)).alias("shard")
+    dealt = pieces.select(shard, "doc_id", "start", "length", F.struct("*").alias("piece"))
+    schema = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
+    packed = dealt.groupBy("shard").applyInArrow(pack, schema)
+    return packed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, padding_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, padded to ``capacity``, and its pieces' ``doc_ids``
-    and ``lengths`` in order, from which a trainer builds its attention mask.
+    """One row per ``sequence_id``, with its ``ids`` padded to ``capacity``.
+
+    ``doc_ids`` and ``lengths`` list its pieces in order, for a trainer's attention mask.
     """
     in_order = "sort_array(collect_list(struct(offset, doc_id, length, ids))) AS pieces"
     padding = f"array_repeat({padding_id}, {capacity} - size(ids))"
