@@ -46,6 +46,8 @@ _BOUNDARY = np.uint64(0)
 _CELLS = "cell long, tokens long, content binary"
 _ANSWERS = "cell long, shard long, content binary, sums array<long>"
 _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_PARTIAL_SUMS = """bucket long, doc_id array<long>, n_tokens array<long>, n_known array<long>,
+    base_score array<double>, score array<double>"""
 _MAX_BUSY_CELLS = 100_000
 
 
@@ -156,8 +158,8 @@ def _by_cell(cells: np.ndarray, *columns: np.ndarray) -> Columns:
     order = np.argsort(cells.astype(np.min_scalar_type(cells.max(initial=0))), kind="stable")
     heads = np.flatnonzero(changes(cells[order]))
     offsets = np.append(heads, len(cells))
-    lists = [list_array(column[order].view(np.int64), offsets) for column in columns]
-    return [cells[order[heads]], *lists]
+    signed = (column.view(np.int64) if column.dtype == np.uint64 else column for column in columns)
+    return [cells[order[heads]], *(list_array(column[order], offsets) for column in signed)]
 
 
 def _listed(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -320,9 +322,12 @@ def _send_tokens(
 
 
 def _score_tokens(
-    batches: Iterator[pa.RecordBatch], model: PitmanYor, parent: _Parent
+    batches: Iterator[pa.RecordBatch], model: PitmanYor, parent: _Parent, buckets: int
 ) -> Iterator[Columns]:
-    """Sum per document over the tokens that follow a cell's own row."""
+    """Sum per document over the tokens that follow a cell's own row.
+
+    On a large grid there is nearly one such sum per token, so they travel in lists as tokens do.
+    """
     for _, group in _groups(batches, "task"):
         for place, batch in enumerate(group):
             if place == 0:
@@ -339,7 +344,19 @@ def _score_tokens(
             heads = np.flatnonzero(changes(doc_ids))
             amounts = np.sign(totals.customers[word]), bases[word], scores[pair]
             sums = [np.add.reduceat(amount, heads) for amount in amounts]
-            yield [doc_ids[heads], np.diff(heads, append=len(doc_ids)), *sums]
+            bucket = scramble(doc_ids[heads].view(np.uint64)).view(np.int64) % buckets
+            yield _by_cell(bucket, doc_ids[heads], np.diff(heads, append=len(doc_ids)), *sums)
+
+
+def _total_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Add up the partial sums of each bucket's documents as they stream by."""
+    for _, group in _groups(batches, "bucket"):
+        totals = None
+        for batch in group:
+            names = batch.schema.names[1:]
+            arrived = pd.DataFrame(dict(zip(names, _listed(batch, *names))))
+            totals = pd.concat([totals, arrived]).groupby("doc_id", as_index=False).sum()
+        yield [column.to_numpy() for _, column in totals.items()]
 
 
 class _Seating:
@@ -417,8 +434,9 @@ class _Seating:
         count = len(cells) + sum(map(len, spares.values()))
         both = tokens.unionByName(copies, allowMissingColumns=True)
         met = _one_task_each(both, "task", count, F.isnull("content"))
-        score = partial(_score_tokens, model=self.model, parent=self.parent)
-        return _per_document(map_partitions(met, score, _SUMS))
+        score = partial(_score_tokens, model=self.model, parent=self.parent, buckets=len(cells))
+        sums = _one_task_each(map_partitions(met, score, _PARTIAL_SUMS), "bucket", len(cells))
+        return map_partitions(sums, _total_buckets, _SUMS)
 
     def discard(self) -> None:
         self.cells.discard()
