@@ -43,7 +43,7 @@ def _keep_batches_small(spark: SparkSession) -> None:
 def _sizes(values: pa.Array) -> np.ndarray:
     if pa.types.is_list(values.type):
         return list_lengths(values)
-    return pc.binary_length(values).to_numpy()
+    return pc.binary_length(values).fill_null(0).to_numpy()
 
 
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

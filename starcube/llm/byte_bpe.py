@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import base64
 import json
+import string
 import struct
-from array import array
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
-from itertools import chain
+from functools import cached_property, partial
+from itertools import chain, pairwise
+from operator import methodcaller
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +40,9 @@ _BYTES = {character: byte for byte, character in enumerate(_CHARACTERS)}
 
 # Every white space character of Unicode begins with one of these bytes in UTF-8.
 _MAY_BEGIN_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_REMEMBERED_BYTES = 6 << 20
-_SLICE_BYTES = 2 << 20
+_REMEMBERED_BYTES = 16 << 20
+_SLICE_BYTES = 3 << 20
+_PRE_TOKENS_PER_CALL = 16
 
 
 def to_piece(token: bytes) -> str:
@@ -121,102 +124,142 @@ class Vocabulary:
         return cls(serialize_model(ranks), specials, model.get("ignore_merges", False))
 
 
+def _among(members: bytes | list[int]) -> np.ndarray:
+    """A table that tells for each byte whether it is one of the members."""
+    return np.isin(np.arange(256), list(members))
+
+
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return binary_array(ids.astype("<i4").view(np.uint8), 4 * offsets)
+
+
 class _Codec:
     """A task's encoder and decoder, which load the model when they are first used.
 
-    Texts are cut into chunks before each space that starts a word, where a pre-token starts too.
-    Chunks repeat so often that the ids of the recent ones, as packed integers, are remembered.
+    Texts are first cut into chunks at bytes where a pre-token is sure to start. Chunks repeat so
+    often that only those not seen recently go through the pattern and the model.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._model, self._whole_words = vocabulary.model, vocabulary.whole_words
         self._specials = dict(vocabulary.specials)
-        self._ids_of_chunk: dict[bytes, bytes] = {}
-        self._remembered = 0
-        self._starts_word = np.ones(256, bool)
-        self._starts_word[[*_MAY_BEGIN_SPACE, *(text.encode()[0] for text in self._specials)]] = 0
+        self._forget()
+
+    def _forget(self) -> None:
+        self._chunks = self._chunk_ids = pa.array([], pa.large_binary())
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model)
 
-    @cached_property
-    def _listed(self) -> dict[str, list[int]]:
-        return {self._processor.id_to_piece(i): [i] for i in range(self._processor.unk_id())}
-
     @cached_property
     def _tokens(self) -> pa.Array:
-        tokens = dict(enumerate(map(from_piece, self._listed)))
+        pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
+        tokens = dict(enumerate(map(from_piece, pieces)))
         tokens |= {number: text.encode() for text, number in self._specials.items()}
         return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
-    def _pre_tokens(self, chunks: list[bytes]) -> list[list[str]]:
+    def _sure_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The starts of texts, of lines and of the white space before a word, and ends of words."""
+        letters, special = string.ascii_letters.encode(), "".join(self._specials).encode()
+        solid = ~_among([*_MAY_BEGIN_SPACE, *(text.encode()[0] for text in self._specials)])
+        ends_word = ~_among([*letters, *special, *range(128, 256)])
+        here, ahead = data[:-1], data[1:]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = True
+
+        spaces = np.flatnonzero((here == ord(" ")) | (here == ord("\n")))
+        last_spaces = spaces[solid[ahead[spaces]] & ~is_cut[spaces + 1]]
+        is_cut[last_spaces] = is_cut[last_spaces[here[last_spaces] == ord("\n")] + 1] = True
+        marks = np.flatnonzero(ahead < ord("A"))
+        is_cut[marks[_among(letters)[here[marks]] & ends_word[ahead[marks]]] + 1] = True
+        return np.flatnonzero(is_cut)
+
+    def _pre_token_sizes(self, chunks: pa.Array) -> np.ndarray:
+        """The bytes of each match of the pattern, a special string being one match."""
         split = regex.compile(SPLIT_PATTERN).findall
-        texts = [chunk.decode(errors="surrogateescape") for chunk in chunks]
-        found = list(map(split, texts))
+        texts = [chunk.decode(errors="surrogateescape") for chunk in chunks.to_numpy(False)]
+        found = map(split, texts)
         if present := list(filter(" ".join(texts).__contains__, self._specials)):
             around = regex.compile(r"(\L<specials>)", specials=present)
-            for index, parts in enumerate(map(around.split, texts)):
-                nested = ([part] if part in self._specials else split(part) for part in parts)
-                found[index] = list(chain.from_iterable(nested))
-        return found
-
-    def _learn(self, chunks: list[bytes]) -> None:
-        found = self._pre_tokens(chunks)
-        distinct = list(set(chain.from_iterable(found)))
-        pieces = [to_piece(text.encode(errors="surrogateescape")) for text in distinct]
-        encoded = self._processor.encode(pieces, num_threads=1)
-        if self._whole_words:
-            encoded = map(self._listed.get, pieces, encoded)
-        packed = {text: array("i", ids).tobytes() for text, ids in zip(distinct, encoded)}
-        packed |= {text: array("i", [number]).tobytes() for text, number in self._specials.items()}
-        for chunk, texts in zip(chunks, found):
-            self._ids_of_chunk[chunk] = b"".join(map(packed.__getitem__, texts))
-        self._remembered += sum(map(len, chunks))
-
-    def encode(self, texts: pa.Array) -> Columns:
+            parts = chain.from_iterable(map(around.split, texts))
+            found = ([part] if part in self._specials else split(part) for part in parts)
+        to_bytes = methodcaller("encode", "utf-8", "surrogateescape")
+        return np.fromiter(map(len, map(to_bytes, chain.from_iterable(found))), np.int64)
+
+    def _merge(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The model's packed ids for each pre-token.
+
+        Several go into one call, each followed by a space. No piece holds that character, so it
+        stops all merges and comes back as the unknown id.
+        """
+        mapped = np.insert(np.array(_CHARACTERS, "<u2")[data], offsets[1:], ord(" "))
+        line = mapped.tobytes().decode("utf-16-le")
+        starts = (offsets + np.arange(len(offsets)))[::_PRE_TOKENS_PER_CALL].tolist()
+        calls = [line[start:stop] for start, stop in pairwise([*starts, len(line)])]
+        ids = np.fromiter(chain.from_iterable(self._processor.encode(calls, num_threads=1)), np.int32)
+        ends = np.flatnonzero(ids == self._processor.unk_id())
+        return _packed(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        data, chunk_offsets = flat_bytes(chunks)
+        offsets = offsets_of(self._pre_token_sizes(chunks))
+        listed = pc.index_in(binary_array(data, offsets), self._tokens).fill_null(-1).to_numpy()
+        is_whole = listed >= 0 if self._whole_words else np.isin(listed, [*self._specials.values()])
+        whole = _packed(listed, np.arange(len(offsets)))
+        ids, id_offsets = flat_bytes(pc.if_else(is_whole, whole, self._merge(data, offsets)))
+        return binary_array(ids, id_offsets[np.searchsorted(offsets, chunk_offsets)])
+
+    def encode(self, texts: pa.Array, packed: bool) -> Columns:
+        if self._chunks.nbytes > _REMEMBERED_BYTES:
+            self._forget()
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = binary_array(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-
-        if self._remembered > _REMEMBERED_BYTES:
-            self._ids_of_chunk, self._remembered = {}, 0
-        self._learn([chunk for chunk in distinct if chunk not in self._ids_of_chunk])
-        packed = pa.array(map(self._ids_of_chunk.__getitem__, distinct), pa.large_binary())
-        ids, chunk_offsets = flat_bytes(packed.take(chunks.indices))
-        return [list_array(ids.view(np.int32), chunk_offsets[np.searchsorted(cuts, offsets)] // 4)]
-
-    def decode(self, id_lists: pa.Array) -> Columns:
-        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        cuts, known = self._sure_cuts(data, offsets), len(self._chunks)
+        chunks = pa.concat_arrays([self._chunks, binary_array(data, cuts)]).dictionary_encode()
+        self._chunks = chunks.dictionary
+        learned = self._encode_chunks(self._chunks[known:])
+        self._chunk_ids = pa.concat_arrays([self._chunk_ids, learned])
+
+        ids, id_offsets = flat_bytes(self._chunk_ids.take(chunks.indices[known:]))
+        bounds = id_offsets[np.searchsorted(cuts, offsets)]
+        return [binary_array(ids, bounds) if packed else list_array(ids.view("<i4"), bounds // 4)]
+
+    def decode(self, encoded: pa.Array) -> Columns:
+        broken = encoded.is_null().to_numpy(zero_copy_only=False)
+        if pa.types.is_list(encoded.type):
+            ids = encoded.flatten().fill_null(-1).to_numpy()
+            offsets = offsets_of(list_lengths(encoded))
+        else:
+            broken |= pc.binary_length(encoded).fill_null(0).to_numpy() % 4 > 0
+            data, offsets = flat_bytes(pc.if_else(broken, b"", encoded))
+            ids, offsets = data.view("<i4"), offsets // 4
         tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
-        data, token_offsets = flat_bytes(tokens)
-        offsets = offsets_of(list_lengths(id_lists))
-        broken = id_lists.is_null().to_numpy(zero_copy_only=False)
         unknown = np.flatnonzero(tokens.is_null().to_numpy(zero_copy_only=False))
         broken[np.searchsorted(offsets, unknown, "right") - 1] = True
+        data, token_offsets = flat_bytes(tokens)
         decoded = binary_array(data, token_offsets[offsets])
         return [decoded.take(pa.array(np.arange(len(decoded)), mask=broken))]
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
     """Add the token ``ids`` of each whole ``text``, however long, without a shuffle.
 
+    They are a list or, if ``packed``, bytes with one little-endian 32-bit integer for each.
+
     A null or empty text has no ids, and bytes that are not UTF-8 are encoded like punctuation.
     Of equally ranked merges the leftmost comes first. Repeated rows get equal ids. Other columns
     pass through, one called ``ids`` is replaced, and an empty table stays empty.
     """
-    compute = _Codec(vocabulary).encode
-    return add_columns(documents, compute, "ids array<int>", text_bytes(), slice_bytes=_SLICE_BYTES)
+    compute = partial(_Codec(vocabulary).encode, packed=packed)
+    schema = "ids binary" if packed else "ids array<int>"
+    return add_columns(documents, compute, schema, text_bytes(), slice_bytes=_SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the bytes that each row's ``ids`` stand for as ``decoded``; they may end mid-character.
+    """Add as ``decoded`` the bytes that each row's ``ids``, listed or packed, stand for.
 
-    It is null if the list is null, or holds a null or an id that the vocabulary lacks. Other
-    columns pass through, one called ``decoded`` is replaced, and an empty table stays empty.
+    It is null if ``ids`` is null, or holds a null, a part of an id or one that the vocabulary
+    lacks. Other columns pass through, one called ``decoded`` is replaced, and an empty table stays
+    empty.
     """
     return add_columns(encoded, _Codec(vocabulary).decode, "decoded binary", F.col("ids"))

@@ -6,20 +6,13 @@ The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic)
 
 from __future__ import annotations
 
-import hashlib
 import os
-import zlib
-from collections.abc import Callable
-from itertools import pairwise
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcube.llm import byte_bpe, packing
-from starcube.llm.arrays import list_lengths, offsets_of
-from starcube.llm.batches import Columns, add_columns
 from starcube.llm.language_id import fit_language_filters, identify_language
 from starcube.llm.language_model import score_documents
 from starcube.llm.simhash import near_duplicate_groups
@@ -46,21 +39,14 @@ def _tokenizer_file(name: str, folder: str | None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _digest_ids(rows: DataFrame, digest: Callable[[memoryview], object], column: str) -> DataFrame:
-    """Add a digest of each row's ``ids``, taken as little-endian unsigned 32-bit integers."""
-
-    def digests(id_lists: pa.Array) -> Columns:
-        ids = memoryview(id_lists.flatten().to_numpy().astype("<u4"))
-        return [[digest(ids[a:b]) for a, b in pairwise(offsets_of(list_lengths(id_lists)))]]
-
-    return add_columns(rows, digests, column, F.col("ids"))
-
-
-def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer_dir: str | None = None, packed: bool = False
+) -> DataFrame:
     """The ids of each document and its end mark, cut into pieces that fit a sequence."""
     path = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    encoded = byte_bpe.encode(documents, byte_bpe.Vocabulary.from_tokenizer_file(path))
-    ended = encoded.select("doc_id", F.concat("ids", F.array(F.lit(END_OF_DOCUMENT))).alias("ids"))
+    encoded = byte_bpe.encode(documents, byte_bpe.Vocabulary.from_tokenizer_file(path), packed)
+    end = F.lit(END_OF_DOCUMENT.to_bytes(4, "little") if packed else [END_OF_DOCUMENT])
+    ended = encoded.select("doc_id", F.concat("ids", end).alias("ids"))
     return packing.cut_into_pieces(ended, SEQUENCE_TOKENS)
 
 
@@ -100,10 +86,12 @@ def token_round_trip(
     """Encode all documents with a multilingual vocabulary, decode them, and digest both results."""
     path = _tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
     vocabulary = byte_bpe.Vocabulary.from_rank_file(path)
-    encoded = byte_bpe.encode(read_documents(spark, data_dir), vocabulary)
-    hashed = _digest_ids(encoded, lambda ids: hashlib.sha256(ids).hexdigest(), "ids_sha256 string")
-    return byte_bpe.decode(hashed, vocabulary).selectExpr(
-        "doc_id", "bigint(size(ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    encoded = byte_bpe.encode(read_documents(spark, data_dir), vocabulary, packed=True)
+    return byte_bpe.decode(encoded, vocabulary).selectExpr(
+        "doc_id",
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -111,10 +99,9 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and tell where each piece lies."""
-    pieces = token_pieces(read_documents(spark, data_dir), tokenizer_dir)
-    digested = _digest_ids(pieces, zlib.crc32, "ids_crc32 long")
-    light = digested.select("doc_id", "start", "length", "ids_crc32", "doc_tokens")
-    return packing.pack_pieces(light, SEQUENCE_TOKENS)
+    pieces = token_pieces(read_documents(spark, data_dir), tokenizer_dir, packed=True)
+    digested = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return packing.pack_pieces(digested, SEQUENCE_TOKENS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from starcube.llm.scratch import materialize
 
@@ -67,7 +67,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def cut_into_pieces(encoded: DataFrame, capacity: int) -> DataFrame:
-    """Cut each document's ``ids`` into full windows of ``capacity`` and one shorter rest.
+    """Cut each document's ``ids``, listed or packed, into full windows and one shorter rest.
 
     Returns ``doc_id``, ``start`` (the ids before the piece), ``length``, ``doc_tokens`` and the
     piece's ``ids``. A null or empty list gives no piece, a repeated row or a null ``doc_id`` gives
@@ -75,13 +75,16 @@ def cut_into_pieces(encoded: DataFrame, capacity: int) -> DataFrame:
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    starts = f"IF(size(ids) > 0, sequence(0, size(ids) - 1, {capacity}), NULL)"
+    size, piece = "size(ids)", f"slice(ids, start + 1, {capacity})"
+    if isinstance(encoded.schema["ids"].dataType, BinaryType):
+        size, piece = "int(length(ids) div 4)", f"substr(ids, 4 * start + 1, {4 * capacity})"
+    starts = f"IF({size} > 0, sequence(0, {size} - 1, {capacity}), NULL)"
     return encoded.selectExpr("doc_id", "ids", f"explode({starts}) AS start").selectExpr(
         "doc_id",
         "bigint(start) AS start",
-        f"bigint(least(size(ids) - start, {capacity})) AS length",
-        "bigint(size(ids)) AS doc_tokens",
-        f"slice(ids, start + 1, {capacity}) AS ids",
+        f"bigint(least({size} - start, {capacity})) AS length",
+        f"bigint({size}) AS doc_tokens",
+        f"{piece} AS ids",
     )
 
 

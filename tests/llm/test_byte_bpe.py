@@ -72,6 +72,8 @@ def test_broken_input_repeated_rows_and_other_columns(session):
     id_lists = [([104, 105],), (None,), ([104, None],), ([256],), ([-1],), ([],)]
     decoded = decode(documents(session, id_lists, "ids array<int>"), vocabulary).collect()
     assert [row.decoded for row in decoded] == [b"hi", None, None, None, None, b""]
+    packed = documents(session, [(b"h\0\0\0",), (None,), (b"h",), (b"i\0\0\0",)], "ids binary")
+    assert [row.decoded for row in decode(packed, vocabulary).collect()] == [b"h", None, None, b"i"]
 
 
 @pytest.mark.parametrize("ranks", [{b"a": 0}, BYTES | {b"ab": 300}], ids=["few bytes", "gap"])
