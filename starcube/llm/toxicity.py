@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starcube.llm import crf
 from starcube.llm.arrays import (
     changes,
+    gram_hashes,
     list_array,
     list_lengths,
     offsets_of,
@@ -41,6 +42,7 @@ SPANS = "array<struct<start:long,end:long>>"
 _BASE = 0x9E3779B97F4A7C15
 _CHAIN_TOKENS = 12
 _CUE_CANDIDATES = 4_096
+_SHINGLE_SIZES = (3, 4, 5, 6)
 
 
 class _Tokens:
@@ -83,6 +85,31 @@ class _Tokens:
         return begun > np.searchsorted(ends, self.starts + (self.text << 32), "right")
 
 
+def _lowest_shingles(texts: pa.Array) -> Columns:
+    """Per text and size the lowest hash of its runs of words, or null if it is too short."""
+    tokens, none = _Tokens(texts), np.iinfo(np.int64).max
+    lowest = np.full((len(texts), len(_SHINGLE_SIZES)), none)
+    for column, size in zip(lowest.T, _SHINGLE_SIZES):
+        hashes = gram_hashes(tokens.features[0].view(np.uint64), size).view(np.int64)
+        inside = np.flatnonzero(tokens.text[: len(hashes)] == tokens.text[size - 1 :])
+        np.minimum.at(column, tokens.text[inside], hashes[inside])
+    values = pa.array(lowest.ravel(), mask=lowest.ravel() == none)
+    return [list_array(values, np.arange(len(texts) + 1) * len(_SHINGLE_SIZES))]
+
+
+def _independent(texts: DataFrame) -> DataFrame:
+    """One of each group of near copies, all of whose words would otherwise look like cues."""
+    marked = add_columns(texts, _lowest_shingles, "lowest array<long>", F.col("text"))
+    marked = materialize(marked.withColumn("lot", F.xxhash64("text")))
+    copies = (
+        marked.selectExpr("toxic", "lot", "explode(array_compact(lowest)) AS shingle")
+        .selectExpr("lot", "lot > min(lot) OVER (PARTITION BY toxic, shingle) AS is_copy")
+        .where("is_copy")
+    )
+    kept = marked.join(F.broadcast(copies), "lot", "left_anti")
+    return materialize(kept.select("text", "toxic"))
+
+
 def _count_features(batch: pa.RecordBatch) -> Iterator[Columns]:
     """In how many texts, and how many toxic ones, each feature occurs."""
     tokens = _Tokens(batch["text"])
@@ -106,22 +133,23 @@ def _count_candidates(texts: pa.Array, candidates: np.ndarray) -> Columns:
 
 
 def _choose_cues(uses: np.ndarray, in_clean: np.ndarray, clean: int, evidence: float) -> list[int]:
-    """Pick, one after another, the candidate that best explains the toxic texts still left.
+    """Pick the candidates that best explain the toxic texts still left, until none does.
 
-    ``uses`` has a row per toxic text. Words that merely stand beside a cue explain nothing more
-    once that is chosen, and are passed over.
+    ``uses`` has a row per toxic text. Candidates beyond doubt are all taken at once, so that one
+    is not passed over because it mostly stands beside another.
     """
     chosen, present = [], uses > 0
     left, holders = np.ones(len(uses), bool), present.sum(axis=0)
     emphasis = (uses > 1).sum(axis=0)
     while left.any() and holders.any():
-        lift = (holders / left.sum()) / ((holders + in_clean) / (left.sum() + clean)).clip(1e-12)
         precision = holders / (holders + in_clean).clip(1)
+        lift = precision * (left.sum() + clean) / left.sum()
         gain = (holders + emphasis) * precision * np.log(lift.clip(1)) * (holders > 1)
         if gain.max() < evidence:
             break
-        chosen.append(int(gain.argmax()))
-        explained = left & present[:, chosen[-1]]
+        picked = np.union1d(gain.argmax(), np.flatnonzero((gain > 2 * evidence) & (precision > 0.9)))
+        chosen += picked.tolist()
+        explained = left & present[:, picked].any(axis=1)
         holders -= present[explained].sum(axis=0)
         emphasis -= (uses[explained] > 1).sum(axis=0)
         left &= ~explained
@@ -135,14 +163,14 @@ def _cue_spans(texts: pa.Array, toxic: pa.Array, cues: np.ndarray) -> Columns:
 
 
 def mark_cues(examples: DataFrame, evidence: float = 14.0) -> DataFrame:
-    """Add ``spans`` to texts with a boolean ``toxic``: the words that account for that label.
+    """Add ``spans`` to a bounded sample of texts: the words that account for its label ``toxic``.
 
     A cue is a feature that occurs mostly in toxic texts. It must make the labels ``evidence`` nats
     likelier, which by default about one feature in a million does by chance. Clean texts get no
     span, and rows without a label are dropped.
     """
     examples = examples.where("toxic IS NOT NULL")
-    texts = examples.select(text_bytes(), "toxic")
+    texts = _independent(examples.select(text_bytes(), "toxic"))
     clean = texts.where("NOT toxic").count()
     counted = (
         map_texts(texts, _count_features, "feature long, texts long, toxic long")
@@ -283,7 +311,7 @@ def fit_toxicity(
     drawn = F.broadcast(sample_per_class(known, "toxic", sizes, texts_per_class))
     texts = documents.select("doc_id", "text").join(drawn, "doc_id").select("text", "toxic")
     examples = materialize(in_all_tasks(texts, "text").distinct())
-    tagger = fit_tagger(mark_cues(examples))
+    tagger = fit_tagger(materialize(mark_cues(examples)))
 
     aggregate = partial(_list_aggregates, tagger=tagger)
     measured = add_columns(examples, aggregate, "inputs array<double>", text_bytes())

@@ -26,7 +26,10 @@ def model(session):
         for _ in range(lots.randint(1, 3) * (doc_id % 5 == 0)):
             words.insert(lots.randrange(40), lots.choice(INSULTS))
         texts.append((doc_id, " ".join(words)))
-    labels = [(i, int(i % 5 == 0)) for i in range(302)] + [(0, 1), (3, None), (None, 1)]
+    # One insult never comes alone, and one harmless word comes only in copies of a toxic text.
+    texts = [(i, f"blarg {text}" if i % 10 == 0 else text) for i, text in texts]
+    texts += [(i, f"quince {texts[5][1]} {prose(i, 1)}") for i in range(305, 500, 5)]
+    labels = [(i, int(i % 5 == 0)) for i in range(500)] + [(0, 1), (3, None), (None, 1)]
     table = with_clutter(documents(session, [*texts, (301, None), (None, "zork")]), "toxic")
     return fit_toxicity(table, with_clutter(documents(session, labels, LABELS), "text"))
 
@@ -60,6 +63,11 @@ def test_spans_point_at_the_insults_wherever_they_stand(session, model):
     assert found[0].toxicity > 0.9 and found[2].toxicity < 0.1
 
 
+def test_a_companion_of_insults_is_learned_but_not_the_words_of_a_copied_text(session, model):
+    table = documents(session, enumerate(["ba blarg ke", "ba quince ke"]))
+    assert [row.toxic_spans for row in score_toxicity(table, model).collect()] == [[(3, 8)], []]
+
+
 def test_a_word_is_judged_by_its_neighbours(session):
     rows = [(f"zork face {prose(i, 8)}", [{"start": 0, "end": 9}]) for i in range(40)]
     rows += [(f"{prose(i, 3)} face {prose(-i, 5)}", None) for i in range(80)]
