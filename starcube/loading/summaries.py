@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcube.runtime import stage
+from starcube.loading.warehouse import LOADED_ROWS, blank_draft, not_yet_loaded
+from starcube.model import MEASURES
+from starcube.runtime import run_together, stage
 from starcube.sources.publishing import Draft, Snapshot
 
 MONTHLY_SUMMARY = "monthly_summary"
 
 _MONTH = ("year", "month")
 _KEY = ("shop", "category", *_MONTH)
-_APPLIED = "applied_increments"
 
 
-def _monthly_totals(sales: DataFrame, feed_records: str, *further_keys: str) -> DataFrame:
-    return sales.groupBy(*further_keys, *_KEY).agg(
+def _monthly_totals(sales: DataFrame, feed_records: str) -> DataFrame:
+    return sales.groupBy(*_KEY).agg(
         F.expr("sum(salesunit) AS total_units"),
         F.expr("sum(profit) AS total_profit"),
         F.expr(f"{feed_records} AS feed_records"),
@@ -25,38 +26,39 @@ def _monthly_totals(sales: DataFrame, feed_records: str, *further_keys: str) ->
 
 def build_monthly_summary(star: DataFrame, root: str) -> Snapshot:
     """Publish the star's totals per shop, category and month as a new summary."""
-    draft = Draft(star.sparkSession, root)
-    draft.clear()
+    draft = blank_draft(star.sparkSession, root)
     draft.replace(MONTHLY_SUMMARY, _monthly_totals(star, feed_records="0L"), _MONTH)
     return draft.commit()
 
 
-def _apply_totals(totals: DataFrame, increment: str, root: str) -> None:
-    draft = Draft(totals.sparkSession, root)
-    applied = draft.progress.setdefault(_APPLIED, [])
-    if increment not in applied:
-        draft.accumulate(MONTHLY_SUMMARY, totals, _KEY, _MONTH, whole_partitions=True)
-        applied.append(increment)
-        draft.commit()
+def _apply(new_sales: DataFrame, draft: Draft) -> None:
+    """Commit the sales' totals together with their ``row_id`` values."""
+    totals = stage(_monthly_totals(new_sales, "count(*)"))
+    run_together(
+        draft.spark,
+        lambda: draft.accumulate(MONTHLY_SUMMARY, totals, _KEY, _MONTH),
+        lambda: draft.append(LOADED_ROWS, new_sales.select("row_id")),
+    )
+    draft.commit()
 
 
-def apply_increment(sales: DataFrame, increment: str, root: str) -> None:
-    """Add accepted sales to the months of their sale days, rewriting only those months.
+def apply_increment(sales: DataFrame, root: str) -> None:
+    """Add accepted sales to the months of their sale days, rewriting nothing of other months.
 
-    ``increment`` names the delivery. One that has been applied before is skipped.
+    A sale whose ``row_id`` has been applied before is skipped, so increments may overlap.
     """
-    _apply_totals(stage(_monthly_totals(sales, "count(*)")), increment, root)
+    draft = Draft(sales.sparkSession, root)
+    _apply(stage(not_yet_loaded(sales.select("row_id", *_KEY, *MEASURES), draft)), draft)
 
 
 def apply_quarterly_increments(sales: DataFrame, root: str) -> Snapshot:
-    """Catch up on a backlog: one increment per quarter of ``received_at``, the oldest first.
+    """Catch up on the sales not applied yet: one increment per quarter of ``received_at``.
 
-    The sales are read once for all increments. Pass only quarters that have been received in full.
+    The oldest comes first. A quarter that is still open can be passed again when it has grown.
     """
-    quarter = F.expr("format_string('%04d-Q%d', year(received_at), quarter(received_at))")
-    labelled = sales.withColumn("increment", quarter)
-    backlog = stage(_monthly_totals(labelled, "count(*)", "increment"))
+    draft = Draft(sales.sparkSession, root)
+    quarter = F.expr("year(received_at) * 4 + quarter(received_at) AS increment")
+    backlog = stage(not_yet_loaded(sales.select("row_id", *_KEY, *MEASURES, quarter), draft))
     for (increment,) in sorted(backlog.select("increment").distinct().collect()):
-        totals = backlog.where(F.col("increment") == increment).drop("increment")
-        _apply_totals(totals, increment, root)
+        _apply(backlog.where(F.col("increment") == increment), draft)
     return Snapshot(sales.sparkSession, root)

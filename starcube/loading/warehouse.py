@@ -32,6 +32,7 @@ from starcube.operators.cleaning import (
     without_accepted_text,
 )
 from starcube.operators.dimensions import (
+    FACT_LAYOUT,
     FACT_PARTITIONS,
     add_surrogate_key,
     build_sales_fact,
@@ -43,14 +44,19 @@ from starcube.operators.master_data import Catalogue, dedup_master_by_name
 from starcube.operators.star import star_join
 from starcube.runtime import run_together, stage
 from starcube.sources.publishing import Draft, Snapshot
+from starcube.sources.sales_files import FILE_COLUMNS, read_sales_files, with_digests
 
 QUARANTINE = "quarantine"
+LOADED_FILES = "loaded_files"
+LOADED_ROWS = "loaded_rows"
 
-# Columns that tell where a record came from, and the ledger that each is entered in.
-LEDGERS = {"file": "loaded_files", "row_id": "loaded_rows"}
-_ORIGIN_TYPES = {"file": "string", "row_id": "bigint"}
+# A delivery is one content under one name.
+DELIVERY = ["file", "digest"]
 
-# The entry of a commit's progress that holds the highest id of each key in imported facts.
+# Columns that tell where a record came from.
+_ORIGIN_TYPES = {"file": "string", "digest": "bigint", "row_id": "bigint"}
+
+# The entry of a commit's progress that holds, for each key, the highest id not to be given out.
 _RESERVED_IDS = "reserved_ids"
 
 
@@ -75,7 +81,7 @@ def write_warehouse(draft: Draft, warehouse: Warehouse) -> None:
     dated = with_fact_partitions(facts, warehouse.timedim)
     run_together(
         draft.spark,
-        partial(draft.replace, FACT_TABLE, dated, FACT_PARTITIONS),
+        partial(draft.replace, FACT_TABLE, dated, *FACT_LAYOUT),
         *(partial(draft.replace, d.table, warehouse.members(d)) for d in DIMENSIONS),
     )
 
@@ -86,8 +92,7 @@ def replace_warehouse(warehouse: Warehouse, root: str) -> Snapshot:
     Their facts may point at missing members. Those ids are reserved, so that a later load
     cannot hand one to a new member and thereby give it another's sales.
     """
-    draft = Draft(warehouse.salesfact.sparkSession, root)
-    draft.clear()
+    draft = blank_draft(warehouse.salesfact.sparkSession, root)
     highest_ids = warehouse.salesfact.selectExpr(*(f"max({key}) AS {key}" for key in FACT_KEY))
     highest, _ = run_together(
         draft.spark, highest_ids.first, partial(write_warehouse, draft, warehouse)
@@ -104,43 +109,102 @@ def next_free_id(snapshot: Snapshot, dimension: Dimension) -> int:
     return 1 + max((highest for highest in used if highest is not None), default=0)
 
 
+def reserve_ids(draft: Draft) -> None:
+    """Keep all ids that are in use now from being given out again once their rows are gone."""
+    draft.progress[_RESERVED_IDS] = {d.key: next_free_id(draft, d) - 1 for d in DIMENSIONS}
+
+
+def _unseen_files(files: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The listed files that the ledger lacks, each with its ``digest`` and whether that ``is_new``.
+
+    A file with a known name, size and time is not opened. One that was only touched, or copied
+    over itself, is opened once and found not to be new.
+    """
+    if LOADED_FILES not in snapshot:
+        return stage(with_digests(files).withColumn("is_new", F.lit(True)))
+    ledger = snapshot.table(LOADED_FILES)
+    loaded = ledger.selectExpr(*DELIVERY, "false AS is_new").distinct()
+    unseen = with_digests(files.join(ledger, list(FILE_COLUMNS), "left_anti"))
+    return stage(unseen.join(loaded, DELIVERY, "left").fillna(True, "is_new"))
+
+
 class Load:
-    """The steps that take feed records into a draft: ``add_members``, then ``add_facts``.
+    """The steps that take screened records into a draft: ``add_members``, then ``add_facts``.
 
     A sale takes the highest id that its article, shop or day has. With ``follow_master``, a
-    member whose newest row differs from today's master data first gets a new row.
+    member whose newest row differs from today's master data first gets a new row. ``written``
+    holds the rows that the steps have written to the four tables and the ledger of files.
     """
 
     def __init__(
-        self, draft: Draft, records: DataFrame, catalogue: Catalogue, follow_master: bool = False
+        self, draft: Draft, screened: DataFrame, catalogue: Catalogue, follow_master: bool = False
     ) -> None:
         self.draft = draft
+        self.written: dict[str, DataFrame] = {}
         self._catalogue = catalogue
         self._follow_master = follow_master
-        self._origins = [column for column in LEDGERS if column in records.columns]
+        self._files: DataFrame | None = None
+        self._origins = [column for column in _ORIGIN_TYPES if column in screened.columns]
         kept = (*self._origins, "reject_reason", "field_count", *FEED_FIELDS, "day", *MEASURES)
-        screened = without_accepted_text(screen_records(records, catalogue))
-        self.screened = stage(screened.select(*kept))
-        self._accepted, self._rejected = split_rejected_sales(self.screened)
+        self._screened = stage(without_accepted_text(screened).select(*kept))
+        self._accepted, self._rejected = split_rejected_sales(self._screened)
+
+    @classmethod
+    def of_files(
+        cls, draft: Draft, files: DataFrame, catalogue: Catalogue, follow_master: bool = False
+    ) -> Load:
+        """A load of those listed files whose content has not been loaded under their name yet."""
+        unseen = _unseen_files(files, draft)
+        records = read_sales_files(unseen.where("is_new"))
+        load = cls(draft, screen_records(records, catalogue), catalogue, follow_master)
+        load._files = unseen.select(*FILE_COLUMNS, "digest")
+        return load
+
+    def is_idle(self) -> bool:
+        """Whether the warehouse exists, and there is nothing to add to it or to its ledger."""
+        arrivals = self._screened if self._files is None else self._files
+        return FACT_TABLE in self.draft and arrivals.isEmpty()
 
     def add_members(self) -> None:
-        """Extend the dimensions, quarantine the rejected records and enter all in the ledger."""
-        run_together(
+        """Extend the dimensions, quarantine the rejected records and enter all in the ledger.
+
+        A file's entry has the highest id of each dimension, which tells the ids its sales took.
+        """
+        *highest_ids, _, _ = run_together(
             self.draft.spark,
             *(partial(self._extend, dimension) for dimension in DIMENSIONS),
             self._quarantine,
-            *(partial(self._enter_in_ledger, origin) for origin in self._origins),
+            self._enter_rows,
         )
+        if self._files is not None:
+            marks = (f"{highest}L AS last_{d.key}" for d, highest in zip(DIMENSIONS, highest_ids))
+            entries = self._files.selectExpr("*", *marks)
+            self.written[LOADED_FILES] = self.draft.append(LOADED_FILES, entries)
 
     def add_facts(self) -> DataFrame:
-        """Add the summed sales to the facts with their keys, and return what was added."""
+        """Add the summed sales to the facts with their keys, and return what was added.
+
+        Raises ``IntegrityError`` if a row that this load has written breaks a constraint.
+        """
         members = {d: self.draft.table(d.table) for d in DIMENSIONS}
         added = with_fact_partitions(build_sales_fact(self._accepted, members), members[TIME])
-        if FACT_TABLE not in self.draft:
-            self.draft.append(FACT_TABLE, added, FACT_PARTITIONS)
-            return added
-        added = stage(added)
-        self.draft.accumulate(FACT_TABLE, added, [*FACT_PARTITIONS, *FACT_KEY])
+        if FACT_TABLE in self.draft:
+            added = stage(added)
+            touched = self.draft.accumulate(FACT_TABLE, added, [*FACT_PARTITIONS, *FACT_KEY])
+        else:
+            added = touched = self.draft.append(FACT_TABLE, added, *FACT_LAYOUT)
+        self.written[FACT_TABLE] = touched
+        written = Warehouse(**{name: self.written[name] for name in WAREHOUSE_TABLES})
+        require_integrity(replace(written, **{d.table: members[d] for d in DIMENSIONS}), written)
+        return added
+
+    def run(self) -> DataFrame:
+        """Take both steps and commit, unless there is nothing to do. Returns the facts added."""
+        if self.is_idle():
+            return self.draft.table(FACT_TABLE).limit(0)
+        self.add_members()
+        added = self.add_facts()
+        self.draft.commit()
         return added
 
     def _sold_members(self, dimension: Dimension) -> DataFrame:
@@ -149,7 +213,8 @@ class Load:
             return add_calendar(sold)
         return sold.join(self._catalogue.sound(dimension), dimension.leaf)
 
-    def _extend(self, dimension: Dimension) -> None:
+    def _extend(self, dimension: Dimension) -> int:
+        """Add the members that the dimension lacks, and return its highest id."""
         members = self._sold_members(dimension)
         if dimension.table in self.draft:
             stored, compared = self.draft.table(dimension.table), [dimension.leaf]
@@ -157,15 +222,15 @@ class Load:
                 stored = dedup_master_by_name(stored, dimension.leaf, dimension.key)
                 compared = list(dimension.attributes)
             members = members.join(stored.select(*compared).distinct(), compared, "left_anti")
+        first_id = next_free_id(self.draft, dimension)
         numbered = add_surrogate_key(
-            members.select(*dimension.attributes),
-            [dimension.leaf],
-            dimension.key,
-            next_free_id(self.draft, dimension),
+            members.select(*dimension.attributes), [dimension.leaf], dimension.key, first_id
         )
         self.draft.declare(dimension.table, numbered.schema)
-        if not numbered.isEmpty():
-            self.draft.append(dimension.table, numbered)
+        if count := numbered.count():
+            numbered = self.draft.append(dimension.table, numbered)
+        self.written[dimension.table] = numbered
+        return first_id + count - 1
 
     def _quarantine(self) -> None:
         origins = (
@@ -175,16 +240,22 @@ class Load:
         rejected = self._rejected.selectExpr(*origins, "reject_reason", "field_count", *FEED_FIELDS)
         self.draft.append(QUARANTINE, rejected)
 
-    def _enter_in_ledger(self, origin: str) -> None:
-        entries = self.screened.select(origin)
-        self.draft.append(LEDGERS[origin], entries.distinct() if origin == "file" else entries)
+    def _enter_rows(self) -> None:
+        if "row_id" in self._origins:
+            self.draft.append(LOADED_ROWS, self._screened.select("row_id"))
+
+
+def blank_draft(spark: SparkSession, root: str) -> Draft:
+    """A draft that will replace everything in ``root``."""
+    draft = Draft(spark, root)
+    draft.clear()
+    return draft
 
 
 def begin_refresh(records: DataFrame, catalogue: Catalogue, root: str) -> Load:
     """Start a load that will replace everything in ``root``. Readers see nothing of it yet."""
-    draft = Draft(records.sparkSession, root)
-    draft.clear()
-    return Load(draft, records, catalogue)
+    draft = blank_draft(records.sparkSession, root)
+    return Load(draft, screen_records(records, catalogue), catalogue)
 
 
 def load_warehouse(records: DataFrame, catalogue: Catalogue, root: str) -> Snapshot:
@@ -192,25 +263,18 @@ def load_warehouse(records: DataFrame, catalogue: Catalogue, root: str) -> Snaps
 
     If the new tables break a constraint, nothing is published.
     """
-    load = begin_refresh(records, catalogue, root)
-    load.add_members()
-    load.add_facts()
-    require_integrity(warehouse_of(load.draft))
-    return load.draft.commit()
+    begin_refresh(records, catalogue, root).run()
+    return Snapshot(records.sparkSession, root)
 
 
 def not_yet_loaded(records: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The records whose ``file`` or ``row_id`` is not in the warehouse's ledger."""
-    origins = [origin for origin in LEDGERS if origin in records.columns]
-    if not origins:
-        raise ValueError(f"records need one of the columns {tuple(LEDGERS)} to be merged")
-    for origin in origins:
-        if LEDGERS[origin] in snapshot:
-            ledger = snapshot.table(LEDGERS[origin])
-            if origin == "row_id":
-                ledger = within_range_of(ledger, records, origin)
-            records = records.join(ledger, origin, "left_anti")
-    return records
+    """The records whose ``row_id`` is not in the published ledger of rows."""
+    if "row_id" not in records.columns:
+        raise ValueError("records need a row_id, by which a rerun recognises them")
+    if LOADED_ROWS not in snapshot:
+        return records
+    ledger = within_range_of(snapshot.table(LOADED_ROWS), records, "row_id")
+    return records.join(ledger, "row_id", "left_anti")
 
 
 def merge_records(
@@ -218,17 +282,12 @@ def merge_records(
 ) -> DataFrame:
     """Add the records' accepted sales to the warehouse in ``root``; returns the facts added.
 
-    Records need a ``file`` or ``row_id`` column. Those whose value is in the ledger are skipped,
-    and since the ledger is part of the same commit, no rerun adds a sale twice.
+    Records whose ``row_id`` is in the ledger are skipped, and since the ledger is part of the same
+    commit, no rerun adds a sale twice. If a touched row breaks a constraint, nothing is published.
     """
     draft = Draft(records.sparkSession, root)
-    load = Load(draft, not_yet_loaded(records, draft), catalogue, follow_master)
-    if FACT_TABLE in draft and load.screened.isEmpty():
-        return draft.table(FACT_TABLE).limit(0)
-    load.add_members()
-    added = load.add_facts()
-    draft.commit()
-    return added
+    screened = screen_records(not_yet_loaded(records, draft), catalogue)
+    return Load(draft, screened, catalogue, follow_master).run()
 
 
 def describe_merge(added: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -15,6 +15,9 @@ from starcube.operators.ordering import number_rows
 # A published fact repeats these columns of its day, and is partitioned by them.
 FACT_PARTITIONS = ("year", "month")
 
+# Within a month it is clustered by day and shop, so that late sales touch few of its files.
+FACT_LAYOUT = (FACT_PARTITIONS, (TIME.key, LOCATION.key, PRODUCT.key))
+
 
 def add_surrogate_key(
     members: DataFrame, natural_key: Sequence[str], name: str, start: int = 1

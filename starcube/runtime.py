@@ -111,6 +111,14 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:
+    """Fetch the rows that make up a model's dimensions, and refuse if they exceed a limit."""
+    fetched = rows.limit(limit + 1).toArrow()
+    if len(fetched) > limit:
+        raise ValueError(f"there are more than {limit} {what}")
+    return fetched
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones leave no cores idle.
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
+from starcube.runtime import stage
 from starcube.sources.folders import Folder
-from starcube.sources.tables import write_parquet
+from starcube.sources.tables import write_table
 
 _COMMITS = "_commits"
-_WRITE = "_write"
+_WRITE, _FILE = "_write", "_file"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -37,18 +38,24 @@ class ConcurrentCommitError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Listing:
-    """What a commit says about one table."""
+    """What a commit says about one table.
+
+    Within a partition, rows are written in the order of ``cluster_by``. A folder of which only
+    some files still count has their names in ``remnants``.
+    """
 
     schema: dict[str, Any]
     partition_by: list[str]
+    cluster_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
+    remnants: dict[str, list[str]] = field(default_factory=dict)
 
 
-def _folder_name(values: Row) -> str:
+def _folder_name(values: Row, columns: Sequence[str]) -> str:
     """The relative folder in which Spark puts rows with these partition values."""
     return "/".join(
-        f"{column}={_NULL_PARTITION if value is None else value}"
-        for column, value in values.asDict().items()
+        f"{column}={_NULL_PARTITION if values[column] is None else values[column]}"
+        for column in columns
     )
 
 
@@ -83,11 +90,11 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         """A table's rows. Filters on its partition columns prune folders."""
-        return self._read(name, self.folders(name)).drop(_WRITE)
+        return self._read(name, self.folders(name))
 
     def matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of those partitions of a table whose values occur in ``keys``."""
-        return self._read(name, self._folders_of_partitions(name, keys)).drop(_WRITE)
+        return self._read(name, self._folders_of_partitions(name, keys))
 
     def unused_folders(self) -> list[str]:
         """The writes of which this version uses nothing: superseded ones and unfinished ones.
@@ -107,18 +114,28 @@ class Snapshot:
         folders, partition_by = self.folders(name), self._tables[name].partition_by
         if not (folders and partition_by and set(partition_by) <= set(keys.columns)):
             return folders
-        wanted = {_folder_name(row) for row in keys.select(*partition_by).distinct().collect()}
+        partitions = keys.select(*partition_by).distinct().collect()
+        wanted = {_folder_name(values, partition_by) for values in partitions}
         return [folder for folder in folders if _partition_of(folder) in wanted]
 
-    def _read(self, name: str, folders: Iterable[str]) -> DataFrame:
+    def _paths(self, name: str, folders: Iterable[str]) -> list[str]:
+        """Each folder, or those of its files that still count."""
+        remnants = self._tables[name].remnants
+        return [f"{folder}/{file}" for folder in folders for file in remnants.get(folder, [""])]
+
+    def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows under some paths, with the write and the file that hold them."""
         schema = StructType.fromJson(self._tables[name].schema).add(_WRITE, "string")
-        base = f"{self._root.uri}/{name}"
-        paths = [f"{base}/{folder}" for folder in folders]
         if not paths:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).select(*nulls).limit(0)
+        base = f"{self._root.uri}/{name}"
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*paths).select(*schema.names)
+        rows = reader.parquet(*(f"{base}/{path}" for path in paths))
+        return rows.select(*schema.names, F.col("_metadata.file_name").alias(_FILE))
+
+    def _read(self, name: str, folders: Iterable[str]) -> DataFrame:
+        return self._scan(name, self._paths(name, folders)).drop(_WRITE, _FILE)
 
 
 class Draft(Snapshot):
@@ -132,20 +149,30 @@ class Draft(Snapshot):
         self._tables = {}
         self.progress = {}
 
-    def declare(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def declare(
+        self,
+        name: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+    ) -> None:
         """Create an empty table unless it exists. Partition columns must be whole numbers."""
         if not all(isinstance(schema[column].dataType, IntegralType) for column in partition_by):
             raise ValueError(f"partition columns {partition_by} must be whole numbers")
-        self._tables.setdefault(name, _Listing(schema.jsonValue(), list(partition_by)))
+        listing = _Listing(schema.jsonValue(), list(partition_by), list(cluster_by))
+        self._tables.setdefault(name, listing)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make the rows the table's whole content."""
+    def replace(self, name: str, rows: DataFrame, *layout: Sequence[str]) -> None:
+        """Make the rows the table's whole content, with a ``layout`` as ``declare`` takes it."""
         self._tables.pop(name, None)
-        self.append(name, rows, partition_by)
+        self.append(name, rows, *layout)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows to a table, cast to its column types; a new table takes theirs."""
-        self.declare(name, rows.schema, partition_by)
+    def append(self, name: str, rows: DataFrame, *layout: Sequence[str]) -> DataFrame:
+        """Add rows to a table, cast to its column types, and return them as they were written.
+
+        A new table takes their types, and a ``layout`` as ``declare`` takes it.
+        """
+        self.declare(name, rows.schema, *layout)
         listing = self._tables[name]
         typed = rows.selectExpr(
             *(
@@ -153,8 +180,18 @@ class Draft(Snapshot):
                 for column in StructType.fromJson(listing.schema)
             )
         )
-        written = [f"{_WRITE}={uuid.uuid4().hex}"]
-        write_parquet(typed, f"{self._root.uri}/{name}/{written[0]}", listing.partition_by)
+        if listing.cluster_by:
+            order = [*listing.partition_by, *listing.cluster_by]
+            typed = typed.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif listing.partition_by:
+            typed = typed.hint("rebalance", *listing.partition_by)
+        return self._write(name, typed)
+
+    def _write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table from the tasks that hold them."""
+        listing, written = self._tables[name], [f"{_WRITE}={uuid.uuid4().hex}"]
+        folder = f"{self._root.uri}/{name}/{written[0]}"
+        rows = write_table(rows, folder, listing.partition_by, rebalance=False)
         for column in listing.partition_by:
             written = [
                 f"{parent}/{child}"
@@ -163,6 +200,7 @@ class Draft(Snapshot):
                 if child.startswith(f"{column}=")
             ]
         self._tables[name] = replace(listing, folders=listing.folders + written)
+        return rows
 
     def consolidate(self, name: str) -> None:
         """Rewrite the partitions of a table that several writes have added to, one folder each."""
@@ -174,54 +212,75 @@ class Draft(Snapshot):
             self.append(name, rows if listing.partition_by else rows.hint("rebalance"))
 
     def _unlist(self, name: str, folders: Collection[str]) -> DataFrame:
+        listing, rows = self._tables[name], self._read(name, folders)
+        self._relist(name, listing.remnants | dict.fromkeys(folders, []))
+        return rows
+
+    def _relist(self, name: str, remnants: dict[str, list[str]]) -> None:
         listing = self._tables[name]
-        self._tables[name] = replace(listing, folders=sorted(set(listing.folders) - set(folders)))
-        return self._read(name, folders).drop(_WRITE)
+        self._tables[name] = replace(
+            listing,
+            folders=[folder for folder in listing.folders if remnants.get(folder) != []],
+            remnants={folder: files for folder, files in remnants.items() if files},
+        )
+
+    def take_out(self, name: str, partitions: DataFrame) -> DataFrame:
+        """Unlist the partitions with the given values, and return their rows for revision."""
+        return self._unlist(name, self._folders_of_partitions(name, partitions))
 
-    def take_out(self, name: str, keys: DataFrame) -> DataFrame:
-        """Unlist the folders that hold any of the keys, and return all rows of those folders.
+    def remove(self, name: str, keys: DataFrame) -> DataFrame:
+        """Remove the stored rows with any of the non-null keys, and return them.
 
-        The caller appends their revised content; every other folder stays as it is. If the keys
-        include the partition columns, only their partitions are searched.
+        Only the files that hold such a row are replaced. Their other rows are copied without a
+        shuffle, as long as the removed keys are few enough for Spark to broadcast. Partition and
+        cluster columns among the keys narrow the search.
         """
         listing = self._tables[name]
-        hit = self._folders_of_partitions(name, keys)
-        if hit and set(keys.columns) != set(listing.partition_by):
-            matches = self._read(name, hit).join(keys, keys.columns, "left_semi")
-            places = matches.select(_WRITE, *listing.partition_by).distinct().collect()
-            hit = [_folder_name(values) for values in places]
-        return self._unlist(name, hit)
+        paths = self._paths(name, self._folders_of_partitions(name, keys))
+        stored = self._scan(name, paths)
+        if not paths:
+            return stored.drop(_WRITE)
+        for column in set(listing.cluster_by[:1]) & set(keys.columns):
+            bounds = keys.agg(F.min(column), F.max(column)).first()
+            stored = stored.where(F.col(column).between(*bounds))
+        hits = stage(stored.join(keys, keys.columns, "left_semi"))
+
+        place, touched = [_WRITE, *listing.partition_by], defaultdict(set)
+        for row in hits.select(*place, _FILE).distinct().collect():
+            touched[_folder_name(row, place)].add(row[_FILE])
+        if touched:
+            left = {f: sorted(self._files(name, f) - files) for f, files in touched.items()}
+            self._relist(name, listing.remnants | left)
+            old = self._scan(name, [f"{f}/{file}" for f, files in touched.items() for file in files])
+            neighbours = old.join(hits, keys.columns, "left_anti")
+            self._write(name, neighbours.select(*StructType.fromJson(listing.schema).names))
+        return hits.drop(_WRITE, _FILE)
+
+    def _files(self, name: str, folder: str) -> set[str]:
+        files = self._tables[name].remnants.get(folder) or self._root.children(f"{name}/{folder}")
+        return {file for file in files if file.endswith(".parquet")}
 
     def exchange(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows with any of the non-null keys, and add other rows."""
         self.declare(name, rows.schema)
-        neighbours = self.take_out(name, keys).join(keys, keys.columns, "left_anti")
-        self.append(name, neighbours.unionByName(rows))
+        self.remove(name, keys)
+        self.append(name, rows)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Let rows replace the stored rows with the same key, and insert the others."""
         self.exchange(name, rows.select(*key), rows)
 
     def accumulate(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        partition_by: Sequence[str] = (),
-        whole_partitions: bool = False,
-    ) -> None:
+        self, name: str, rows: DataFrame, key: Sequence[str], *layout: Sequence[str]
+    ) -> DataFrame:
         """Add the rows' other columns to the stored row with the same non-null key, if any.
 
-        Each key may occur only once among the rows. ``whole_partitions`` rewrites each partition
-        that gets rows without searching it first, which is cheaper where most keys exist already.
+        Returns the resulting rows as they were written.
         """
-        self.declare(name, rows.schema, partition_by)
-        stored_folders = len(self.folders(name))
-        affected = self.take_out(name, rows.select(*(partition_by if whole_partitions else key)))
-        if len(self.folders(name)) < stored_folders:
-            sums = [F.sum(column).alias(column) for column in rows.columns if column not in key]
-            rows = affected.unionByName(rows).groupBy(*key).agg(*sums)
-        self.append(name, rows)
+        self.declare(name, rows.schema, *layout)
+        sums = [F.sum(column).alias(column) for column in rows.columns if column not in key]
+        matched = self.remove(name, rows.select(*key))
+        return self.append(name, matched.unionByName(rows).groupBy(*key).agg(*sums))
 
     def commit(self) -> Snapshot:
         """Publish the draft's tables and ``progress`` with one rename."""

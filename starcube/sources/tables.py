@@ -29,6 +29,10 @@ SCHEMAS = {
     "salesfact": (
         "productid bigint, locationid bigint, timeid bigint, salesunit int, profit decimal(18,2)"
     ),
+    "legacyfact": (
+        "factid bigint, productid bigint, locationid bigint, timeid bigint, salesunit int, "
+        "profit decimal(18,2)"
+    ),
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -20,11 +21,22 @@ from starcube.sources.publishing import Draft
 from starcube.streaming.triggers import publish_each_trigger
 
 ROLLUP = "rollup"
+CELL_TOTALS = "cell_totals"
 DAILY_QUALITY = "daily_quality"
+DAILY_OUTCOMES = "daily_outcomes"
 WEEKLY_UNITS = "weekly_units"
 TRENDING = "trending_articles"
 
 
+def _running_totals(draft: Draft, name: str, added: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add a trigger's totals to a small table, which is rewritten whole, and return that."""
+    if name in draft:
+        sums = (F.sum(column).alias(column) for column in added.columns if column not in key)
+        added = draft.table(name).unionByName(added).groupBy(*key).agg(*sums)
+    draft.replace(name, added)
+    return draft.table(name)
+
+
 def maintain_rollup(
     facts: DataFrame, warehouse: Warehouse, position: Position, root: str
 ) -> DataStreamWriter:
@@ -32,22 +44,25 @@ def maintain_rollup(
 
     The state is one row per cell and the report is rewritten whole, so this suits coarse positions.
     """
-    cells = totals_by(star_join(replace(warehouse, salesfact=facts)), *position.levels)
 
-    def publish(draft: Draft, all_cells: DataFrame) -> None:
+    def publish(draft: Draft, arrived: DataFrame) -> None:
+        cells = totals_by(star_join(replace(warehouse, salesfact=arrived)), *position.levels)
+        all_cells = _running_totals(draft, CELL_TOTALS, cells, position.levels)
         draft.replace(ROLLUP, sales_rollup(all_cells, position))
 
-    return publish_each_trigger(cells, publish, root, "complete")
+    return publish_each_trigger(facts, publish, root)
 
 
 def monitor_rejects(
     records: DataFrame, catalogue: Catalogue, root: str, alert_percent: int = 10
 ) -> DataStreamWriter:
     """Publish ``daily_quality``: each day's rejects, with an alert above ``alert_percent``."""
-    screened = screen_records(records, catalogue)
-    counts = screened.groupBy(F.expr("date(received_at) AS received_on"), "reject_reason").count()
+    outcome = ["received_on", "reject_reason"]
+    dated = records.withColumn("received_on", F.expr("date(received_at)"))
 
-    def publish(draft: Draft, all_counts: DataFrame) -> None:
+    def publish(draft: Draft, arrived: DataFrame) -> None:
+        counts = screen_records(arrived, catalogue).groupBy(*outcome).count()
+        all_counts = _running_totals(draft, DAILY_OUTCOMES, counts, outcome)
         commonest = "min(struct(-count, reject_reason)) FILTER (WHERE reject_reason IS NOT NULL)"
         days = all_counts.groupBy("received_on").agg(
             F.expr("sum(count) AS records"),
@@ -64,7 +79,7 @@ def monitor_rejects(
         )
         draft.replace(DAILY_QUALITY, figures)
 
-    return publish_each_trigger(counts, publish, root, "complete")
+    return publish_each_trigger(dated, publish, root)
 
 
 def _with_period(weeks: DataFrame) -> DataFrame:
@@ -91,8 +106,8 @@ def track_trending_articles(
     def rank(draft: Draft, arrived: DataFrame) -> None:
         sales = accepted_sales(arrived, catalogue).withColumn("week", F.trunc("day", "week"))
         added = stage(_with_period(units_by(sales, "week", "category", "article")))
-        key = [*period, "week", "category", "article"]
-        draft.accumulate(WEEKLY_UNITS, added, key, period, whole_partitions=True)
+        key = ["week", "category", "article"]
+        draft.accumulate(WEEKLY_UNITS, added, [*period, *key], period, key)
 
         touched = stage(added.selectExpr(windows_of_week, "category").distinct())
         needed = _with_period(touched.selectExpr(weeks_of_window, *listing))

@@ -1,5 +1,6 @@
 """Continuous jobs over hand-ordered deliveries, stopped and resumed after each."""
 
+import gzip
 import inspect
 import os
 from datetime import date, datetime, timedelta
@@ -15,7 +16,7 @@ from starcube.model import START, Warehouse
 from starcube.plans.inputs import read_catalogue, read_records
 from starcube.plans.statements import statement
 from starcube.sources.publishing import Snapshot
-from starcube.sources.sales_files import stream_sales_csv
+from starcube.sources.sales_files import watch_sales_files
 from starcube.sources.tables import SCHEMAS
 from starcube.streaming import loading, patterns, reports
 from starcube.streaming.replay import replay_table
@@ -55,17 +56,19 @@ def test_files_load_once_and_keep_their_ids(spark, chain_catalogue, tmp_path):
     inbox.mkdir()
 
     def catch_up():
-        records = stream_sales_csv(spark, str(inbox), files_per_trigger=1)
-        writer = loading.load_continuously(records, chain_catalogue, str(root))
+        files = watch_sales_files(spark, str(inbox), files_per_trigger=1)
+        writer = loading.load_continuously(files, chain_catalogue, str(root))
         writer.trigger(availableNow=True).start().awaitTermination()
         return Snapshot(spark, str(root))
 
     sale = "header\n1.1.2024;Shop Bonn;Radio A;2;40\n"
-    (inbox / "a.csv").write_text(f"{sale}too short\n")
+    # The last line ends in a lone CR, which spoils its amount as it does in a batch load.
+    spoilt = f"{sale}1.1.2024;Shop Bonn;Radio A;1;5\r"
+    (inbox / "a.csv.gz").write_bytes(gzip.compress(spoilt.encode()))
     catch_up()
     _forget_last_trigger(root)
     (inbox / "b.csv").write_text(f"{sale}1.1.2020;Shop Bonn;Kocher C;1;16\n")
-    os.utime(inbox / "b.csv", (0, (inbox / "a.csv").stat().st_mtime - 90 * 86_400))
+    os.utime(inbox / "b.csv", (0, (inbox / "a.csv.gz").stat().st_mtime - 90 * 86_400))
     published = catch_up()
     products = published.table("productdim").select("productid", "article")
     assert rows_of(products) == [(1, "Radio A"), (2, "Kocher C")]
