@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcube.loading import nightly
 from starcube.loading.maintenance import compact_warehouse, consolidate_tables
-from starcube.loading.relational import publish_to_database
+from starcube.loading.relational import append_to_database, publish_to_database
+from starcube.loading.retraction import retract_files
 from starcube.loading.warehouse import QUARANTINE, open_warehouse, warehouse_of
 from starcube.model import FACT_TABLE, START, MasterData, Move, Position, Warehouse
 from starcube.operators import crosstab, lattice, rollup
@@ -28,7 +29,7 @@ from starcube.sources import database
 from starcube.sources.database import Database
 from starcube.sources.folders import Folder
 from starcube.sources.publishing import Snapshot
-from starcube.sources.sales_files import stream_sales_csv
+from starcube.sources.sales_files import list_sales_files, watch_sales_files
 from starcube.sources.tables import read_master_data, read_warehouse, write_parquet
 from starcube.streaming.loading import load_continuously
 
@@ -78,11 +79,17 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of sales files into a warehouse, and count the quarantined records."""
-    if FACT_TABLE in Snapshot(spark, args.warehouse) and not (args.append or args.replace):
-        raise ValueError(f"{args.warehouse} holds a warehouse; pass --append or --replace")
-    load = nightly.append_folder if args.append else nightly.load_folder
-    load(spark, args.feed, _master_data(spark, args), args.warehouse)
-    quarantine = Snapshot(spark, args.warehouse).table(QUARANTINE)
+    if args.warehouse.startswith("jdbc:"):
+        if not args.append:
+            raise ValueError("pass --append to add to a database, or use export to replace it")
+        files, catalogue = list_sales_files(spark, args.feed), Catalogue.of(_master_data(spark, args))
+        quarantine = append_to_database(files, catalogue, _database(args.warehouse, args))
+    else:
+        if FACT_TABLE in Snapshot(spark, args.warehouse) and not (args.append or args.replace):
+            raise ValueError(f"{args.warehouse} holds a warehouse; pass --append or --replace")
+        load = nightly.append_folder if args.append else nightly.load_folder
+        load(spark, args.feed, _master_data(spark, args), args.warehouse)
+        quarantine = Snapshot(spark, args.warehouse).table(QUARANTINE)
     return quarantine.groupBy("reject_reason").count().orderBy("count", ascending=False)
 
 
@@ -95,14 +102,19 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load sales files into a warehouse continuously as they land."""
-    records = stream_sales_csv(spark, args.feed, args.files_per_trigger)
+    files = watch_sales_files(spark, args.feed, args.files_per_trigger)
     catalogue = Catalogue.of(_master_data(spark, args))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    writer = load_continuously(records, catalogue, args.warehouse).trigger(**trigger)
+    writer = load_continuously(files, catalogue, args.warehouse).trigger(**trigger)
     writer.start().awaitTermination()
     return control_totals(open_warehouse(spark, args.warehouse))
 
 
+def _retract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take the sales of wrongly loaded files back out of a warehouse."""
+    return retract_files(list_sales_files(spark, args.files), args.warehouse)
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fail if a warehouse breaks a constraint, and otherwise give its control totals."""
     warehouse = _warehouse(spark, args)
@@ -186,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_watch, "feed", "master-data", "warehouse")
     sub.add_argument("--every", help='such as "5 minutes"; by default stop when all is loaded')
     sub.add_argument("--files-per-trigger", type=int, default=10_000)
+    command(_retract, "warehouse").add_argument("files", nargs="+", metavar="FILE")
     command(_check, "warehouse")
     command(_compact, "warehouse")
     command(_tidy, "published")

@@ -5,13 +5,16 @@ The input has one row per file, with its ``file_id`` and binary ``content``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcube.functions.charsets import byte_meanings, decodes_as
 from starcube.operators.cleaning import lookup_members
 from starcube.operators.joins import with_group_figures
 from starcube.operators.master_data import Catalogue
-from starcube.runtime import checkpoint
+from starcube.runtime import checkpoint, small_table
 from starcube.sources.sales_files import (
     FEED_CHARSET,
     ONE_CHARACTER_PER_BYTE,
@@ -21,19 +24,13 @@ from starcube.sources.sales_files import (
     split_fields,
 )
 
-# What each character set accepts, as a test on "bytes": text that has one character per byte.
-CHARSET_TESTS = {
-    "US-ASCII": r"bytes NOT RLIKE r'[\x80-\xFF]'",
-    "UTF-8": "is_valid_utf8(string(encode(bytes, 'ISO-8859-1')))",
-    "ISO-8859-2": "true",
-    "windows-1250": r"bytes NOT RLIKE r'[\x81\x83\x88\x90\x98]'",
-}
-
 # The character sets that senders use, the agreed one first.
 CANDIDATE_CHARSETS = (FEED_CHARSET, "UTF-8", "windows-1250")
+AUDITED_CHARSETS = ("US-ASCII", *CANDIDATE_CHARSETS)
+PROBED_CHARSETS = (*CANDIDATE_CHARSETS, "ISO-8859-1", "windows-1252", "IBM852")
 
 
-def audit_feed_encoding(files: DataFrame) -> DataFrame:
+def audit_feed_encoding(files: DataFrame, charsets: Sequence[str] = AUDITED_CHARSETS) -> DataFrame:
     """Count, per file and character set, the non-empty lines whose bytes are valid in it.
 
     This rules character sets out. It cannot pick one, since several accept the same bytes.
@@ -41,12 +38,12 @@ def audit_feed_encoding(files: DataFrame) -> DataFrame:
     lines = files.selectExpr(
         "file_id", rf"explode(split({ONE_CHARACTER_PER_BYTE}, r'\r?\n')) AS bytes"
     )
-    decodable = ", ".join(
-        f"'{charset}', count_if(bytes != '' AND {test})" for charset, test in CHARSET_TESTS.items()
-    )
+    names, is_line = list(dict.fromkeys(charsets)), F.col("bytes") != ""
+    decodable = F.array(*(F.count_if(is_line & decodes_as(name, "bytes")) for name in names))
+    counts = F.map_from_arrays(F.lit(names), decodable)
     return (
         lines.groupBy("file_id")
-        .agg(F.expr("count_if(bytes != '') AS line_count"), F.expr(f"map({decodable}) AS counts"))
+        .agg(F.count_if(is_line).alias("line_count"), counts.alias("counts"))
         .selectExpr("file_id", "line_count", "explode(counts) AS (charset, decodable_lines)")
         .selectExpr(
             "file_id",
@@ -58,13 +55,32 @@ def audit_feed_encoding(files: DataFrame) -> DataFrame:
     )
 
 
+def probe_feed_bytes(files: DataFrame, charsets: Sequence[str] = PROBED_CHARSETS) -> DataFrame:
+    """Count each byte above 127, and show what it means on its own in each character set.
+
+    ``decoded`` is null where a set refuses the byte, or needs others beside it.
+    """
+    meanings = [
+        (byte, charset, text or None)
+        for charset in dict.fromkeys(charsets)
+        for byte, text in enumerate(byte_meanings(charset)[128:], start=128)
+    ]
+    schema = "byte_value int, charset string, decoded string"
+    high = rf"explode(regexp_extract_all({ONE_CHARACTER_PER_BYTE}, r'[\x80-\xFF]', 0)) AS byte"
+    counts = (
+        cut_into_pieces(files.select("file_id", "content"))
+        .selectExpr("file_id", high)
+        .groupBy(F.ascii("byte").alias("byte_value"))
+        .agg(F.expr("count(*) AS occurrences"), F.expr("count(DISTINCT file_id) AS files"))
+    )
+    return small_table(files.sparkSession, meanings, schema).join(counts, "byte_value")
+
+
 def detect_charsets(files: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Give each file the candidate character set under which most records name known members."""
-    possible = ", ".join(
-        f"IF({CHARSET_TESTS[charset]}, '{charset}', NULL)" for charset in CANDIDATE_CHARSETS
-    )
-    labelled = files.withColumn("bytes", F.expr(ONE_CHARACTER_PER_BYTE)).selectExpr(
-        "file_id", "content", f"array({possible}) AS charsets"
+    possible = F.array(*(F.when(decodes_as(name, "bytes"), name) for name in CANDIDATE_CHARSETS))
+    labelled = files.withColumn("bytes", F.expr(ONE_CHARACTER_PER_BYTE)).select(
+        "file_id", "content", possible.alias("charsets")
     )
     readings = (
         cut_into_pieces(labelled)
@@ -122,3 +138,11 @@ def find_resent_files(files: DataFrame) -> DataFrame:
         "copies",
         "size_bytes",
     )
+
+
+def mistaken_files(files: DataFrame) -> DataFrame:
+    """The ``file_id`` of each file that repeats an earlier one, or is UTF-8 but not plain ASCII."""
+    is_utf8 = decodes_as("UTF-8", "bytes") & ~decodes_as("US-ASCII", "bytes")
+    in_utf8 = files.withColumn("bytes", F.expr(ONE_CHARACTER_PER_BYTE)).where(is_utf8)
+    resent = find_resent_files(files).where("is_resent")
+    return in_utf8.select("file_id").union(resent.select("file_id")).distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starcube.functions.money import money_as_double
@@ -27,13 +29,21 @@ def scan_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every delivered file into its five raw text fields, marking lines that have fewer."""
     records = sales_files.scan_sales_csv(spark, land_feed(spark, data_dir))
     is_short = f"{cleaning.REJECT_RULES['short_row']} AS is_short"
-    fields = (f"nullif({name}, '') AS {name}" for name in FEED_FIELDS)
-    return sales_files.with_file_id(records).selectExpr("file_id", *fields, is_short)
+    return sales_files.with_file_id(records).selectExpr("file_id", *FEED_FIELDS, is_short)
 
 
-def audit_feed_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_feed_encoding(
+    spark: SparkSession, data_dir: str, charsets: Sequence[str] = deliveries.AUDITED_CHARSETS
+) -> DataFrame:
     """Rule out character sets for each delivered file by counting the lines that decode."""
-    return deliveries.audit_feed_encoding(read_files(spark, data_dir))
+    return deliveries.audit_feed_encoding(read_files(spark, data_dir), charsets)
+
+
+def probe_feed_bytes(
+    spark: SparkSession, data_dir: str, charsets: Sequence[str] = deliveries.PROBED_CHARSETS
+) -> DataFrame:
+    """Show what each non-ASCII byte of the delivered files means in several character sets."""
+    return deliveries.probe_feed_bytes(read_files(spark, data_dir), charsets)
 
 
 def transcode_feed_files(

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from starcube.functions.money import money_as_double
-from starcube.loading import maintenance, nightly, summaries
+from starcube.loading import guarded, maintenance, nightly, retraction, summaries
 from starcube.loading import warehouse as loading
 from starcube.model import (
     DIMENSIONS,
@@ -20,7 +20,7 @@ from starcube.model import (
     SALE_COLUMNS,
     Warehouse,
 )
-from starcube.operators import cleaning, dimensions, history, integrity, master_data
+from starcube.operators import cleaning, deliveries, dimensions, history, integrity, master_data
 from starcube.operators.star import star_join
 from starcube.plans.inputs import (
     land_feed,
@@ -33,7 +33,7 @@ from starcube.plans.inputs import (
 )
 from starcube.runtime import run_together, stage
 from starcube.sources.publishing import Draft, Snapshot
-from starcube.sources.sales_files import land_files
+from starcube.sources.sales_files import land_files, list_sales_files, with_file_id
 from starcube.sources.tables import read_master_data, read_table, read_warehouse, write_table
 
 
@@ -93,6 +93,12 @@ def check_hierarchies(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.check_hierarchies(read_warehouse(spark, data_dir))
 
 
+def reconcile_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys at which an earlier load's fact table differs from the stored one."""
+    legacy, stored = (read_table(spark, data_dir, name) for name in ("legacyfact", FACT_TABLE))
+    return money_as_double(integrity.reconcile_facts(legacy, stored))
+
+
 def load_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered files into a new, validated warehouse, and return its star."""
     feed, master = land_feed(spark, data_dir), read_master_data(spark, data_dir)
@@ -147,6 +153,26 @@ def merge_feed_into_warehouse(
     return money_as_double(loading.describe_merge(added, loading.open_warehouse(spark, root)))
 
 
+def append_under_constraints(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Insert the feed's batches that keep the constraints into a copy of the stored warehouse."""
+    root, stored = output_folder(spark, output), read_warehouse(spark, data_dir)
+    catalogue, _ = run_together(
+        spark, partial(read_catalogue, spark, data_dir), partial(_copy_once, stored, root)
+    )
+    return money_as_double(guarded.append_batches(read_records(spark, data_dir), catalogue, root))
+
+
+def retract_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load all delivered files, then take back those that were resent or written in UTF-8."""
+    root, feed = output_folder(spark, output), land_feed(spark, data_dir)
+    nightly.load_folder(spark, feed, read_master_data(spark, data_dir), root)
+    mistakes = deliveries.mistaken_files(read_files(spark, data_dir))
+    files = with_file_id(list_sales_files(spark, feed)).join(mistakes, "file_id", "left_semi")
+    return money_as_double(retraction.retract_files(files.drop("file_id"), root))
+
+
 def load_and_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the delivered files to a copy of the stored warehouse, and publish its rollup."""
     folder = output_folder(spark, output)

@@ -8,7 +8,13 @@ from pathlib import Path
 _FOLDER = Path(__file__).parent / "sql"
 
 # These jobs take their records from the delivered files rather than from the table of rows.
-_FILE_JOBS = {"load_warehouse", "load_warehouse_database", "load_and_report"}
+_FILE_JOBS = {
+    "append_warehouse_database",
+    "load_and_report",
+    "load_warehouse",
+    "load_warehouse_database",
+    "retract_deliveries",
+}
 
 
 def stated_jobs() -> list[str]:

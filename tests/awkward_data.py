@@ -160,7 +160,15 @@ def _feed_files(pick: random.Random) -> list[tuple]:
     ]
 
 
+def _legacy_facts(facts: list[tuple]) -> list[tuple]:
+    """The facts as a faulty load might have left them: some lost, doubled, shifted or misplaced."""
+    shifted = [(*fact[:3], *before[3:]) for before, fact in zip(facts[9:], facts[10:30])]
+    legacy = [*facts[30:], *facts[30:35], *shifted, (-7, -7, -7, *facts[0][3:])]
+    return [(factid, *fact) for factid, fact in enumerate(legacy)]
+
+
 def tables(seed: int = 1) -> dict[str, list[tuple]]:
     pick = random.Random(seed)
     feeds = {"feed_rows": _feed_rows(pick), "feed_files": _feed_files(pick)}
-    return _master_data(pick) | _warehouse(pick) | feeds
+    stored = _master_data(pick) | _warehouse(pick)
+    return stored | feeds | {"legacyfact": _legacy_facts(stored["salesfact"])}

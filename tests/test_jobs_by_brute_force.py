@@ -7,7 +7,7 @@ from collections import Counter
 from starcube.model import LEAF, Position
 from starcube.plans.statements import with_views
 from tests.building import runs_of
-from tests.comparing import assert_same_table, tuples_of
+from tests.comparing import assert_same_table, sorted_rows, tuples_of
 from tests.naive import components, edit_distance, fold, split_lines
 
 
@@ -90,3 +90,16 @@ def test_streamed_files_give_the_facts_of_one_load(result, duck):
     for columns in (["productid", "article"], ["locationid", "shop"], ["timeid", "day"]):
         pairs = set(tuples_of(result.select(columns)))
         assert all(max(Counter(side).values()) == 1 for side in zip(*pairs))
+
+
+@runs_of("probe_feed_bytes")
+def test_every_high_byte_is_counted_and_decoded_in_six_character_sets(result, ask):
+    contents = [content for (content,) in ask("SELECT content FROM feed_files")]
+    charsets = ["ISO-8859-1", "ISO-8859-2", "windows-1250", "windows-1252", "IBM852", "UTF-8"]
+    holders = Counter(byte for content in contents for byte in set(content))
+    assert sorted_rows(tuples_of(result)) == sorted_rows(
+        (byte, charset, bytes([byte]).decode(charset, "ignore") or None, count, holders[byte])
+        for byte, count in Counter(b"".join(contents)).items()
+        for charset in charsets
+        if byte > 127
+    )

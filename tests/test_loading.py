@@ -2,14 +2,14 @@
 
 import os
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from starcube.loading import maintenance, nightly, summaries
+from starcube.loading import guarded, maintenance, nightly, retraction, summaries
 from starcube.loading import warehouse as loading
 from starcube.model import PRODUCT, START, Warehouse
 from starcube.operators.cleaning import accepted_sales
@@ -18,7 +18,7 @@ from starcube.operators.master_data import Catalogue, flatten_locations
 from starcube.operators.rollup import sales_rollup
 from starcube.operators.star import star_join
 from starcube.sources.publishing import Snapshot
-from starcube.sources.sales_files import scan_sales_csv
+from starcube.sources.sales_files import list_sales_files, scan_sales_csv
 from tests.building import feed_record, input_table
 from tests.comparing import rows_of
 
@@ -88,15 +88,16 @@ def test_linking_cities_by_their_own_id_loses_bonn(chain_master):
     assert rows_of(proper.subtract(mistaken).select("shop")) == [("Shop Bonn",)]
 
 
-def test_a_refresh_that_breaks_a_constraint_publishes_nothing(
-    spark, records, chain_catalogue, root
+@pytest.mark.parametrize(("load", "rows"), [(loading.load_warehouse, 2), (loading.merge_records, 1)])
+def test_a_load_that_breaks_a_constraint_publishes_nothing(
+    spark, records, chain_catalogue, root, load, rows
 ):
     class FaultyCatalogue(Catalogue):
         def sound(self, dimension):
             return super().sound(dimension).withColumn("price", F.lit(None).cast("decimal(18,2)"))
 
-    with pytest.raises(IntegrityError, match="2 rows break not_null of productdim.price"):
-        loading.load_warehouse(records, FaultyCatalogue(**vars(chain_catalogue)), root)
+    with pytest.raises(IntegrityError, match=f"{rows} rows break not_null of productdim.price"):
+        load(records, FaultyCatalogue(**vars(chain_catalogue)), root)
     assert Snapshot(spark, root).version == 1
 
 
@@ -165,6 +166,87 @@ def test_a_new_file_is_loaded_even_if_it_is_older_than_the_loaded_ones(
     assert rows_of(loading.open_warehouse(spark, root).salesfact.select("salesunit")) == [(111,)]
 
 
+def test_new_content_under_an_old_name_is_loaded_and_old_content_is_not(
+    spark, chain_master, tmp_path
+):
+    file, root = tmp_path / "feed" / "sales.csv", f"{tmp_path}/root"
+    file.parent.mkdir()
+
+    def units_after(units, modified):
+        file.write_text(f"header\n1.1.2024;Shop Bonn;Radio A;{units};1")
+        os.utime(file, (modified, modified))
+        nightly.append_folder(spark, str(file.parent), chain_master, root)
+        return loading.open_warehouse(spark, root).salesfact.first().salesunit
+
+    assert [units_after(2, 1000), units_after(7, 2000), units_after(7, 3000)] == [2, 9, 9]
+    # With a known size and time the file is not opened, which a change of its bytes alone shows.
+    assert units_after(8, 3000) == 9 and Snapshot(spark, root).version == 3
+
+
+def test_a_late_sale_rewrites_one_file_of_its_month(sliced_spark, stored, chain_master, tmp_path):
+    days = [(n, NEW_YEAR + timedelta(n), 1, 2024, 1) for n in range(24)]
+    facts = [(product, 1, n, 1, Decimal(1)) for n in range(24) for product in (1, 2)]
+    tables = {name: rows.collect() for name, rows in stored.tables().items()}
+    tables |= {"timedim": days, "salesfact": facts}
+    january = Warehouse(**{name: input_table(sliced_spark, name, tables[name]) for name in tables})
+    before = set(loading.replace_warehouse(january, str(tmp_path)).table("salesfact").inputFiles())
+
+    late = input_table(sliced_spark, "feed_rows", [feed_record(1, date_raw="11.1.2024")])
+    loading.merge_records(late, Catalogue.of(chain_master), str(tmp_path))
+    after = loading.open_warehouse(sliced_spark, str(tmp_path)).salesfact
+    assert len(before) == 8 and len(before - set(after.inputFiles())) == 1
+    assert rows_of(after.groupBy("salesunit").count()) == [(1, 47), (2, 1)]
+
+
+def test_retracting_a_file_leaves_a_load_of_the_others(spark, chain_master, tmp_path):
+    feed, root = tmp_path / "feed", f"{tmp_path}/root"
+    feed.mkdir()
+    radio = "1.1.2024;Shop Bonn;Radio A"
+    (feed / "right.csv").write_text(f"h\n{radio};2;40\n{radio};-2;-40\nshort")
+    (feed / "wrong.csv").write_text(f"h\n{radio};1;20\n2.2.2024;Shop Bonn;Kocher C;3;48\nshort")
+    nightly.load_folder(spark, str(feed), chain_master, root)
+    wrong = list_sales_files(spark, [str(feed / "wrong.csv")])
+    assert rows_of(retraction.retract_files(wrong, root)) == [
+        ("Kocher C", "Shop Bonn", date(2024, 2, 2), "deleted", 3, 48, None, None),
+        ("Radio A", "Shop Bonn", NEW_YEAR, "updated", 1, 20, 0, 0),
+    ]
+
+    assert retraction.retract_files(wrong, root).isEmpty()
+    nightly.append_folder(spark, str(feed), chain_master, root)
+    published = Snapshot(spark, root)
+    assert published.version == 2 and published.table(loading.QUARANTINE).count() == 1
+    assert {row.row_count for row in control_totals(loading.warehouse_of(published)).collect()} == {1}
+    assert rows_of(published.table("productdim").select("productid", "article")) == [(2, "Radio A")]
+
+    (feed / "right.csv").write_text(f"h\n{radio};5;1")
+    with pytest.raises(ValueError, match="never loaded"):
+        retraction.retract_files(list_sales_files(spark, str(feed)), root)
+
+
+def test_a_batch_that_repeats_a_stored_key_is_refused_whole(spark, chain_catalogue, root):
+    rows = [feed_record(1), feed_record(2, article="Kocher C"), feed_record(3, units_raw="x")]
+    rows += [feed_record(row_id, batch_id=2, shop="Shop Bonn") for row_id in (4, 5)]
+    before = loading.open_warehouse(spark, root)
+    verdicts = guarded.append_batches(input_table(spark, "feed_rows", rows), chain_catalogue, root)
+    assert rows_of(verdicts) == [(1, 2, 0, 0, 1, "refused", 0, 0), (2, 2, 0, 0, 0, "appended", 2, 40)]
+
+    after = loading.open_warehouse(spark, root)
+    assert set(before.salesfact.inputFiles()) < set(after.salesfact.inputFiles())
+    assert rows_of(after.salesfact.subtract(before.salesfact)) == [(2, 3, 2, 2, 40, 2, 2024, 1)]
+    assert rows_of(after.productdim) == rows_of(before.productdim)
+    reasons = Snapshot(spark, root).table(loading.QUARANTINE).select("reject_reason")
+    assert rows_of(reasons) == [("bad_units",), *[("refused_batch: primary_key",)] * 2]
+
+
+def test_a_summary_takes_later_rows_of_a_quarter_it_has_seen(spark, chain_catalogue, tmp_path):
+    rows = [feed_record(1), feed_record(2, received_at=datetime(2024, 2, 1), units_raw="9")]
+    for received in (rows[:1], rows, rows):
+        sales = accepted_sales(input_table(spark, "feed_rows", received), chain_catalogue)
+        published = summaries.apply_quarterly_increments(sales, str(tmp_path))
+    totals = published.table(summaries.MONTHLY_SUMMARY).select("total_units", "feed_records")
+    assert rows_of(totals) == [(10, 2)] and published.version == 2
+
+
 def test_compaction_keeps_reports_and_is_stable(spark, stored, root):
     once = maintenance.compact_warehouse(loading.open_warehouse(spark, root), root)
     twice = maintenance.compact_warehouse(loading.warehouse_of(once), root)
@@ -197,7 +279,7 @@ def test_an_increment_rewrites_its_months_once(stored, records, chain_catalogue,
     root, spark = str(tmp_path), records.sparkSession
     before = summaries.build_monthly_summary(star_join(stored), root)
     for _ in range(2):
-        summaries.apply_increment(accepted_sales(records, chain_catalogue), "first", root)
+        summaries.apply_increment(accepted_sales(records, chain_catalogue), root)
     after, table = Snapshot(spark, root), summaries.MONTHLY_SUMMARY
     assert rows_of(after.table(table)) == [
         ("Shop Berlin", "Elektronik", 2023, 6, 1, 18, 0),

@@ -1,14 +1,19 @@
 """Landing, reading and re-encoding delivered files. Their contents are made up for these tests."""
 
 import csv
+import gzip
 import io
-import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from starcube.operators.deliveries import detect_charsets, transcode_files
+from starcube.operators.deliveries import (
+    audit_feed_encoding,
+    detect_charsets,
+    probe_feed_bytes,
+    transcode_files,
+)
 from starcube.runtime import small_table
 from starcube.sources.sales_files import cut_into_pieces, land_files, scan_sales_csv, with_file_id
 from tests import small_chain
@@ -32,12 +37,8 @@ def test_contents_land_unchanged_and_landing_again_changes_nothing(spark, tmp_pa
         land_files(_files(spark, [b"other"]), str(folder))
 
 
-@pytest.mark.parametrize(
-    ("whole_file_bytes", "task_bytes"), [(10**9, 3000), (100, 3000), (100, 10**9)]
-)
-def test_random_records_survive_a_round_trip_whole_or_in_blocks(
-    spark, tmp_path, whole_file_bytes, task_bytes
-):
+@pytest.mark.parametrize("piece_bytes", [10**7, 3000, 100])
+def test_random_records_survive_a_round_trip_whole_or_in_pieces(spark, tmp_path, piece_bytes):
     pick = random.Random(3)
     expected = []
     for index, ending in enumerate(["\n", "\r\n", "\n\n"]):
@@ -51,14 +52,24 @@ def test_random_records_survive_a_round_trip_whole_or_in_blocks(
         (tmp_path / f"{index}.csv").write_bytes(f"{header}\n{text.getvalue()}".encode("iso-8859-2"))
         expected += [(len(record), *(record + [None] * 4)[:5]) for record in records]
 
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", task_bytes)
-    session.conf.set("spark.sql.files.minPartitionNum", 1)
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
-    scanned = scan_sales_csv(session, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    scanned = scan_sales_csv(spark, str(tmp_path), piece_bytes=piece_bytes)
     assert rows_of(scanned.drop("file")) == sorted_rows(expected)
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7, 10**7])
+def test_a_last_cr_a_quoted_nul_and_compression_read_alike_at_any_size(spark, tmp_path, piece_bytes):
+    content = b"header\r\na;b;c;1;|4\x000|\r\n\r\n;||;|a||;b|\na;b;c;1;5\r"
+    (tmp_path / "plain 100%.csv").write_bytes(content)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content))
+    expected = [
+        (5, "a", "b", "c", "1", "4\x000"),
+        (3, "", "", "a|;b", None, None),
+        (5, "a", "b", "c", "1", "5\r"),
+    ]
+    scanned = scan_sales_csv(spark, str(tmp_path), piece_bytes=piece_bytes)
+    assert rows_of(scanned.drop("file")) == sorted_rows(expected * 2)
+
+
 def test_broken_lines_do_not_affect_their_neighbours(spark, tmp_path):
     lines = ["header", "a;|unclosed;c;d;e", "x" + ";" * 50_000, "|a|b;c;d;e;f", "1;2;3;4;5"]
     (tmp_path / "sales.csv").write_text("\n".join(lines))
@@ -67,13 +78,26 @@ def test_broken_lines_do_not_affect_their_neighbours(spark, tmp_path):
     assert {(5, "1", "2", "3", "4", "5"), (50_001, "x", "", "", "", "")} <= set(records)
 
 
-def test_files_from_before_a_given_time_are_not_opened(spark, tmp_path):
-    for name, modified in (("old", 1000), ("new", 2000)):
-        (tmp_path / name).write_text(f"header\n{name}")
-        os.utime(tmp_path / name, (modified, modified))
-    records = scan_sales_csv(spark, str(tmp_path), modified_since=2000 * 10**6)
-    (tmp_path / "old").unlink()
-    assert rows_of(records.select("date_raw")) == [("new",)]
+def test_the_audit_takes_any_character_sets(spark):
+    files = _files(spark, [b"plain\r\n\n\xc3\xa4\n\x81\n\x8d\xa0", b""])
+    charsets = ["US-ASCII", "UTF-8", "ISO-8859-2", "windows-1250", "windows-1252", "Shift_JIS"]
+    audit = audit_feed_encoding(files, charsets)
+    assert rows_of(audit) == sorted(
+        [(0, name, 4, valid, valid == 4) for name, valid in zip(charsets, [1, 2, 4, 3, 2, 3])]
+        + [(1, name, 0, 0, True) for name in charsets]
+    )
+
+
+def test_the_probe_tells_what_each_high_byte_means(spark):
+    files = _files(spark, [b"K\xd6LN \xd6\n\x81", b"\xd6", b"plain", b""])
+    assert rows_of(probe_feed_bytes(files, ["IBM852", "UTF-8", "windows-1250"])) == [
+        (0x81, "IBM852", "ü", 1, 1),
+        (0x81, "UTF-8", None, 1, 1),
+        (0x81, "windows-1250", None, 1, 1),
+        (0xD6, "IBM852", "Í", 3, 2),
+        (0xD6, "UTF-8", None, 3, 2),
+        (0xD6, "windows-1250", "Ö", 3, 2),
+    ]
 
 
 def test_pieces_end_at_line_ends_and_add_up_to_the_file(spark):
