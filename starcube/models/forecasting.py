@@ -16,17 +16,20 @@ from starcube.runtime import checkpoint, stage
 # A month's sales count half as much for a share after this many months.
 _HALF_LIFE_MONTHS = 6
 
-# Yearly growth is trusted only between these factors.
-_GROWTH_LIMITS = (0.8, 1.25)
+# By default, yearly growth is trusted only between these factors.
+GROWTH_LIMITS = (0.8, 1.25)
 
 
-def category_forecasts(months: DataFrame, origin: int, horizon: int) -> DataFrame:
+def category_forecasts(
+    months: DataFrame, origin: int, horizon: int, growth_limits: tuple[float, float] = GROWTH_LIMITS
+) -> DataFrame:
     """``category_units`` for the ``horizon`` months from ``origin`` on, from earlier ``units``.
 
     The forecast is the mean of the same calendar month in earlier years, each grown by the latest
-    yearly growth. With less than a year of history it is the mean month.
+    yearly growth, held within ``growth_limits``. With less than a year of history it is the mean
+    month.
     """
-    lowest, highest = _GROWTH_LIMITS
+    lowest, highest = growth_limits
     per_category = "OVER (PARTITION BY category)"
     # Growth compares those of the last twelve months that have a twin a year earlier.
     recent = f"sum(IF(number >= greatest({origin - 12}, first + 12), units, 0)) {per_category}"
@@ -51,11 +54,17 @@ def category_forecasts(months: DataFrame, origin: int, horizon: int) -> DataFram
     )
 
 
-def forecast_monthly_units(star: DataFrame, held_back: int = 3, ahead: int = 3) -> DataFrame:
+def forecast_monthly_units(
+    star: DataFrame,
+    held_back: int = 3,
+    ahead: int = 3,
+    growth_limits: tuple[float, float] = GROWTH_LIMITS,
+) -> DataFrame:
     """Units per city and category in the last ``held_back`` months and ``ahead`` further ones.
 
     The model sees only earlier months. Beside it stand the actual units and a baseline, the mean
-    of the last twelve months seen.
+    of the last twelve months seen. A category's yearly growth is held within ``growth_limits``, so
+    that a launch or a one-off order is not carried forward.
     """
     if not 0 < held_back + ahead <= 12:
         raise ValueError("a forecast covers between one and twelve months")
@@ -78,7 +87,8 @@ def forecast_monthly_units(star: DataFrame, held_back: int = 3, ahead: int = 3)
         .withColumn("recent", F.expr("greatest(recent, 0)"))
     )
     totals = series.groupBy("category").agg(F.expr("sum(recent) AS category_recent"))
-    categories = category_forecasts(months, origin, held_back + ahead).join(totals, "category")
+    forecasts = category_forecasts(months, origin, held_back + ahead, growth_limits)
+    categories = forecasts.join(totals, "category")
     share = "coalesce(try_divide(recent, category_recent), 0)"
     return series.join(stage(categories), "category").select(
         "state",

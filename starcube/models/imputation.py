@@ -12,15 +12,15 @@ from starcube.operators.cleaning import accepted_sales
 from starcube.operators.master_data import Catalogue
 from starcube.runtime import stage
 
-# Orders of at least this many units are taken to get the same discount.
-_LARGEST_TIER = 20
 
-
-def impute_missing_profit(records: DataFrame, catalogue: Catalogue) -> DataFrame:
+def impute_missing_profit(
+    records: DataFrame, catalogue: Catalogue, bulk_units: int = 20
+) -> DataFrame:
     """Predict the unreadable amounts (role "imputed") and the last month's readable ones ("test").
 
     The amount per unit is the list price times one factor each for the shop, the size of the order
     and the article. The factors are learned from the accepted sales received before that month.
+    Orders of ``bulk_units`` or more are too rare to have a factor each, and share one.
     """
     # With a stand-in for an unreadable amount, a record is accepted if that was its only fault.
     lenient = records.withColumn("actual_profit", readable_amount("profit_raw")).withColumn(
@@ -35,7 +35,7 @@ def impute_missing_profit(records: DataFrame, catalogue: Catalogue) -> DataFrame
             "article",
             "received_month",
             "actual_profit",
-            f"least(abs(bigint(salesunit)), {_LARGEST_TIER}) AS tier",
+            f"least(abs(bigint(salesunit)), {bulk_units}) AS tier",
             "salesunit * price AS list_amount",
             "salesunit * double(IF(price > 0, price, 1)) AS base",
         )

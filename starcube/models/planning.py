@@ -2,13 +2,16 @@
 
 The plan is the base table scaled by one factor per shop and one per category. A shop's factor
 follows from the category factors, so only those, one number per category, are kept between passes
-over the shops. They minimise a convex function. Newton's method finds them in a few passes, also
+over the shops. They minimise a convex function. Newton's method finds them in a few steps, also
 for tables on which alternately scaling rows and columns would take thousands.
+
+The matrix of second derivatives is never formed. Each step is solved by block conjugate gradients,
+for which a pass over the shops multiplies that matrix with a few directions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,133 +21,155 @@ from pyspark.sql import functions as F
 
 from starcube.operators.crosstab import units_by
 from starcube.operators.star import purchases
-from starcube.runtime import checkpoint
+from starcube.runtime import checkpoint, collect_at_most, small_table
 
-# With more categories than this, their matrix of second derivatives is not formed, and each
-# pass scales the columns to their targets instead.
-MAX_NEWTON_CATEGORIES = 500
+MAX_CATEGORIES = 100_000
 
-_MAX_PASSES = 10_000
+_DIRECTIONS = 32
+_CELLS_AT_ONCE = 1 << 21
 _MAX_LOG_STEP = 3.0
 
 
 class _Fit(NamedTuple):
-    """The plan under some category factors: its convex cost, column sums and their coupling."""
+    """The plan under some category factors: its convex cost, column sums and their curvatures."""
 
     cost: float
     sums: np.ndarray
-    coupling: np.ndarray
+    curvatures: np.ndarray
+
+
+def _over_shops(
+    shops: DataFrame, logs: np.ndarray, use: Callable[..., Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Let each task ``use`` a stream of its shops, their base units and these times the factors."""
+    factors, step = np.exp(logs), max(1, _CELLS_AT_ONCE // max(len(logs), 1))
+
+    def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for part in (b[start : start + step] for b in batches for start in range(0, len(b), step)):
+            base = np.ones((len(part), len(factors)), np.int64)
+            shop = np.repeat(np.arange(len(part)), part["earlier"].value_lengths())
+            slot, units = (field.to_numpy() for field in part["earlier"].flatten().flatten())
+            base[shop, slot] += units
+            yield part, base, base * factors
+
+    return shops.mapInArrow(lambda batches: use(weighted(batches)), schema)
+
+
+def _sum_per_category(
+    shops: DataFrame, logs: np.ndarray, term: Callable[..., np.ndarray]
+) -> np.ndarray:
+    """One pass that sums a matrix ``term`` of the shops' targets, mixes and total weights."""
+
+    def partial_sums(parts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        totals = 0
+        for part, _, weights in parts:
+            scale = weights.sum(axis=1, keepdims=True)
+            totals += term(part["target"].to_numpy()[:, None], weights / scale, scale)
+        yield pa.record_batch({"cell": np.arange(np.size(totals)), "total": np.ravel(totals) + 0.0})
+
+    parts = _over_shops(shops, logs, partial_sums, "cell bigint, total double")
+    totals = parts.groupBy("cell").sum("total").toArrow().sort_by("cell")[1]
+    return totals.to_numpy().reshape(len(logs), -1)
 
 
-def _evaluate(shops: DataFrame, logs: np.ndarray, targets: np.ndarray, newton: bool) -> _Fit:
-    """One pass over the shops, each spreading its target by the base times the factors."""
-    width = len(logs)
-    factors = np.exp(logs)
+def _evaluate(shops: DataFrame, logs: np.ndarray, targets: np.ndarray) -> _Fit:
+    def term(target: np.ndarray, mix: np.ndarray, scale: np.ndarray) -> np.ndarray:
+        return np.column_stack([(target * mix * x).sum(axis=0) for x in (np.log(scale), 1, 1 - mix)])
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(1 + width + (width * width if newton else 0))
-        for batch in batches:
-            weights = batch["base"].flatten().to_numpy().reshape(-1, width) * factors
-            target, scale = batch["target"].to_numpy(), weights.sum(axis=1)
-            mix = weights / scale[:, None]
-            totals[0] += target @ np.log(scale)
-            totals[1 : 1 + width] += target @ mix
-            if newton:
-                totals[1 + width :] += ((mix.T * target) @ mix).ravel()
-        yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
+    costs, sums, curvatures = _sum_per_category(shops, logs, term).T
+    return _Fit(costs.sum() - targets @ logs, sums, curvatures + 1e-14 * sums)
 
-    parts = shops.select("base", "target").mapInArrow(partial_sums, "slot bigint, total double")
-    totals = np.array([total for _, total in sorted(parts.groupBy("slot").sum("total").collect())])
-    return _Fit(totals[0] - targets @ logs, totals[1 : 1 + width], totals[1 + width :])
 
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system within a space that each product widens by one block."""
+    size = len(wanted)
+    block = np.column_stack([wanted, np.random.default_rng(0).normal(size=(size, _DIRECTIONS - 1))])
+    basis = images = np.empty((size, 0))
+    while True:
+        fresh = np.linalg.qr(np.hstack([basis, block]))[0][:, basis.shape[1] :]
+        block = multiply(fresh)
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, block])
+        weights = np.linalg.lstsq(basis.T @ images, basis.T @ wanted, rcond=None)[0]
+        left = np.linalg.norm(images @ weights - wanted)
+        if left <= 1e-3 * np.linalg.norm(wanted) or basis.shape[1] == size:
+            return basis @ weights
 
-def _newton_step(fit: _Fit, targets: np.ndarray) -> np.ndarray:
+
+def _newton_step(shops: DataFrame, logs: np.ndarray, fit: _Fit, targets: np.ndarray) -> np.ndarray:
     # A common factor changes nothing, so the largest category is held still.
-    free = np.arange(len(targets)) != targets.argmax()
-    curvature = np.diag(fit.sums * (1 + 1e-14)) - fit.coupling.reshape(len(targets), -1)
-    step = np.zeros(len(targets))
-    step[free] = np.linalg.solve(curvature[np.ix_(free, free)], (targets - fit.sums)[free])
-    return step * _MAX_LOG_STEP / max(np.abs(step).max(), _MAX_LOG_STEP)
+    held = int(targets.argmax())
+    scale = np.delete(fit.curvatures, held) ** -0.5
 
+    def multiply(block: np.ndarray) -> np.ndarray:
+        directions = np.insert(scale[:, None] * block, held, 0, axis=0)
 
-def _category_factors(
-    shops: DataFrame, targets: np.ndarray, tolerance: float, newton: bool
-) -> np.ndarray:
-    def miss(fit: _Fit) -> float:
-        return np.abs(fit.sums / targets - 1).max()
+        def term(target: np.ndarray, mix: np.ndarray, _: np.ndarray) -> np.ndarray:
+            planned = target * mix
+            return planned.sum(axis=0)[:, None] * directions - planned.T @ (mix @ directions)
 
+        return scale[:, None] * np.delete(_sum_per_category(shops, logs, term), held, axis=0)
+
+    step = np.insert(scale * _solve(multiply, scale * np.delete(targets - fit.sums, held)), held, 0)
+    return step * _MAX_LOG_STEP / max(np.abs(step).max(), _MAX_LOG_STEP)
+
+
+def _category_logs(shops: DataFrame, targets: np.ndarray, tolerance: float) -> np.ndarray:
+    """The logarithms of the category factors."""
     logs = np.zeros(len(targets))
-    fit = _evaluate(shops, logs, targets, newton)
+    fit = _evaluate(shops, logs, targets)
     step = np.log(targets / fit.sums)
-    for _ in range(_MAX_PASSES):
-        if miss(fit) <= tolerance:
-            return np.exp(logs)
-        trial = _evaluate(shops, logs + step, targets, newton)
+    while np.abs(fit.sums / targets - 1).max() > tolerance:
+        if step is None:
+            step = _newton_step(shops, logs, fit, targets)
+        trial = _evaluate(shops, logs + step, targets)
         # Close to the solution the cost changes by less than its own rounding error.
-        is_level = abs(trial.cost - fit.cost) <= 1e-12 * max(abs(fit.cost), targets.sum())
-        if trial.cost < fit.cost or is_level:
-            logs, fit = logs + step, trial
-            step = _newton_step(fit, targets) if newton else np.log(targets / fit.sums)
+        if trial.cost <= fit.cost + 1e-12 * max(abs(fit.cost), targets.sum()):
+            logs, fit, step = logs + step, trial, None
         else:
             step = step / 2
-    raise RuntimeError(f"the plan still misses a target by {miss(fit):.1e} of its value")
+    return logs
 
 
-def _shop_rows(cells: DataFrame, latest: int, categories: Column) -> DataFrame:
-    """Each shop that has a ``target``, with its ``base`` units in the order of the categories."""
+def _shop_rows(cells: DataFrame, latest: int, categories: list[str]) -> DataFrame:
+    """Each shop that has a ``target``, with its ``earlier`` units by the slot of their category."""
+    slots = small_table(cells.sparkSession, list(enumerate(categories)), "slot int, category string")
     return (
         cells.groupBy("shop", "category")
         .agg(
             F.expr(f"sum(IF(year = {latest}, units, 0)) AS target"),
-            F.expr(f"sum(IF(year < {latest}, units, 0)) AS earlier"),
+            F.expr(f"sum(IF(year < {latest}, units, 0)) AS units"),
         )
+        .join(F.broadcast(slots), "category")
         .groupBy("shop")
-        .agg(
-            F.expr("sum(target) AS target"),
-            F.expr("map_from_entries(collect_list(struct(category, earlier))) AS earlier"),
-        )
+        .agg(F.expr("sum(target) AS target"), F.expr("collect_list(struct(slot, units)) AS earlier"))
         .where("target > 0")
-        .withColumn("categories", categories)
-        .selectExpr(
-            "shop", "target", "transform(categories, c -> 1 + coalesce(earlier[c], 0)) AS base"
-        )
     )
 
 
-def _scaled(shops: DataFrame, categories: Column, factors: Column) -> DataFrame:
-    """The plan's rows: each shop's target, spread in proportion to its base times the factors."""
-    scale = "aggregate(zip_with(base, factors, (b, f) -> b * f), 0D, (total, part) -> total + part)"
-    return (
-        shops.withColumns({"categories": categories, "factors": factors})
-        .selectExpr("*", f"target / {scale} AS shop_factor")
-        .selectExpr("*", "posexplode(base) AS (slot, base_units)")
-        .selectExpr(
-            "shop",
-            "categories[slot] AS category",
-            "base_units",
-            "base_units * shop_factor * factors[slot] AS planned_units",
-        )
-    )
-
-
-def balance_sales_plan(
-    star: DataFrame, tolerance: float = 1e-10, max_newton_categories: int = MAX_NEWTON_CATEGORIES
-) -> DataFrame:
+def balance_sales_plan(star: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Spread the latest year's units per shop and per category over all their pairings.
 
     ``base_units`` is one more than a pairing's units in earlier years. The planned units of each
-    shop and of each category add up to its target within the relative ``tolerance``.
+    shop and of each category add up to its target within the relative ``tolerance``. More than
+    ``MAX_CATEGORIES`` categories are refused.
     """
+    if tolerance < 1e-12:
+        raise ValueError("floating-point sums cannot meet a tolerance below 1e-12")
     cells = checkpoint(units_by(purchases(star), "shop", "category", "year"))
-    yearly = cells.groupBy("year", "category").sum("units").collect()
-    latest = max((year for year, _, _ in yearly), default=0)
-    targets = {category: units for year, category, units in sorted(yearly) if year == latest}
-
-    categories = F.lit(list(targets)).cast("array<string>")
+    latest = cells.agg(F.max("year")).first()[0] or 0
+    per_category = cells.where(f"year = {latest}").groupBy("category").sum("units")
+    names, targets = collect_at_most(per_category, MAX_CATEGORIES, "categories").sort_by("category")
+    categories = names.to_pylist()
     shops = checkpoint(_shop_rows(cells, latest, categories))
-    factors = []
-    if targets:
-        newton = len(targets) <= max_newton_categories
-        wanted = np.array(list(targets.values()), float)
-        factors = _category_factors(shops, wanted, tolerance, newton).tolist()
-    return _scaled(shops, categories, F.lit(factors).cast("array<double>"))
+    logs = _category_logs(shops, targets.to_numpy() + 0.0, tolerance) if categories else np.zeros(0)
+
+    def plan_rows(parts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        for part, base, weights in parts:
+            planned = weights * (part["target"].to_numpy() / weights.sum(axis=1))[:, None]
+            shop, slot = np.divmod(np.arange(base.size), len(categories))
+            pairing = {"shop": part["shop"].take(shop), "category": pa.array(categories).take(slot)}
+            units = {"base_units": base.ravel(), "planned_units": planned.ravel()}
+            yield pa.record_batch(pairing | units)
+
+    schema = "shop string, category string, base_units bigint, planned_units double"
+    return _over_shops(shops, logs, plan_rows, schema)

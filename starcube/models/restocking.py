@@ -1,8 +1,8 @@
 """Daily demand per shop and article.
 
 A category's monthly forecast is spread over days by weekday, over shops by their recent sales,
-and over a shop's articles by their popularity there and elsewhere. As each step only divides up
-the one before, the forecasts add up at every position of the cube.
+and over a shop's range by the articles' popularity there and elsewhere. As each step only divides
+up the one before, the forecasts add up at every position of the cube.
 """
 
 from __future__ import annotations
@@ -18,13 +18,11 @@ from starcube.model import LEAF, LOCATION, PRODUCT, Dimension
 from starcube.models.forecasting import category_forecasts
 from starcube.operators.cleaning import add_calendar
 from starcube.operators.crosstab import units_by
-from starcube.operators.joins import as_lookup, with_group_figures
+from starcube.operators.joins import with_group_figures
+from starcube.operators.ordering import rank_in_groups, repeat_rows
 from starcube.operators.star import purchases
 from starcube.runtime import checkpoint, run_together, stage
 
-# An article belongs to a shop's range for this many days after it last sold there.
-_RANGE_DAYS = 365
-
 # A sale counts half as much after this many days.
 _HALF_LIFE_DAYS = 180
 
@@ -32,8 +30,12 @@ _HALF_LIFE_DAYS = 180
 # many units could be expected.
 _POPULARITY_WEIGHT = 30
 
+# Much demand is for articles that a shop has not sold yet. For each article of a category that it
+# has sold, its range therefore takes in this many of the category's most popular ones.
+_POPULAR_PER_SOLD = 2
+
 
-def _category_days(sales: DataFrame, first_day: date, days: int) -> DataFrame:
+def category_days(sales: DataFrame, first_day: date, days: int) -> DataFrame:
     """Daily ``category_units``: the month's forecast, spread over its days by their weekdays."""
     daily = checkpoint(units_by(sales, "category", "day").withColumn("number", month_number("day")))
     last_day = first_day + timedelta(days - 1)
@@ -63,51 +65,66 @@ def _recent_members(ranges: DataFrame, dimension: Dimension) -> DataFrame:
     return stage(members.select("*", "newest.*").select(*dimension.levels, "recent"))
 
 
+def _scaled_to_sales(pairs: DataFrame, group: list[str]) -> DataFrame:
+    """Scale the ``rate`` of each group's pairs so that they add up to its recent units."""
+    scaled = with_group_figures(pairs, group, "sum(recent) / sum(rate) AS factor")
+    return stage(scaled.withColumn("rate", F.expr("rate * factor")).drop("factor"))
+
+
 def _leaf_shares(sales: DataFrame, first_day: date) -> DataFrame:
-    """The ``share`` of its category's demand for each article of a shop's range, and the rest."""
-    age = f"datediff(DATE '{first_day}', day)"
+    """The ``share`` of its category's demand for each article in a shop's range."""
+    half_lives = f"least(datediff(DATE '{first_day}', day) / {_HALF_LIFE_DAYS}, 100)"
     ranges = stage(
-        sales.where(f"{age} <= {_RANGE_DAYS}")
-        .groupBy(*LOCATION.levels, *PRODUCT.levels)
-        .agg(
-            F.expr(f"sum(salesunit * pow(0.5, {age} / {_HALF_LIFE_DAYS})) AS recent"),
+        sales.groupBy(*LOCATION.levels, *PRODUCT.levels).agg(
+            F.expr(f"sum(salesunit * pow(0.5, {half_lives})) AS recent"),
             F.expr("max(day) AS last_sold"),
         )
     )
     summaries = (partial(_recent_members, ranges, dimension) for dimension in (LOCATION, PRODUCT))
     shops, articles = run_together(sales.sparkSession, *summaries)
-    popularity = with_group_figures(articles, ["category"], "sum(recent) AS category_recent")
-    popularity = stage(popularity.withColumn("appeal", F.expr("recent / category_recent")))
-    pairs = ranges.groupBy("shop", "article").agg(F.expr("sum(recent) AS recent"))
-    pairs = pairs.join(popularity.drop("recent"), "article")
+    ranked = rank_in_groups(articles, ["category"], [F.desc("recent"), "article"], "recent")
+    popularity = stage(
+        ranked.selectExpr(
+            *PRODUCT.levels,
+            "rank",
+            "group_weight AS category_recent",
+            "recent / group_weight AS appeal",
+        )
+    )
+    shelf = ["shop", "category"]
+    sold = ranges.groupBy("shop", "article").agg(F.expr("sum(recent) AS recent"))
+    sold = stage(sold.join(popularity, "article").select(*shelf, "article", "appeal", "recent"))
+    depths = sold.groupBy(*shelf).agg(F.expr(f"{_POPULAR_PER_SOLD} * count(*) AS depth"))
+    popular = repeat_rows(depths, "depth", "rank").join(popularity, ["category", "rank"])
+    pairs = stage(
+        sold.union(popular.selectExpr(*shelf, "article", "appeal", "0D"))
+        .groupBy(*shelf, "article", "appeal")
+        .agg(F.expr("sum(recent) AS recent"))
+    )
 
     # What the shop would sell of an article if it had no preferences within the category, moved
     # towards what it did sell the more evidence there is.
-    shelf, expected = ["shop", "category"], "shop_recent * appeal"
+    expected = "shop_recent * appeal"
     rate = f"{expected} * (recent + {_POPULARITY_WEIGHT}) / ({expected} + {_POPULARITY_WEIGHT})"
-    listed = with_group_figures(pairs, shelf, "sum(recent) AS shop_recent")
-    listed = stage(listed.withColumn("rate", F.expr(rate)))
-    rest = listed.groupBy(*shelf).agg(
-        F.expr("max(shop_recent) * greatest(1 - sum(appeal), 0) AS rest_rate"),
-        F.expr("sum(rate) AS listed_rate"),
-        F.expr("max(shop_recent / category_recent) AS shop_share"),
-    )
+    rated = with_group_figures(pairs, shelf, "sum(recent) AS shop_recent")
+    rated = stage(rated.selectExpr(*shelf, "article", "recent", f"{rate} AS rate"))
+    # Sharing out each shop's demand alone would overrate the articles that many shops have.
+    rated = _scaled_to_sales(_scaled_to_sales(rated, ["article"]), shelf)
     return (
-        listed.select("shop", *PRODUCT.levels, "rate")
-        .unionByName(rest.selectExpr(*shelf, "rest_rate AS rate"), allowMissingColumns=True)
-        .join(as_lookup(rest), shelf)
+        rated.select("shop", "article", "rate")
+        .join(popularity, "article")
         .join(shops, "shop")
-        .withColumn("share", F.expr("shop_share * rate / (listed_rate + rest_rate)"))
+        .withColumn("share", F.expr("rate / category_recent"))
     )
 
 
 def forecast_leaf_demand(
     star: DataFrame, days: int = 7, first_day: date | None = None
 ) -> DataFrame:
-    """Expected units per shop, article and day, for the articles that a shop sold within a year.
+    """Expected units per shop, article and day.
 
-    Demand for a category's other articles stands in one further row per shop and day, with null
-    family, class and article. Rows carry all twelve levels; sum them for any coarser forecast.
+    All of a category's demand is shared among the articles that each shop has ever sold, and twice
+    as many popular ones at most. Rows carry all twelve levels; sum them for any coarser forecast.
     The forecast starts on ``first_day``, by default the day after the last sale, and uses nothing
     from then on.
     """
@@ -120,7 +137,7 @@ def forecast_leaf_demand(
     shares, demand = run_together(
         star.sparkSession,
         lambda: _leaf_shares(sales, first_day),
-        lambda: stage(_category_days(sales, first_day, days)),
+        lambda: stage(category_days(sales, first_day, days)),
     )
     return add_calendar(shares.join(demand, "category")).selectExpr(
         *LEAF.path_levels, "share * category_units AS forecast_units"

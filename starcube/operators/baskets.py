@@ -1,99 +1,95 @@
 """Product classes that shops sell on the same day, in pairs and triples.
 
 A basket is never expanded into its pairs or triples, since a busy shop's day has millions. Tasks
-multiply basket-by-class matrices instead, and only their counts are shuffled.
+multiply basket-by-class matrices instead, in blocks of a fixed size however wide the assortment
+is, and only their counts are shuffled.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcube.operators.star import purchases
-from starcube.runtime import checkpoint, stage
+from starcube.runtime import checkpoint, collect_at_most, stage
 
-# With up to this many frequent classes, a task's counters for all triples fit in 200 MB.
-MAX_MATRIX_CLASSES = 400
+# How many classes and pairs are frequent follows from the support and from the size of a basket,
+# not from the number of baskets. A support so low that they exceed this is refused.
+MAX_FREQUENT = 10_000_000
 
 _ANY_BASKET = -1
+_COUNTS = "anchor string, first string, second string, baskets bigint"
 
 
 def _count_pairs(
-    baskets: DataFrame, classes: Sequence[str], partners: Mapping[int, Sequence[int]], minimum: int
+    baskets: DataFrame,
+    classes: pa.Array,
+    partners: dict[int, np.ndarray],
+    minimum: int,
+    block_cells: int,
 ) -> DataFrame:
     """For each ``anchor`` class, count the pairs of its partners in the baskets that contain it.
 
-    Classes are given by their index. The anchor ``_ANY_BASKET`` counts pairs in all baskets.
+    Both are given by their indexes. The anchor ``_ANY_BASKET`` counts pairs in all baskets, and
+    comes back as null.
     """
 
+    def count_block(contents: pa.Array) -> Iterator[np.ndarray]:
+        index = pc.index_in(contents.flatten(), classes).fill_null(-1).to_numpy()
+        # Infrequent classes share a last row, which then stands for the anchor that all contain.
+        holds = np.zeros((len(classes) + 1, len(contents)), bool)
+        holds[index, np.repeat(np.arange(len(contents)), contents.value_lengths())] = True
+        holds[_ANY_BASKET] = True
+        for anchor, others in partners.items():
+            among = holds[np.ix_(others, np.flatnonzero(holds[anchor]))].astype(np.float32)
+            step = max(1, block_cells // max(len(others), 1))
+            for start in range(0, len(others), step):
+                together = np.triu(among[start : start + step] @ among[start:].T, 1)
+                first, second = np.nonzero(together)
+                pairs = [np.full(len(first), anchor), others[start + first], others[start + second]]
+                yield np.array([*pairs, together[first, second]], np.int64)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {a: np.zeros((len(others),) * 2, np.int64) for a, others in partners.items()}
-        for batch in batches:
-            contents = batch["classes"]
-            index = pc.index_in(contents.flatten(), pa.array(classes, pa.string()))
-            # Infrequent classes share a last row, which nothing reads.
-            holds = np.zeros((len(classes) + 1, len(contents)), np.float32)
-            holds[index.fill_null(-1).to_numpy(), contents.value_parent_indices().to_numpy()] = 1
-            for anchor, others in partners.items():
-                among = holds if anchor == _ANY_BASKET else holds[:, holds[anchor] > 0]
-                among = among[others]
-                totals[anchor] += (among @ among.T).astype(np.int64)
-        for anchor, together in totals.items():
-            first, second = np.nonzero(np.triu(together, 1))
-            others = np.array(partners[anchor], np.int64)
-            columns = [np.full(len(first), anchor), others[first], others[second]]
-            yield pa.record_batch(
-                [*columns, together[first, second]], names=["anchor", "first", "second", "baskets"]
-            )
+        step = max(1, block_cells // (len(classes) + 1))
+        for contents in (b[0][at : at + step] for b in batches for at in range(0, len(b), step)):
+            for *indexes, counts in count_block(contents):
+                names = [classes.take(pa.array(index, mask=index < 0)) for index in indexes]
+                yield pa.record_batch([*names, counts], ["anchor", "first", "second", "baskets"])
 
     return (
-        baskets.mapInArrow(count, "anchor bigint, first bigint, second bigint, baskets bigint")
+        baskets.mapInArrow(count, _COUNTS)
         .groupBy("anchor", "first", "second")
         .agg(F.expr("sum(baskets) AS baskets"))
         .where(f"baskets >= {minimum}")
     )
 
 
-def _sets_by_matrix(baskets: DataFrame, classes: Sequence[str], minimum: int) -> DataFrame:
+def _frequent_sets(baskets: DataFrame, singles: DataFrame, *limits: int) -> DataFrame:
     """Frequent pairs, then the triples whose first class forms one with each of the others."""
-    everything = {_ANY_BASKET: list(range(len(classes)))}
-    mixed = baskets.where("size(classes) > 1")
-    pairs = checkpoint(_count_pairs(mixed, classes, everything, minimum))
-    partners = defaultdict(list)
-    for first, second in sorted(pairs.select("first", "second").collect()):
-        partners[first].append(second)
-    triples = _count_pairs(baskets.where("size(classes) > 2"), classes, dict(partners), minimum)
-    indexes = f"array_remove(array(anchor, first, second), {_ANY_BASKET})"
-    return (
-        pairs.union(triples)
-        .withColumn("names", F.lit(list(classes)).cast("array<string>"))
-        .selectExpr(f"transform({indexes}, index -> names[int(index)]) AS classes", "baskets")
-    )
-
+    listed = collect_at_most(singles, MAX_FREQUENT, "frequent classes")
+    classes = listed["class"].combine_chunks().sort()
+    everything = {_ANY_BASKET: np.arange(len(classes))}
+    pairs = stage(_count_pairs(baskets.where("size(classes) > 1"), classes, everything, *limits))
 
-def _sets_by_prefix_span(baskets: DataFrame, total: int, minimum: int) -> DataFrame:
-    """The same sets from MLlib, for assortments too wide for matrices."""
-    miner = PrefixSpan(minSupport=(minimum - 0.5) / total, maxPatternLength=3)
-    return (
-        miner.findFrequentSequentialPatterns(baskets.selectExpr("array(classes) AS sequence"))
-        .selectExpr("array_sort(sequence[0]) AS classes", "freq AS baskets")
-        .where("size(classes) > 1")
-    )
+    listed = collect_at_most(pairs.select("first", "second"), MAX_FREQUENT, "frequent pairs")
+    first, second = (pc.index_in(names, classes).to_numpy() for names in listed.columns)
+    anchors, sizes = np.unique(first, return_counts=True)
+    partners = dict(zip(anchors, np.split(second[np.lexsort([second, first])], np.cumsum(sizes))))
+    triples = _count_pairs(baskets.where("size(classes) > 2"), classes, partners, *limits)
+    names = "array_compact(array(anchor, first, second)) AS classes"
+    return pairs.union(triples).selectExpr(names, "baskets")
 
 
-def frequent_class_sets(
-    star: DataFrame, one_in: int = 500, max_matrix_classes: int = MAX_MATRIX_CLASSES
-) -> DataFrame:
+def frequent_class_sets(star: DataFrame, one_in: int = 500, block_cells: int = 1 << 23) -> DataFrame:
     """The pairs and triples of classes in at least one of ``one_in`` baskets, with their lift.
 
-    A basket is the set of classes that one shop sold on one day.
+    A basket is the set of classes that one shop sold on one day. ``block_cells`` bounds the size
+    of a task's matrices, and does not change the result.
     """
     by_day = purchases(star).groupBy("shop", "day")
     baskets = checkpoint(by_day.agg(F.collect_set("class").alias("classes")).select("classes"))
@@ -101,12 +97,7 @@ def frequent_class_sets(
     minimum = -(-total // one_in)
     singles = baskets.selectExpr("explode(classes) AS class").groupBy("class").count()
     singles = stage(singles.where(f"count >= {minimum}"))
-
-    classes = sorted(row["class"] for row in singles.take(max_matrix_classes + 1))
-    if len(classes) <= max_matrix_classes:
-        sets = _sets_by_matrix(baskets, classes, minimum)
-    else:
-        sets = _sets_by_prefix_span(baskets, total, minimum)
+    sets = _frequent_sets(baskets, singles, minimum, block_cells)
 
     members = ("class_a", "class_b", "class_c")
     for index, member in enumerate(members):

@@ -50,8 +50,8 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     assert labels.select("component").distinct().count() == len(components(links))
 
 
-@pytest.mark.parametrize("max_matrix_classes", [400, 3])
-def test_both_ways_of_counting_sets_agree_with_enumeration(sliced_spark, max_matrix_classes):
+@pytest.mark.parametrize("block_cells", [10**6, 30])
+def test_sets_counted_in_blocks_agree_with_enumeration(sliced_spark, block_cells):
     pick = random.Random(8)
     classes = ["", "Ａ", "😀", *"abcdefghi"]
     baskets = [sorted(pick.sample(classes, pick.choice([1, 2, 5]))) for _ in range(78)]
@@ -62,7 +62,15 @@ def test_both_ways_of_counting_sets_agree_with_enumeration(sliced_spark, max_mat
         for name in basket * 2
     ]
     counts = Counter(s for b in baskets for size in (2, 3) for s in itertools.combinations(b, size))
-    found = frequent_class_sets(star_of(sliced_spark, facts), 20, max_matrix_classes)
+    found = frequent_class_sets(star_of(sliced_spark, facts), 20, block_cells)
     assert {row[:3]: row[3] for row in rows_of(found)} == {
         (*members, None)[:3]: count for members, count in counts.items() if count >= 4
     }
+
+
+def test_a_wide_assortment_is_counted_in_the_same_way(spark):
+    facts = [{"shop": str(n // 3), "class": f"{n:04}"} for n in range(1_200)]
+    found = frequent_class_sets(star_of(spark, facts)).where("class_c IS NOT NULL")
+    assert rows_of(found.select("class_a", "class_c")) == [
+        (f"{n:04}", f"{n + 2:04}") for n in range(0, 1_200, 3)
+    ]

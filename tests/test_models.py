@@ -16,10 +16,12 @@ from starcube.models.forecasting import forecast_monthly_units
 from starcube.models.imputation import impute_missing_profit
 from starcube.models.planning import balance_sales_plan
 from starcube.models.recommendation import most_stocked_articles, recommend_articles, sales_history
-from starcube.models.restocking import forecast_leaf_demand
+from starcube.models.restocking import category_days, forecast_leaf_demand
 from starcube.models.segments import segment_shops
+from starcube.operators import approximate
 from starcube.operators.approximate import stratified_sample
 from starcube.plans.inputs import read_star
+from starcube.runtime import stage
 from tests.building import feed_record, input_table, star_of
 from tests.comparing import rows_of
 
@@ -36,18 +38,28 @@ def test_elasticity_of_exact_flat_and_single_price_classes(spark):
     ]
 
 
-@pytest.mark.parametrize(("history", "max_newton_categories"), [(10**9, 500), (3, 0)])
-def test_a_plan_is_balanced_even_against_its_history(spark, history, max_newton_categories):
+@pytest.mark.parametrize("history", [10**9, 3])
+def test_a_plan_is_balanced_even_against_its_history(spark, history):
     last_year = date(2022, 1, 1)
     facts = [{"shop": n, "category": n, "salesunit": history, "day": last_year} for n in "abc"]
     targets = {("a", "b"): 900, ("b", "a"): 1, ("b", "c"): 40, ("c", "c"): 7}
     facts += [{"shop": s, "category": c, "salesunit": units} for (s, c), units in targets.items()]
-    plan = balance_sales_plan(star_of(spark, facts), 1e-10, max_newton_categories).toPandas()
+    plan = balance_sales_plan(star_of(spark, facts)).toPandas()
     assert list(plan.groupby("shop").planned_units.sum()) == pytest.approx([900, 41, 7], rel=1e-9)
     per_category = plan.groupby("category").planned_units.sum()
     assert list(per_category) == pytest.approx([1, 900, 47], rel=1e-9)
 
 
+def test_a_plan_is_balanced_for_many_categories_with_a_specialised_shop_each(spark):
+    targets = {f"{n:03}": 100_000 + 5 * (n == 0) - 5 * (n == 1) for n in range(520)}
+    own = [{"shop": name, "category": name, "salesunit": 100_000} for name in targets]
+    facts = [fact | {"day": date(2022, 1, 1)} for fact in own] + own[:1] + own[2:]
+    facts += [own[1] | {"salesunit": 99_995}, own[1] | {"category": "000", "salesunit": 5}]
+    plan = balance_sales_plan(star_of(spark, facts)).toArrow().to_pandas()
+    assert dict(plan.groupby("category").planned_units.sum()) == pytest.approx(targets, rel=1e-9)
+    assert list(plan.groupby("shop").planned_units.sum()) == pytest.approx([1e5] * 520, rel=1e-9)
+
+
 def test_fewer_profiles_than_segments(spark):
     mixes = [("a", "x", 1), ("b", "x", 9), ("c", "y", 2)]
     facts = [{"shop": shop, "category": name, "salesunit": units} for shop, name, units in mixes]
@@ -86,7 +98,7 @@ def test_daily_demand_beats_last_year_s_mean_at_all_levels(spark, data_dirs):
     actual = sales[sales.day.between(start, start + timedelta(days - 1))]
     history = sales[sales.day.between(start - timedelta(365), start - timedelta(1))]
     for levels in (["shop", "article"], ["shop"], ["article"]):
-        predicted = forecast.dropna(subset=levels).groupBy(*levels).sum("forecast_units")
+        predicted = forecast.groupBy(*levels).sum("forecast_units")
         predicted = predicted.toPandas().set_index(levels)
         truth = actual.groupby(levels).salesunit.sum()
         naive = history.groupby(levels).salesunit.sum() * days / 365
@@ -107,6 +119,14 @@ def test_daily_demand_adds_up_to_a_steady_category_s_rate(spark):
     assert weekly == pytest.approx({"a": 21, "b": 49})
 
 
+def test_all_of_a_category_s_demand_falls_on_real_articles(spark, data_dirs):
+    sales, start = read_star(spark, data_dirs["small"]).where("salesunit > 0"), date(2024, 1, 1)
+    forecast = forecast_leaf_demand(sales, 7, start).toArrow().to_pandas()
+    expected = {(c, day): units for c, day, units in category_days(sales, start, 7).collect()}
+    assert forecast.notna().all(axis=None)
+    assert dict(forecast.groupby(["category", "day"]).forecast_units.sum()) == pytest.approx(expected)
+
+
 def test_misaligned_facts_score_high(spark, data_dirs):
     star = read_star(spark, data_dirs["medium"]).where("salesunit > 0 AND profit > 0 AND price > 0")
     # Corrupted on purpose: one month's facts get the measures of other facts.
@@ -142,6 +162,14 @@ def test_a_shop_is_offered_what_suits_its_taste_and_the_baseline_what_is_common(
     assert suggested[0] == "kite" and len(suggested) == 4
 
 
+def test_a_shop_is_offered_its_peers_articles_before_the_best_sellers_elsewhere(spark):
+    ranges = {f"north {n}": ["sledge", "skis", "skates"] for n in range(4)}
+    ranges |= {f"south {n}": ["surfboard", "snorkel"] for n in range(9)} | {"new": ["sledge"]}
+    facts = [{"shop": shop, "article": name} for shop, names in ranges.items() for name in names]
+    offers = recommend_articles(sales_history(star_of(spark, facts), 2024), count=2)
+    assert rows_of(offers.where("shop = 'new'").select("article")) == [("skates",), ("skis",)]
+
+
 def test_imputation_learns_a_shop_s_discount_but_not_from_the_test_month(spark, chain_catalogue):
     rows = [feed_record(n) for n in range(60)]
     rows += [feed_record(100 + n, shop="Shop Bonn", profit_raw="15") for n in range(40)]
@@ -174,7 +202,7 @@ def test_an_article_s_own_label_never_informs_its_prediction(spark, chain_master
     ]
 
 
-def test_a_sample_depends_on_its_seed_alone_and_draws_copies_one_by_one(sliced_spark):
+def test_a_sample_depends_on_its_seed_alone_and_draws_copies_one_by_one(sliced_spark, monkeypatch):
     rows = {
         "productdim": [(1, "C", "F", "K", Decimal(1), "a")],
         "locationdim": [(1, "L", "R", "S", "s")],
@@ -190,3 +218,15 @@ def test_a_sample_depends_on_its_seed_alone_and_draws_copies_one_by_one(sliced_s
     sample = drawn(warehouse, 1)
     assert sample == drawn(reordered, 1) != drawn(warehouse, 2)
     assert len(sample) == 400 and 150 < sample.count((0, 10)) < 250
+
+    # Stored facts draw their lots in the scan, so none is grouped by all of its values.
+    def unshuffled(rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.sparkSession is not sliced_spark or "hashpartitioning(productid" not in plan
+        return stage(rows)
+
+    stored = replace(warehouse, salesfact=stage(warehouse.salesfact))
+    monkeypatch.setattr(approximate, "stage", unshuffled)
+    sample = drawn(stored, 1)
+    assert sample == drawn(stored, 1) != drawn(stored, 2)
+    assert len(sample) == 400 and 150 < sample.count((0, 10)) < 250
