@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,6 +123,19 @@ def approx_summary_sizes(warehouse: Warehouse) -> dict[Position, int]:
     return {Position(*levels): cells for *levels, cells in estimates}
 
 
+def _told_apart(facts: DataFrame, values: list[str]) -> DataFrame:
+    """Facts with a number ``copy`` that differs between equal ones and is the same on every run.
+
+    Stored facts have their place in their file, which costs no shuffle. Computed ones have no
+    lasting place, so their copies are counted.
+    """
+    try:
+        origin = facts.metadataColumn("_metadata")
+        return facts.select(*values, F.xxhash64(origin.file_name, origin.row_index).alias("copy"))
+    except AnalysisException:
+        return repeat_rows(facts.groupBy(*values).count(), "count", "copy")
+
+
 def stratified_sample(
     warehouse: Warehouse,
     position: Position = START,
@@ -133,7 +147,8 @@ def stratified_sample(
 
     Each drawn fact has its cell's levels and ``fact_rows``, and the ``weight`` of facts it stands
     for. A fact's lot is a hash of its values and of which copy of them it is, so the sample does
-    not depend on how the facts are ordered or partitioned.
+    not depend on how the facts are partitioned. Lots are drawn in the scan, and only the facts
+    with a low one are ranked.
     """
     cell = list(position.levels)
     quota = f"least(count(*), greatest({at_least}, (count(*) + {one_in - 1}) div {one_in}))"
@@ -143,11 +158,11 @@ def stratified_sample(
         .agg(F.expr("count(*) AS fact_rows"), F.expr(f"{quota} AS quota"))
     )
     values = [*FACT_KEY, *MEASURES]
-    copies = repeat_rows(warehouse.salesfact.groupBy(*values).count(), "count", "copy")
+    copies = _told_apart(warehouse.salesfact, values)
     lot = f"xxhash64({seed}L, copy, {', '.join(values)}) / pow(2, 64) + 0.5 AS lot"
-    # Only facts with a low lot need ranking. The margin is ten standard deviations, so the chance
-    # that it leaves a cell short of its quota is below 1e-20.
-    contenders = (
+    # The margin is ten standard deviations, so the chance that it leaves a cell short of its quota
+    # is below 1e-20.
+    contenders = stage(
         star_join(replace(warehouse, salesfact=copies.selectExpr(*values, "copy", lot)))
         .join(quotas, cell)
         .where("lot * fact_rows <= quota + 10 * sqrt(quota) + 100")

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from starcube.functions.text import folded
 from starcube.operators.components import connected_components
 from starcube.operators.feed_quality import unmatched_sales
+from starcube.operators.joins import look_up
 from starcube.runtime import checkpoint, in_all_tasks, run_together, spread, stage
 
 # A bucket that would need more comparisons per member than this is split further.
 COMPARISONS_PER_NAME = 50
 
+# The sought names of a bucket are shared between tasks in parts of about this size.
+_SOUGHT_PER_PART = 500
+
 
 def _by_segment(entries: DataFrame, max_edits: int) -> DataFrame:
     """Move each entry into one finer bucket per segment, and cut that segment out of its ``rest``.
@@ -47,13 +51,26 @@ def _by_segment(entries: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def meet_in_buckets(entries: DataFrame) -> DataFrame:
+    """Each sought entry with the known ones of its bucket, as ``known_name`` and ``other``.
+
+    A bucket with many sought names, as under a common brand, is cut into parts, each of which gets
+    a copy of its few known names.
+    """
+    sought = entries.where("NOT is_known").select("bucket", "name", "rest")
+    known = entries.where("is_known").selectExpr("bucket", "name AS known_name", "rest AS other")
+    more = F.expr(f"count(*) div {_SOUGHT_PER_PART} AS more_parts")
+    large = stage(sought.groupBy("bucket").agg(more).where("more_parts > 0"))
+    sought, known = (look_up(side, large, "bucket").fillna(0) for side in (sought, known))
+    dealt = sought.withColumn("part", F.expr("pmod(xxhash64(name), more_parts + 1)"))
+    copied = known.withColumn("part", F.expr("explode(sequence(0, more_parts))"))
+    return in_all_tasks(dealt, "bucket", "part").join(copied, ["bucket", "part"])
+
+
 def _compare_within_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
     """The names of a bucket agree in all but their rests, so only those need to be close."""
-    known = entries.where("is_known").selectExpr("bucket", "name AS known_name", "rest AS other")
     return (
-        entries.where("NOT is_known")
-        .transform(in_all_tasks, "bucket")
-        .join(known, "bucket")
+        meet_in_buckets(entries)
         .where(f"levenshtein(rest, other, {max_edits}) >= 0")
         .select("name", "known_name")
         .distinct()

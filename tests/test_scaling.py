@@ -5,15 +5,26 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcube.loading.warehouse import replace_warehouse, warehouse_of
-from starcube.model import LOCATION, PRODUCT, Warehouse
-from starcube.operators import cleaning, deliveries, dimensions, history, integrity, rollup
+from starcube.model import LOCATION, PRODUCT, START, Warehouse
+from starcube.operators import (
+    cleaning,
+    deliveries,
+    dimensions,
+    history,
+    integrity,
+    rollup,
+    spelling,
+)
 from starcube.operators.master_data import Catalogue
 from starcube.operators.star import star_join
 from starcube.plans.listing import JOBS
 from starcube.runtime import stage
 from starcube.sources.tables import read_warehouse
+from starcube.streaming import reports
+from starcube.streaming.replay import replay_table
 from tests.building import input_table
 from tests.comparing import rows_of
 
@@ -99,6 +110,50 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(skewed, name):
     assert "skew=true" in _plan(rows)
 
 
+@pytest.fixture
+def largest_shares(monkeypatch):
+    """Watches a function, and lists the share of each result that its largest task holds."""
+
+    def watch(module, name):
+        shares, original = [], getattr(module, name)
+
+        def watched(*arguments):
+            rows = original(*arguments)
+            if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+                tasks = rows.select(F.spark_partition_id(), F.hash("*")).toArrow()[0]
+                shares.append(tasks.to_pandas().value_counts(normalize=True).max())
+            return rows
+
+        monkeypatch.setattr(module, name, watched)
+        return shares
+
+    return watch
+
+
+def test_streams_split_a_hot_shop(skewed, largest_shares, tmp_path):
+    joined, screened = (largest_shares(reports, name) for name in ("star_join", "screen_records"))
+    facts, feed = skewed.salesfact, _feed_of(skewed).withColumnRenamed("day", "received_at")
+    catalogue = Catalogue(skewed.locationdim, skewed.productdim)
+    replay_table(
+        facts, "timeid", lambda s: reports.maintain_rollup(s, skewed, START, f"{tmp_path}/a"), 1
+    )
+    replay_table(
+        feed, "received_at", lambda s: reports.monitor_rejects(s, catalogue, f"{tmp_path}/b"), 1
+    )
+    assert len(joined) == len(screened) == 1 and max(joined + screened) < 0.15
+
+
+def test_many_sought_names_under_one_brand_are_shared_between_tasks(skewed, largest_shares):
+    session, shares = skewed.salesfact.sparkSession, largest_shares(spelling, "meet_in_buckets")
+    sought = session.range(20_000).selectExpr("'Markenartikel ' || left(md5(string(id)), 7) AS name")
+    found = spelling.names_within(sought, sought.limit(3), max_edits=1)
+    assert found.count() == 3 and shares[0] < 0.2
+
+
+def test_many_positions_are_not_sampled_for_ranges_before_they_are_computed(spark, data_dirs):
+    assert "rangepartitioning" not in _plan(JOBS["cube_navigation"](spark, data_dirs["small"]))
+
+
 @pytest.mark.parametrize(
     "name",
     [
