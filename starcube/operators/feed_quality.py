@@ -93,10 +93,13 @@ def reconcile_batches(screened: DataFrame) -> DataFrame:
 def misalignment_impact(screened: DataFrame) -> DataFrame:
     """Per batch, the sales that a load misbooks if it pairs measures with members by position.
 
-    Such a load has kept a record's measures before a lookup or the date fails. From that line on,
-    its lists are out of step.
+    Such a load has kept a record's measures before a lookup fails, or before it finds that the
+    date is not three parts with a whole-number month and year. From that line on, its lists are
+    out of step. A date that has this shape but names no real day shifts nothing.
     """
-    failed_late = "reject_reason IN ('unknown_shop', 'unknown_article', 'bad_date')"
+    splits = r"nvl(date_raw, '') RLIKE r'^[^.]*(\.\s*[+-]?\d+\s*){2}\z'"
+    failed_late = f"""reject_reason IN ('unknown_shop', 'unknown_article')
+        OR reject_reason = 'bad_date' AND NOT {splits}"""
     first_shifts = (
         screened.where(failed_late)
         .groupBy("batch_id")
@@ -138,6 +141,7 @@ def match_returns_to_sales(sales: DataFrame) -> DataFrame:
     This as-of join runs on one row per shop, article and day, so its window is bounded by the
     calendar however often an article sells.
     """
+    sales = stage(sales.select("row_id", "shop", "article", "day", "salesunit"))
     days = sales.groupBy("shop", "article", "day").agg(
         F.expr("max(row_id) FILTER (WHERE salesunit > 0) AS purchase_id"),
         F.expr("bool_or(salesunit < 0) AS has_returns"),

@@ -1,5 +1,8 @@
 WITH marked AS (
-    SELECT *, reject_reason IN ('unknown_shop', 'unknown_article', 'bad_date') AS causes_shift
+    SELECT *, string_split(coalesce(date_raw, ''), '.') AS parts,
+           reject_reason IN ('unknown_shop', 'unknown_article') OR reject_reason = 'bad_date'
+           AND [regexp_full_match(p, '\s*[+-]?\d+\s*') FOR p IN parts[2:]] <> [true, true]
+               AS causes_shift
     FROM screened
 ), placed AS (
     SELECT *, min(line_no) FILTER (causes_shift) OVER (PARTITION BY batch_id) AS first_shifted_line

@@ -47,31 +47,36 @@ def sliced_spark(spark):
     return session
 
 
+class _DataDirs(dict):
+    """Folders by data set. Only a test that asks for sample tables needs ``TEST_DATA_DIR``."""
+
+    def __missing__(self, dataset):
+        scale = {"small": "0.001", "medium": "0.01", "large": "0.1"}[dataset]
+        return f"{os.environ['TEST_DATA_DIR']}/sf{scale}"
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """The folder of each data set."""
-    root = os.environ["TEST_DATA_DIR"]
-    return {
-        "small": f"{root}/sf0.001",
-        "medium": f"{root}/sf0.01",
-        "large": f"{root}/sf0.1",
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_data.tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return _DataDirs(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), awkward_data.tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture(scope="session", autouse=True)
-def job_runs(request, spark, data_dirs):
+def job_runs(request):
     """Start the jobs of all selected tests, several at a time, as each alone leaves cores idle."""
-
-    def run(dataset, job):
-        return JOBS[job](spark.newSession(), data_dirs[dataset]).toArrow()
-
     wanted = dict.fromkeys(
         (test.callspec.params["dataset"], test.callspec.params["job"])
         for test in request.session.items
         if "result" in test.fixturenames
     )
+    spark, folders = map(request.getfixturevalue, ["spark", "data_dirs"]) if wanted else (None, {})
+
+    def run(dataset, job):
+        return JOBS[job](spark.newSession(), folders[dataset]).toArrow()
+
     pool = ThreadPoolExecutor(max_workers=3)
     yield {key: pool.submit(run, *key) for key in wanted}
     pool.shutdown(cancel_futures=True)
