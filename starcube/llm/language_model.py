@@ -35,11 +35,12 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcube.llm.arrays import changes, list_array, scramble
-from starcube.llm.batches import BATCH_BYTES, Columns, map_partitions, map_texts, text_bytes
+from starcube.llm.arrays import changes, list_array, offsets_of, scramble
+from starcube.llm.batches import Columns, map_partitions, map_texts, text_bytes
 from starcube.llm.scratch import ScratchTable, materialize
 from starcube.llm.seating import SeatingSampler, Surroundings
 from starcube.llm.words import Words
+from starcube.runtime import small_table
 
 # The token that ends a text, which is also the context of a text's first token.
 _BOUNDARY = np.uint64(0)
@@ -49,6 +50,7 @@ _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score doub
 _PARTIAL_SUMS = """bucket long, doc_id array<long>, n_tokens array<long>, n_known array<long>,
     base_score array<double>, score array<double>"""
 _MAX_BUSY_CELLS = 100_000
+_SLICE_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -305,20 +307,21 @@ def _predict(cell: _Cell, totals: _Totals, model: PitmanYor, parent: _Parent) ->
 
 
 def _send_tokens(
-    batch: pa.RecordBatch, side: int, cells: range, spares: dict[int, range]
+    batch: pa.RecordBatch, side: int, cells: range, spares: np.ndarray
 ) -> Iterator[Columns]:
-    """A batch's tokens that lie in ``cells``, in one row for each task that scores some."""
+    """A batch's tokens that lie in ``cells``, in one row for each task that scores some.
+
+    In a busy cell the document picks the task, so that a repeated attempt picks the same.
+    """
     contexts, words, sizes = _tokens(batch)
-    doc_ids = np.repeat(batch["doc_id"].to_numpy(), sizes)
     cell = _cell_of(contexts, words, side)
     sent = np.flatnonzero((cell >= cells.start) & (cell < cells.stop))
-    tasks, *lists = _by_cell(cell[sent] - cells.start, contexts[sent], words[sent], doc_ids[sent])
-    lot = int(scramble(doc_ids[:1].view(np.uint64) + words.sum())[0])
-    for row in np.flatnonzero(np.isin(tasks, list(spares))):
-        spare = spares[tasks[row]]
-        if choice := lot % (len(spare) + 1):
-            tasks[row] = spare[choice - 1]
-    yield [tasks, *lists]
+    tasks, doc_ids = cell[sent] - cells.start, np.repeat(batch["doc_id"].to_numpy(), sizes)[sent]
+    shared = np.flatnonzero(np.isin(tasks, spares[:, 0]))
+    own, first, count = spares[np.searchsorted(spares[:, 0], tasks[shared])].T
+    choice = scramble(doc_ids[shared].view(np.uint64)).view(np.int64) % (count + 1)
+    tasks[shared] = np.where(choice < count, first + choice, own)
+    yield _by_cell(tasks, contexts[sent], words[sent], doc_ids)
 
 
 def _score_tokens(
@@ -367,7 +370,7 @@ class _Seating:
         self.parent: _Parent | None = None
         lists = "contexts array<long>, words array<long>, counts array<long>"
         count = partial(_count_pairs, side=side)
-        counted = map_texts(texts, count, f"cell long, {lists}, tokens long", BATCH_BYTES // 2)
+        counted = map_texts(texts, count, f"cell long, {lists}, tokens long", _SLICE_BYTES)
         build = partial(_build_cells, chains=model.chains)
         self.cells = ScratchTable(
             map_partitions(_one_task_each(counted, "cell", side**2), build, _CELLS)
@@ -402,36 +405,34 @@ class _Seating:
         self.cells = reseated
         self._exchange_totals(number)
 
-    def _spare_tasks(self, cells: range, task_tokens: int) -> dict[int, range]:
-        """The further tasks that share the tokens of a busy cell, by the cell's own task."""
+    def _spare_tasks(self, cells: range, task_tokens: int) -> np.ndarray:
+        """Per busy cell: its own task, and the first and the number of those that help it."""
         busy = (
             self.cells.rows.where(F.col("cell").between(cells.start, cells.stop - 1))
-            .selectExpr("cell", f"tokens div {task_tokens} AS more")
+            .selectExpr(f"cell - {cells.start} AS own", f"tokens div {task_tokens} AS more")
             .where("more > 0")
-            .orderBy(F.desc("more"), "cell")
+            .orderBy(F.desc("more"), "own")
         )
-        spares, used = {}, len(cells)
-        for cell, more in busy.take(_MAX_BUSY_CELLS):
-            spares[cell - cells.start] = range(used, used + more)
-            used += more
-        return spares
+        own, more = np.array(sorted(busy.take(_MAX_BUSY_CELLS)), np.int64).reshape(-1, 2).T
+        return np.column_stack([own, len(cells) + offsets_of(more)[:-1], more])
 
     def score(self, texts: DataFrame, cells: range, task_tokens: int) -> DataFrame:
         """Sums per document over its tokens in a range of cells."""
         spares = self._spare_tasks(cells, task_tokens)
         send = partial(_send_tokens, side=self.side, cells=cells, spares=spares)
         schema = "task long, contexts array<long>, words array<long>, doc_ids array<long>"
-        tokens = map_texts(texts, send, schema, BATCH_BYTES // 2)
-
-        listing = ",".join(f"{own}:{spare[0]} {spare[-1]}" for own, spare in spares.items())
-        own = F.col("cell") - cells.start
-        bounds = F.split(F.str_to_map(F.lit(listing))[own.cast("string")], " ").cast("array<long>")
-        tasks = F.array_append(F.coalesce(F.sequence(bounds[0], bounds[1]), F.array()), own)
-        copies = self._informed_cells(cells).select(
-            F.explode(tasks).alias("task"), "content", "answers"
+        tokens = map_texts(texts, send, schema, _SLICE_BYTES)
+
+        listed = small_table(texts.sparkSession, spares.tolist(), "own long, first long, more long")
+        tasks = "IF(more > 0, array_append(sequence(first, first + more - 1), own), array(own))"
+        copies = (
+            self._informed_cells(cells)
+            .withColumn("own", F.col("cell") - cells.start)
+            .join(F.broadcast(listed), "own", "left")
+            .selectExpr(f"explode({tasks}) AS task", "content", "answers")
         )
 
-        count = len(cells) + sum(map(len, spares.values()))
+        count = len(cells) + int(spares[:, 2].sum())
         both = tokens.unionByName(copies, allowMissingColumns=True)
         met = _one_task_each(both, "task", count, F.isnull("content"))
         score = partial(_score_tokens, model=self.model, parent=self.parent, buckets=len(cells))

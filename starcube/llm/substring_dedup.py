@@ -245,11 +245,12 @@ def repeated_intervals(
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     anchors = _shared_anchors(texts.select("doc_id", text_bytes()), window, crowd)
     # As an outer join, this shuffles the texts just as a later join with the result does, and
-    # Spark can use one shuffle for both.
+    # Spark can use one shuffle for both. Sorting gives a repeated task the same batches.
     suspects = (
         texts.join(anchors, "doc_id", "left")
         .withColumn("text", F.when(F.col("shared").isNotNull(), F.col("text")))
         .select("doc_id", text_bytes(), "shared", "crowded")
+        .sortWithinPartitions("doc_id")
     )
     routed = map_texts(suspects, partial(_route_passages, window=window), _ROUTED, _COMBINED_BYTES)
     shards = routed.repartition("route").sortWithinPartitions("route", "doc_id", "start")

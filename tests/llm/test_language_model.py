@@ -83,24 +83,25 @@ def test_before_any_sweep_the_scores_are_those_of_one_table_per_dish(session):
 
 
 def test_sampled_predictions_sum_to_one_on_any_grid(session):
-    vocabulary = ["a", "b", "aa", "ab", "ba", "bb"]
-    lots = np.random.default_rng(2)
-    texts = [" ".join(lots.choice(vocabulary, 60, p=[0.5, *[0.1] * 5])) for _ in range(20)]
-    # After an unknown word all predictions are the parent's, so these differ only in their start.
-    probes = ["", "?", "? ?", *(f"{word} ?" for word in vocabulary), *(f"? {w} ?" for w in vocabulary)]
+    known, lots = ["a", "b", "aa", "ab", "ba", "bb"], np.random.default_rng(2)
+    texts = [" ".join(lots.choice(known, 60, p=[0.5, *[0.1] * 5])) for _ in range(20)]
+    words = [*known, "unknown"]
+    probes = ["", *words, *(f"{first} {second}" for first in words for second in words)]
     table = documents(session, [*enumerate(probes), *enumerate(texts, 100)])
-    model, learn_from = PitmanYor(0.5, 1.0, 0.5, 1.0, chains=1, sweeps=2), F.col("doc_id") >= 100
-    whole = by_id(score_documents(table, learn_from, model, passes=1))
-    gridded = by_id(score_documents(table.repartition(3), learn_from, model, cell_bytes=900))
-    assert {i: row.score for i, row in gridded.items()} == pytest.approx(
-        {i: row.score for i, row in whole.items()}
-    )
-
-    chance = {text: 10 ** whole[doc_id].score for doc_id, text in enumerate(probes)}
-    assert 0 < sum(chance.values()) < 1
-    first_words = Counter(text.split()[0] for text in texts)
-    lift = {word: chance[f"{word} ?"] / chance[f"? {word} ?"] for word in vocabulary}
-    assert max(lift, key=lift.get) in dict(first_words.most_common(2))
+
+    def chances(rows, sweeps=2, **sizes):
+        model = PitmanYor(0.5, 1.0, 0.5, 1.0, chains=2, sweeps=sweeps)
+        found = by_id(score_documents(rows, F.col("doc_id") >= 100, model, **sizes))
+        return np.array([10 ** found[doc_id].score for doc_id in range(len(probes))])
+
+    whole = chances(table, passes=1)
+    assert chances(table.repartition(3), cell_bytes=900) == pytest.approx(whole)
+    assert chances(table, sweeps=0) != pytest.approx(whole)
+    # Appending a word multiplies a text's chance by a factor that depends only on its last word.
+    empty, singles, doubles = np.split(whole, [1, 1 + len(words)])
+    factors = doubles.reshape(len(words), -1) / singles[:, None]
+    longer = singles @ np.linalg.inv(np.eye(len(words)) - factors)
+    assert empty[0] + longer.sum() == pytest.approx(1)
 
 
 def test_without_documents_or_without_anything_to_learn_from(session):
