@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starcube.llm.arrays import list_lengths, offsets_of, owners_of, ranges
 from starcube.operators.ordering import top_per_group
+from starcube.runtime import in_all_tasks
 
 _LONG = np.iinfo(np.int64)
 _PAIRS_AT_ONCE = 1 << 18
@@ -160,7 +161,7 @@ def top_inner_products(
         for side in (queries, candidates)
     )
     left, right = (
-        side.repartition(rows * columns, "row", "column").groupBy("row", "column")
+        in_all_tasks(side, "row", "column").groupBy("row", "column")
         for side in (
             _tiles(queries, "row", rows, "column", columns),
             _tiles(candidates, "column", columns, "row", rows),
