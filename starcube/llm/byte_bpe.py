@@ -69,7 +69,7 @@ def _field(number: int, value: int | float | bytes) -> bytes:
 
 
 def serialize_model(ranks: Mapping[bytes, int]) -> bytes:
-    """A SentencePiece BPE model whose piece ids are the ranks, with one unknown piece after them."""
+    """A SentencePiece BPE model whose piece ids are the ranks, with the unknown piece last."""
     if sorted(ranks.values()) != list(range(len(ranks))):
         raise ValueError("ranks must run from 0 without gaps")
     if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -197,7 +197,8 @@ class _Codec:
         line = mapped.tobytes().decode("utf-16-le")
         starts = (offsets + np.arange(len(offsets)))[::_PRE_TOKENS_PER_CALL].tolist()
         calls = [line[start:stop] for start, stop in pairwise([*starts, len(line)])]
-        ids = np.fromiter(chain.from_iterable(self._processor.encode(calls, num_threads=1)), np.int32)
+        encoded = self._processor.encode(calls, num_threads=1)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         ends = np.flatnonzero(ids == self._processor.unk_id())
         return _packed(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 

@@ -206,6 +206,8 @@ def read_turns(text: Column) -> Column:
 
 def read_targets(text: Column, loss_spans: Column) -> Column:
     """The unescaped texts under the loss mask of a formatted window."""
-    return F.transform(
-        loss_spans, lambda span: unescape(text.substr(span["start"] + 1, span["end"] - span["start"]))
-    )
+
+    def target(span: Column) -> Column:
+        return unescape(text.substr(span["start"] + 1, span["end"] - span["start"]))
+
+    return F.transform(loss_spans, target)

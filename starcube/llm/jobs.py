@@ -100,7 +100,8 @@ def packed_sequences(
 ) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and tell where each piece lies."""
     pieces = token_pieces(read_documents(spark, data_dir), tokenizer_dir, packed=True)
-    digested = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    digest = F.crc32("ids").alias("ids_crc32")
+    digested = pieces.select("doc_id", "start", "length", digest, "doc_tokens")
     return packing.pack_pieces(digested, SEQUENCE_TOKENS)
 
 

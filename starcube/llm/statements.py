@@ -15,7 +15,8 @@ WITH texts AS (
         size = 20 AND row_number() OVER (PARTITION BY wording ORDER BY doc_id, place) > 1 AS repeats
     FROM windows
 ), marked AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,

@@ -36,7 +36,7 @@ from starcube.llm.scratch import materialize
 from starcube.llm.words import SPACE, Letters
 from starcube.runtime import in_all_tasks
 
-# A token's features are the word itself and its beginnings of these lengths, which cover inflection.
+# A token's features are the word itself and its beginnings of these lengths, for inflections.
 PREFIX_LENGTHS = (4, 5, 6, 7, 8, 10)
 SPANS = "array<struct<start:long,end:long>>"
 _BASE = 0x9E3779B97F4A7C15
@@ -126,7 +126,8 @@ def _count_candidates(texts: pa.Array, candidates: np.ndarray) -> Columns:
     tokens = _Tokens(texts)
     found = pd.Index(candidates).get_indexer(tokens.features.ravel()).reshape(tokens.features.shape)
     found[1:][tokens.features[1:] == tokens.features[0]] = -1
-    cells, counts = np.unique((tokens.text * len(candidates) + found)[found >= 0], return_counts=True)
+    hits = (tokens.text * len(candidates) + found)[found >= 0]
+    cells, counts = np.unique(hits, return_counts=True)
     uses = np.zeros((len(texts), len(candidates)), np.uint8)
     uses.flat[cells] = np.minimum(counts, 255)
     return [[row.tobytes() for row in uses]]
@@ -147,7 +148,8 @@ def _choose_cues(uses: np.ndarray, in_clean: np.ndarray, clean: int, evidence: f
         gain = (holders + emphasis) * precision * np.log(lift.clip(1)) * (holders > 1)
         if gain.max() < evidence:
             break
-        picked = np.union1d(gain.argmax(), np.flatnonzero((gain > 2 * evidence) & (precision > 0.9)))
+        beyond_doubt = (gain > 2 * evidence) & (precision > 0.9)
+        picked = np.union1d(gain.argmax(), np.flatnonzero(beyond_doubt))
         chosen += picked.tolist()
         explained = left & present[:, picked].any(axis=1)
         holders -= present[explained].sum(axis=0)
@@ -221,7 +223,9 @@ def _cut_chains(batch: pa.RecordBatch) -> Iterator[Columns]:
     yield [np.diff(offsets_of(tags)[offsets]) > 0, features, list_array(tags, offsets)]
 
 
-def fit_tagger(labelled: DataFrame, chains_per_class: int = 6_000, ridge: float = 0.3) -> SpanTagger:
+def fit_tagger(
+    labelled: DataFrame, chains_per_class: int = 6_000, ridge: float = 0.3
+) -> SpanTagger:
     """Learn the field from texts with ``spans``: the code point ranges of their toxic words.
 
     Texts are cut into chains of twelve tokens. At most ``chains_per_class`` with a toxic token and
@@ -229,7 +233,8 @@ def fit_tagger(labelled: DataFrame, chains_per_class: int = 6_000, ridge: float
     token is marked, the tagger finds nothing toxic.
     """
     texts = labelled.select(text_bytes(), F.col("spans").cast(SPANS))
-    chains = map_texts(texts, _cut_chains, "toxic boolean, features array<long>, tags array<boolean>")
+    schema = "toxic boolean, features array<long>, tags array<boolean>"
+    chains = map_texts(texts, _cut_chains, schema)
     sizes = class_sizes(chains, "toxic")
     if True not in sizes:
         return SpanTagger(np.empty(0, np.int64), np.empty(0), -np.inf, 0.0)

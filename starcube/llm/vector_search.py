@@ -118,9 +118,8 @@ def _search_tile(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    return vectors.selectExpr("bigint(vec_id) AS id", "CAST(vector AS array<long>) AS vector").where(
-        "id IS NOT NULL AND forall(vector, component -> component IS NOT NULL)"
-    )
+    typed = vectors.selectExpr("bigint(vec_id) AS id", "CAST(vector AS array<long>) AS vector")
+    return typed.where("id IS NOT NULL AND forall(vector, component -> component IS NOT NULL)")
 
 
 def _tiles(vectors: DataFrame, own: str, blocks: int, other: str, copies: int) -> DataFrame:

@@ -32,14 +32,15 @@ def ranks(tokenizer_dir):
 
 
 def encoder_of(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(session, tokenizer_dir, ranks):
     vocabulary = Vocabulary.from_rank_file(tokenizer_dir / RANK_FILE)
     texts = [*awkward_texts(), *(token.decode(errors="ignore") for token in ranks)]
     found = decode(encode(documents(session, enumerate(texts)), vocabulary), vocabulary).toArrow()
-    assert found["ids"].to_pylist() == list(map(encoder_of(ranks).encode_ordinary, ["", *texts[1:]]))
+    encoder = encoder_of(ranks)
+    assert found["ids"].to_pylist() == [encoder.encode_ordinary(text or "") for text in texts]
     assert found["decoded"].to_pylist() == [(text or "").encode() for text in texts]
 
 

@@ -29,7 +29,7 @@ def test_the_likeness_of_short_texts_is_exact(session):
 
 def test_the_likeness_of_long_texts_is_close_and_covers_their_ends(session):
     text, other = prose(1, 200_000), prose(2, 200_000, "qua xe yi wo pu")
-    pairs = [(text, text[: len(text) * share // 4] + other[: len(other) // 4]) for share in range(5)]
+    pairs = [(text, text[: len(text) * part // 4] + other[: len(other) // 4]) for part in range(5)]
     assert likenesses(session, pairs) == pytest.approx([overlap(*p) for p in pairs], abs=0.15)
 
 

@@ -53,7 +53,8 @@ def test_the_limit_law_of_many_customers_has_the_right_mean(parent):
 
 
 def test_before_any_sweep_the_scores_are_those_of_one_table_per_dish(session):
-    texts = [*ODD_TEXTS, "The cat THE Cat the dog", "la " * 3_000, *(prose(i, 40) for i in range(9))]
+    texts = [*ODD_TEXTS, "The cat THE Cat the dog", "la " * 3_000]
+    texts += [prose(seed, 40) for seed in range(9)]
     rows = [*enumerate(texts), (8, texts[8]), (None, "the cat sat")]
     model = PitmanYor(0.6, 2.0, 0.4, 3.0, chains=2, sweeps=0)
     learned = [text for doc_id, text in rows if doc_id is None or doc_id % 3]
@@ -111,7 +112,7 @@ def test_without_documents_or_without_anything_to_learn_from(session):
     assert tuple(row) == (1, True, 3, 0, 0, 0.0, 0.0, 1.0)
 
 
-def test_the_job_predicts_held_out_texts_better_than_word_counts(session, sample_dir, sample_tables):
+def test_the_job_beats_word_counts_on_held_out_texts(session, sample_dir, sample_tables):
     texts = dict(sample_tables.sql("SELECT doc_id, text FROM documents").fetchall())
     found = by_id(jobs.language_model_scores(session, sample_dir))
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}

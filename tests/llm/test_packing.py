@@ -53,7 +53,8 @@ def test_shards_keep_every_id_and_cut_only_overlong_documents(session):
     assert rows_of(pack_pieces(pieces.repartition(3), 16, shard_pieces=150)) == sorted(found)
 
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, 16).collect()}
-    assert all(row.ids[sum(row.lengths) :] == [0] * (16 - sum(row.lengths)) for row in sequences.values())
+    for row in sequences.values():
+        assert row.ids[sum(row.lengths) :] == [0] * (16 - sum(row.lengths))
     restored = defaultdict(list)
     for piece in sorted(found):
         restored[piece.doc_id] += sequences[piece.sequence_id].ids[piece.offset :][: piece.length]
@@ -69,7 +70,7 @@ def test_odd_pieces_repeated_rows_and_other_columns(session):
     assert pack_pieces(table.limit(0), 6).collect() == []
 
 
-def test_the_job_packs_the_tokenizers_ids_tightly(session, sample_dir, sample_tables, tokenizer_dir):
+def test_the_job_packs_the_right_ids_tightly(session, sample_dir, sample_tables, tokenizer_dir):
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json"))
     doc_ids, texts = zip(*sample_tables.sql("SELECT doc_id, text FROM documents").fetchall())
     encoded = tokenizer.encode_batch(texts, add_special_tokens=False)

@@ -92,7 +92,8 @@ def test_repeated_rows_missing_ids_long_texts_and_other_columns(session):
     opening = " ".join(long_text.split()[:25])
     rows = [(None, opening), (1, long_text), (1, long_text), (2, f"One\n\ntwo {opening}\n three ")]
     found = remove_repeats(with_clutter(documents(session, rows), "n_words", "shared")).collect()
-    assert sorted((row.doc_id or 0, row.n_removed) for row in found) == [(0, 0), (1, 0), (1, 0), (2, 25)]
+    removed = sorted((row.doc_id or 0, row.n_removed) for row in found)
+    assert removed == [(0, 0), (1, 0), (1, 0), (2, 25)]
     assert [row.text for row in found if row.doc_id == 2] == ["One\n\ntwo three "]
     assert all(keeps_clutter(row) and row.shared == "kept" for row in found)
 

@@ -56,7 +56,8 @@ def test_a_very_long_chain_of_extreme_scores_stays_finite():
 
 
 def test_spans_point_at_the_insults_wherever_they_stand(session, model):
-    texts = [f"😀 İ {prose(900, 30)} Zork, grumpfery! ba", f"{prose(901, 200_000)} zork", prose(902, 9_000)]
+    texts = [f"😀 İ {prose(900, 30)} Zork, grumpfery! ba", f"{prose(901, 200_000)} zork"]
+    texts.append(prose(902, 9_000))
     found = score_toxicity(documents(session, enumerate(texts)), model).collect()
     spans = [[row.text[span.start : span.end] for span in row.toxic_spans] for row in found]
     assert spans == [["Zork, grumpfery"], ["zork"], []]

@@ -48,7 +48,8 @@ def test_far_candidates_are_pruned_and_near_ones_never():
 
 @pytest.mark.parametrize("spread", [2, 900], ids=["many ties", "few ties"])
 def test_blocks_give_the_exact_best(session, spread):
-    vectors = list(enumerate(np.random.default_rng(3).integers(-spread, spread, (400, 11)).tolist()))
+    lots = np.random.default_rng(3)
+    vectors = list(enumerate(lots.integers(-spread, spread, (400, 11)).tolist()))
     queries, candidates = (documents(session, rows, SCHEMA) for rows in (vectors[::2], vectors))
     found = top_inner_products(queries, candidates, k=4, block_components=2_000)
     assert rows_of(found) == best_by_brute_force(vectors[::2], vectors, 4)
