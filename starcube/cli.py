@@ -82,7 +82,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.warehouse.startswith("jdbc:"):
         if not args.append:
             raise ValueError("pass --append to add to a database, or use export to replace it")
-        files, catalogue = list_sales_files(spark, args.feed), Catalogue.of(_master_data(spark, args))
+        catalogue = Catalogue.of(_master_data(spark, args))
+        files = list_sales_files(spark, args.feed)
         quarantine = append_to_database(files, catalogue, _database(args.warehouse, args))
     else:
         if FACT_TABLE in Snapshot(spark, args.warehouse) and not (args.append or args.replace):

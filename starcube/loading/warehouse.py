@@ -50,11 +50,11 @@ QUARANTINE = "quarantine"
 LOADED_FILES = "loaded_files"
 LOADED_ROWS = "loaded_rows"
 
-# A delivery is one content under one name.
-DELIVERY = ["file", "digest"]
+# A delivery is one content under one name, in whichever folder.
+DELIVERY = ["file_name", "digest"]
 
 # Columns that tell where a record came from.
-_ORIGIN_TYPES = {"file": "string", "digest": "bigint", "row_id": "bigint"}
+_ORIGIN_TYPES = {"file": "string", "file_name": "string", "digest": "bigint", "row_id": "bigint"}
 
 # The entry of a commit's progress that holds, for each key, the highest id not to be given out.
 _RESERVED_IDS = "reserved_ids"
@@ -117,15 +117,17 @@ def reserve_ids(draft: Draft) -> None:
 def _unseen_files(files: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The listed files that the ledger lacks, each with its ``digest`` and whether that ``is_new``.
 
-    A file with a known name, size and time is not opened. One that was only touched, or copied
-    over itself, is opened once and found not to be new.
+    A file with a known path, size and time is not opened. One that was only touched, copied or
+    moved is opened once and found not to be new.
     """
+    is_first = f"file = min(file) OVER (PARTITION BY {', '.join(DELIVERY)})"
     if LOADED_FILES not in snapshot:
-        return stage(with_digests(files).withColumn("is_new", F.lit(True)))
+        return stage(with_digests(files).withColumn("is_new", F.expr(is_first)))
     ledger = snapshot.table(LOADED_FILES)
     loaded = ledger.selectExpr(*DELIVERY, "false AS is_new").distinct()
     unseen = with_digests(files.join(ledger, list(FILE_COLUMNS), "left_anti"))
-    return stage(unseen.join(loaded, DELIVERY, "left").fillna(True, "is_new"))
+    is_new = F.expr(f"coalesce(is_new, {is_first})")
+    return stage(unseen.join(loaded, DELIVERY, "left").withColumn("is_new", is_new))
 
 
 class Load:
@@ -157,7 +159,7 @@ class Load:
         unseen = _unseen_files(files, draft)
         records = read_sales_files(unseen.where("is_new"))
         load = cls(draft, screen_records(records, catalogue), catalogue, follow_master)
-        load._files = unseen.select(*FILE_COLUMNS, "digest")
+        load._files = unseen.select(*FILE_COLUMNS, *DELIVERY)
         return load
 
     def is_idle(self) -> bool:

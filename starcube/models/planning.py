@@ -74,7 +74,8 @@ def _sum_per_category(
 
 def _evaluate(shops: DataFrame, logs: np.ndarray, targets: np.ndarray) -> _Fit:
     def term(target: np.ndarray, mix: np.ndarray, scale: np.ndarray) -> np.ndarray:
-        return np.column_stack([(target * mix * x).sum(axis=0) for x in (np.log(scale), 1, 1 - mix)])
+        planned = target * mix
+        return np.column_stack([(planned * x).sum(axis=0) for x in (np.log(scale), 1, 1 - mix)])
 
     costs, sums, curvatures = _sum_per_category(shops, logs, term).T
     return _Fit(costs.sum() - targets @ logs, sums, curvatures + 1e-14 * sums)
@@ -132,7 +133,7 @@ def _category_logs(shops: DataFrame, targets: np.ndarray, tolerance: float) -> n
 
 def _shop_rows(cells: DataFrame, latest: int, categories: list[str]) -> DataFrame:
     """Each shop that has a ``target``, with its ``earlier`` units by the slot of their category."""
-    slots = small_table(cells.sparkSession, list(enumerate(categories)), "slot int, category string")
+    slots = small_table(cells.sparkSession, [*enumerate(categories)], "slot int, category string")
     return (
         cells.groupBy("shop", "category")
         .agg(
@@ -141,7 +142,9 @@ def _shop_rows(cells: DataFrame, latest: int, categories: list[str]) -> DataFram
         )
         .join(F.broadcast(slots), "category")
         .groupBy("shop")
-        .agg(F.expr("sum(target) AS target"), F.expr("collect_list(struct(slot, units)) AS earlier"))
+        .agg(
+            F.expr("sum(target) AS target"), F.expr("collect_list(struct(slot, units)) AS earlier")
+        )
         .where("target > 0")
     )
 

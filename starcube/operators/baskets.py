@@ -85,7 +85,9 @@ def _frequent_sets(baskets: DataFrame, singles: DataFrame, *limits: int) -> Data
     return pairs.union(triples).selectExpr(names, "baskets")
 
 
-def frequent_class_sets(star: DataFrame, one_in: int = 500, block_cells: int = 1 << 23) -> DataFrame:
+def frequent_class_sets(
+    star: DataFrame, one_in: int = 500, block_cells: int = 1 << 23
+) -> DataFrame:
     """The pairs and triples of classes in at least one of ``one_in`` baskets, with their lift.
 
     A basket is the set of classes that one shop sold on one day. ``block_cells`` bounds the size

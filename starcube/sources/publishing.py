@@ -251,7 +251,7 @@ class Draft(Snapshot):
         if touched:
             left = {f: sorted(self._files(name, f) - files) for f, files in touched.items()}
             self._relist(name, listing.remnants | left)
-            old = self._scan(name, [f"{f}/{file}" for f, files in touched.items() for file in files])
+            old = self._scan(name, [f"{f}/{file}" for f in touched for file in touched[f]])
             neighbours = old.join(hits, keys.columns, "left_anti")
             self._write(name, neighbours.select(*StructType.fromJson(listing.schema).names))
         return hits.drop(_WRITE, _FILE)

@@ -88,7 +88,7 @@ def test_linking_cities_by_their_own_id_loses_bonn(chain_master):
     assert rows_of(proper.subtract(mistaken).select("shop")) == [("Shop Bonn",)]
 
 
-@pytest.mark.parametrize(("load", "rows"), [(loading.load_warehouse, 2), (loading.merge_records, 1)])
+@pytest.mark.parametrize("load, rows", [(loading.load_warehouse, 2), (loading.merge_records, 1)])
 def test_a_load_that_breaks_a_constraint_publishes_nothing(
     spark, records, chain_catalogue, root, load, rows
 ):
@@ -181,6 +181,8 @@ def test_new_content_under_an_old_name_is_loaded_and_old_content_is_not(
     assert [units_after(2, 1000), units_after(7, 2000), units_after(7, 3000)] == [2, 9, 9]
     # With a known size and time the file is not opened, which a change of its bytes alone shows.
     assert units_after(8, 3000) == 9 and Snapshot(spark, root).version == 3
+    file = file.parent.rename(tmp_path / "moved") / file.name
+    assert units_after(7, 4000) == 9
 
 
 def test_a_late_sale_rewrites_one_file_of_its_month(sliced_spark, stored, chain_master, tmp_path):
@@ -215,7 +217,8 @@ def test_retracting_a_file_leaves_a_load_of_the_others(spark, chain_master, tmp_
     nightly.append_folder(spark, str(feed), chain_master, root)
     published = Snapshot(spark, root)
     assert published.version == 2 and published.table(loading.QUARANTINE).count() == 1
-    assert {row.row_count for row in control_totals(loading.warehouse_of(published)).collect()} == {1}
+    totals = control_totals(loading.warehouse_of(published))
+    assert rows_of(totals.select("row_count")) == [(1,)] * 4
     assert rows_of(published.table("productdim").select("productid", "article")) == [(2, "Radio A")]
 
     (feed / "right.csv").write_text(f"h\n{radio};5;1")
@@ -228,7 +231,10 @@ def test_a_batch_that_repeats_a_stored_key_is_refused_whole(spark, chain_catalog
     rows += [feed_record(row_id, batch_id=2, shop="Shop Bonn") for row_id in (4, 5)]
     before = loading.open_warehouse(spark, root)
     verdicts = guarded.append_batches(input_table(spark, "feed_rows", rows), chain_catalogue, root)
-    assert rows_of(verdicts) == [(1, 2, 0, 0, 1, "refused", 0, 0), (2, 2, 0, 0, 0, "appended", 2, 40)]
+    assert rows_of(verdicts) == [
+        (1, 2, 0, 0, 1, "refused", 0, 0),
+        (2, 2, 0, 0, 0, "appended", 2, 40),
+    ]
 
     after = loading.open_warehouse(spark, root)
     assert set(before.salesfact.inputFiles()) < set(after.salesfact.inputFiles())

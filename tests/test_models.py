@@ -124,7 +124,8 @@ def test_all_of_a_category_s_demand_falls_on_real_articles(spark, data_dirs):
     forecast = forecast_leaf_demand(sales, 7, start).toArrow().to_pandas()
     expected = {(c, day): units for c, day, units in category_days(sales, start, 7).collect()}
     assert forecast.notna().all(axis=None)
-    assert dict(forecast.groupby(["category", "day"]).forecast_units.sum()) == pytest.approx(expected)
+    summed = forecast.groupby(["category", "day"]).forecast_units.sum()
+    assert dict(summed) == pytest.approx(expected)
 
 
 def test_misaligned_facts_score_high(spark, data_dirs):

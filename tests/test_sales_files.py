@@ -57,7 +57,7 @@ def test_random_records_survive_a_round_trip_whole_or_in_pieces(spark, tmp_path,
 
 
 @pytest.mark.parametrize("piece_bytes", [1, 7, 10**7])
-def test_a_last_cr_a_quoted_nul_and_compression_read_alike_at_any_size(spark, tmp_path, piece_bytes):
+def test_a_last_cr_a_quoted_nul_and_gzip_read_alike_at_any_size(spark, tmp_path, piece_bytes):
     content = b"header\r\na;b;c;1;|4\x000|\r\n\r\n;||;|a||;b|\na;b;c;1;5\r"
     (tmp_path / "plain 100%.csv").write_bytes(content)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content))

@@ -145,7 +145,8 @@ def test_streams_split_a_hot_shop(skewed, largest_shares, tmp_path):
 
 def test_many_sought_names_under_one_brand_are_shared_between_tasks(skewed, largest_shares):
     session, shares = skewed.salesfact.sparkSession, largest_shares(spelling, "meet_in_buckets")
-    sought = session.range(20_000).selectExpr("'Markenartikel ' || left(md5(string(id)), 7) AS name")
+    branded = "'Markenartikel ' || left(md5(string(id)), 7) AS name"
+    sought = session.range(20_000).selectExpr(branded)
     found = spelling.names_within(sought, sought.limit(3), max_edits=1)
     assert found.count() == 3 and shares[0] < 0.2
 

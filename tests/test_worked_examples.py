@@ -111,7 +111,8 @@ def test_tied_siblings_share_a_rank_and_a_parent_of_zero_gives_no_share(spark):
 def test_an_article_is_dormant_after_90_days_and_a_return_does_not_wake_it(spark, chain_catalogue):
     sales = [("Radio A", 0, 1), ("Radio;B", 1, 1), ("Radio A", 90, -1), ("Kocher C", 5, -1)]
     facts = [dict(article=article, day=day(n), salesunit=units) for article, n, units in sales]
-    assert rows_of(assortment.dormant_articles(star_of(spark, facts), chain_catalogue.articles)) == [
+    dormant = assortment.dormant_articles(star_of(spark, facts), chain_catalogue.articles)
+    assert rows_of(dormant) == [
         ("Kocher C", "Haushalt", 16, None, None, 0),
         ("Radio A", "Elektronik", 20, day(0), 90, 1),
     ]
@@ -141,7 +142,7 @@ def test_drilling_follows_the_largest_change_and_prefers_places_in_a_tie(spark):
 
 def test_restating_moves_only_members_that_are_still_known(spark, chain_catalogue):
     rows = {
-        "productdim": [(1, "Alt", "F", "K", Decimal(1), "Radio A"), (2, "Alt", "F", "K", 1, "gone")],
+        "productdim": [(1, "Alt", "F", "K", 1, "Radio A"), (2, "Alt", "F", "K", 1, "gone")],
         "locationdim": [(1, "Deutschland", "Mitte", "Berlin", "Shop Berlin")],
         "timedim": [(1, day(0), 1, 2023, 1)],
         "salesfact": [(1, 1, 1, 1, Decimal(5)), (2, 1, 1, 1, Decimal(2))],
