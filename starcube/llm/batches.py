@@ -54,6 +54,18 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def tables_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches regrouped into tables of ``rows`` rows, of which only the last may have fewer."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*pending, batch])
+        full = len(table) - len(table) % rows
+        yield from (table[start : start + rows] for start in range(0, full, rows))
+        pending = table[full:].to_batches() if full < len(table) else []
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def add_columns(
     rows: DataFrame,
     compute: Callable[..., Columns],

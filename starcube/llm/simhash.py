@@ -23,9 +23,9 @@ from xxhash import xxh64_intdigest
 
 from starcube.llm.arrays import count_bits, list_lengths, owners_of, ranges
 from starcube.llm.batches import Columns, add_columns, map_partitions, text_bytes
+from starcube.llm.components import label_components, lowest_connected
 from starcube.llm.scratch import materialize
 from starcube.llm.words import Words
-from starcube.operators.components import connected_components
 from starcube.operators.joins import as_lookup, with_group_figures
 
 
@@ -77,17 +77,6 @@ def _split_crowded(members: DataFrame, distance: int) -> DataFrame:
     return _into_buckets(members.withColumn("bits", F.expr(bits)), masks, "bucket")
 
 
-def _join_trees(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The root of every node once the given pairs of nodes are connected."""
-    while (apart := roots[first] != roots[second]).any():
-        first, second = first[apart], second[apart]
-        lower, higher = np.sort([roots[first], roots[second]], axis=0)
-        np.minimum.at(roots, higher, lower)
-        while not np.array_equal(above := roots[roots], roots):
-            roots = above
-    return roots
-
-
 def _verify(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[Columns]:
     """Compare the members of each bucket, and link every connected group to one of its members."""
     for batch in batches:
@@ -100,7 +89,7 @@ def _verify(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[Column
             near = active[np.bitwise_count(unsigned[active] ^ unsigned[active + gap]) <= distance]
             close.append(members[[near, near + gap]])
         nodes, pairs = np.unique(np.hstack(close), return_inverse=True)
-        roots = _join_trees(np.arange(len(nodes)), *pairs.reshape(2, -1))
+        roots = lowest_connected(len(nodes), *pairs.reshape(2, -1))
         linked = roots != np.arange(len(nodes))
         yield [nodes[linked], nodes[roots[linked]]]
 
@@ -139,7 +128,7 @@ def spanning_links(
         )
         links.append(materialize(map_partitions(small.select("members"), verify, "a long, b long")))
         if crowded.isEmpty():
-            return reduce(DataFrame.union, links).distinct()
+            return reduce(DataFrame.union, links)
         members = materialize(_split_crowded(marked.where("crowded IS NOT NULL"), distance))
 
 
@@ -158,7 +147,7 @@ def near_duplicate_groups(
     hashed = add_simhash(documents.select("doc_id", "text"), shingle, seed)
     rows = materialize(hashed.select("doc_id", "fingerprint"))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    components = connected_components(spanning_links(distinct, distance, **sizes))
+    components = label_components(spanning_links(distinct, distance, **sizes))
     linked = materialize(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
     named = with_group_figures(linked, ["component"], "min(first_id) AS linked_id")
     groups = distinct.join(named.select("fingerprint", "linked_id"), "fingerprint", "left")

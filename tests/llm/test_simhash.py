@@ -7,6 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from starcube.llm import jobs
+from starcube.llm.components import label_components
 from starcube.llm.simhash import (
     add_simhash,
     drop_near_duplicates,
@@ -69,6 +70,17 @@ def test_links_connect_what_all_close_pairs_connect(session, sizes):
     assert groups_of(fingerprints, links) == groups_of(fingerprints, close_pairs(fingerprints))
 
 
+def test_components_are_found_across_tasks(session):
+    lots = random.Random(1)
+    links = [(node, node + 1) for node in range(60)] + [(-1, -node) for node in range(2, 200)]
+    links += [(lots.randrange(100, 300), lots.randrange(100, 300)) for _ in range(90)]
+    lots.shuffle(links)
+    labels = rows_of(label_components(documents(session, links, "a long, b long"), task_links=40))
+    nodes = {node for link in links for node in link}
+    assert len(labels) == len(nodes) and groups_of(nodes, labels) == groups_of(nodes, links)
+    assert len({label for _, label in labels}) == len(set(groups_of(nodes, links).values()))
+
+
 def test_copies_missing_ids_repeated_rows_and_other_columns(session):
     text = prose(1, 2_000)
     rows = [(i, text) for i in range(10, 400)] + [(5, text + " More."), (5, text + " More.")]
