@@ -114,7 +114,7 @@ def reserve_ids(draft: Draft) -> None:
     draft.progress[_RESERVED_IDS] = {d.key: next_free_id(draft, d) - 1 for d in DIMENSIONS}
 
 
-def _unseen_files(files: DataFrame, snapshot: Snapshot) -> DataFrame:
+def unseen_files(files: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The listed files that the ledger lacks, each with its ``digest`` and whether that ``is_new``.
 
     A file with a known path, size and time is not opened. One that was only touched, copied or
@@ -153,10 +153,9 @@ class Load:
 
     @classmethod
     def of_files(
-        cls, draft: Draft, files: DataFrame, catalogue: Catalogue, follow_master: bool = False
+        cls, draft: Draft, unseen: DataFrame, catalogue: Catalogue, follow_master: bool = False
     ) -> Load:
-        """A load of those listed files whose content has not been loaded under their name yet."""
-        unseen = _unseen_files(files, draft)
+        """A load of the new deliveries among ``unseen_files``."""
         records = read_sales_files(unseen.where("is_new"))
         load = cls(draft, screen_records(records, catalogue), catalogue, follow_master)
         load._files = unseen.select(*FILE_COLUMNS, *DELIVERY)

@@ -14,6 +14,8 @@ _ANY_ARTICLE = "*"
 # A family's word frequencies are blended with those of all families, as if from so many articles.
 _SMOOTHING = 10
 
+_BROADCAST_FAMILIES = 100_000
+
 
 def _labelled_features(master: MasterData) -> DataFrame:
     """Each named article with its family, if its chain is whole, and its words and price band."""
@@ -44,6 +46,22 @@ def _feature_counts(articles: DataFrame) -> DataFrame:
     return stage(counts.join(per_feature, "feature").join(per_family, "family"))
 
 
+def _with_feature_counts(articles: DataFrame) -> DataFrame:
+    """Each feature of each article, with the counts of every family that has it.
+
+    The feature that all articles share would be one hot key, so its few counts are broadcast.
+    """
+    counts, is_shared = _feature_counts(articles), F.col("feature") == _ANY_ARTICLE
+    sizes = counts.where(is_shared)
+    if sizes.count() <= _BROADCAST_FAMILIES:
+        sizes = F.broadcast(sizes)
+    features = spread(articles).selectExpr(
+        "*", "size(features) - 1 AS clues", "explode(features) AS feature"
+    )
+    by_clue = features.where(~is_shared).join(counts, "feature")
+    return by_clue.union(features.where(is_shared).join(sizes, "feature"))
+
+
 def classify_articles(master: MasterData) -> DataFrame:
     """Predict every named article's family by naive Bayes, with the prediction's probability.
 
@@ -53,9 +71,7 @@ def classify_articles(master: MasterData) -> DataFrame:
     articles = stage(_labelled_features(master))
     labelled = articles.where("actual_familyid IS NOT NULL").count()
     evidence = (
-        spread(articles)
-        .selectExpr("*", "size(features) - 1 AS clues", "explode(features) AS feature")
-        .join(_feature_counts(articles), "feature")
+        _with_feature_counts(articles)
         .selectExpr(
             "articleid",
             "family",
