@@ -241,7 +241,9 @@ class Draft(Snapshot):
         if not paths:
             return stored.drop(_WRITE)
         for column in set(listing.cluster_by[:1]) & set(keys.columns):
-            bounds = keys.agg(F.min(column), F.max(column)).first()
+            # As text, even a date of the first centuries survives its way through Python.
+            extremes = keys.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+            bounds = (F.lit(text).cast(keys.schema[column].dataType) for text in extremes)
             stored = stored.where(F.col(column).between(*bounds))
         hits = stage(stored.join(keys, keys.columns, "left_semi"))
 

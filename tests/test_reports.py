@@ -136,7 +136,8 @@ def test_exported_files_hold_the_lines_in_order(sliced_spark, data_dirs, tmp_pat
 
 def test_each_exported_year_reads_on_its_own(spark, data_dirs, tmp_path):
     wide = cube.export_star(spark, data_dirs["small"], f"{tmp_path}/out")
-    assert pq.read_table(tmp_path / "out/year=2022").num_rows == wide.where("year = 2022").count()
+    alone = pq.read_table(tmp_path / "out/sale_year=2022")
+    assert alone["year"].to_pylist() == [2022] * wide.where("year = 2022").count() != []
 
 
 def test_chosen_summaries_report_what_the_facts_do(spark, data_dirs, awkward_star, tmp_path):

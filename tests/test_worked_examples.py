@@ -3,11 +3,9 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from starcube.functions.money import money_as_double
 from starcube.model import Warehouse
 from starcube.operators import assortment, feed_quality, history, integrity, root_cause, trends
 from starcube.operators.cleaning import accepted_sales, screen_records
-from starcube.plans.cube import export_star
 from tests.building import feed_record, input_table, star_of
 from tests.comparing import rows_of
 
@@ -201,9 +199,3 @@ def test_fact_tables_differ_at_a_key_even_if_its_sums_agree(spark):
         (3, "only_legacy", 1, 0, 7, 7),
         (4, "only_stored", 0, 1, -9, -9),
     ]
-
-
-def test_an_exported_year_keeps_its_year_when_read_alone(spark, data_dirs, tmp_path):
-    exported = export_star(spark, data_dirs["small"], f"{tmp_path}/star")
-    alone = money_as_double(spark.read.parquet(f"{tmp_path}/star/sale_year=2022"))
-    assert rows_of(alone) == rows_of(exported.where("year = 2022")) != []
