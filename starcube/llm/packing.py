@@ -111,10 +111,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384) ->
         places = (pa.array(p, mask=~fits) for p in (windows * shards + key[0].as_py(), offsets))
         return pa.table([rows["piece"], *places], names=["piece", "sequence_id", "offset"])
 
-    shard = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)).alias("shard")
+    shard = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)).cast("int").alias("shard")
     dealt = pieces.select(shard, "doc_id", "start", "length", F.struct("*").alias("piece"))
     schema = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    packed = dealt.groupBy("shard").applyInArrow(pack, schema)
+    packed = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack, schema)
     return packed.select("piece.*", "sequence_id", "offset")
 
 
