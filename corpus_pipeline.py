@@ -21,7 +21,7 @@ from starcube.llm.substring_dedup import remove_repeats
 from starcube.llm.toxicity import fit_toxicity, score_toxicity
 
 # A text is in a language if that has at least this share of its n-grams.
-LANGUAGE_FROM = 0.3
+LANGUAGE_FROM = 0.5
 
 
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column) -> DataFrame:
