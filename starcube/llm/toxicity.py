@@ -40,6 +40,7 @@ from starcube.runtime import in_all_tasks
 PREFIX_LENGTHS = (4, 5, 6, 7, 8, 10)
 SPANS = "array<struct<start:long,end:long>>"
 _BASE = 0x9E3779B97F4A7C15
+_AGGREGATES = 5
 _CHAIN_TOKENS = 12
 _CUE_CANDIDATES = 4_096
 _SHINGLE_SIZES = (3, 4, 5, 6)
@@ -110,27 +111,40 @@ def _independent(texts: DataFrame) -> DataFrame:
     return materialize(kept.select("text", "toxic"))
 
 
+def _features_by_text(texts: pa.Array) -> list[np.ndarray]:
+    """Each distinct pair of a feature and a text, with its number of uses.
+
+    A beginning that several different words of the text share tells more than one that may be
+    there by chance. It is listed a second time, with the bits of its hash inverted.
+    """
+    tokens = _Tokens(texts)
+    keys = pd.factorize(tokens.features[0])[0] * len(texts) + tokens.text
+    _, first, repeats = np.unique(keys, return_index=True, return_counts=True)
+    features = tokens.features[:, first]
+    kind, word = np.nonzero(np.vstack([repeats > 0, features[1:] != features[0]]))
+    feature, hashes = pd.factorize(features[kind, word])
+    keys = feature * len(texts) + tokens.text[first[word]]
+    pairs, pair, words = np.unique(keys, return_inverse=True, return_counts=True)
+    feature, text = np.divmod(pairs, len(texts))
+    plain = hashes[feature], text, np.bincount(pair, repeats[word]).astype(int)
+    varied = (column[words > 1] for column in (~hashes[feature], text, words - 1))
+    return [np.concatenate(both) for both in zip(plain, varied)]
+
+
 def _count_features(batch: pa.RecordBatch) -> Iterator[Columns]:
     """In how many texts, and how many toxic ones, each feature occurs."""
-    tokens = _Tokens(batch["text"])
-    feature, features = pd.factorize(tokens.features.ravel())
-    pairs = np.sort(feature.reshape(tokens.features.shape) * len(batch) + tokens.text, axis=None)
-    feature, text = np.divmod(pairs[changes(pairs)], len(batch))
+    hashes, text, _ = _features_by_text(batch["text"])
+    feature, features = pd.factorize(hashes)
     is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
-    toxic = np.bincount(feature[is_toxic], minlength=len(features))
-    yield [features, np.bincount(feature), toxic]
+    yield [features, np.bincount(feature), np.bincount(feature[is_toxic], minlength=len(features))]
 
 
 def _count_candidates(texts: pa.Array, candidates: np.ndarray) -> Columns:
-    """Per text, a byte for each candidate: how many tokens have it, up to 255."""
-    tokens = _Tokens(texts)
-    found = pd.Index(candidates).get_indexer(tokens.features.ravel()).reshape(tokens.features.shape)
-    found[1:][tokens.features[1:] == tokens.features[0]] = -1
-    hits = (tokens.text * len(candidates) + found)[found >= 0]
-    cells, counts = np.unique(hits, return_counts=True)
-    uses = np.zeros((len(texts), len(candidates)), np.uint8)
-    uses.flat[cells] = np.minimum(counts, 255)
-    return [[row.tobytes() for row in uses]]
+    """Per text, a byte for each candidate: its uses, up to 255."""
+    hashes, text, counts = _features_by_text(texts)
+    uses = np.zeros((len(texts), len(candidates) + 1), np.uint8)
+    uses[text, pd.Index(candidates).get_indexer(hashes)] = np.minimum(counts, 255)
+    return [[row.tobytes() for row in uses[:, :-1]]]
 
 
 def _choose_cues(uses: np.ndarray, in_clean: np.ndarray, clean: int, evidence: float) -> list[int]:
@@ -158,18 +172,17 @@ def _choose_cues(uses: np.ndarray, in_clean: np.ndarray, clean: int, evidence: f
     return chosen
 
 
-def _cue_spans(texts: pa.Array, toxic: pa.Array, cues: np.ndarray) -> Columns:
+def _cue_spans(texts: pa.Array, cues: np.ndarray) -> Columns:
     tokens = _Tokens(texts)
-    in_toxic = toxic.to_numpy(zero_copy_only=False)[tokens.text]
-    return [tokens.spans(in_toxic & np.isin(tokens.features, cues).any(axis=0))]
+    return [tokens.spans(np.isin(tokens.features, cues).any(axis=0))]
 
 
 def mark_cues(examples: DataFrame, evidence: float = 14.0) -> DataFrame:
     """Add ``spans`` to a bounded sample of texts: the words that account for its label ``toxic``.
 
     A cue is a feature that occurs mostly in toxic texts. It must make the labels ``evidence`` nats
-    likelier, which by default about one feature in a million does by chance. Clean texts get no
-    span, and rows without a label are dropped.
+    likelier, which by default about one feature in a million does by chance. A cue is marked
+    wherever it stands, as one alone may not make a text toxic. Rows without a label are dropped.
     """
     examples = examples.where("toxic IS NOT NULL")
     texts = _independent(examples.select(text_bytes(), "toxic"))
@@ -189,8 +202,8 @@ def mark_cues(examples: DataFrame, evidence: float = 14.0) -> DataFrame:
     listed = rows.toArrow()["uses"].to_pylist()
     uses = np.frombuffer(b"".join(listed), np.uint8).reshape(len(listed), len(candidates))
     cues = candidates[_choose_cues(uses, counted["clean"].to_numpy(), clean, evidence)]
-    mark = partial(_cue_spans, cues=cues)
-    return add_columns(examples, mark, f"spans {SPANS}", text_bytes(), F.col("toxic"))
+    mark = partial(_cue_spans, cues=np.concatenate([cues, ~cues]))
+    return add_columns(examples, mark, f"spans {SPANS}", text_bytes())
 
 
 @dataclass(frozen=True)
@@ -216,10 +229,12 @@ class SpanTagger:
 
 
 def _cut_chains(batch: pa.RecordBatch) -> Iterator[Columns]:
+    """A word that is repeated in a row counts once, or a few texts of spam would outweigh all."""
     tokens = _Tokens(batch["text"])
-    tags = tokens.inside(batch["spans"])
-    offsets = np.append(np.flatnonzero(ranges(0, tokens.counts) % _CHAIN_TOKENS == 0), len(tags))
-    features = list_array(tokens.features.T.ravel(), offsets * len(tokens.features))
+    kept = changes(tokens.text, tokens.features[0])
+    tags, places = tokens.inside(batch["spans"])[kept], ranges(0, np.bincount(tokens.text[kept]))
+    offsets = np.append(np.flatnonzero(places % _CHAIN_TOKENS == 0), len(tags))
+    features = list_array(tokens.features.T[kept].ravel(), offsets * len(tokens.features))
     yield [np.diff(offsets_of(tags)[offsets]) > 0, features, list_array(tags, offsets)]
 
 
@@ -255,16 +270,20 @@ def fit_tagger(
 
 
 def _aggregate(tokens: _Tokens, marginals: np.ndarray) -> np.ndarray:
-    """Per text: 1, its highest marginal, and the amount and the density of likely toxic tokens.
+    """Per text: 1, its highest marginal, and the variety, amount and density of its toxic words.
 
-    Marginals are squared, so that the faint ones of a very long text do not add up to much.
+    Faint marginals are left out, as those of a very long text would add up.
     """
-    texts = len(tokens.counts)
+    likely = np.flatnonzero(marginals > 0.05)
+    order = np.lexsort([-marginals[likely], tokens.features[0, likely], tokens.text[likely]])
+    likely = likely[order]
+    text, marginal, texts = tokens.text[likely], marginals[likely], len(tokens.counts)
     highest = np.zeros(texts)
-    np.maximum.at(highest, tokens.text, marginals)
-    amount = np.bincount(tokens.text, marginals**2, texts)
+    np.maximum.at(highest, text, marginal)
+    variety = np.bincount(text, marginal * changes(text, tokens.features[0, likely]), texts)
+    amount = np.bincount(text, marginal, texts)
     per_thousand = 1000 * amount / (tokens.counts + 1)
-    return np.column_stack([np.ones(texts), highest, np.log1p(amount), np.log1p(per_thousand)])
+    return np.column_stack([np.ones(texts), highest, *np.log1p([variety, amount, per_thousand])])
 
 
 def _list_aggregates(texts: pa.Array, tagger: SpanTagger) -> Columns:
@@ -322,7 +341,7 @@ def fit_toxicity(
     measured = add_columns(examples, aggregate, "inputs array<double>", text_bytes())
     rows = sorted(measured.select("toxic", "inputs").collect())
     toxic = np.array([row.toxic for row in rows], int)
-    inputs = np.array([row.inputs for row in rows]).reshape(-1, 4)
+    inputs = np.array([row.inputs for row in rows]).reshape(-1, _AGGREGATES)
     shares = np.array([sizes.get(False, 0), sizes.get(True, 0)]) / max(sum(sizes.values()), 1)
     weights = len(rows) * shares / np.bincount(toxic, minlength=2).clip(1)
     return ToxicityModel(tagger, _fit_rising_curve(inputs, toxic, weights[toxic]))
