@@ -5,12 +5,13 @@ The insults here are invented words that stand in for real ones.
 
 import itertools
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from starcube.llm import crf, jobs
-from starcube.llm.toxicity import SPANS, ToxicityModel, fit_tagger, fit_toxicity, score_toxicity
+from starcube.llm.toxicity import SPANS, fit_tagger, fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, keeps_clutter, prose, with_clutter
 
 ENDINGS = ["", "ling", "ish", "o", "ster", "y", "ard", "head", "bag", "nik"]
@@ -69,12 +70,12 @@ def test_a_companion_of_insults_is_learned_but_not_the_words_of_a_copied_text(se
     assert [row.toxic_spans for row in score_toxicity(table, model).collect()] == [[(3, 8)], []]
 
 
-def test_a_word_is_judged_by_its_neighbours(session):
+def test_a_word_is_judged_by_its_neighbours(session, model):
     rows = [(f"zork face {prose(i, 8)}", [{"start": 0, "end": 9}]) for i in range(40)]
     rows += [(f"{prose(i, 3)} face {prose(-i, 5)}", None) for i in range(80)]
     tagger = fit_tagger(documents(session, rows, f"text string, spans {SPANS}"))
     table = documents(session, enumerate(["ba zork face ke", "ba nice face ke"]))
-    found = score_toxicity(table, ToxicityModel(tagger, np.zeros(4))).collect()
+    found = score_toxicity(table, replace(model, tagger=tagger)).collect()
     assert [row.toxic_spans for row in found] == [[(3, 12)], []]
 
 
