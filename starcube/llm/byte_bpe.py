@@ -11,6 +11,7 @@ import base64
 import json
 import string
 import struct
+import unicodedata
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
@@ -32,6 +33,17 @@ from starcube.llm.batches import Columns, add_columns, text_bytes
 # The pre-tokens of byte-level vocabularies: merges never cross from one match to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# tiktoken and tokenizers read that pattern by Unicode 16. These are the letters and digits that it
+# has beyond Unicode 15, which is as far as Python's own tables are sure to go.
+_RECENT_LETTERS_AND_DIGITS = regex.compile(
+    r"[\u1C89-\u1C8A\uA7CB-\uA7CD\uA7DA-\uA7DC\U000105C0-\U000105F3\U00010D40-\U00010D65"
+    r"\U00010D6F-\U00010D85\U00010EC2-\U00010EC4\U00011380-\U00011389\U0001138B\U0001138E"
+    r"\U00011390-\U000113B5\U000113B7\U000113D1\U000113D3\U000116D0-\U000116E3"
+    r"\U00011BC0-\U00011BE0\U00011BF0-\U00011BF9\U00013460-\U000143FA\U00016100-\U0001611D"
+    r"\U00016130-\U00016139\U00016D40-\U00016D6C\U00016D70-\U00016D79\U00018CFF"
+    r"\U0001CCF0-\U0001CCF9\U0001E5D0-\U0001E5ED\U0001E5F0-\U0001E5FA\U0002EBF0-\U0002EE5D]"
+)
+
 # The usual byte alphabet: visible Latin-1 bytes stand for themselves, the others follow from 256.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN = sorted(set(range(256)) - set(_VISIBLE))
@@ -133,6 +145,19 @@ def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return binary_array(ids.astype("<i4").view(np.uint8), 4 * offsets)
 
 
+def _stand_ins(text: str) -> dict[int, str]:
+    """For each character that came after Unicode 16, as many bytes of neither letter nor digit.
+
+    The ``regex`` module knows later versions, and would join such a character to a word.
+    """
+    return {
+        ord(character): "\0" * len(character.encode())
+        for character in set(text)
+        if unicodedata.category(character) == "Cn"
+        and not _RECENT_LETTERS_AND_DIGITS.match(character)
+    }
+
+
 class _Codec:
     """A task's encoder and decoder, which load the model when they are first used.
 
@@ -179,8 +204,11 @@ class _Codec:
         """The bytes of each match of the pattern, a special string being one match."""
         split = regex.compile(SPLIT_PATTERN).findall
         texts = [chunk.decode(errors="surrogateescape") for chunk in chunks.to_numpy(False)]
+        joined = " ".join(texts)
+        if stand_ins := _stand_ins(joined):
+            texts = [text.translate(stand_ins) for text in texts]
         found = map(split, texts)
-        if present := list(filter(" ".join(texts).__contains__, self._specials)):
+        if present := list(filter(joined.__contains__, self._specials)):
             around = regex.compile(r"(\L<specials>)", specials=present)
             parts = chain.from_iterable(map(around.split, texts))
             found = ([part] if part in self._specials else split(part) for part in parts)
@@ -247,9 +275,10 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -
 
     They are a list or, if ``packed``, bytes with one little-endian 32-bit integer for each.
 
-    A null or empty text has no ids, and bytes that are not UTF-8 are encoded like punctuation.
-    Of equally ranked merges the leftmost comes first. Repeated rows get equal ids. Other columns
-    pass through, one called ``ids`` is replaced, and an empty table stays empty.
+    A null or empty text has no ids. Bytes that are not UTF-8 and characters that Unicode 16 lacks
+    are encoded like punctuation. Of equally ranked merges the leftmost comes first. Repeated rows
+    get equal ids. Other columns pass through, one called ``ids`` is replaced, and an empty table
+    stays empty.
     """
     compute = partial(_Codec(vocabulary).encode, packed=packed)
     schema = "ids binary" if packed else "ids array<int>"

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+from itertools import batched, chain
 
 import numpy as np
 import pytest
@@ -53,6 +54,19 @@ def test_ids_are_those_of_a_tokenizer_file(session, tokenizer_dir):
     assert found["decoded"].to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_a_letter_digit_or_neither_as_for_tiktoken(session):
+    """Only within a pre-token can the probe merge with the first byte of the next character."""
+    probes = [probe + bytes([byte]) for probe in (b"a", b"1") for byte in range(256)]
+    ranks = BYTES | {token: rank for rank, token in enumerate(probes, start=256)}
+    # The planes from 4 on hold no letter or digit.
+    characters = map(chr, chain(range(0xD800), range(0xE000, 0x40000)))
+    texts = ["".join(f"a{c} 1{c} " for c in some) for some in batched(characters, 512)]
+    found = encode(documents(session, enumerate(texts)), Vocabulary(serialize_model(ranks)))
+    expected = encoder_of(ranks).encode_ordinary_batch(texts)
+    pairs = zip(texts, found.toArrow()["ids"].to_pylist(), expected, strict=True)
+    assert [hex(ord(text[1])) for text, ids, wanted in pairs if ids != wanted] == []
+
+
 def test_merges_go_by_rank_then_from_the_left_and_a_listed_word_is_one_token(session):
     ranks = BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"xyz": 259}
     texts = ["abc", "aaa", "xyz", "xyzz"]
