@@ -118,21 +118,31 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384) ->
     return packed.select("piece.*", "sequence_id", "offset")
 
 
-def assemble_sequences(packed: DataFrame, capacity: int, padding_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``, with its ``ids`` padded to ``capacity``.
+def assemble_sequences(
+    packed: DataFrame, capacity: int, padding_id: int = 0, keep_powers_of_two: bool = False
+) -> DataFrame:
+    """One row per ``sequence_id``, with its ``ids``, listed or packed, padded to ``capacity``.
 
-    ``doc_ids`` and ``lengths`` list its pieces in order, for a trainer's attention mask.
+    With ``keep_powers_of_two``, a sequence whose length is one gets no padding, for trainers that
+    batch by length. ``doc_ids`` and ``lengths`` list the pieces in order, for the attention mask.
+
+    Pieces without a sequence are left out, other columns are dropped, and an empty table stays
+    empty. A group has ``capacity`` ids at most.
     """
     in_order = "sort_array(collect_list(struct(offset, doc_id, length, ids))) AS pieces"
-    padding = f"array_repeat({padding_id}, {capacity} - size(ids))"
+    missing = f"IF({keep_powers_of_two} AND bit_count(filled) = 1, 0, int({capacity} - filled))"
+    ids = f"concat(flatten(pieces.ids), array_repeat({padding_id}, {missing}))"
+    if isinstance(packed.schema["ids"].dataType, BinaryType):
+        filler = padding_id.to_bytes(4, "little", signed=True).hex()
+        padding = f"unhex(repeat('{filler}', {missing}))"
+        ids = f"concat(reduce(pieces.ids, X'', (head, piece) -> concat(head, piece)), {padding})"
     return (
         packed.where("sequence_id IS NOT NULL")
         .groupBy("sequence_id")
-        .agg(F.expr(in_order))
-        .withColumn("ids", F.flatten("pieces.ids"))
+        .agg(F.expr(in_order), F.expr("sum(length) AS filled"))
         .selectExpr(
             "sequence_id",
-            f"concat(ids, {padding}) AS ids",
+            f"{ids} AS ids",
             "pieces.doc_id AS doc_ids",
             "pieces.length AS lengths",
         )

@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -70,6 +71,21 @@ def test_odd_pieces_repeated_rows_and_other_columns(session):
     assert pack_pieces(table.limit(0), 6).collect() == []
 
 
+@pytest.mark.parametrize("kind", ["array<int>", "binary"])
+def test_a_sequence_may_stay_short_at_a_power_of_two(session, kind):
+    def stored(*ids):
+        return np.array(ids, "<i4").tobytes() if kind == "binary" else list(ids)
+
+    rows = [(1, stored(1, 2, 3, 4, 5)), (2, stored(6, 7)), (3, stored(8, 70_000))]
+    encoded = documents(session, rows, f"doc_id long, ids {kind}")
+    packed = pack_pieces(cut_into_pieces(encoded, 6), 6)
+    five = stored(1, 2, 3, 4, 5, -1)
+    for keep, four in [(True, stored(6, 7, 8, 70_000)), (False, stored(6, 7, 8, 70_000, -1, -1))]:
+        sequences = assemble_sequences(packed, 6, padding_id=-1, keep_powers_of_two=keep)
+        assert [row.ids for row in sequences.sort("sequence_id").collect()] == [five, four]
+    assert assemble_sequences(packed.limit(0), 6).collect() == []
+
+
 def test_the_job_packs_the_right_ids_tightly(session, sample_dir, sample_tables, tokenizer_dir):
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json"))
     doc_ids, texts = zip(*sample_tables.sql("SELECT doc_id, text FROM documents").fetchall())
