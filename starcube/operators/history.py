@@ -11,10 +11,10 @@ from starcube.model import LOCATION, PRODUCT, Dimension, Warehouse
 from starcube.operators.dimensions import add_surrogate_key
 from starcube.operators.joins import as_lookup, with_group_figures
 from starcube.operators.star import star_join, totals_by
-from starcube.runtime import run_together, stage
+from starcube.runtime import checkpoint, run_together, stage
 
 _PLACE = ("land", "region", "state")
-_IDS_PER_BLOCK = 1_000_000
+_WHOLE_PLACE = f"struct({', '.join(_PLACE)})"
 
 
 def surviving_ids(members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -47,38 +47,56 @@ def dimension_changes(
     return existing.unionByName(inserted.withColumn("action", F.lit("inserted")))
 
 
-def _merge_equal_neighbours(entries: DataFrame, *scope: str) -> DataFrame:
-    """Merge consecutive entries with the same place within each scope, and number the results."""
-    in_order = f"OVER (PARTITION BY {', '.join(scope)} ORDER BY first_locationid NULLS LAST)"
-    place = f"struct({', '.join(_PLACE)})"
-    return (
-        entries.withColumn("moved", F.expr(f"NOT {place} <=> lag({place}) {in_order}"))
-        .withColumn("version", F.expr(f"int(count_if(moved) {in_order})"))
-        .groupBy(*scope, "version", *_PLACE)
-        .agg(
-            F.expr("min(first_locationid) AS first_locationid"),
-            F.expr("max(last_locationid) AS last_locationid"),
-            F.expr("bool_or(is_current) AS is_current"),
-        )
+def _merge_versions(entries: DataFrame, *scope: str) -> DataFrame:
+    return entries.groupBy(*scope, "version", *_PLACE).agg(
+        F.expr("min(first_locationid) AS first_locationid"),
+        F.expr("max(last_locationid) AS last_locationid"),
+        F.expr("bool_or(is_current) AS is_current"),
+    )
+
+
+def _versions_by_slice(entries: DataFrame) -> DataFrame:
+    """Cut the ordered entries into even slices, and number each shop's versions within a slice."""
+    in_order = "OVER (PARTITION BY shop, slice ORDER BY first_locationid NULLS LAST)"
+    sliced = entries.repartitionByRange("shop", F.asc_nulls_last("first_locationid"))
+    numbered = (
+        checkpoint(sliced.withColumn("slice", F.spark_partition_id()))
+        .withColumn("moved", F.expr(f"NOT {_WHOLE_PLACE} <=> lag({_WHOLE_PLACE}) {in_order}"))
+        .withColumn("version", F.expr(f"count_if(moved) {in_order}"))
     )
+    return _merge_versions(numbered, "shop", "slice")
 
 
 def location_dim_history(locations: DataFrame, current_shops: DataFrame) -> DataFrame:
     """Versions of where each shop belonged: its stored rows in id order, then today's place.
 
-    Loads that appended a row per sale leave a busy shop with very many rows. They are therefore
-    merged within blocks of ids first, and only the remainder across a whole shop.
+    Loads that appended a row per sale leave a busy shop with very many rows, and with as many
+    versions if two places share its name. Versions are therefore numbered within range slices, and
+    only one row per slice meets the other slices of its shop.
     """
     stored = locations.selectExpr(
         *LOCATION.attributes,
-        f"locationid div {_IDS_PER_BLOCK} AS block",
         "locationid AS first_locationid",
         "locationid AS last_locationid",
         "false AS is_current",
     )
     today = current_shops.selectExpr(*LOCATION.attributes, "true AS is_current")
-    entries = _merge_equal_neighbours(stored, "shop", "block")
-    return _merge_equal_neighbours(entries.unionByName(today, allowMissingColumns=True), "shop")
+    versions = _versions_by_slice(stored.unionByName(today, allowMissingColumns=True))
+
+    # A slice that opens where the one before it closed continues that one's last version.
+    by_slice = "OVER (PARTITION BY shop ORDER BY slice)"
+    shifts = (
+        versions.groupBy("shop", "slice")
+        .agg(
+            F.expr(f"min_by({_WHOLE_PLACE}, version) AS opening"),
+            F.expr(f"max_by({_WHOLE_PLACE}, version) AS closing"),
+            F.expr("count(*) AS held"),
+        )
+        .withColumn("begun", F.expr(f"held - int(opening <=> lag(closing) {by_slice})"))
+        .selectExpr("struct(shop, slice) AS part", f"sum(begun) {by_slice} - held AS shift")
+    )
+    shifted = versions.join(shifts, F.expr("struct(shop, slice) = part"))
+    return _merge_versions(shifted.withColumn("version", F.expr("int(version + shift)")), "shop")
 
 
 def _with_current(members: DataFrame, current: DataFrame, leaf: str, *levels: str) -> DataFrame:

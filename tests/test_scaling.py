@@ -214,3 +214,19 @@ def test_versions_of_a_shop_continue_across_blocks_of_ids(spark):
         (2, "B", 999_999, 5_000_000, False),
         (3, "A", 5_000_001, 9 * 10**9, True),
     ]
+
+
+def test_a_shop_that_keeps_moving_is_numbered_in_many_tasks(skewed):
+    stored = skewed.salesfact.sparkSession.range(30_000).selectExpr(
+        "id AS locationid",
+        "'L' AS land",
+        "string(id div 3 % 2) AS region",
+        "'S' AS state",
+        "'busy' AS shop",
+    )
+    versions = history.location_dim_history(stored, stored.where("locationid = 29999"))
+    assert rows_of(versions.drop("shop", "land", "state")) == [
+        (n + 1, str(n % 2), 3 * n, 3 * n + 2, n == 9_999) for n in range(10_000)
+    ]
+    tasks = versions.select(F.spark_partition_id(), F.hash("*")).toArrow()[0]
+    assert tasks.to_pandas().value_counts(normalize=True).max() < 0.2
