@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcube.model import Warehouse
+from starcube.models import recommendation
 from starcube.models.anomalies import score_suspicious_facts
 from starcube.models.classification import classify_articles
 from starcube.models.elasticity import price_elasticity
@@ -21,7 +22,7 @@ from starcube.models.segments import segment_shops
 from starcube.operators import approximate
 from starcube.operators.approximate import stratified_sample
 from starcube.plans.inputs import read_star
-from starcube.runtime import stage
+from starcube.runtime import small_table, stage
 from tests.building import feed_record, input_table, star_of
 from tests.comparing import rows_of
 
@@ -171,6 +172,40 @@ def test_a_shop_is_offered_its_peers_articles_before_the_best_sellers_elsewhere(
     assert rows_of(offers.where("shop = 'new'").select("article")) == [("skates",), ("skis",)]
 
 
+def _history_of(spark, ranges):
+    facts = [{"shop": shop, "article": name} for shop, names in ranges.items() for name in names]
+    return sales_history(star_of(spark, facts), 2024)
+
+
+def _random_ranges(shops, articles):
+    lots, chances = np.random.default_rng(0), 1 / np.sqrt(np.arange(1, articles + 1))
+    drawn = (lots.random(articles) < chances * lots.choice([1, 2, 8]) for _ in range(shops))
+    return {f"shop {n}": set(map(str, np.flatnonzero(row))) for n, row in enumerate(drawn)}
+
+
+def _nearest_shops(ranges, shop):
+    overlaps = {other: len(ranges[shop] & ranges[other]) for other in ranges if other != shop}
+    ranked = sorted((-n * n / len(ranges[other]), other) for other, n in overlaps.items() if n)
+    return [other for _, other in ranked[:4]]
+
+
+def test_general_stores_do_not_hide_a_shop_s_nearest_peers(spark):
+    ranges = {f"north {n}": ["sledge", "skis", "skates"] for n in range(4)}
+    ranges |= {f"south {n}": ["surfboard", "snorkel"] for n in range(9)} | {"new": ["sledge"]}
+    ranges |= {f"general {n}": ranges["north 0"] + ranges["south 0"] for n in range(8)}
+    offers = recommend_articles(_history_of(spark, ranges), count=2)
+    assert rows_of(offers.where("shop = 'new'").select("article")) == [("skates",), ("skis",)]
+
+
+@pytest.mark.parametrize("block_entries", [40, 10_000])
+def test_peers_are_those_found_by_comparing_all_shops(spark, monkeypatch, block_entries):
+    monkeypatch.setattr(recommendation, "_BLOCK_ENTRIES", block_entries)
+    ranges = _random_ranges(30, 25) | {"apart": {"sold nowhere else"}}
+    sold = [(shop, name) for shop, names in ranges.items() for name in names]
+    peers = recommendation._peers(small_table(spark, sold, "shop string, article string"))
+    assert rows_of(peers) == sorted((s, peer) for s in ranges for peer in _nearest_shops(ranges, s))
+
+
 def test_imputation_learns_a_shop_s_discount_but_not_from_the_test_month(spark, chain_catalogue):
     rows = [feed_record(n) for n in range(60)]
     rows += [feed_record(100 + n, shop="Shop Bonn", profit_raw="15") for n in range(40)]
