@@ -206,6 +206,31 @@ def test_peers_are_those_found_by_comparing_all_shops(spark, monkeypatch, block_
     assert rows_of(peers) == sorted((s, peer) for s in ranges for peer in _nearest_shops(ranges, s))
 
 
+def test_peers_vouch_for_their_least_popular_articles_too(spark):
+    staples = [f"staple {n}" for n in range(50)]
+    ranges = {f"north {n}": [*staples, "skis"] for n in range(4)} | {"wide": staples}
+    ranges |= {f"south {n}": ["surfboard"] for n in range(9)}
+    offers = recommend_articles(_history_of(spark, ranges), count=1).where("shop = 'wide'")
+    share = 4 / sum(map(len, ranges.values()))
+    assert rows_of(offers.select("article", "score")) == [("skis", pytest.approx(share))]
+
+
+def test_offers_are_those_found_by_scoring_every_unsold_article(spark, monkeypatch):
+    monkeypatch.setattr(recommendation, "_SHOPS_PER_SALT", 2)
+    ranges = _random_ranges(30, 150)
+    assortment = set().union(*ranges.values())
+    ranges["nearly all"] = set(sorted(assortment)[2:])
+    entries = sum(map(len, ranges.values()))
+    shares = {a: sum(a in names for names in ranges.values()) / entries for a in assortment}
+    offers = recommend_articles(_history_of(spark, ranges), count=3).sort("place").collect()
+    for shop, sold in ranges.items():
+        peers = [ranges[peer] for peer in _nearest_shops(ranges, shop)]
+        scores = {a: shares[a] * (1 + sum(a in p for p in peers)) / 5 for a in assortment - sold}
+        found = {row.article: row.score for row in offers if row.shop == shop}
+        assert list(found.values()) == pytest.approx(sorted(scores.values(), reverse=True)[:3])
+        assert found == pytest.approx({article: scores[article] for article in found})
+
+
 def test_imputation_learns_a_shop_s_discount_but_not_from_the_test_month(spark, chain_catalogue):
     rows = [feed_record(n) for n in range(60)]
     rows += [feed_record(100 + n, shop="Shop Bonn", profit_raw="15") for n in range(40)]
