@@ -42,7 +42,6 @@ SPANS = "array<struct<start:long,end:long>>"
 _BASE = 0x9E3779B97F4A7C15
 _AGGREGATES = 5
 _CHAIN_TOKENS = 12
-_CUE_CANDIDATES = 4_096
 _SHINGLE_SIZES = (3, 4, 5, 6)
 
 
@@ -139,23 +138,27 @@ def _count_features(batch: pa.RecordBatch) -> Iterator[Columns]:
     yield [features, np.bincount(feature), np.bincount(feature[is_toxic], minlength=len(features))]
 
 
-def _count_candidates(texts: pa.Array, candidates: np.ndarray) -> Columns:
-    """Per text, a byte for each candidate: its uses, up to 255."""
+def _list_candidates(texts: pa.Array, candidates: pd.Index) -> Columns:
+    """Per text, the numbers of the candidates in it, and whether each is used more than once."""
     hashes, text, counts = _features_by_text(texts)
-    uses = np.zeros((len(texts), len(candidates) + 1), np.uint8)
-    uses[text, pd.Index(candidates).get_indexer(hashes)] = np.minimum(counts, 255)
-    return [[row.tobytes() for row in uses[:, :-1]]]
+    candidate = candidates.get_indexer(hashes)
+    found = np.flatnonzero(candidate >= 0)
+    found = found[np.argsort(text[found], kind="stable")]
+    offsets = offsets_of(np.bincount(text[found], minlength=len(texts)))
+    return [list_array(candidate[found], offsets), list_array(counts[found] > 1, offsets)]
 
 
-def _choose_cues(uses: np.ndarray, in_clean: np.ndarray, clean: int, evidence: float) -> list[int]:
+def _choose_cues(uses: pa.Table, in_clean: np.ndarray, clean: int, evidence: float) -> list[int]:
     """Pick the candidates that best explain the toxic texts still left, until none does.
 
     ``uses`` has a row per toxic text. Candidates beyond doubt are all taken at once, so that one
     is not passed over because it mostly stands beside another.
     """
-    chosen, present = [], uses > 0
-    left, holders = np.ones(len(uses), bool), present.sum(axis=0)
-    emphasis = (uses > 1).sum(axis=0)
+    lists = [uses[name].combine_chunks() for name in ("candidates", "repeated")]
+    candidate, repeated = (column.flatten().to_numpy(zero_copy_only=False) for column in lists)
+    text, tally = owners_of(list_lengths(lists[0])), partial(np.bincount, minlength=len(in_clean))
+    chosen, left = [], np.ones(len(uses), bool)
+    holders, emphasis = tally(candidate), tally(candidate[repeated])
     while left.any() and holders.any():
         precision = holders / (holders + in_clean).clip(1)
         lift = precision * (left.sum() + clean) / left.sum()
@@ -165,10 +168,9 @@ def _choose_cues(uses: np.ndarray, in_clean: np.ndarray, clean: int, evidence: f
         beyond_doubt = (gain > 2 * evidence) & (precision > 0.9)
         picked = np.union1d(gain.argmax(), np.flatnonzero(beyond_doubt))
         chosen += picked.tolist()
-        explained = left & present[:, picked].any(axis=1)
-        holders -= present[explained].sum(axis=0)
-        emphasis -= (uses[explained] > 1).sum(axis=0)
-        left &= ~explained
+        left[text[np.isin(candidate, picked)]] = False
+        text, candidate, repeated = [column[left[text]] for column in (text, candidate, repeated)]
+        holders, emphasis = tally(candidate), tally(candidate[repeated])
     return chosen
 
 
@@ -183,6 +185,7 @@ def mark_cues(examples: DataFrame, evidence: float = 14.0) -> DataFrame:
     A cue is a feature that occurs mostly in toxic texts. It must make the labels ``evidence`` nats
     likelier, which by default about one feature in a million does by chance. A cue is marked
     wherever it stands, as one alone may not make a text toxic. Rows without a label are dropped.
+    Every feature is weighed that is in several toxic texts, over twice as many as clean ones.
     """
     examples = examples.where("toxic IS NOT NULL")
     texts = _independent(examples.select(text_bytes(), "toxic"))
@@ -192,15 +195,15 @@ def mark_cues(examples: DataFrame, evidence: float = 14.0) -> DataFrame:
         .groupBy("feature")
         .agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(texts - toxic) AS clean"))
         .where("toxic > 1 AND toxic > 2 * clean")
-        .orderBy(F.expr("2 * clean - toxic"), "feature")
-        .limit(_CUE_CANDIDATES)
+        .selectExpr("feature", "clean", "2 * clean - toxic AS doubt")
         .toArrow()
+        .sort_by([("doubt", "ascending"), ("feature", "ascending")])
     )
     candidates = counted["feature"].to_numpy()
-    count = partial(_count_candidates, candidates=candidates)
-    rows = add_columns(texts.where("toxic"), count, "uses binary", F.col("text")).select("uses")
-    listed = rows.toArrow()["uses"].to_pylist()
-    uses = np.frombuffer(b"".join(listed), np.uint8).reshape(len(listed), len(candidates))
+    find = partial(_list_candidates, candidates=pd.Index(candidates))
+    schema = "candidates array<int>, repeated array<boolean>"
+    rows = add_columns(texts.where("toxic"), find, schema, F.col("text"))
+    uses = rows.select("candidates", "repeated").toArrow()
     cues = candidates[_choose_cues(uses, counted["clean"].to_numpy(), clean, evidence)]
     mark = partial(_cue_spans, cues=np.concatenate([cues, ~cues]))
     return add_columns(examples, mark, f"spans {SPANS}", text_bytes())

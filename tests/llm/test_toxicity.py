@@ -5,13 +5,14 @@ The insults here are invented words that stand in for real ones.
 
 import itertools
 import random
+import string
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from starcube.llm import crf, jobs
-from starcube.llm.toxicity import SPANS, fit_tagger, fit_toxicity, score_toxicity
+from starcube.llm.toxicity import SPANS, fit_tagger, fit_toxicity, mark_cues, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, keeps_clutter, prose, with_clutter
 
 ENDINGS = ["", "ling", "ish", "o", "ster", "y", "ard", "head", "bag", "nik"]
@@ -70,6 +71,18 @@ def test_a_companion_of_insults_is_learned_but_not_the_words_of_a_copied_text(se
     assert [row.toxic_spans for row in score_toxicity(table, model).collect()] == [[(3, 8)], []]
 
 
+def test_a_rare_insult_is_marked_beside_many_hundreds_of_commoner_ones(session):
+    # Made up for the test: random letters stand in for a large vocabulary of insults.
+    lots = random.Random(0)
+    common = ["".join(lots.choices(string.ascii_lowercase, k=12)) for _ in range(700)]
+    rows = [(" ".join(lots.sample(common, len(common))), True) for _ in range(40)]
+    rows += [(f"zork {prose(i, 20)}", True) for i in range(12)]
+    rows += [(prose(i, 20), False) for i in range(300)]
+    marked = mark_cues(documents(session, rows, "text string, toxic boolean")).collect()
+    assert [row.spans for row in marked if row.text.startswith("zork ")] == [[(0, 4)]] * 12
+    assert all(bool(row.spans) == row.toxic for row in marked)
+
+
 def test_a_word_is_judged_by_its_neighbours(session, model):
     rows = [(f"zork face {prose(i, 8)}", [{"start": 0, "end": 9}]) for i in range(40)]
     rows += [(f"{prose(i, 3)} face {prose(-i, 5)}", None) for i in range(80)]
