@@ -11,7 +11,9 @@ import pytest
 
 from starcube import runtime
 from starcube.model import LEAF, Position
+from starcube.models import recommendation
 from starcube.operators import lattice
+from starcube.plans.inputs import read_star
 from starcube.plans.listing import JOBS
 from starcube.sources.tables import read_warehouse
 from tests import awkward_data
@@ -81,3 +83,11 @@ def test_hot_members_are_summed_in_steps_to_the_same_totals(spark, tables, stage
     found = report.selectExpr("double(total_profit)", "total_units", *members, "grouping_id")
     assert rows_of(found) == rows_of(JOBS["sales_rollup"](spark, tables, LEAF))
     assert len(steps) == 4
+
+
+def test_blocks_of_shops_are_paired_without_being_copied(spark, tables, staged):
+    steps = staged(recommendation, spark)
+    peers = recommendation._peers(read_star(spark, tables).select("shop", "article").distinct())
+    plan = _plan(steps[-1])
+    assert "Generate" not in plan and plan.count("Exchange") <= 1
+    assert peers.count() == 4 * 37
