@@ -18,7 +18,7 @@ from starcube.model import LEAF, LOCATION, PRODUCT, Dimension
 from starcube.models.forecasting import category_forecasts
 from starcube.operators.cleaning import add_calendar
 from starcube.operators.crosstab import units_by
-from starcube.operators.joins import with_group_figures
+from starcube.operators.joins import as_lookup
 from starcube.operators.ordering import rank_in_groups, repeat_rows
 from starcube.operators.star import purchases
 from starcube.runtime import checkpoint, run_together, stage
@@ -34,6 +34,15 @@ _POPULARITY_WEIGHT = 30
 # has sold, its range therefore takes in this many of the category's most popular ones.
 _POPULAR_PER_SOLD = 2
 
+# A category's articles are handed out by rank, in blocks with one bit of a bigint for each.
+_BLOCK_RANKS = 64
+_BLOCK = f"1 + rank div {_BLOCK_RANKS} AS block"
+_BIT = f"int(rank % {_BLOCK_RANKS})"
+
+# Short keys for a shop's part of a category, and for an article.
+_SHELF = ["shop_number", "category"]
+_ARTICLE = ["category", "rank"]
+
 
 def category_days(sales: DataFrame, first_day: date, days: int) -> DataFrame:
     """Daily ``category_units``: the month's forecast, spread over its days by their weekdays."""
@@ -65,10 +74,33 @@ def _recent_members(ranges: DataFrame, dimension: Dimension) -> DataFrame:
     return stage(members.select("*", "newest.*").select(*dimension.levels, "recent"))
 
 
-def _scaled_to_sales(pairs: DataFrame, group: list[str]) -> DataFrame:
-    """Scale the ``rate`` of each group's pairs so that they add up to its recent units."""
-    scaled = with_group_figures(pairs, group, "sum(recent) / sum(rate) AS factor")
-    return stage(scaled.withColumn("rate", F.expr("rate * factor")).drop("factor"))
+def _popular_blocks(sold: DataFrame, shelves: DataFrame) -> DataFrame:
+    """The blocks of ranks within each shelf's ``depth``, with a bit ``taken`` per sold article."""
+    reach = shelves.selectExpr(*_SHELF, f"1 + depth div {_BLOCK_RANKS} AS blocks")
+    taken = sold.groupBy(*_SHELF, F.expr(_BLOCK)).agg(
+        F.expr(f"bit_or(shiftleft(1L, {_BIT})) AS taken")
+    )
+    blocks = repeat_rows(reach, "blocks", "block").join(taken, [*_SHELF, "block"], "left")
+    return stage(blocks.selectExpr(*_SHELF, "block", "coalesce(taken, 0) AS taken"))
+
+
+def _pairs(
+    sold: DataFrame, blocks: DataFrame, shelves: DataFrame, articles: DataFrame
+) -> DataFrame:
+    """Each shelf's sold and popular articles, with ``recent`` units and the columns of both.
+
+    The unsold ones, which are most, are unpacked after the joins and so are never shuffled.
+    """
+    listed = F.collect_list(F.struct(*articles.drop("category").columns)).alias("listed")
+    packed = articles.groupBy("category", F.expr(_BLOCK)).agg(listed)
+    unsold = (
+        blocks.join(shelves, _SHELF)
+        .join(as_lookup(packed), ["category", "block"])
+        .selectExpr("*", "inline(listed)", "0D AS recent")
+        .where(f"rank <= depth AND bit_get(taken, {_BIT}) = 0")
+    )
+    known = sold.join(shelves, _SHELF).join(articles, _ARTICLE)
+    return known.union(unsold.select(*known.columns))
 
 
 def _leaf_shares(sales: DataFrame, first_day: date) -> DataFrame:
@@ -84,38 +116,42 @@ def _leaf_shares(sales: DataFrame, first_day: date) -> DataFrame:
     shops, articles = run_together(sales.sparkSession, *summaries)
     ranked = rank_in_groups(articles, ["category"], [F.desc("recent"), "article"], "recent")
     popularity = stage(
-        ranked.selectExpr(
+        ranked.where("article IS NOT NULL").selectExpr(
             *PRODUCT.levels,
             "rank",
             "group_weight AS category_recent",
             "recent / group_weight AS appeal",
         )
     )
-    shelf = ["shop", "category"]
-    sold = ranges.groupBy("shop", "article").agg(F.expr("sum(recent) AS recent"))
-    sold = stage(sold.join(popularity, "article").select(*shelf, "article", "appeal", "recent"))
-    depths = sold.groupBy(*shelf).agg(F.expr(f"{_POPULAR_PER_SOLD} * count(*) AS depth"))
-    popular = repeat_rows(depths, "depth", "rank").join(popularity, ["category", "rank"])
-    pairs = stage(
-        sold.union(popular.selectExpr(*shelf, "article", "appeal", "0D"))
-        .groupBy(*shelf, "article", "appeal")
+    shops = stage(shops.drop("recent").withColumn("shop_number", F.monotonically_increasing_id()))
+    sold = stage(
+        ranges.select("shop", "article", "recent")
+        .join(shops, "shop")
+        .join(popularity, "article")
+        .groupBy(*_SHELF, "rank")
         .agg(F.expr("sum(recent) AS recent"))
     )
+    shelves = stage(
+        sold.groupBy(*_SHELF).agg(
+            F.expr(f"{_POPULAR_PER_SOLD} * count(*) AS depth"), F.expr("sum(recent) AS shop_recent")
+        )
+    )
+    pairs = partial(_pairs, sold, _popular_blocks(sold, shelves))
 
     # What the shop would sell of an article if it had no preferences within the category, moved
     # towards what it did sell the more evidence there is.
     expected = "shop_recent * appeal"
     rate = f"{expected} * (recent + {_POPULARITY_WEIGHT}) / ({expected} + {_POPULARITY_WEIGHT})"
-    rated = with_group_figures(pairs, shelf, "sum(recent) AS shop_recent")
-    rated = stage(rated.selectExpr(*shelf, "article", "recent", f"{rate} AS rate"))
-    # Sharing out each shop's demand alone would overrate the articles that many shops have.
-    rated = _scaled_to_sales(_scaled_to_sales(rated, ["article"]), shelf)
-    return (
-        rated.select("shop", "article", "rate")
-        .join(popularity, "article")
-        .join(shops, "shop")
-        .withColumn("share", F.expr("rate / category_recent"))
-    )
+    # Sharing out each shop's demand alone would overrate the articles that many shops have. The
+    # rates are scaled to add up to the recent units of each article, and then of each shelf.
+    factor = F.expr(f"sum(recent) / sum({rate}) AS article_factor")
+    factors = pairs(shelves, popularity).groupBy(*_ARTICLE).agg(factor)
+    popularity = stage(popularity.join(factors, _ARTICLE))
+    factor = F.expr(f"sum(recent) / sum({rate} * article_factor) AS shelf_factor")
+    factors = pairs(shelves, popularity).groupBy(*_SHELF).agg(factor)
+    shelves = stage(shelves.join(factors, _SHELF).join(shops, "shop_number"))
+    share = f"{rate} * article_factor * shelf_factor / category_recent"
+    return pairs(shelves, popularity).withColumn("share", F.expr(share))
 
 
 def forecast_leaf_demand(

@@ -11,13 +11,13 @@ import pytest
 
 from starcube import runtime
 from starcube.model import LEAF, Position
-from starcube.models import recommendation
+from starcube.models import recommendation, restocking
 from starcube.operators import lattice
 from starcube.plans.inputs import read_star
 from starcube.plans.listing import JOBS
 from starcube.sources.tables import read_warehouse
 from tests import awkward_data
-from tests.building import feed_record, write_tables
+from tests.building import feed_record, star_of, write_tables
 from tests.comparing import rows_of
 
 ROWS = 1200
@@ -91,3 +91,14 @@ def test_blocks_of_shops_are_paired_without_being_copied(spark, tables, staged):
     plan = _plan(steps[-1])
     assert "Generate" not in plan and plan.count("Exchange") <= 1
     assert peers.count() == 4 * 37
+
+
+def test_popular_articles_are_forecast_without_being_stored_per_shop(spark, staged):
+    names = [f"item {n:03}" for n in range(200)]
+    facts = [{"shop": "wide", "article": a, "salesunit": 900 - 4 * n} for n, a in enumerate(names)]
+    facts += [{"shop": "narrow", "article": name} for name in names[2::3]]
+    steps = staged(restocking, spark)
+    forecast = restocking.forecast_leaf_demand(star_of(spark, facts), days=1)
+    offered = sorted({*names[2::3], *names[: 2 * len(names[2::3])]})
+    assert rows_of(forecast.where("shop = 'narrow'").select("article")) == [(a,) for a in offered]
+    assert max(rows.count() for rows in steps) == len(facts)
