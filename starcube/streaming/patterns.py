@@ -70,8 +70,12 @@ def _without_a_sale(returns: DataFrame, spans: DataFrame, days: int) -> DataFram
 
     The sales of one block cover, without a gap, the time from the first to ``days`` after the last.
     """
+    # Few sales are ever refunded. Hashes set the others aside; the values themselves then decide.
+    sought = stage(returns.select(F.xxhash64(*_DEAL).alias("sought")).distinct())
+    is_sought = F.expr("xxhash64(shop, article, -salesunit, -profit) = sought")
     covers = (
-        spans.groupBy(*_DEAL, "block")
+        spans.join(sought, is_sought, "left_semi")
+        .groupBy(*_DEAL, "block")
         .agg(F.expr("min(first_sale) AS first_sale"), F.expr("max(last_sale) AS last_sale"))
         .selectExpr(
             "shop",
@@ -107,7 +111,7 @@ def flag_unmatched_returns(records: DataFrame, root: str, days: int = 30) -> Dat
             .groupBy(*_DEAL, "block")
             .agg(F.expr("min(received_at) AS first_sale"), F.expr("max(received_at) AS last_sale"))
         )
-        draft.append(SALE_SPANS, spans, ["block"])
+        draft.append(SALE_SPANS, spans, ["block"], rebalance=False)
         draft.declare(UNMATCHED_RETURNS, arrived.schema, ["block"])
 
         # A sale can match only the returns of its own block and of the next.

@@ -16,6 +16,7 @@ from starcube.operators import lattice
 from starcube.plans.inputs import read_star
 from starcube.plans.listing import JOBS
 from starcube.sources.tables import read_warehouse
+from starcube.streaming import patterns
 from tests import awkward_data
 from tests.building import feed_record, star_of, write_tables
 from tests.comparing import rows_of
@@ -102,3 +103,17 @@ def test_popular_articles_are_forecast_without_being_stored_per_shop(spark, stag
     offered = sorted({*names[2::3], *names[: 2 * len(names[2::3])]})
     assert rows_of(forecast.where("shop = 'narrow'").select("article")) == [(a,) for a in offered]
     assert max(rows.count() for rows in steps) == len(facts)
+
+
+def test_sales_that_no_return_mirrors_are_set_aside_before_they_are_shuffled(spark):
+    deal = ("'shop' AS shop", "string(id) AS article", "0 AS block")
+    noon = "TIMESTAMP_NTZ '1970-01-01 12:00:00'"
+    spans = spark.range(100).selectExpr(
+        *deal, "1 AS salesunit", "2.50 AS profit", f"{noon} AS first_sale", f"{noon} AS last_sale"
+    )
+    returns = spark.range(99, 101).selectExpr(
+        *deal, "-1 AS salesunit", "-2.50 AS profit", f"{noon} AS received_at"
+    )
+    unmatched = patterns._without_a_sale(returns, spans, 30)
+    assert re.search(r"(?s)HashAggregate.*LeftSemi", _plan(unmatched))
+    assert rows_of(unmatched.select("article")) == [("100",)]
