@@ -15,7 +15,7 @@ from starcube.models import recommendation, restocking
 from starcube.operators import lattice
 from starcube.plans.inputs import read_star
 from starcube.plans.listing import JOBS
-from starcube.sources.tables import read_warehouse
+from starcube.sources.tables import read_table, read_warehouse
 from starcube.streaming import patterns
 from tests import awkward_data
 from tests.building import feed_record, star_of, write_tables
@@ -117,3 +117,34 @@ def test_sales_that_no_return_mirrors_are_set_aside_before_they_are_shuffled(spa
     unmatched = patterns._without_a_sale(returns, spans, 30)
     assert re.search(r"(?s)HashAggregate.*LeftSemi", _plan(unmatched))
     assert rows_of(unmatched.select("article")) == [("100",)]
+
+
+@pytest.fixture
+def coarse_spark(spark, tables, monkeypatch):
+    """A session that has one task per scan and shuffle, and takes the fact and feed for large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tasks = max(16, 2 * spark.sparkContext.defaultParallelism)
+    large = [read_table(spark, tables, name).schema for name in ("salesfact", "feed_rows")]
+    frame, count = type(session.range(0)), type(session.range(0)).count
+
+    # Other sessions run jobs meanwhile, so the library's bound itself has to stay as it is.
+    def magnified(rows):
+        is_input = rows.sparkSession is session and rows.schema in large
+        return tasks * runtime._ROWS_PER_TASK if is_input else count(rows)
+
+    monkeypatch.setattr(frame, "count", magnified)
+    return session
+
+
+def _largest_file(folder):
+    return max(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
+def test_no_task_sorts_more_than_its_share_of_the_exported_star(coarse_spark, tables, tmp_path):
+    assert JOBS["export_star"](coarse_spark, tables, f"{tmp_path}/out").count() == ROWS
+    assert _largest_file(tmp_path) < ROWS / 4
+    assert coarse_spark.conf.get("spark.sql.shuffle.partitions") == "1"
