@@ -148,3 +148,8 @@ def test_no_task_sorts_more_than_its_share_of_the_exported_star(coarse_spark, ta
     assert JOBS["export_star"](coarse_spark, tables, f"{tmp_path}/out").count() == ROWS
     assert _largest_file(tmp_path) < ROWS / 4
     assert coarse_spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_no_task_sums_more_than_its_share_of_a_chosen_summary(coarse_spark, tables, tmp_path):
+    choice = JOBS["choose_summary_tables"](coarse_spark, tables, 1, str(tmp_path)).first()
+    assert _largest_file(tmp_path) < choice.cells / 4
