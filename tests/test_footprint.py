@@ -153,3 +153,9 @@ def test_no_task_sorts_more_than_its_share_of_the_exported_star(coarse_spark, ta
 def test_no_task_sums_more_than_its_share_of_a_chosen_summary(coarse_spark, tables, tmp_path):
     choice = JOBS["choose_summary_tables"](coarse_spark, tables, 1, str(tmp_path)).first()
     assert _largest_file(tmp_path) < choice.cells / 4
+
+
+def test_summaries_for_a_report_are_summed_in_many_tasks(coarse_spark, tables, tmp_path):
+    report = JOBS["rollup_from_summaries"](coarse_spark, tables, count=1, output=str(tmp_path))
+    assert report.where("grouping_id = 7").first().total_units == ROWS
+    assert len(list(tmp_path.rglob("*.parquet"))) > 4
