@@ -39,7 +39,7 @@ def score_suspicious_facts(star: DataFrame, threshold: float = 8) -> DataFrame:
         )
     )
     values = list(_MIN_SPREADS)
-    fitted = MedianEffects(facts, values, [["shop"], ["article"], ["class", "week"]]).predict(facts)
+    fitted = MedianEffects(facts, values, [["shop"], ["article"], ["class", "week"]]).fitted
     deviations = (f"percentile_approx(abs({value} - usual_{value}), 0.5)" for value in values)
     rate_spread, units_spread = (
         max(_MAD_TO_SIGMA * (deviation or 0), _MIN_SPREADS[value])

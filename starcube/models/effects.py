@@ -20,6 +20,7 @@ class MedianEffects:
 
     A factor is a list of columns, such as ``["shop"]`` or ``["class", "week"]``. Each takes one
     aggregation with mergeable sketches over what the factors before it left unexplained.
+    ``fitted`` is what ``predict`` gives for the rows of the fit, without joining them all again.
     """
 
     def __init__(
@@ -29,9 +30,14 @@ class MedianEffects:
         levels = rows.selectExpr(*(f"coalesce({self._median(value)}, 0D)" for value in values))
         self._levels = dict(zip(values, levels.first()))
         self._effects: list[tuple[list[str], DataFrame]] = []
+        self.fitted = self._with_levels(rows)
         for factor in factors:
-            effects = self.predict(rows).groupBy(*factor).agg(*map(self._effect, values))
-            self._effects.append((list(factor), stage(effects)))
+            if len(self._effects) > 1:
+                # Every later pass would otherwise repeat the joins so far, with their shuffles.
+                self.fitted = stage(self.fitted)
+            effects = stage(self.fitted.groupBy(*factor).agg(*map(self._effect, values)))
+            self._effects.append((list(factor), effects))
+            self.fitted = self._shifted(self.fitted, list(factor), effects)
 
     @staticmethod
     def _median(expression: str) -> str:
@@ -41,14 +47,20 @@ class MedianEffects:
         trust = f"pow(count({value}), 2) / (pow(count({value}), 2) + {_PRIOR_ROWS**2})"
         return F.expr(f"{self._median(f'{value} - usual_{value}')} * {trust} AS effect_{value}")
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``usual_<value>`` for each value. A member that was not in the fit has no effect."""
-        rows = rows.withColumns({f"usual_{v}": F.lit(level) for v, level in self._levels.items()})
+    def _with_levels(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({f"usual_{v}": F.lit(level) for v, level in self._levels.items()})
+
+    def _shifted(self, rows: DataFrame, factor: list[str], effects: DataFrame) -> DataFrame:
         shifted = {
             f"usual_{value}": F.expr(f"usual_{value} + coalesce(effect_{value}, 0)")
             for value in self._values
         }
+        rows = rows.join(effects, factor, "left").withColumns(shifted)
+        return rows.drop(*(f"effect_{value}" for value in self._values))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``usual_<value>`` for each value. A member that was not in the fit has no effect."""
+        rows = self._with_levels(rows)
         for factor, effects in self._effects:
-            rows = rows.join(effects, factor, "left").withColumns(shifted)
-            rows = rows.drop(*(f"effect_{value}" for value in self._values))
+            rows = self._shifted(rows, factor, effects)
         return rows

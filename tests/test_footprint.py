@@ -11,7 +11,7 @@ import pytest
 
 from starcube import runtime
 from starcube.model import LEAF, Position
-from starcube.models import recommendation, restocking
+from starcube.models import anomalies, recommendation, restocking
 from starcube.operators import lattice
 from starcube.plans.inputs import read_star
 from starcube.plans.listing import JOBS
@@ -159,3 +159,8 @@ def test_summaries_for_a_report_are_summed_in_many_tasks(coarse_spark, tables, t
     report = JOBS["rollup_from_summaries"](coarse_spark, tables, count=1, output=str(tmp_path))
     assert report.where("grouping_id = 7").first().total_units == ROWS
     assert len(list(tmp_path.rglob("*.parquet"))) > 4
+
+
+def test_scoring_does_not_repeat_the_joins_of_the_fit(spark, tables):
+    scores = anomalies.score_suspicious_facts(read_star(spark, tables))
+    assert _plan(scores).count("Join ") == 1 and scores.count() == ROWS
