@@ -164,3 +164,8 @@ def test_summaries_for_a_report_are_summed_in_many_tasks(coarse_spark, tables, t
 def test_scoring_does_not_repeat_the_joins_of_the_fit(spark, tables):
     scores = anomalies.score_suspicious_facts(read_star(spark, tables))
     assert _plan(scores).count("Join ") == 1 and scores.count() == ROWS
+
+
+def test_no_task_compares_more_than_its_share_of_a_backfill(coarse_spark, tables, tmp_path):
+    assert JOBS["stream_drop_resent_records"](coarse_spark, tables, str(tmp_path)).count() == ROWS
+    assert _largest_file(tmp_path) < ROWS / 8
