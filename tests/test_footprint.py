@@ -169,3 +169,8 @@ def test_scoring_does_not_repeat_the_joins_of_the_fit(spark, tables):
 def test_no_task_compares_more_than_its_share_of_a_backfill(coarse_spark, tables, tmp_path):
     assert JOBS["stream_drop_resent_records"](coarse_spark, tables, str(tmp_path)).count() == ROWS
     assert _largest_file(tmp_path) < ROWS / 8
+
+
+def test_no_task_sorts_more_than_its_share_of_the_leaf_rollup(coarse_spark, tables, tmp_path):
+    lines = JOBS["export_sorted_leaf_rollup"](coarse_spark, tables, f"{tmp_path}/out").count()
+    assert _largest_file(tmp_path) < lines / 4
