@@ -15,6 +15,7 @@ from starcube.models import anomalies, recommendation, restocking
 from starcube.operators import lattice
 from starcube.plans.inputs import read_star
 from starcube.plans.listing import JOBS
+from starcube.sources.sales_files import list_sales_files
 from starcube.sources.tables import read_table, read_warehouse
 from starcube.streaming import patterns
 from tests import awkward_data
@@ -174,3 +175,12 @@ def test_no_task_compares_more_than_its_share_of_a_backfill(coarse_spark, tables
 def test_no_task_sorts_more_than_its_share_of_the_leaf_rollup(coarse_spark, tables, tmp_path):
     lines = JOBS["export_sorted_leaf_rollup"](coarse_spark, tables, f"{tmp_path}/out").count()
     assert _largest_file(tmp_path) < lines / 4
+
+
+def test_listing_more_files_takes_no_more_tasks(spark, tmp_path):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.maxPartitionBytes", "512k")
+    for number in range(3 * cores):
+        (tmp_path / f"{number}.csv").write_text("header")
+    listed = list_sales_files(session, str(tmp_path))
+    assert listed.rdd.getNumPartitions() <= cores and listed.count() == 3 * cores
