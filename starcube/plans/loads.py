@@ -31,7 +31,7 @@ from starcube.plans.inputs import (
     read_sales,
     read_star,
 )
-from starcube.runtime import run_together, stage
+from starcube.runtime import run_together, stage, tasks_sized_for
 from starcube.sources.publishing import Draft, Snapshot
 from starcube.sources.sales_files import land_files, list_sales_files, with_file_id
 from starcube.sources.tables import read_master_data, read_table, read_warehouse, write_table
@@ -146,10 +146,11 @@ def merge_feed_into_warehouse(
     """Upsert the feed's sales into a published copy of the stored warehouse."""
     root, stored = output_folder(spark, output), read_warehouse(spark, data_dir)
     summed = replace(stored, salesfact=dimensions.sum_facts(stored.salesfact))
-    catalogue, _ = run_together(
-        spark, partial(read_catalogue, spark, data_dir), partial(_copy_once, summed, root)
-    )
-    added = loading.merge_records(read_records(spark, data_dir), catalogue, root)
+    with tasks_sized_for(read_records(spark, data_dir), stored.salesfact):
+        catalogue, _ = run_together(
+            spark, partial(read_catalogue, spark, data_dir), partial(_copy_once, summed, root)
+        )
+        added = loading.merge_records(read_records(spark, data_dir), catalogue, root)
     return money_as_double(loading.describe_merge(added, loading.open_warehouse(spark, root)))
 
 

@@ -154,13 +154,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 @contextmanager
-def tasks_sized_for(table: DataFrame) -> Iterator[None]:
-    """Give the scans and shuffles that run in a block more tasks as a stored table grows.
+def tasks_sized_for(*tables: DataFrame) -> Iterator[None]:
+    """Give the scans and shuffles that run in a block more tasks as the largest stored table grows.
 
     Spark sizes tasks by compressed bytes. A row of a few bytes there takes hundreds once it has
     its names and is sorted or grouped, so such tasks fill their memory and spill.
     """
-    spark, tasks = table.sparkSession, 1 + table.count() // _ROWS_PER_TASK
+    spark = tables[0].sparkSession
+    tasks = 1 + max(table.count() for table in tables) // _ROWS_PER_TASK
     settings = {
         "spark.sql.files.minPartitionNum": str(tasks),
         "spark.sql.shuffle.partitions": str(max(tasks, shuffle_partitions(spark))),

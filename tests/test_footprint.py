@@ -141,6 +141,10 @@ def coarse_spark(spark, tables, monkeypatch):
     return session
 
 
+def _writing_tasks(folder):
+    return {path.name.split("-")[1] for path in folder.rglob("*.parquet")}
+
+
 def _largest_file(folder):
     return max(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
 
@@ -184,3 +188,8 @@ def test_listing_more_files_takes_no_more_tasks(spark, tmp_path):
         (tmp_path / f"{number}.csv").write_text("header")
     listed = list_sales_files(session, str(tmp_path))
     assert listed.rdd.getNumPartitions() <= cores and listed.count() == 3 * cores
+
+
+def test_a_merge_sums_the_facts_in_many_tasks(coarse_spark, tables, tmp_path):
+    JOBS["merge_feed_into_warehouse"](coarse_spark, tables, str(tmp_path))
+    assert len(_writing_tasks(tmp_path / "salesfact")) > 4
