@@ -17,7 +17,7 @@ from starcube.plans.inputs import read_star
 from starcube.plans.listing import JOBS
 from starcube.sources.sales_files import list_sales_files
 from starcube.sources.tables import read_table, read_warehouse
-from starcube.streaming import patterns
+from starcube.streaming import patterns, replay
 from tests import awkward_data
 from tests.building import feed_record, star_of, write_tables
 from tests.comparing import rows_of
@@ -193,3 +193,17 @@ def test_listing_more_files_takes_no_more_tasks(spark, tmp_path):
 def test_a_merge_sums_the_facts_in_many_tasks(coarse_spark, tables, tmp_path):
     JOBS["merge_feed_into_warehouse"](coarse_spark, tables, str(tmp_path))
     assert len(_writing_tasks(tmp_path / "salesfact")) > 4
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_reject_monitor"]
+)
+def test_no_task_sorts_more_than_its_share_into_deliveries(
+    coarse_spark, tables, tmp_path, monkeypatch, name
+):
+    def folder(session, label):
+        return str(tmp_path) if session is coarse_spark else runtime.new_folder(session, label)
+
+    monkeypatch.setattr(replay, "new_folder", folder)
+    JOBS[name](coarse_spark, tables)
+    assert len(_writing_tasks(tmp_path)) > coarse_spark.sparkContext.defaultParallelism
