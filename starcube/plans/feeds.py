@@ -18,7 +18,7 @@ from starcube.plans.inputs import (
     read_sales,
     read_screened,
 )
-from starcube.runtime import stage
+from starcube.runtime import stage, tasks_sized_for
 from starcube.sources import sales_files
 from starcube.sources.tables import read_master_data, write_table
 
@@ -145,7 +145,8 @@ def split_rejected_sales(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the accepted sales, and quarantine the other records with their first fault."""
-    written = _write_outcomes(read_screened(spark, data_dir), output_folder(spark, output))
+    with tasks_sized_for(read_records(spark, data_dir)):
+        written = _write_outcomes(read_screened(spark, data_dir), output_folder(spark, output))
     return written.where("outcome = 'quarantine'").select("row_id", "reject_reason", *FEED_FIELDS)
 
 

@@ -207,3 +207,8 @@ def test_no_task_sorts_more_than_its_share_into_deliveries(
     monkeypatch.setattr(replay, "new_folder", folder)
     JOBS[name](coarse_spark, tables)
     assert len(_writing_tasks(tmp_path)) > coarse_spark.sparkContext.defaultParallelism
+
+
+def test_no_task_sorts_more_than_its_share_by_outcome(coarse_spark, tables, tmp_path):
+    JOBS["split_rejected_sales"](coarse_spark, tables, f"{tmp_path}/out")
+    assert _largest_file(tmp_path) < ROWS / 4
