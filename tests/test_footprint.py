@@ -196,7 +196,7 @@ def test_a_merge_sums_the_facts_in_many_tasks(coarse_spark, tables, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_reject_monitor", "stream_shop_sessions"]
+    "name", ["stream_reject_monitor", "stream_shop_sessions", "stream_trending_articles"]
 )
 def test_no_task_sorts_more_than_its_share_into_deliveries(
     coarse_spark, tables, tmp_path, monkeypatch, name
