@@ -8,7 +8,7 @@ from starcube.functions.money import money_as_double
 from starcube.model import LOCATION, PRODUCT
 from starcube.operators import assortment, baskets, history, root_cause, trends
 from starcube.operators.master_data import flatten_locations, flatten_products, is_sound
-from starcube.plans.inputs import read_star
+from starcube.plans.inputs import read_star, tasks_sized_for_facts
 from starcube.sources.tables import read_master_data, read_warehouse
 
 
@@ -75,7 +75,8 @@ def daily_sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_change_by_drilling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each land's latest yearly change in profit down to a shop and an article."""
-    return money_as_double(root_cause.explain_change_by_drilling(read_star(spark, data_dir)))
+    with tasks_sized_for_facts(spark, data_dir):
+        return money_as_double(root_cause.explain_change_by_drilling(read_star(spark, data_dir)))
 
 
 def restate_by_current_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from starcube import runtime
 from starcube.model import LEAF, Position
 from starcube.models import anomalies, recommendation, restocking
-from starcube.operators import lattice
+from starcube.operators import lattice, root_cause
 from starcube.plans.inputs import read_star
 from starcube.plans.listing import JOBS
 from starcube.sources.sales_files import list_sales_files
@@ -212,3 +212,17 @@ def test_no_task_sorts_more_than_its_share_into_deliveries(
 def test_no_task_sorts_more_than_its_share_by_outcome(coarse_spark, tables, tmp_path):
     JOBS["split_rejected_sales"](coarse_spark, tables, f"{tmp_path}/out")
     assert _largest_file(tmp_path) < ROWS / 4
+
+
+def test_the_cells_of_a_change_are_summed_in_many_tasks(coarse_spark, tables, monkeypatch):
+    tasks = []
+
+    def watched(rows):
+        kept = runtime.checkpoint(rows)
+        if rows.sparkSession is coarse_spark:
+            tasks.append(kept.rdd.getNumPartitions())
+        return kept
+
+    monkeypatch.setattr(root_cause, "checkpoint", watched)
+    assert JOBS["explain_change_by_drilling"](coarse_spark, tables).count() == 7
+    assert tasks[0] > 4
