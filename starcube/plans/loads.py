@@ -128,7 +128,8 @@ def replace_warehouse_restart(
     }
     sights = []
     for name, action in stages.items():
-        action()
+        with tasks_sized_for(records, read_table(spark, data_dir, FACT_TABLE)):
+            action()
         totals = integrity.control_totals(loading.open_warehouse(spark, root))
         sights.append(totals.selectExpr(f"'{name}' AS stage", "*"))
     return money_as_double(reduce(DataFrame.union, sights))

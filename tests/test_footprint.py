@@ -226,3 +226,10 @@ def test_the_cells_of_a_change_are_summed_in_many_tasks(coarse_spark, tables, mo
     monkeypatch.setattr(root_cause, "checkpoint", watched)
     assert JOBS["explain_change_by_drilling"](coarse_spark, tables).count() == 7
     assert tasks[0] > 4
+
+
+def test_a_refresh_writes_tightly_packed_facts_from_many_tasks(coarse_spark, tables, tmp_path):
+    JOBS["replace_warehouse_restart"](coarse_spark, tables, str(tmp_path))
+    facts = tmp_path / "salesfact"
+    codec = pq.read_metadata(next(facts.rglob("*.parquet"))).row_group(0).column(0).compression
+    assert len(_writing_tasks(facts)) > 4 and codec == "ZSTD"
