@@ -233,3 +233,33 @@ def test_a_refresh_writes_tightly_packed_facts_from_many_tasks(coarse_spark, tab
     facts = tmp_path / "salesfact"
     codec = pq.read_metadata(next(facts.rglob("*.parquet"))).row_group(0).column(0).compression
     assert len(_writing_tasks(facts)) > 4 and codec == "ZSTD"
+
+
+def _in_one_task(spark, count):
+    """Ids that one of many tasks holds, as in the scan of a single large row group."""
+    cores = spark.sparkContext.defaultParallelism
+    return spark.range(0, count * cores, numPartitions=cores).where(f"id < {count}")
+
+
+def _per_trigger(rows, order, measure, root, deliveries=replay.DELIVERIES):
+    """What ``measure`` gives for the rows of each trigger of a backfill."""
+    seen = []
+
+    def job(stream):
+        writer = stream.writeStream.option("checkpointLocation", f"{root}/_stream")
+        return writer.foreachBatch(lambda arrived, _: seen.append(measure(arrived)))
+
+    replay.replay_table(rows, order, job, deliveries)
+    return seen
+
+
+def test_a_large_row_group_reaches_a_trigger_in_bounded_tasks(spark, tmp_path):
+    def task_sizes(arrived):
+        tasks = arrived.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        return [size for _, size in tasks.collect()]
+
+    count = 2 * runtime._ROWS_PER_TASK + 1
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "8")
+    [sizes] = _per_trigger(_in_one_task(session, count), "id", task_sizes, tmp_path, 1)
+    assert sum(sizes) == count and max(sizes) <= runtime._ROWS_PER_TASK
