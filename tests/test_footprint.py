@@ -263,3 +263,17 @@ def test_a_large_row_group_reaches_a_trigger_in_bounded_tasks(spark, tmp_path):
     session.conf.set("spark.sql.files.minPartitionNum", "8")
     [sizes] = _per_trigger(_in_one_task(session, count), "id", task_sizes, tmp_path, 1)
     assert sum(sizes) == count and max(sizes) <= runtime._ROWS_PER_TASK
+
+
+def test_deliveries_are_written_as_read_without_being_sorted(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "10")
+
+    def folder(owner, label):
+        return str(tmp_path) if owner is session else runtime.new_folder(owner, label)
+
+    monkeypatch.setattr(replay, "new_folder", folder)
+    latest_first = _in_one_task(session, 90).selectExpr("-id AS turn")
+    assert sum(_per_trigger(latest_first, "turn", lambda rows: rows.count(), tmp_path)) == 90
+    oldest = min(tmp_path.rglob("*.parquet"), key=lambda path: path.stat().st_mtime_ns)
+    assert oldest.parent.name == "delivery=2" and _largest_file(tmp_path) == 10
