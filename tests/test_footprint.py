@@ -277,3 +277,12 @@ def test_deliveries_are_written_as_read_without_being_sorted(spark, tmp_path, mo
     assert sum(_per_trigger(latest_first, "turn", lambda rows: rows.count(), tmp_path)) == 90
     oldest = min(tmp_path.rglob("*.parquet"), key=lambda path: path.stat().st_mtime_ns)
     assert oldest.parent.name == "delivery=2" and _largest_file(tmp_path) == 10
+
+
+def test_each_trigger_takes_one_delivery_whichever_was_written_first(spark, tmp_path):
+    def ids(arrived):
+        return sorted(row.id for row in arrived.collect())
+
+    latest_first = spark.range(ROWS - 1, -1, -1, 4 * spark.sparkContext.defaultParallelism)
+    first, second, third = _per_trigger(latest_first, "id", ids, tmp_path)
+    assert first + second + third == list(range(ROWS))
