replace_warehouse_restart: prepare the feed once for all attempts

Symptom: Each of the three refresh attempts parsed and screened the whole feed again and scanned the result once per dimension, and all four stages counted the inputs anew.
Evidence: On 3.9 million feed rows the job read 141.1 million rows in 228 stages; screening took 101 of its 284 executor CPU seconds, and nine scans only listed the sold members.
Fix: A ScreenedFeed stages the screened records and finds their shops, articles and days in one pass. The attempts share it and one task sizing; each still writes its own tables, and both full ones validate and commit. Load now takes a ScreenedFeed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2487 -> 1850 s, shuffle 5.74 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 4.65 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 197 -> 197 MB; at 6 GB of input CPU 12670 -> 9430 s, shuffle 36.33 -> 33.95 GB, spill 0.00 -> 0.00 GB, read 38.90 -> 28.06 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 684 -> 684 MB; with hot keys, at 1 GB of input CPU 1939 -> 2071 s, shuffle 5.45 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 4.29 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 197 -> 197 MB.

@@ -8,7 +8,7 @@ files or rows it has taken in. The fact has two columns for its partitions, ``ye
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +130,25 @@ def unseen_files(files: DataFrame, snapshot: Snapshot) -> DataFrame:
     return stage(unseen.join(loaded, DELIVERY, "left").withColumn("is_new", is_new))
 
 
+class ScreenedFeed:
+    """Screened records, staged once, from which any number of loads can start."""
+
+    def __init__(self, screened: DataFrame) -> None:
+        self.origins = [column for column in _ORIGIN_TYPES if column in screened.columns]
+        kept = (*self.origins, "reject_reason", "field_count", *FEED_FIELDS, "day", *MEASURES)
+        self.records = stage(without_accepted_text(screened).select(*kept))
+        self.accepted, self.rejected = split_rejected_sales(self.records)
+
+    @cached_property
+    def sold_leaves(self) -> dict[Dimension, DataFrame]:
+        """The distinct shops, articles and days of the accepted sales, found in one pass."""
+        leaves = [dimension.leaf for dimension in DIMENSIONS]
+        per_leaf = self.accepted.groupingSets([[leaf] for leaf in leaves], *leaves).count()
+        sold = stage(per_leaf.select(*leaves))
+        # An accepted sale has all three, so a null only marks another dimension's row.
+        return {d: sold.select(d.leaf).where(f"{d.leaf} IS NOT NULL") for d in DIMENSIONS}
+
+
 class Load:
     """The steps that take screened records into a draft: ``add_members``, then ``add_facts``.
 
@@ -139,17 +158,14 @@ class Load:
     """
 
     def __init__(
-        self, draft: Draft, screened: DataFrame, catalogue: Catalogue, follow_master: bool = False
+        self, draft: Draft, feed: ScreenedFeed, catalogue: Catalogue, follow_master: bool = False
     ) -> None:
         self.draft = draft
         self.written: dict[str, DataFrame] = {}
+        self._feed = feed
         self._catalogue = catalogue
         self._follow_master = follow_master
         self._files: DataFrame | None = None
-        self._origins = [column for column in _ORIGIN_TYPES if column in screened.columns]
-        kept = (*self._origins, "reject_reason", "field_count", *FEED_FIELDS, "day", *MEASURES)
-        self._screened = stage(without_accepted_text(screened).select(*kept))
-        self._accepted, self._rejected = split_rejected_sales(self._screened)
 
     @classmethod
     def of_files(
@@ -157,13 +173,14 @@ class Load:
     ) -> Load:
         """A load of the new deliveries among ``unseen_files``."""
         records = read_sales_files(unseen.where("is_new"))
-        load = cls(draft, screen_records(records, catalogue), catalogue, follow_master)
+        feed = ScreenedFeed(screen_records(records, catalogue))
+        load = cls(draft, feed, catalogue, follow_master)
         load._files = unseen.select(*FILE_COLUMNS, *DELIVERY)
         return load
 
     def is_idle(self) -> bool:
         """Whether the warehouse exists, and there is nothing to add to it or to its ledger."""
-        arrivals = self._screened if self._files is None else self._files
+        arrivals = self._feed.records if self._files is None else self._files
         return FACT_TABLE in self.draft and arrivals.isEmpty()
 
     def add_members(self) -> None:
@@ -173,7 +190,7 @@ class Load:
         """
         *highest_ids, _, _ = run_together(
             self.draft.spark,
-            *(partial(self._extend, dimension) for dimension in DIMENSIONS),
+            *(partial(self._extend, d, self._sold_members(d)) for d in DIMENSIONS),
             self._quarantine,
             self._enter_rows,
         )
@@ -188,7 +205,7 @@ class Load:
         Raises ``IntegrityError`` if a row that this load has written breaks a constraint.
         """
         members = {d: self.draft.table(d.table) for d in DIMENSIONS}
-        added = with_fact_partitions(build_sales_fact(self._accepted, members), members[TIME])
+        added = with_fact_partitions(build_sales_fact(self._feed.accepted, members), members[TIME])
         if FACT_TABLE in self.draft:
             added = stage(added)
             touched = self.draft.accumulate(FACT_TABLE, added, [*FACT_PARTITIONS, *FACT_KEY])
@@ -209,14 +226,13 @@ class Load:
         return added
 
     def _sold_members(self, dimension: Dimension) -> DataFrame:
-        sold = self._accepted.select(dimension.leaf).distinct()
+        sold = self._feed.sold_leaves[dimension]
         if dimension == TIME:
             return add_calendar(sold)
         return sold.join(self._catalogue.sound(dimension), dimension.leaf)
 
-    def _extend(self, dimension: Dimension) -> int:
+    def _extend(self, dimension: Dimension, members: DataFrame) -> int:
         """Add the members that the dimension lacks, and return its highest id."""
-        members = self._sold_members(dimension)
         if dimension.table in self.draft:
             stored, compared = self.draft.table(dimension.table), [dimension.leaf]
             if self._follow_master:
@@ -235,15 +251,15 @@ class Load:
 
     def _quarantine(self) -> None:
         origins = (
-            column if column in self._origins else f"CAST(NULL AS {data_type}) AS {column}"
+            column if column in self._feed.origins else f"CAST(NULL AS {data_type}) AS {column}"
             for column, data_type in _ORIGIN_TYPES.items()
         )
-        rejected = self._rejected.selectExpr(*origins, "reject_reason", "field_count", *FEED_FIELDS)
-        self.draft.append(QUARANTINE, rejected)
+        columns = (*origins, "reject_reason", "field_count", *FEED_FIELDS)
+        self.draft.append(QUARANTINE, self._feed.rejected.selectExpr(*columns))
 
     def _enter_rows(self) -> None:
-        if "row_id" in self._origins:
-            self.draft.append(LOADED_ROWS, self._screened.select("row_id"))
+        if "row_id" in self._feed.origins:
+            self.draft.append(LOADED_ROWS, self._feed.records.select("row_id"))
 
 
 def blank_draft(spark: SparkSession, root: str) -> Draft:
@@ -253,19 +269,25 @@ def blank_draft(spark: SparkSession, root: str) -> Draft:
     return draft
 
 
-def begin_refresh(records: DataFrame, catalogue: Catalogue, root: str) -> Load:
-    """Start a load that will replace everything in ``root``. Readers see nothing of it yet."""
+def begin_refresh(records: DataFrame | ScreenedFeed, catalogue: Catalogue, root: str) -> Load:
+    """Start a load that will replace everything in ``root``. Readers see nothing of it yet.
+
+    Several attempts can share a feed that was screened against the same catalogue.
+    """
+    if isinstance(records, ScreenedFeed):
+        return Load(blank_draft(records.accepted.sparkSession, root), records, catalogue)
     draft = blank_draft(records.sparkSession, root)
-    return Load(draft, screen_records(records, catalogue), catalogue)
+    return Load(draft, ScreenedFeed(screen_records(records, catalogue)), catalogue)
 
 
-def load_warehouse(records: DataFrame, catalogue: Catalogue, root: str) -> Snapshot:
+def load_warehouse(records: DataFrame | ScreenedFeed, catalogue: Catalogue, root: str) -> Snapshot:
     """Replace the warehouse in ``root`` by one that holds just the records' accepted sales.
 
     If the new tables break a constraint, nothing is published.
     """
-    begin_refresh(records, catalogue, root).run()
-    return Snapshot(records.sparkSession, root)
+    load = begin_refresh(records, catalogue, root)
+    load.run()
+    return Snapshot(load.draft.spark, root)
 
 
 def not_yet_loaded(records: DataFrame, snapshot: Snapshot) -> DataFrame:
@@ -288,7 +310,7 @@ def merge_records(
     """
     draft = Draft(records.sparkSession, root)
     screened = screen_records(not_yet_loaded(records, draft), catalogue)
-    return Load(draft, screened, catalogue, follow_master).run()
+    return Load(draft, ScreenedFeed(screened), catalogue, follow_master).run()
 
 
 def describe_merge(added: DataFrame, warehouse: Warehouse) -> DataFrame:

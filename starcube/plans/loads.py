@@ -116,22 +116,26 @@ def replace_warehouse(spark: SparkSession, data_dir: str, output: str | None = N
 def replace_warehouse_restart(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Rehearse a full refresh that stops midway, and report what readers see at each stage."""
+    """Rehearse a full refresh that stops midway, and report what readers see at each stage.
+
+    The feed is screened once. Every attempt starts from a blank draft and writes its own tables.
+    """
     root = output_folder(spark, output)
     records, catalogue = read_records(spark, data_dir), read_catalogue(spark, data_dir)
-    refresh = partial(loading.load_warehouse, records, catalogue, root)
-    stages = {
-        "before": partial(loading.replace_warehouse, read_warehouse(spark, data_dir), root),
-        "stopped": lambda: loading.begin_refresh(records, catalogue, root).add_members(),
-        "restarted": refresh,
-        "repeated": refresh,
-    }
     sights = []
-    for name, action in stages.items():
-        with tasks_sized_for(records, read_table(spark, data_dir, FACT_TABLE)):
+    with tasks_sized_for(records, read_table(spark, data_dir, FACT_TABLE)):
+        feed = loading.ScreenedFeed(cleaning.screen_records(records, catalogue))
+        refresh = partial(loading.load_warehouse, feed, catalogue, root)
+        stages = {
+            "before": partial(loading.replace_warehouse, read_warehouse(spark, data_dir), root),
+            "stopped": lambda: loading.begin_refresh(feed, catalogue, root).add_members(),
+            "restarted": refresh,
+            "repeated": refresh,
+        }
+        for name, action in stages.items():
             action()
-        totals = integrity.control_totals(loading.open_warehouse(spark, root))
-        sights.append(totals.selectExpr(f"'{name}' AS stage", "*"))
+            totals = integrity.control_totals(loading.open_warehouse(spark, root))
+            sights.append(totals.selectExpr(f"'{name}' AS stage", "*"))
     return money_as_double(reduce(DataFrame.union, sights))
 
 

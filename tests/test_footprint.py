@@ -10,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from starcube import runtime
+from starcube.loading import warehouse as loading
 from starcube.model import LEAF, Position
 from starcube.models import anomalies, recommendation, restocking
 from starcube.operators import lattice, root_cause
 from starcube.plans.inputs import read_star
 from starcube.plans.listing import JOBS
+from starcube.sources.publishing import Snapshot
 from starcube.sources.sales_files import list_sales_files
 from starcube.sources.tables import read_table, read_warehouse
 from starcube.streaming import patterns, replay
@@ -235,6 +237,17 @@ def test_a_refresh_writes_tightly_packed_facts_from_many_tasks(coarse_spark, tab
     assert len(_writing_tasks(facts)) > 4 and codec == "ZSTD"
 
 
+def test_the_attempts_of_a_refresh_share_one_reading_of_the_feed(spark, tables, staged, tmp_path):
+    steps = staged(loading, spark)
+    JOBS["replace_warehouse_restart"](spark, tables, str(tmp_path))
+    feed_files = read_table(spark, tables, "feed_rows").inputFiles()
+    assert sum(set(feed_files) <= set(rows.inputFiles()) for rows in steps) == 1
+    _, members = steps
+    assert _plan(members).count("FileScan") == 1
+    assert len(list((tmp_path / loading.QUARANTINE).iterdir())) == 3
+    assert Snapshot(spark, str(tmp_path)).version == 3
+
+
 def _in_one_task(spark, count):
     """Ids that one of many tasks holds, as in the scan of a single large row group."""
     cores = spark.sparkContext.defaultParallelism

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcube.loading import guarded, maintenance, nightly, retraction, summaries
 from starcube.loading import warehouse as loading
 from starcube.model import PRODUCT, START, Warehouse
-from starcube.operators.cleaning import accepted_sales
+from starcube.operators.cleaning import accepted_sales, screen_records
 from starcube.operators.integrity import IntegrityError, control_totals, violations
 from starcube.operators.master_data import Catalogue, flatten_locations
 from starcube.operators.rollup import sales_rollup
@@ -101,6 +101,24 @@ def test_a_load_that_breaks_a_constraint_publishes_nothing(
     assert Snapshot(spark, root).version == 1
 
 
+def test_a_shared_feed_loads_like_its_records_despite_nulls_and_repeats(
+    spark, chain_catalogue, root
+):
+    # These records are made up: one comes twice, and three lack a name or the date.
+    rows = [feed_record(1), feed_record(1), feed_record(2, shop=None, article="Kocher C")]
+    rows += [feed_record(3, shop="Shop Bonn", article=None), feed_record(4, date_raw=None)]
+    records = input_table(spark, "feed_rows", rows)
+    feed = loading.ScreenedFeed(screen_records(records, chain_catalogue))
+    loading.begin_refresh(feed, chain_catalogue, root).add_members()
+    for source in (feed, records):
+        published = loading.load_warehouse(source, chain_catalogue, root)
+        totals = control_totals(loading.warehouse_of(published))
+        assert rows_of(totals.select("row_count")) == [(1,)] * 4
+        assert rows_of(published.table("salesfact")) == [(1, 1, 1, 2, 40, 2, 2024, 1)]
+        assert rows_of(published.table(loading.QUARANTINE).select("row_id")) == [(2,), (3,), (4,)]
+        assert published.table(loading.LOADED_ROWS).count() == 5
+
+
 def test_every_kind_of_violation_is_found(stored):
     broken = replace(
         stored,
