@@ -207,8 +207,9 @@ class Load:
         members = {d: self.draft.table(d.table) for d in DIMENSIONS}
         added = with_fact_partitions(build_sales_fact(self._feed.accepted, members), members[TIME])
         if FACT_TABLE in self.draft:
-            added = stage(added)
-            touched = self.draft.accumulate(FACT_TABLE, added, [*FACT_PARTITIONS, *FACT_KEY])
+            added, key = stage(added), [*FACT_PARTITIONS, *FACT_KEY]
+            days = members[TIME].join(self._feed.sold_leaves[TIME], TIME.leaf, "left_semi")
+            touched = self.draft.accumulate(FACT_TABLE, added, key, within=days)
         else:
             added = touched = self.draft.append(FACT_TABLE, added, *FACT_LAYOUT)
         self.written[FACT_TABLE] = touched

@@ -155,8 +155,11 @@ def merge_feed_into_warehouse(
         catalogue, _ = run_together(
             spark, partial(read_catalogue, spark, data_dir), partial(_copy_once, summed, root)
         )
+        before = Snapshot(spark, root)
         added = loading.merge_records(read_records(spark, data_dir), catalogue, root)
-    return money_as_double(loading.describe_merge(added, loading.open_warehouse(spark, root)))
+    written = Snapshot(spark, root).written_since(FACT_TABLE, before)
+    changed = replace(loading.open_warehouse(spark, root), salesfact=written)
+    return money_as_double(loading.describe_merge(added, changed))
 
 
 def append_under_constraints(

@@ -96,6 +96,11 @@ class Snapshot:
         """The rows of those partitions of a table whose values occur in ``keys``."""
         return self._read(name, self._folders_of_partitions(name, keys))
 
+    def written_since(self, name: str, earlier: Snapshot) -> DataFrame:
+        """The rows of a table that were added or rewritten after an earlier version."""
+        known = set(earlier.folders(name) if name in earlier else ())
+        return self._read(name, [folder for folder in self.folders(name) if folder not in known])
+
     def unused_folders(self) -> list[str]:
         """The writes of which this version uses nothing: superseded ones and unfinished ones.
 
@@ -231,22 +236,23 @@ class Draft(Snapshot):
         """Unlist the partitions with the given values, and return their rows for revision."""
         return self._unlist(name, self._folders_of_partitions(name, partitions))
 
-    def remove(self, name: str, keys: DataFrame) -> DataFrame:
+    def remove(self, name: str, keys: DataFrame, within: DataFrame | None = None) -> DataFrame:
         """Remove the stored rows with any of the non-null keys, and return them.
 
         Only the files that hold such a row are replaced. Their other rows are copied without a
         shuffle, as long as the removed keys are few enough for Spark to broadcast. Partition and
-        cluster columns among the keys narrow the search.
+        cluster columns among the keys narrow the search. A smaller table ``within`` whose values
+        in those columns cover the keys' saves reading the keys for that.
         """
-        listing = self._tables[name]
-        paths = self._paths(name, self._folders_of_partitions(name, keys))
+        listing, area = self._tables[name], keys if within is None else within
+        paths = self._paths(name, self._folders_of_partitions(name, area))
         stored = self._scan(name, paths)
         if not paths:
             return stored.drop(_WRITE)
-        for column in set(listing.cluster_by[:1]) & set(keys.columns):
+        for column in set(listing.cluster_by[:1]) & set(area.columns):
             # As text, even a date of the first centuries survives its way through Python.
-            extremes = keys.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
-            bounds = (F.lit(text).cast(keys.schema[column].dataType) for text in extremes)
+            extremes = area.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+            bounds = (F.lit(text).cast(area.schema[column].dataType) for text in extremes)
             stored = stored.where(F.col(column).between(*bounds))
         hits = stage(stored.join(keys, keys.columns, "left_semi"))
 
@@ -276,15 +282,20 @@ class Draft(Snapshot):
         self.exchange(name, rows.select(*key), rows)
 
     def accumulate(
-        self, name: str, rows: DataFrame, key: Sequence[str], *layout: Sequence[str]
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        *layout: Sequence[str],
+        within: DataFrame | None = None,
     ) -> DataFrame:
         """Add the rows' other columns to the stored row with the same non-null key, if any.
 
-        Returns the resulting rows as they were written.
+        Returns the resulting rows as they were written. ``within`` is as ``remove`` takes it.
         """
         self.declare(name, rows.schema, *layout)
         sums = [F.sum(column).alias(column) for column in rows.columns if column not in key]
-        matched = self.remove(name, rows.select(*key))
+        matched = self.remove(name, rows.select(*key), within)
         return self.append(name, matched.unionByName(rows).groupBy(*key).agg(*sums))
 
     def commit(self) -> Snapshot:

@@ -20,7 +20,7 @@ from starcube.sources.publishing import Snapshot
 from starcube.sources.sales_files import list_sales_files
 from starcube.sources.tables import read_table, read_warehouse
 from starcube.streaming import patterns, replay
-from tests import awkward_data
+from tests import awkward_data, small_chain
 from tests.building import feed_record, star_of, write_tables
 from tests.comparing import rows_of
 
@@ -197,6 +197,20 @@ def test_a_merge_sums_the_facts_in_many_tasks(coarse_spark, tables, tmp_path):
     assert len(_writing_tasks(tmp_path / "salesfact")) > 4
 
 
+def test_a_merge_is_reported_without_reading_untouched_months(spark, tmp_path):
+    rows = small_chain.MASTER_ROWS | {
+        "timedim": [(1, date(2023, 6, 1), 6, 2023, 2)],
+        "salesfact": [(1, 1, 1, 1, Decimal(1))],
+        "feed_rows": [feed_record(1), feed_record(2)],
+    }
+    folder, root = write_tables(tmp_path, rows), f"{tmp_path}/out"
+    report = JOBS["merge_feed_into_warehouse"](spark, folder, root)
+    facts = [file for file in report.inputFiles() if "/salesfact/" in file]
+    assert facts and all("/year=2024/month=1/" in file for file in facts)
+    assert rows_of(report.select("action", "salesunit")) == [("inserted", 2)]
+    assert JOBS["merge_feed_into_warehouse"](spark, folder, root).isEmpty()
+
+
 @pytest.mark.parametrize(
     "name", ["stream_reject_monitor", "stream_shop_sessions", "stream_trending_articles"]
 )

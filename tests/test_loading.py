@@ -157,6 +157,20 @@ def test_a_merge_updates_and_inserts_once(spark, records, chain_catalogue, root)
     assert Snapshot(spark, root).table(loading.QUARANTINE).count() == 1
 
 
+def test_a_merge_finds_the_facts_of_a_day_that_is_stored_repeatedly(
+    spark, stored, chain_catalogue, tmp_path
+):
+    # These rows are made up: a day has two ids, one without a month, and a record comes twice.
+    days = [(1, NEW_YEAR, None, None, 1), (2, NEW_YEAR, 12, 2023, 4), (3, None, 1, 2024, 1)]
+    feed = input_table(spark, "feed_rows", [*[feed_record(1)] * 2, feed_record(2, date_raw=None)])
+    root, odd = str(tmp_path), replace(stored, timedim=input_table(spark, "timedim", days))
+    before = loading.replace_warehouse(odd, root)
+    added = loading.merge_records(feed, chain_catalogue, root)
+    for since in (before, None):
+        report = loading.describe_merge(added, loading.open_warehouse(spark, root, since))
+        assert rows_of(report) == [("Radio A", "Shop Berlin", NEW_YEAR, "updated", 2, 40, 5, 94)]
+
+
 def test_records_without_an_origin_cannot_be_merged(records, chain_catalogue, root):
     with pytest.raises(ValueError, match="row_id"):
         loading.merge_records(records.drop("row_id"), chain_catalogue, root)

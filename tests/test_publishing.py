@@ -65,6 +65,11 @@ def test_accumulating_rewrites_only_folders_with_a_matching_key(spark, root, row
     ]
 
 
+def test_a_search_area_is_found_without_reading_the_keys(spark, root, rows):
+    unreadable = spark.range(1).selectExpr("int(raise_error('the keys were read')) AS year")
+    assert Draft(spark, root).remove("t", unreadable, within=rows((1999, "", 0))).isEmpty()
+
+
 def test_an_upsert_can_move_a_row_and_empty_its_partition(spark, root, rows):
     draft = Draft(spark, root)
     draft.upsert("t", rows((2025, "c", 7)), ["name"])
