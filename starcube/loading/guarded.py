append_under_constraints: compare only sales that can repeat a key

Symptom: To judge the batches, the whole feed was written out again with its ids and read three more times, although a sale with a new day, shop or article cannot repeat a stored key.
Evidence: On 3.9 million feed rows, judging read 16.4 million rows and wrote 44 MB, with 72 MB in its largest task.
Fix: Only the batch, ids and month of candidates with three stored ids are staged. One semi join finds their clashes, which are counted in the same aggregation as the other violations.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1216 -> 1316 s, shuffle 3.28 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 4.62 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 424 -> 739 MB; at 6 GB of input CPU 9159 -> 7047 s, shuffle 77.99 -> 63.23 GB, spill 4.31 -> 4.09 GB, read 32.90 -> 30.43 GB, longest task 41 -> 35 s, peak JVM execution memory of a task 1042 -> 1041 MB; with hot keys, at 1 GB of input CPU 1283 -> 1326 s, shuffle 3.01 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.39 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 656 -> 739 MB.

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starcube.loading.warehouse import Load, ScreenedFeed, not_yet_loaded
 from starcube.model import (
-    DIMENSIONS,
     FACT_KEY,
     FACT_TABLE,
     FEED_FIELDS,
@@ -18,7 +17,11 @@ from starcube.model import (
     TIME,
 )
 from starcube.operators.cleaning import screen_records
-from starcube.operators.dimensions import resolve_foreign_keys, with_fact_partitions
+from starcube.operators.dimensions import (
+    FACT_PARTITIONS,
+    resolve_foreign_keys,
+    with_fact_partitions,
+)
 from starcube.operators.joins import look_up
 from starcube.operators.master_data import Catalogue
 from starcube.runtime import stage
@@ -38,25 +41,37 @@ _RULES = {
 }
 
 
-def _judge_batches(screened: DataFrame, draft: Draft) -> DataFrame:
-    """Count each batch's violations. Of the stored facts, only the records' months are read."""
-    members = {d: draft.table(d.table) for d in DIMENSIONS}
+def _with_stored_key(dated: DataFrame, draft: Draft) -> DataFrame:
+    """The batch and ids of each sale that has the key of a stored fact.
+
+    Only a sale whose day, shop and article are all stored can have one. The others are set aside
+    first, and of the stored facts only the remaining sales' months are read.
+    """
+    members = {d: draft.table(d.table) for d in (LOCATION, PRODUCT)}
     keyed = stage(
-        with_fact_partitions(resolve_foreign_keys(screened, members), members[TIME])
-        .withColumn("is_candidate", F.expr(_IS_CANDIDATE))
-        .drop(*FEED_FIELDS)
+        resolve_foreign_keys(dated, members)
+        .where(" AND ".join(f"{key} IS NOT NULL" for key in FACT_KEY))
+        .select("batch_id", *FACT_KEY, *FACT_PARTITIONS)
     )
-    stored = draft.matching(FACT_TABLE, keyed).join(keyed, list(FACT_KEY), "left_semi")
-    taken = stage(stored.selectExpr(*FACT_KEY, "true AS is_taken").distinct())
+    return keyed.join(draft.matching(FACT_TABLE, keyed), list(FACT_KEY), "left_semi")
+
+
+def _judge_batches(screened: DataFrame, draft: Draft) -> DataFrame:
+    """Count each batch's violations."""
+    days = draft.table(TIME.table)
+    flagged = screened.withColumn("is_candidate", F.expr(_IS_CANDIDATE))
+    dated = with_fact_partitions(resolve_foreign_keys(flagged, {TIME: days}), days)
+    clashes = _with_stored_key(dated.where("is_candidate"), draft)
+    taken = clashes.selectExpr("batch_id", "true AS is_taken")
     is_refused = " + ".join(_RULES) + " > 0"
     return stage(
-        keyed.join(taken, list(FACT_KEY), "left")
+        dated.unionByName(taken, allowMissingColumns=True)
         .groupBy("batch_id")
         .agg(
             F.expr("count_if(is_candidate) AS candidates"),
             F.expr("count_if(is_candidate AND has_null) AS null_violations"),
             F.expr("count_if(is_candidate AND is_too_long) AS length_violations"),
-            F.expr("count_if(is_candidate AND is_taken) AS key_violations"),
+            F.expr("count_if(is_taken) AS key_violations"),
             *(F.expr(f"sum(IF(is_candidate, {name}, 0)) AS {name}") for name in MEASURES),
         )
         .selectExpr(

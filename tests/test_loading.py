@@ -17,6 +17,7 @@ from starcube.operators.integrity import IntegrityError, control_totals, violati
 from starcube.operators.master_data import Catalogue, flatten_locations
 from starcube.operators.rollup import sales_rollup
 from starcube.operators.star import star_join
+from starcube.runtime import stage
 from starcube.sources.publishing import Snapshot
 from starcube.sources.sales_files import list_sales_files, scan_sales_csv
 from tests.building import feed_record, input_table
@@ -276,6 +277,34 @@ def test_a_batch_that_repeats_a_stored_key_is_refused_whole(spark, chain_catalog
     assert rows_of(reasons) == [("bad_units",), *[("refused_batch: primary_key",)] * 2]
 
 
+def test_only_sales_of_stored_members_are_compared_with_the_facts(
+    spark, stored, chain_catalogue, tmp_path, monkeypatch
+):
+    sizes = []
+
+    def watched(rows):
+        kept = stage(rows)
+        if rows.sparkSession is spark and PRODUCT.key in rows.columns:
+            sizes.append(kept.count())
+        return kept
+
+    # These rows are made up: a record and all facts come twice, and some values are missing.
+    rows = [feed_record(1), feed_record(1), feed_record(2, batch_id=None)]
+    rows += [feed_record(3, batch_id=2, date_raw="2.1.2024"), feed_record(4, batch_id=2, shop=None)]
+    rows += [feed_record(5, batch_id=3, units_raw=None)]
+    twice = replace(stored, salesfact=stored.salesfact.union(stored.salesfact))
+    loading.replace_warehouse(twice, str(tmp_path))
+    monkeypatch.setattr(guarded, "stage", watched)
+    feed = input_table(spark, "feed_rows", rows)
+    assert rows_of(guarded.append_batches(feed, chain_catalogue, str(tmp_path))) == [
+        (1, 2, 0, 0, 2, "refused", 0, 0),
+        (2, 1, 0, 0, 0, "appended", 1, 20),
+        (3, 0, 0, 0, 0, "appended", 0, 0),
+        (None, 1, 0, 0, 1, "refused", 0, 0),
+    ]
+    assert sizes == [3]
+
+
 def test_a_summary_takes_later_rows_of_a_quarter_it_has_seen(spark, chain_catalogue, tmp_path):
     rows = [feed_record(1), feed_record(2, received_at=datetime(2024, 2, 1), units_raw="9")]
     for received in (rows[:1], rows, rows):
