@@ -167,8 +167,9 @@ def test_a_merge_finds_the_facts_of_a_day_that_is_stored_repeatedly(
     root, odd = str(tmp_path), replace(stored, timedim=input_table(spark, "timedim", days))
     before = loading.replace_warehouse(odd, root)
     added = loading.merge_records(feed, chain_catalogue, root)
-    for since in (before, None):
-        report = loading.describe_merge(added, loading.open_warehouse(spark, root, since))
+    merged = loading.open_warehouse(spark, root)
+    for facts in (Snapshot(spark, root).written_since("salesfact", before), merged.salesfact):
+        report = loading.describe_merge(added, replace(merged, salesfact=facts))
         assert rows_of(report) == [("Radio A", "Shop Berlin", NEW_YEAR, "updated", 2, 40, 5, 94)]
 
 
